@@ -42,7 +42,7 @@ def salted_join(
     how: str = "inner",
     *,
     sample_from: DataFrame | None = None,
-    hot_key_rows: int = HOT_KEY_ROWS,
+    hot_key_rows: int | None = None,
 ) -> DataFrame:
     """The rows of ``left.join(right, on, how)``, without sending a hot key to a single task.
 
@@ -57,7 +57,7 @@ def salted_join(
     hot = (
         (left if sample_from is None else sample_from)
         .select(*on)
-        .sample(min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows), seed=0)
+        .sample(min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / (hot_key_rows or HOT_KEY_ROWS)), seed=0)
         .groupBy(key_hash.alias("key_hash"))
         .agg(F.count("*").alias("sampled"))
         .where(F.col("sampled") >= _SAMPLED_ROWS_PER_HOT_KEY)

@@ -33,12 +33,14 @@ def results_on_basis(experience: DataFrame, by: Sequence[str], basis: Basis) ->
 
     ``experience`` may be per policy or already rolled up.
     """
-    if basis not in ("book", "claimant"):
+    if basis == "book":
+        premium, cost = total_or_zero("premium"), total_or_zero("claim_cost")
+    elif basis == "claimant":
+        premium, cost = total("claimant_premium"), total("claim_cost")
+        experience = experience.where(F.col("claim_count") > 0)
+    else:
         raise ValueError(f"basis must be 'book' or 'claimant', got {basis!r}")
-    counted = experience if basis == "book" else experience.where(F.col("claim_count") > 0)
-    add_up = total_or_zero if basis == "book" else total
-    premium, cost = add_up("premium"), add_up("claim_cost")
-    return counted.groupBy(*by).agg(
+    return experience.groupBy(*by).agg(
         premium.alias("total_premium"),
         cost.alias("total_claim_cost"),
         ratio(cost, premium).alias("loss_ratio"),
