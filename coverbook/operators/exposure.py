@@ -71,7 +71,8 @@ def frequency_and_severity(
     """Claims per year of cover and cost per claim, by vehicle segment and territory."""
     by = ["segment", "territory"]
     located = salted_join(policies.where(is_exposed(as_of)), register, VEHICLE_KEY, "left")
-    return exposure_totals(located.fillna("unknown", by), claims, by, as_of).withColumns(
+    labels = {name: F.when(F.col(name) != "", F.col(name)).otherwise("unknown") for name in by}
+    return exposure_totals(located.withColumns(labels), claims, by, as_of).withColumns(
         {
             "frequency": ratio("claim_count", "exposure_years"),
             "severity": ratio("claim_cost", "claim_count"),

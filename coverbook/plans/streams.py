@@ -49,6 +49,4 @@ def stream_claim_then_cancel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_claim_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reporting day's closed claim figures, with late arrivals as adjustments."""
-    job = DailyClaimClose(spark, data_dir, scratch_folder(spark, "daily-close"))
-    job.catch_up()
-    return job.close_open_days()
+    return DailyClaimClose(spark, data_dir, scratch_folder(spark, "daily-close")).run_to_end()

@@ -12,11 +12,11 @@ VEHICLE_KEY = ["vehicle_id"]
 def vehicle_register(vehicles: DataFrame, models: DataFrame) -> DataFrame:
     """Every vehicle with its model's segment and price, and a tidy territory.
 
-    Territories are lower-cased and trimmed; a blank territory or segment becomes null.
+    Territories are lower-cased and trimmed; a blank one becomes null.
     """
     return vehicles.join(models, "model_id", "left").select(
         "vehicle_id",
-        F.nullif(F.col("segment"), F.lit("")).alias("segment"),
+        "segment",
         F.nullif(F.lower(F.trim("territory")), F.lit("")).alias("territory"),
         "build_date",
         "annual_km",

@@ -70,6 +70,10 @@ class StreamJob(ABC):
         self.start().awaitTermination()
         return self.result()
 
+    def run_to_end(self) -> DataFrame:
+        """Catch up, and settle whatever was still waiting for more input."""
+        return self.catch_up()
+
     def _arriving(self, table: str) -> DataFrame:
         return stream_table(self.spark, self.input_dir, table, self.files_per_batch)
 

@@ -56,8 +56,9 @@ class DailyClaimClose(StreamJob):
             due = latest - timedelta(days=GRACE_DAYS + 1)
             self._close(closed_through, max(due, closed_through or due), version)
 
-    def close_open_days(self) -> DataFrame:
-        """Close all days at the end of the input, after ``catch_up``, and return the result."""
+    def run_to_end(self) -> DataFrame:
+        """Catch up, and then close the days that are still open."""
+        self.start().awaitTermination()
         if latest := self._latest_day():
             self._close(self._closed_through(), latest, self.recent_days.current()[-1].number + 1)
         return self.result()

@@ -1,7 +1,10 @@
 """Build small tables, and compare results."""
 
+import io
+import itertools
 import os
 import time
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -10,9 +13,11 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from coverbook.sources.files import Files
 from coverbook.sources.schemas import SCHEMAS
 from coverbook.sources.tables import table_path
 
@@ -91,3 +96,25 @@ def assert_same_table(actual, expected):
         elif not found.equals(wanted):
             row = next(i for i in range(len(found)) if found[i] != wanted[i])
             assert actual.slice(row, 1).to_pylist() == expected.slice(row, 1).to_pylist()
+
+
+def plan_of(result):
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def stop_before_publishing(path_part, after=0):
+    """Expect a job to stop once it has written, but not published, an output under ``path_part``."""
+    publish, passed = Files.write_text, itertools.count()
+
+    def stopping(files, path, text):
+        if path_part in path and next(passed) >= after:
+            raise InterruptedError("stopped by the test")
+        publish(files, path, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Files, "write_text", stopping)
+        yield
