@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType
 from coverbook.functions.numbers import ColumnOrName, as_column, or_zero
 from coverbook.sources.scratch import materialize
 
-ROWS_PER_SLICE = 50_000
+ROWS_PER_SLICE = 250_000
 MIN_SLICES = 16
 # Bounds the sample that is collected and the summary rows that are broadcast.
 MAX_SLICES = 8_192
@@ -152,14 +152,14 @@ def with_ordered_values(
         whole = {name: v.combined(v.within(rows), F.lit(None)) for name, v in values.items()}
         return frame.withColumns(whole).drop(_TIE_BREAK)
 
-    position = _position(group_hash, order)
+    position, is_large = _position(group_hash, order), group_hash.isin(sample.groups)
     slice_key = [*group_by, _SLICE]
-    large = _with_slice(frame.where(group_hash.isin(sample.groups)), position, sample.positions)
+    large = _with_slice(frame.where(is_large), position, sample.positions)
     carried = _carried_values(large, values, group_by, position)
     rows = Window.partitionBy(*slice_key).orderBy(*order)
     same_slice = [F.col(key).eqNullSafe(F.col(f"_carried_{key}")) for key in slice_key]
     return (
-        _with_slice(frame, position, sample.positions)
+        _with_slice(frame, F.when(is_large, position), sample.positions)
         .withColumns({name: value.within(rows) for name, value in values.items()})
         .join(F.broadcast(carried), same_slice, "left")
         .withColumns(

@@ -26,13 +26,14 @@ def draw(keys: Sequence[str], seed: int, salt: str) -> Column:
 
     MD5 lets an auditor redo the draw in any database.
     """
-    text = F.concat_ws("|", F.lit(f"{seed}|{salt}"), *(F.col(key).cast("string") for key in keys))
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+    return F.conv(_hex_digits(keys, seed, salt), 16, 10).cast("bigint")
 
 
 def is_drawn(keys: Sequence[str], fraction: float, seed: int, salt: str) -> Column:
-    """True for about ``fraction`` of all keys; a larger fraction keeps every key already drawn."""
-    return draw(keys, seed, salt) < math.floor(Fraction(str(fraction)) * DRAW_RANGE)
+    """Whether the draw is below ``fraction`` of its range; a larger fraction only adds keys."""
+    limit = math.floor(Fraction(str(fraction)) * DRAW_RANGE)
+    # Hex digits sort like their numbers, which saves converting them.
+    return _hex_digits(keys, seed, salt) <= f"{limit - 1:08x}" if limit else F.lit(False)
 
 
 def uniform(*parts: ColumnOrName) -> Column:
@@ -48,3 +49,8 @@ def poisson_count(chance: Column) -> Column:
         cumulative += math.exp(-1) / math.factorial(count)
         steps.append((chance >= cumulative).cast("int"))
     return sum(steps, F.lit(0))
+
+
+def _hex_digits(keys: Sequence[str], seed: int, salt: str) -> Column:
+    text = F.concat_ws("|", F.lit(f"{seed}|{salt}"), *(F.col(key).cast("string") for key in keys))
+    return F.substring(F.md5(text), 1, 8)

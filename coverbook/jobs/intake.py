@@ -18,9 +18,9 @@ from coverbook.operators.intake import (
     combine_feeds,
     price_orders,
 )
-from coverbook.sources.outputs import Output, write_parquet
+from coverbook.sources.outputs import publish_tables
 from coverbook.sources.schemas import POLICY_COLUMNS, SCHEMAS
-from coverbook.sources.scratch import materialize
+from coverbook.sources.scratch import cached
 from coverbook.sources.tables import read_claim_feeds, read_table, read_tables
 
 
@@ -33,13 +33,14 @@ def take_in_orders(
     ``decisions`` on every order, which it returns.
     """
     orders, policies = read_tables(spark, input_dir, "policy_orders", "policies")
-    classified = materialize(classify_orders(orders, policies, product))
     accepted = F.col("status") == ACCEPTED
-    with Output(spark, output_dir).publishing() as folder:
-        decisions = write_parquet(price_orders(classified, product), f"{folder}/decisions")
-        write_parquet(decisions.where(accepted).select(*POLICY_COLUMNS), f"{folder}/policies")
-        write_parquet(classified.where(~accepted), f"{folder}/quarantine")
-    return decisions
+    with cached(classify_orders(orders, policies, product)) as classified:
+        tables = {
+            "policies": price_orders(classified.where(accepted), product).select(*POLICY_COLUMNS),
+            "quarantine": classified.where(~accepted),
+            "decisions": price_orders(classified, product),
+        }
+        return publish_tables(tables, output_dir)["decisions"]
 
 
 def take_in_claim_feeds(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -50,12 +51,13 @@ def take_in_claim_feeds(spark: SparkSession, input_dir: str, output_dir: str) ->
     """
     feeds = read_claim_feeds(spark, input_dir)
     policies = read_table(spark, input_dir, "policies")
-    classified = materialize(classify_feed_claims(combine_feeds(feeds), policies))
     accepted = F.col("status") == ACCEPTED
-    bookable = classified.where(accepted).withColumn("note", F.lit(None).cast("string"))
-    with Output(spark, output_dir).publishing() as folder:
-        booked = write_parquet(bookable.select(*SCHEMAS["claims"].names, "feed"), f"{folder}/claims")
-        set_aside = write_parquet(classified.where(~accepted), f"{folder}/quarantine")
-    return booked.select(*FEED_COLUMNS, F.lit(ACCEPTED).alias("status")).unionByName(
-        set_aside.select(*FEED_COLUMNS, "status")
-    )
+    with cached(classify_feed_claims(combine_feeds(feeds), policies)) as classified:
+        bookable = classified.where(accepted).withColumn("note", F.lit(None).cast("string"))
+        tables = {
+            "claims": bookable.select(*SCHEMAS["claims"].names, "feed"),
+            "quarantine": classified.where(~accepted),
+        }
+        stored = publish_tables(tables, output_dir)
+    booked = stored["claims"].select(*FEED_COLUMNS, F.lit(ACCEPTED).alias("status"))
+    return booked.unionByName(stored["quarantine"].select(*booked.columns))

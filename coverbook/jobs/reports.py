@@ -16,7 +16,7 @@ from coverbook.operators.liability import flat_liability
 from coverbook.operators.premium import pooled_earnings
 from coverbook.operators.preparation import sold_in
 from coverbook.operators.profitability import results_on_basis, with_stress
-from coverbook.sources.outputs import Output
+from coverbook.sources.outputs import Output, publish_tables
 from coverbook.sources.scratch import materialize
 from coverbook.sources.tables import read_book
 
@@ -38,14 +38,10 @@ def publish_reports(
     policies: DataFrame, claims: DataFrame, output_dir: str, sale_year: int, as_of: date
 ) -> DataFrame:
     """Write each report to its own table ``report=<name>``, and publish them all at once."""
-    spark = policies.sparkSession
     reports = portfolio_reports(policies, claims, sale_year, as_of)
     notes = {"sale_year": sale_year, "as_of": as_of.isoformat()}
-    with Output(spark, output_dir).publishing(notes=notes) as folder:
-        side_by_side(
-            spark, lambda name: reports[name].write.parquet(f"{folder}/report={name}"), reports
-        )
-    return read_reports(spark, output_dir)
+    publish_tables({f"report={name}": rows for name, rows in reports.items()}, output_dir, notes)
+    return read_reports(policies.sparkSession, output_dir)
 
 
 def read_reports(spark: SparkSession, output_dir: str) -> DataFrame:

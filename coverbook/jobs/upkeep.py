@@ -27,8 +27,9 @@ def merge_policy_changes(spark: SparkSession, input_dir: str, output_dir: str) -
     """
     changes = read_table(spark, input_dir, "policy_changes")
     book = StoredTable(spark, output_dir, SCHEMAS["policy_changes"])
-    held = book.read() if book.current() else as_booked(read_table(spark, input_dir, "policies"))
-    book.replace(merge_changes(held, changes))
+    if not book.current():
+        book.replace(as_booked(read_table(spark, input_dir, "policies")))
+    book.replace(merge_changes(book.read(), changes))
     return live_policies(book.read())
 
 

@@ -49,7 +49,8 @@ def score_anomalies(policies: DataFrame, claims: DataFrame, register: DataFrame)
         sum(scores.values()).alias("anomaly_score"),
         F.when(strongest["score"] > 0, strongest["signal"]).alias("main_reason"),
     )
-    return with_sequence(scored, [-F.col("anomaly_score"), *_CLAIM_COLUMNS], "review_rank")
+    most_unusual_first = [-F.col("anomaly_score"), *POLICY_KEY, F.xxhash64(*_CLAIM_COLUMNS)]
+    return with_sequence(scored, most_unusual_first, "review_rank")
 
 
 def _with_signal_bands(policies: DataFrame, claims: DataFrame, register: DataFrame) -> DataFrame:
@@ -61,7 +62,8 @@ def _with_signal_bands(policies: DataFrame, claims: DataFrame, register: DataFra
     same_bill = [*POLICY_KEY, "claim_amount"]
     counted = _with_claims_nearby(bursts, own, same_bill, DUPLICATE_WINDOW_DAYS, "repeat")
 
-    cover_day, delay = F.datediff("claim_date", "start_date"), F.datediff("reported_at", "claim_date")
+    cover_day = F.datediff("claim_date", "start_date")
+    delay = F.datediff("reported_at", "claim_date")
     stage = sum((cover_day >= start).cast("int") for start in TIMING_STAGES)
     bands = {
         "size": _log_band(F.col("claim_amount"), per_doubling=8),

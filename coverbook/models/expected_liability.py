@@ -44,7 +44,8 @@ def expected_liability(
     def estimate(origin: date) -> DataFrame:
         sold = rated.where(F.col("purchase_date") <= origin)
         known = claims.where(F.to_date("reported_at") <= origin)
-        observations = _stage_experience(sold, known, origin - timedelta(REPORTING_DELAY_DAYS))
+        until = origin - timedelta(days=REPORTING_DELAY_DAYS)
+        observations = _stage_experience(sold.where(F.col("start_date") <= until), known, until)
         model = fit_rating_model(observations, [*VEHICLE_FACTORS, "stage"], "log", _NO_COST)
         return _score(sold, model, origin)
 
@@ -57,10 +58,14 @@ def _stage(start: Column, defect_day: Column) -> Column:
     return F.concat(F.lit("from day "), start.cast("string"), suffix)
 
 
-def _days_per_stage(after: date | None, until: date | None) -> dict[int, Column]:
-    """A policy's covered days in each stage, later than ``after`` and no later than ``until``."""
-    first = F.datediff(F.lit(after), "start_date") + 1
-    end = F.least(F.datediff("end_date", "start_date"), F.datediff(F.lit(until), "start_date") + 1)
+def _days_covered_by(day: date) -> Column:
+    """The policy's covered days up to and including ``day``."""
+    elapsed = F.datediff(F.least("end_date", F.lit(day + timedelta(days=1))), "start_date")
+    return F.greatest(elapsed, F.lit(0))
+
+
+def _days_per_stage(first: Column, end: Column) -> dict[int, Column]:
+    """Per stage, how many of the days of cover from ``first`` to just before ``end`` lie in it."""
     return {
         start: F.greatest(F.least(end, F.lit(stop)) - F.greatest(first, F.lit(start)), F.lit(0))
         for start, stop in zip(STAGE_STARTS, (*STAGE_STARTS[1:], None), strict=True)
@@ -69,10 +74,11 @@ def _days_per_stage(after: date | None, until: date | None) -> dict[int, Column]
 
 def _stage_experience(rated: DataFrame, claims: DataFrame, until: date) -> DataFrame:
     """Covered days (``weight``) and paid cost (``outcome``) by factors and stage."""
-    days = {str(start): F.sum(count) for start, count in _days_per_stage(None, until).items()}
+    stages = _days_per_stage(F.lit(0), F.col("covered_days"))
+    days = {str(start): F.sum(count) for start, count in stages.items()}
     cell = [*VEHICLE_FACTORS, "defect_day"]
     exposure = (
-        rated.where(F.col("start_date") <= until)
+        rated.withColumn("covered_days", _days_covered_by(until))
         .groupBy(*cell)
         .agg(*(count.alias(start) for start, count in days.items()))
         .unpivot(cell, list(days), "stage_start", "weight")
@@ -98,17 +104,23 @@ def _score(sold: DataFrame, model: RatingModel, origin: date) -> DataFrame:
         on_defect_day, otherwise = (F.exp(model.effect("stage", level)) for level in levels)
         return F.when(F.col("defect_day"), on_defect_day).otherwise(otherwise)
 
-    def cost_until(until: date | None) -> Column:
-        stages = _days_per_stage(origin, until).items()
+    def cost(first: str, end: str) -> Column:
+        stages = _days_per_stage(F.col(first), F.col(end)).items()
         return F.col("daily_cost") * sum(days * relativity(start) for start, days in stages)
 
+    outlook = {
+        "daily_cost": model.predict(VEHICLE_FACTORS),
+        "now": _days_covered_by(origin),
+        "in_a_year": _days_covered_by(origin + timedelta(days=DAYS_PER_YEAR)),
+        "in_the_end": F.datediff("end_date", "start_date"),
+    }
     return (
         sold.where(F.col("end_date") > origin + timedelta(days=1))
-        .withColumn("daily_cost", model.predict(VEHICLE_FACTORS))
+        .withColumns(outlook)
         .select(
             F.lit(origin).alias("origin"),
             *POLICY_KEY,
-            cost_until(origin + timedelta(days=DAYS_PER_YEAR)).alias("expected_next_year"),
-            cost_until(None).alias("expected_remaining"),
+            cost("now", "in_a_year").alias("expected_next_year"),
+            cost("now", "in_the_end").alias("expected_remaining"),
         )
     )

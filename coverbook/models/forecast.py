@@ -54,7 +54,10 @@ def forecast_monthly_cost(claims: DataFrame, origins: Sequence[date]) -> DataFra
 
 def _monthly_series(claims: DataFrame, origins: Sequence[date]) -> DataFrame:
     """Per origin, every month of history and horizon; ``ahead`` is 0 for the last complete one."""
-    bases = [F.struct(F.lit(o).alias("origin"), last_complete_month(o).alias("base")) for o in origins]
+    bases = [
+        F.struct(F.lit(origin).alias("origin"), last_complete_month(origin).alias("base"))
+        for origin in origins
+    ]
     each_origin = F.inline(F.array(*bases))
     first, last = F.col("base") - HISTORY_MONTHS + 1, F.col("base") + HORIZON_MONTHS
     monthly = (

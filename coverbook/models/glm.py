@@ -85,21 +85,17 @@ def fit_rating_model(
     """
     sums = (or_zero(F.sum(name)).cast("double").alias(name) for name in _EVIDENCE)
     cells = materialize(observations.groupBy(*factors).agg(*sums).where(F.col("weight") > 0))
-    totals = cells.agg(
-        F.count("*").alias("cells"),
-        F.sum("claims").alias("claims"),
-        ratio(F.sum("outcome"), F.sum("weight")).alias("mean"),
-        F.max(ratio("outcome", "weight")).alias("highest"),
-    ).first()
-    if not totals.mean or (link == "logit" and totals.mean >= 1):
+    totals, levels = _level_totals(cells, factors)
+    if not totals or not totals.mean or (link == "logit" and totals.mean >= 1):
         return RatingModel(link, _on_link_scale(fallback_mean, link))
-    levels = _levels_to_fit(cells, factors)
-    if not levels:
+    base_terms = {row.factor: row.term for row in reversed(levels)}
+    fitted_levels = [row for row in levels if row.term != base_terms[row.factor]]
+    if not fitted_levels:
         return RatingModel(link, _on_link_scale(totals.mean, link))
 
     # The Poisson solver starts at a mean of at least 0.1 and takes undamped steps, which overshoot
-    # from below. Scaling every label under 0.1 makes it approach the fit from above.
-    scale = 10 * totals.highest if link == "log" else 1.0
+    # from below. Scaling every level's mean under 0.1 makes it approach the fit from above.
+    scale = 10 * max(row.mean for row in (totals, *levels)) if link == "log" else 1.0
     training = (
         cells.repartition(math.ceil(totals.cells / _CELLS_PER_PARTITION), *factors)
         .sortWithinPartitions(*factors)
@@ -109,7 +105,8 @@ def fit_rating_model(
             "weight",
         )
     )
-    encoder = CountVectorizerModel.from_vocabulary([row.term for row in levels], "terms", "features")
+    vocabulary = [row.term for row in fitted_levels]
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
     fitted = GeneralizedLinearRegression(
         family="poisson" if link == "log" else "binomial",
         weightCol="weight",
@@ -119,7 +116,7 @@ def fit_rating_model(
 
     # The last digits depend on the order in which tasks finish, so they are dropped.
     effects: dict[str, dict[str, float]] = {}
-    for row, coefficient in zip(levels, fitted.coefficients, strict=True):
+    for row, coefficient in zip(fitted_levels, fitted.coefficients, strict=True):
         effects.setdefault(row.factor, {})[row.level] = round(float(coefficient), 9)
     return RatingModel(link, round(fitted.intercept + math.log(scale), 9), effects)
 
@@ -132,19 +129,18 @@ def _terms(factors: Sequence[str]) -> Column:
     return F.array(*(F.concat(F.lit(f"{factor}="), _level(F.col(factor))) for factor in factors))
 
 
-def _levels_to_fit(cells: DataFrame, factors: Sequence[str]) -> list[Row]:
-    """The heaviest levels, less each factor's base level."""
+def _level_totals(cells: DataFrame, factors: Sequence[str]) -> tuple[Row | None, list[Row]]:
+    """The totals over all cells, and those of the heaviest levels in falling order of weight."""
     parts = F.split("term", "=", 2)
-    levels = (
-        cells.select(F.explode(_terms(factors)).alias("term"), "weight")
+    rows = (
+        cells.withColumn("term", F.explode(F.array_append(_terms(factors), F.lit(None))))
         .groupBy("term")
-        .agg(F.sum("weight").alias("weight"))
-        .orderBy(F.desc("weight"), "term")
-        .select("term", parts[0].alias("factor"), parts[1].alias("level"))
-        .take(MAX_EFFECTS)
+        .agg(F.count("*").alias("cells"), *(F.sum(name).alias(name) for name in _EVIDENCE))
+        .orderBy(F.col("term").isNotNull(), F.desc("weight"), "term")
+        .withColumns({"factor": parts[0], "level": parts[1], "mean": ratio("outcome", "weight")})
+        .take(1 + MAX_EFFECTS)
     )
-    base_terms = {row.factor: row.term for row in reversed(levels)}
-    return [row for row in levels if row.term != base_terms[row.factor]]
+    return (rows[0] if rows else None), rows[1:]
 
 
 def _on_link_scale(mean: float, link: Link) -> float:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.distributed.concurrency import side_by_side
+from coverbook.functions.numbers import span
 from coverbook.operators.customers import customer_totals
 from coverbook.sources.scratch import materialize
 
@@ -25,6 +26,7 @@ SEEDS = (1, 2, 3)
 
 _CELLS_PER_DEVIATION = 8
 _CELLS_PER_PARTITION = 50_000
+_PIECES = 5_000
 
 
 def segment_customers(policies: DataFrame, claims: DataFrame, segments: int = 5) -> DataFrame:
@@ -59,16 +61,19 @@ def _centres(points: DataFrame, segments: int) -> list[list[float]]:
         for axis, name in enumerate(MEASURES)
     }
     mean = F.array(*(F.round(F.avg(F.col("point")[axis]), 6) for axis in range(len(MEASURES))))
-    cells = materialize(
-        points.withColumns(cell).groupBy(*cell).agg(mean.alias("mean"), F.count("*").alias("weight"))
-    )
-    cell_count = cells.count()
+    grid = points.withColumns(cell).groupBy(*cell)
+    cells = materialize(grid.agg(mean.alias("mean"), F.count("*").alias("weight")))
+    cell_count, customer_count = cells.agg(F.count("*"), F.sum("weight")).first()
     if cell_count <= segments:
         return [row.mean for row in cells.orderBy(*cell).take(segments)]
+    # Starting centres are picked without regard to weights, so a crowded cell enters in pieces.
+    pieces = F.ceil(F.col("weight") * _PIECES / customer_count)
     training = (
         cells.repartition(math.ceil(cell_count / _CELLS_PER_PARTITION), *cell)
         .sortWithinPartitions(*cell)
-        .select(array_to_vector(F.col("mean")).alias("features"), "weight")
+        .withColumn("piece", F.explode(span(1, pieces)))
+        .withColumn("weight", F.col("weight") / pieces)
+        .withColumn("features", array_to_vector(F.col("mean")))
     )
     starts = [KMeans(k=segments, seed=seed, weightCol="weight", maxIter=100) for seed in SEEDS]
     fits = side_by_side(points.sparkSession, lambda start: start.fit(training), starts)

@@ -11,11 +11,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coverbook.distributed.joins import salted_join
 from coverbook.distributed.ordering import (
     Next,
     Previous,
     RunningSum,
     latest_per_key,
+    nulls_last,
     with_ordered_values,
 )
 from coverbook.functions.money import total, total_or_zero
@@ -62,17 +64,16 @@ def policy_history(policies: DataFrame, changes: DataFrame) -> DataFrame:
 
     The booked terms are version 0 and the changes follow from 1. The last version has no end.
     """
-    booked, sent = as_booked(policies), changes.select(*VERSION_COLUMNS)
-    versions = with_ordered_values(
-        booked.unionByName(sent.distinct()),
-        {
-            "version": RunningSum(F.col("change_id").isNotNull().cast("int")),
-            "valid_to": Next("changed_at"),
-        },
+    amended = with_ordered_values(
+        changes.select(*VERSION_COLUMNS).distinct(),
+        {"version": RunningSum(F.lit(1)), "valid_to": Next("changed_at")},
         order_by=CHANGE_PRECEDENCE,
         group_by=POLICY_KEY,
-        sample_from=booked.unionByName(sent),
+        sample_from=changes,
     )
+    first_changes = changes.groupBy(*POLICY_KEY).agg(F.min("changed_at").alias("valid_to"))
+    booked = as_booked(policies).join(first_changes, POLICY_KEY, "left")
+    versions = amended.unionByName(booked.withColumn("version", F.lit(0)))
     return versions.select(
         *POLICY_KEY,
         "version",
@@ -87,39 +88,37 @@ def policy_history(policies: DataFrame, changes: DataFrame) -> DataFrame:
 def terms_when_reported(claims: DataFrame, policies: DataFrame, changes: DataFrame) -> DataFrame:
     """Every claim with the ``state`` and terms that its policy had when it was reported.
 
-    Claims and versions go on one time line per policy and the last version is carried forward. A
-    join on the key would pair each claim of a busy policy with each of its changes.
+    Claims and changes go on one time line per policy and the last change is carried forward. A join
+    on the key would pair each claim of a busy policy with each of its changes.
     """
     own = [*POLICY_KEY, "claim_date", "claim_amount"]
-    state = (
-        F.when(F.col("change_id").isNull(), "booked")
-        .when(F.col("cancelled"), "cancelled")
-        .otherwise("changed")
-    )
-    versions = (
-        as_booked(policies)
-        .unionByName(changes.select(*VERSION_COLUMNS))
-        .select(
-            *POLICY_KEY,
-            F.col("changed_at").alias("moment"),
-            F.struct(state.alias("state"), "change_id", "tenure_years", "premium").alias("terms"),
-        )
-    )
     reports = claims.select(*own, F.col("reported_at").alias("moment"))
-    is_claim = F.col("terms").isNull()
+    terms = F.struct("change_id", "cancelled", "tenure_years", "premium").alias("terms")
+    versions = changes.select(*POLICY_KEY, F.col("changed_at").alias("moment"), "change_id", terms)
     time_line = with_ordered_values(
         reports.unionByName(versions, allowMissingColumns=True),
         {"held": Previous("terms")},
-        order_by=["moment", is_claim, "terms.change_id"],
+        order_by=["moment", *nulls_last("change_id")],
         group_by=POLICY_KEY,
     )
-    return time_line.where(is_claim).select(
+    reported = time_line.where(F.col("change_id").isNull()).select(*reports.columns, "held")
+    booked = policies.withColumn("booked", F.lit(True))
+    held = F.col("held")
+    state = (
+        F.when(held["cancelled"], "cancelled")
+        .when(held.isNotNull(), "changed")
+        .when(F.col("booked"), "booked")
+        .otherwise("unknown")
+    )
+    return salted_join(reported, booked, POLICY_KEY, "left", sample_from=claims).select(
         *own,
         F.col("moment").alias("reported_at"),
-        F.coalesce("held.state", F.lit("unknown")).alias("state"),
+        state.alias("state"),
         "held.change_id",
-        "held.tenure_years",
-        "held.premium",
+        *(
+            F.when(held.isNull(), F.col(term)).otherwise(held[term]).alias(term)
+            for term in ("tenure_years", "premium")
+        ),
     )
 
 

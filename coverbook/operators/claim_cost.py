@@ -8,18 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook.distributed.joins import broadcast_if_small
+from coverbook.distributed.selection import SizeHistogram
 from coverbook.functions.dates import first_day_of, month_number, month_start
 from coverbook.functions.money import TOTAL, total, total_or_zero
-from coverbook.functions.numbers import or_zero, ratio, whole_quotient
+from coverbook.functions.numbers import ratio, whole_quotient
 from coverbook.operators.preparation import with_calendar
 from coverbook.operators.series import fill_gaps, to_date
 from coverbook.sources.schemas import POLICY_KEY
 
 CLAIM_MONTH = ["claim_year", "claim_month"]
 
-# Size bands are about 0.4% wide, which gives under 20,000 over all possible amounts.
-_BANDS_PER_E_FOLD = 256
-
 
 def monthly_claim_cost(claims: DataFrame) -> DataFrame:
     """Claim cost per year and month of damage, in order; undated claims form one row of nulls."""
@@ -61,7 +59,7 @@ def merge_loads(held: DataFrame, arrived: DataFrame) -> DataFrame:
 
 
 def cost_trend(claims: DataFrame) -> DataFrame:
-    """A gapless monthly series with year-to-date and twelve-month sums, and growth on a year ago."""
+    """A gapless monthly series with year-to-date and twelve-month sums, and yearly growth."""
     monthly = (
         claims.where(F.col("claim_date").isNotNull())
         .groupBy(month_number("claim_date").alias("month"))
@@ -106,61 +104,30 @@ def top_claims_per_month(policies: DataFrame, claims: DataFrame, places: int = 1
 def amount_percentiles(
     claims: DataFrame, by: Sequence[str], percents: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
-    """Exact nearest-rank percentiles of claim size per group, and the cost above the highest.
-
-    Nothing large is sorted. A histogram of narrow size bands shows which band holds each wanted
-    rank, and a second scan orders the distinct amounts of just those bands.
-    """
+    """Exact nearest-rank percentiles of claim size per group, and the cost above the highest."""
     if not all(0 < percent <= 100 for percent in percents):
         raise ValueError(f"percents must lie between 1 and 100, got {percents}")
-    size = F.col("claim_amount").cast("double")
-    band = F.floor(F.signum(size) * F.log1p(F.abs(size)) * _BANDS_PER_E_FOLD)
-    # Joining on a struct matches the null group as well.
-    banded = claims.where(F.col("claim_amount").isNotNull()).select(
-        F.struct(*by).alias("group"), band.alias("band"), "claim_amount"
-    )
-    targets = broadcast_if_small(_percentile_bands(banded, percents))
-    amounts = banded.join(targets, ["group", "band"]).groupBy(*targets.columns, "claim_amount")
-    so_far = to_date("claim_amount", ["group", "percent"])
-    reached = (
-        amounts.agg(F.count("*").alias("claims"), total("claim_amount").alias("cost"))
-        .withColumn("rank_reached", F.sum("claims").over(so_far))
-        .withColumn("cost_above", F.col("cost_from_band") - F.sum("cost").over(so_far))
-        .where(F.col("rank_reached") >= F.col("rank_in_band"))
+    size = F.col("claim_amount")
+    columns = {"group": F.struct(*by), "amount": size, "claims": F.lit(1), "cost": size}
+    sizes = SizeHistogram(claims.where(size.isNotNull()).withColumns(columns).select(*columns))
+    targets = (
+        sizes.bands.groupBy("group")
+        .agg(F.sum("claims").alias("claim_count"), F.max("largest").alias("max_amount"))
+        .withColumn("percent", F.explode(F.lit(list(percents))))
     )
+    rank = whole_quotient(F.col("claim_count") * F.col("percent") + 99, 100)
+    claims_below = F.col("claim_count") - F.col("claims_above") - F.col("claims")
 
     def at(percent: int, column: str) -> Column:
-        return F.when(F.col("percent") == percent, F.col(column))
-
-    found = reached.groupBy("group", "claim_count").agg(
-        *(F.min(at(percent, "claim_amount")).alias(f"p{percent}") for percent in percents),
-        F.max("max_amount").alias("max_amount"),
-        F.max(at(max(percents), "cost_above")).cast(TOTAL).alias("tail_cost"),
-    )
-    return found.select("group.*", *found.columns[1:])
+        return F.max(F.when(F.col("percent") == percent, F.col(column)))
 
-
-def _percentile_bands(banded: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Per group and percent: the band that holds the percentile, and its rank inside that band."""
-    group = Window.partitionBy("group")
-    below = group.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
-    histogram = banded.groupBy("group", "band").agg(
-        F.count("*").alias("in_band"),
-        total("claim_amount").alias("cost"),
-        F.max("claim_amount").alias("largest"),
-    )
-    bands = histogram.select(
-        "group",
-        "band",
-        "in_band",
-        F.sum("in_band").over(group).alias("claim_count"),
-        F.max("largest").over(group).alias("max_amount"),
-        or_zero(F.sum("in_band").over(below)).alias("below_band"),
-        (F.sum("cost").over(group) - or_zero(F.sum("cost").over(below))).alias("cost_from_band"),
-    )
-    rank = whole_quotient(F.col("claim_count") * F.col("percent") + 99, 100)
     return (
-        bands.withColumn("percent", F.explode(F.lit(list(percents))))
-        .withColumn("rank_in_band", rank - F.col("below_band"))
-        .where(F.col("rank_in_band").between(1, F.col("in_band")))
+        sizes.descend_until(targets, claims_below < rank)
+        .select("group.*", "*")
+        .groupBy(*by, "claim_count")
+        .agg(
+            *(at(percent, "amount").alias(f"p{percent}") for percent in percents),
+            F.max("max_amount").alias("max_amount"),
+            at(max(percents), "cost_above").cast(TOTAL).alias("tail_cost"),
+        )
     )

@@ -74,11 +74,16 @@ def rule_scenario(
 
     Whether a policy claims depends on its own row alone, so this takes one scan and no join.
     """
-    hits = [F.when(_is_chosen(rule), 1).otherwise(0) for rule in rules]
-    flagged = policies.withColumn("_hits", F.array(*hits))
-    counts = [F.col("_hits")[index] for index in range(len(rules))]
-    costs = (count * amount(rule.amount) for count, rule in zip(counts, rules, strict=True))
-    claimed = flagged.withColumns({"claim_count": sum(counts), "claim_cost": sum(costs)})
+    flags = {f"_rule_{index}": rule for index, rule in enumerate(rules)}
+    flagged = policies.withColumns(
+        {flag: F.when(_is_chosen(rule), 1).otherwise(0) for flag, rule in flags.items()}
+    )
+    claimed = flagged.withColumns(
+        {
+            "claim_count": sum(F.col(flag) for flag in flags),
+            "claim_cost": sum(F.col(flag) * amount(rule.amount) for flag, rule in flags.items()),
+        }
+    )
     premium = or_zero("premium")
     return roll_up(with_measures(claimed), by).select(
         *by,

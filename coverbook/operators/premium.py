@@ -97,34 +97,25 @@ def unearned_rollforward(policies: DataFrame, as_of: date) -> DataFrame:
     """
     last_month = last_complete_month(as_of)
     sale_month = month_number("purchase_date")
-    sold = policies.where((F.col("purchase_date") <= as_of) & (sale_month <= last_month))
-    # The first month end by which the policy is both sold and fully earned.
-    done_month = F.greatest(sale_month, month_number(_earning_end(as_of)))
-
-    def move(month: Column, written: Column | None, done: Column | None) -> Column:
-        parts = {"month": month, "written": F.lit(written), "done": F.lit(done)}
-        return F.struct(*(value.alias(name) for name, value in parts.items()))
-
-    premium = F.col("premium")
-    finished = F.when(is_earning(), done_month)
-    moves = sold.select(
-        F.inline(F.array(move(sale_month, premium, None), move(finished, None, premium)))
+    # The first month by whose end the policy is both sold and fully earned.
+    done_month = F.when(is_earning(), F.greatest(sale_month, month_number(_earning_end(as_of))))
+    sold = policies.where(F.col("purchase_date") <= as_of).withColumns(
+        {"sale_month": sale_month, "done_month": done_month}
     )
-    partly_earned = span(F.greatest(sale_month, month_number("start_date")), done_month - 1)
-    valuations = (
-        sold.where(is_earning())
-        .withColumn("cents", to_cents(premium))
-        .withColumn("month", F.explode(partly_earned))
-        .select("month", earned_cents(F.col("cents"), last_day_of("month")).alias("part"))
+    premium, is_done = F.col("premium"), F.col("is_done") == 1
+    moves = (
+        sold.groupBy("sale_month", "done_month")
+        .agg(total(premium).alias("premium"))
+        .select("*", F.posexplode(F.array("sale_month", "done_month")).alias("is_done", "month"))
     )
     monthly = (
-        moves.unionByName(valuations, allowMissingColumns=True)
+        moves.unionByName(_partly_earned_by_month(sold), allowMissingColumns=True)
         .where(F.col("month") <= last_month)
         .groupBy("month")
         .agg(
-            total_or_zero("written").alias("written"),
-            total_or_zero("done").alias("done"),
-            cents_total("part").alias("part"),
+            total_or_zero(F.when(~is_done, premium)).alias("written"),
+            total_or_zero(F.when(is_done, premium)).alias("done"),
+            total_or_zero("part").alias("part"),
         )
     )
     running = F.sum(F.col("written") - F.col("done")).over(to_date("month"))
@@ -177,6 +168,19 @@ def monthly_earned_loss_ratio(policies: DataFrame, claims: DataFrame, as_of: dat
     )
 
 
+def _partly_earned_by_month(sold: DataFrame) -> DataFrame:
+    """Per month end: what the policies that are still earning then have earned so far."""
+    months = span(F.greatest("sale_month", month_number("start_date")), F.col("done_month") - 1)
+    return (
+        sold.withColumn("cents", to_cents("premium"))
+        .withColumn("month", F.explode(months))
+        .withColumn("month_end", last_day_of("month"))
+        .withColumn("earned", earned_cents(F.col("cents"), F.col("month_end")))
+        .groupBy("month")
+        .agg(cents_total("earned").alias("part"))
+    )
+
+
 def _earning_end(as_of: date) -> Column:
     """The day after a policy's last earning day, looking no further than ``as_of``."""
     days = F.least(tenure_days(), F.datediff(F.lit(as_of), "start_date") + 1)

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.assumptions import CLAIM_GROWTH, PROJECTION_YEARS
-from coverbook.distributed.joins import broadcast_if_small, salted_join
-from coverbook.distributed.ordering import Next, RunningSum, with_ordered_values
-from coverbook.functions.money import AMOUNT, from_cents, growth_steps, to_cents, total_or_zero
+from coverbook.distributed.concurrency import side_by_side
+from coverbook.distributed.joins import salted_join
+from coverbook.distributed.selection import SizeHistogram
+from coverbook.functions.money import AMOUNT, TOTAL, from_cents, growth_steps, total, total_or_zero
 from coverbook.functions.numbers import or_zero, ratio, whole_quotient
 from coverbook.operators.experience import book_totals, policy_experience
 from coverbook.sources.schemas import POLICY_KEY
@@ -47,49 +48,37 @@ def target_deductibles(
 ) -> DataFrame:
     """The smallest deductible, to the cent, that holds each group's loss ratio to each target.
 
-    Between two neighbouring claim sizes the payments fall in a straight line with the deductible.
-    One ordered pass over the distinct sizes therefore solves every target, with no search. There is
-    no answer, and the result is null, where a group's premium is negative.
+    The largest claim size that is too low a deductible settles which claims are still paid. Over
+    those, payments fall in a straight line with the deductible, so the answer needs no search. It
+    is null where a group's premium is negative.
     """
-    # Joining on a struct matches the null group as well.
     grouped = policies.withColumn("group", F.struct(*by))
     premiums = grouped.groupBy("group").agg(total_or_zero("premium").alias("total_premium"))
     payable = claims.where(F.col("claim_amount") > 0).select(*POLICY_KEY, "claim_amount")
     sizes = (
         salted_join(payable, grouped, POLICY_KEY)
-        .groupBy("group", to_cents("claim_amount").alias("size"))
-        .agg(F.count("*").alias("claims"))
-    )
-    from_the_top = with_ordered_values(
-        materialize(sizes),
-        {
-            "paid_claims": RunningSum("claims"),
-            "gross_cents": RunningSum(F.col("size").cast("decimal(18,0)") * F.col("claims")),
-            "next_size": Next("size"),
-        },
-        order_by=[-F.col("size")],
-        group_by=["group"],
+        .groupBy("group", F.col("claim_amount").alias("amount"))
+        .agg(F.count("*").alias("claims"), total("claim_amount").alias("cost"))
     )
+    premiums, sizes = side_by_side(policies.sparkSession, materialize, [premiums, sizes])
+    # A size of zero ends the descent of a group that meets its target at every real size.
+    floors = premiums.select("group", *(F.lit(0).alias(name) for name in sizes.columns[1:]))
     targets = premiums.withColumn("target_pct", F.explode(F.lit(list(target_percents))))
 
-    paid, gross = F.col("paid_claims"), F.col("gross_cents")
-    # A percentage of an amount in rupees is that many cents.
-    excess = F.greatest(gross - F.floor(F.col("total_premium") * F.col("target_pct")), F.lit(0))
-    cents = F.greatest(whole_quotient(excess + paid - 1, paid), "next_size")
-    solutions = (
-        from_the_top.join(broadcast_if_small(targets), "group")
-        .where(cents <= F.col("size"))
-        .groupBy("group", "target_pct")
-        .agg(
-            F.min(cents).alias("cents"),
-            F.max(gross - cents.cast("decimal(18,0)") * paid).alias("net_cents"),
+    # All in cents: a percentage of an amount in rupees is that many cents.
+    budget = F.floor(F.col("total_premium") * F.col("target_pct"))
+    paid, gross = F.col("claims_above"), (F.col("cost_above") * 100).cast("decimal(28,0)")
+    too_low = gross - F.col("amount") * 100 * paid > budget
+    cents = F.when((gross > budget) & (paid > 0), whole_quotient(gross - budget + paid - 1, paid))
+    deductible = F.when(budget >= 0, from_cents(or_zero(cents)).cast(AMOUNT))
+    return (
+        SizeHistogram(sizes.unionByName(floors))
+        .descend_until(targets, too_low | (F.col("amount") == 0))
+        .select(
+            "group.*",
+            "target_pct",
+            "total_premium",
+            deductible.alias("deductible"),
+            (F.col("cost_above") - deductible * paid).cast(TOTAL).alias("net_claim_cost"),
         )
     )
-    solvable = F.col("total_premium") >= 0
-    return targets.join(solutions, ["group", "target_pct"], "left").select(
-        "group.*",
-        "target_pct",
-        "total_premium",
-        F.when(solvable, from_cents(or_zero("cents")).cast(AMOUNT)).alias("deductible"),
-        F.when(solvable, from_cents(or_zero("net_cents"))).alias("net_claim_cost"),
-    )

@@ -55,9 +55,8 @@ def segment_results(
     basis: Basis,
     sale_year: int | None = None,
 ) -> DataFrame:
-    """Premium, claim cost, loss ratio and profit per group, in order; one row without ``by``."""
-    results = results_on_basis(policy_experience(sold_in(policies, sale_year), claims), by, basis)
-    return results.orderBy(*by) if by else results
+    """Premium, claim cost, loss ratio and profit per group; one row without ``by``."""
+    return results_on_basis(policy_experience(sold_in(policies, sale_year), claims), by, basis)
 
 
 def loss_ratio(

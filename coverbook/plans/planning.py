@@ -89,13 +89,10 @@ def policy_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The defect rule's reproducible 30% sample of its cohort, each policy with all its claims."""
-    rule = DEFECT_RULE
-    # The draw depends on the key alone, so the claims can be thinned before they are shuffled.
-    policies, claims = (
-        preparation.sample_by_key(table, POLICY_KEY, rule.fraction, rule.seed, rule.salt)
-        for table in read_book(spark, data_dir)
-    )
-    sampled = policy_experience(preparation.select_cohort(policies, rule.cohort), claims)
+    policies, claims = read_book(spark, data_dir)
+    rule, cohort = DEFECT_RULE, preparation.select_cohort(policies, DEFECT_RULE.cohort)
+    drawn = preparation.sample_by_key(cohort, POLICY_KEY, rule.fraction, rule.seed, rule.salt)
+    sampled = policy_experience(drawn, claims)
     return sampled.select(*POLICY_COLUMNS, "claim_count", or_zero("claim_cost").alias("claim_cost"))
 
 

@@ -25,17 +25,21 @@ def portfolio_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loss_ratio_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim cost over the claimants' premium, per tenure."""
-    return profitability.loss_ratio(*read_book(spark, data_dir), _TENURE, "claimant")
+    ratios = profitability.loss_ratio(*read_book(spark, data_dir), _TENURE, "claimant")
+    return ratios.orderBy(_TENURE)
 
 
 def loss_ratio_by_sale_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim cost over the claimants' premium, per month of the sale year."""
-    return profitability.loss_ratio(*read_book(spark, data_dir), _SALE_MONTH, "claimant", SALE_YEAR)
+    policies, claims = read_book(spark, data_dir)
+    ratios = profitability.loss_ratio(policies, claims, _SALE_MONTH, "claimant", SALE_YEAR)
+    return ratios.orderBy(_SALE_MONTH)
 
 
 def loss_ratio_by_month_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claimants' loss ratio per month of sale, with all years pooled to show the season."""
-    return profitability.loss_ratio(*read_book(spark, data_dir), _SALE_MONTH, "claimant")
+    ratios = profitability.loss_ratio(*read_book(spark, data_dir), _SALE_MONTH, "claimant")
+    return ratios.orderBy(_SALE_MONTH)
 
 
 def portfolio_loss_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +49,7 @@ def portfolio_loss_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profit_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claimants' premium, claim cost and profit per tenure."""
-    return profitability.profit(*read_book(spark, data_dir), _TENURE, "claimant")
+    return profitability.profit(*read_book(spark, data_dir), _TENURE, "claimant").orderBy(_TENURE)
 
 
 def claim_growth_stress(spark: SparkSession, data_dir: str) -> DataFrame:

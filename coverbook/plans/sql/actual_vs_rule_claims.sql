@@ -1,6 +1,7 @@
 -- Booked claims beside the rules' expected values.
 WITH expectations AS (
-  SELECT 1 AS claim_type, date_trunc('month', start_date)::DATE AS month_start, 0.3::DOUBLE AS chance
+  SELECT 1 AS claim_type, date_trunc('month', start_date)::DATE AS month_start,
+         0.3::DOUBLE AS chance
   FROM policies WHERE day(purchase_date) IN (7, 14, 21, 28) AND start_date IS NOT NULL
   UNION ALL
   SELECT 2, DATE '2026-01-01', 0.1::DOUBLE * 31 / 59 FROM policies WHERE tenure_years = 4

@@ -6,7 +6,8 @@ WITH book AS (
   GROUP BY ALL
 ), tenures AS (
   SELECT tenure_years, count(*) * tenure_years AS policy_years,
-         coalesce(sum(premium), 0) AS premium, sum(cost) AS cost, unnest(range(6))::INT AS year_index
+         coalesce(sum(premium), 0) AS premium, sum(cost) AS cost,
+         unnest(range(6))::INT AS year_index
   FROM book
   WHERE tenure_years >= 1
   GROUP BY tenure_years

@@ -1,7 +1,8 @@
 -- Each claim month's reported cost, grown by the factors of the lags still ahead.
 WITH known AS (
   SELECT date_trunc('month', claim_date)::DATE AS claim_month, claim_amount,
-         greatest(date_diff('month', claim_month, date_trunc('month', reported_at)), 0) AS lag_months
+         greatest(date_diff('month', claim_month, date_trunc('month', reported_at)), 0)
+           AS lag_months
   FROM claims
   WHERE claim_date <= DATE '2026-02-28' AND reported_at::DATE <= DATE '2026-02-28'
 ), lags AS (

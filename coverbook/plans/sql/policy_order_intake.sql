@@ -19,7 +19,8 @@ WITH sent AS (
          ) = 1 AS accepted
   FROM checked
 )
-SELECT order_id, CASE WHEN accepted THEN 'accepted' ELSE coalesce(fault, 'superseded') END AS status,
+SELECT order_id,
+       CASE WHEN accepted THEN 'accepted' ELSE coalesce(fault, 'superseded') END AS status,
        customer_id, vehicle_id, tenure_years,
        CASE WHEN accepted THEN sale_day END AS purchase_date,
        purchase_date + 365 AS start_date,

@@ -50,3 +50,7 @@ class Files:
             stream.write(text.encode())
         if not self._system.rename(draft, self._path(path)):
             raise OSError(f"could not create {path}")
+
+    def remove(self, folder: str) -> None:
+        """Delete a folder with its content."""
+        self._system.delete(self._path(folder), True)

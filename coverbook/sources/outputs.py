@@ -2,7 +2,8 @@
 
 Every write goes to a new numbered folder and counts only once its marker file exists. Readers
 therefore see the old output or the new one, never a mix, whenever a job stops. Nothing is
-overwritten or deleted; ``superseded`` lists what a retention policy may remove.
+overwritten, and a run deletes only versions that it wrote itself; ``superseded`` lists what a
+retention policy may remove besides.
 """
 
 from __future__ import annotations
@@ -18,12 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coverbook.distributed.concurrency import side_by_side
 from coverbook.sources.files import Files
 
 Notes = Mapping[str, Any] | None
 
 MARKER = "_PUBLISHED"
 MAX_PARTS = 32
+# A long run keeps this many of its own superseded versions, for readers that are still on them.
+KEPT_VERSIONS = 10
 _FOLDER_NAME = re.compile(r"(?P<number>\d{10})-(?P<kind>full|more)-[0-9a-f]{12}")
 
 
@@ -42,6 +46,7 @@ class Output:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.files = Files(spark, self.root)
+        self._own_folders: set[str] = set()
 
     @contextmanager
     def publishing(
@@ -54,6 +59,8 @@ class Output:
         folder = f"{self.root}/{number:010d}-{'full' if full else 'more'}-{uuid.uuid4().hex[:12]}"
         yield folder
         self.files.write_text(f"{folder}/{MARKER}", json.dumps(notes or {}))
+        self._own_folders.add(folder)
+        self._prune_own_versions()
 
     def current(self, before: int | None = None) -> list[Version]:
         """The published versions that make up the output, now or before some version number."""
@@ -92,6 +99,13 @@ class Output:
         needed = {*current, *self.current(before=latest)}
         return [v.folder for v in self._attempts() if v.number <= latest and v not in needed]
 
+    def _prune_own_versions(self) -> None:
+        if len(self._own_folders) > KEPT_VERSIONS:
+            stale = [folder for folder in self.superseded() if folder in self._own_folders]
+            for folder in stale[:-KEPT_VERSIONS]:
+                self.files.remove(folder)
+                self._own_folders.remove(folder)
+
     def _attempts(self) -> list[Version]:
         matches = (_FOLDER_NAME.fullmatch(name) for name in self.files.names(self.root))
         return sorted(
@@ -116,14 +130,7 @@ class StoredTable(Output):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, now or before some version number."""
-        folders = [version.folder for version in self.current(before)]
-        if folders:
-            reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-            return reader.parquet(*folders)
-        if not self.schema:
-            raise FileNotFoundError(f"nothing has been published in {self.root}")
-        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(0).select(*columns).where(F.lit(False))
+        return self._rows(self.current(before))
 
     def replace(self, rows: DataFrame, number: int | None = None, notes: Notes = None) -> None:
         """Make ``rows`` the table's whole content."""
@@ -137,6 +144,15 @@ class StoredTable(Output):
             rows = self.read(number).unionByName(rows)
         self._write(rows, number, not 0 < parts < MAX_PARTS, notes)
 
+    def _rows(self, parts: list[Version]) -> DataFrame:
+        if parts:
+            reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+            return reader.parquet(*(part.folder for part in parts))
+        if not self.schema:
+            raise FileNotFoundError(f"nothing has been published in {self.root}")
+        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+        return self.spark.range(0).select(*columns).where(F.lit(False))
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         if not self.schema:
             return rows
@@ -148,13 +164,24 @@ class StoredTable(Output):
                 rows.write.parquet(folder)
 
 
-def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
-    """Write ``rows`` to a folder that does not exist yet, and return them as read from there."""
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def publish_table(rows: DataFrame, root: str) -> DataFrame:
     """Replace the table at ``root`` with ``rows``, and return them as read from there."""
     with Output(rows.sparkSession, root).publishing() as folder:
-        return write_parquet(rows, folder)
+        return _write_and_read(rows, folder)
+
+
+def publish_tables(
+    tables: Mapping[str, DataFrame], root: str, notes: Notes = None
+) -> dict[str, DataFrame]:
+    """Replace a set of tables all at once; each is a subfolder of the published version."""
+    spark = next(iter(tables.values())).sparkSession
+    with Output(spark, root).publishing(notes=notes) as folder:
+        stored = side_by_side(
+            spark, lambda name: _write_and_read(tables[name], f"{folder}/{name}"), tables
+        )
+    return dict(zip(tables, stored, strict=True))
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

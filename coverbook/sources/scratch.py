@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,3 +37,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame once and cut its lineage with a reliable checkpoint."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Share one computation among the actions in a block, leaving nothing behind.
+
+    The lineage stays, so Spark recomputes whatever a lost executor held.
+    """
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()

@@ -16,10 +16,11 @@ from coverbook.operators.amendments import (
     merge_events,
     policy_events,
 )
+from coverbook.sources.keyed import KeyedTable
 from coverbook.sources.outputs import StoredTable
 from coverbook.sources.schemas import POLICY_KEY, SCHEMAS
-from coverbook.sources.scratch import materialize
-from coverbook.streaming.base import KeyedTable, StreamJob
+from coverbook.sources.scratch import cached
+from coverbook.streaming.base import StreamJob
 
 
 class LatestTerms(StreamJob):
@@ -27,8 +28,7 @@ class LatestTerms(StreamJob):
 
     @cached_property
     def terms(self) -> KeyedTable:
-        stored = self._table("terms", SCHEMAS["policy_changes"])
-        return KeyedTable(stored, POLICY_KEY, CHANGE_PRECEDENCE)
+        return self._keyed_table("terms", SCHEMAS["policy_changes"], POLICY_KEY, CHANGE_PRECEDENCE)
 
     def stream(self) -> DataFrame:
         return self._arriving("policy_changes")
@@ -60,30 +60,41 @@ class ClaimThenCancel(StreamJob):
 
     @cached_property
     def matches(self) -> KeyedTable:
-        stored = self._table(
-            "matches",
+        schema = (
             "change_id bigint, customer_id bigint, vehicle_id bigint, changed_at timestamp_ntz, "
-            "claim_count bigint, claim_cost decimal(28,2), last_reported_at timestamp_ntz",
+            "claim_count bigint, claim_cost decimal(28,2), last_reported_at timestamp_ntz"
         )
         # A cancellation only ever gains claims, so its highest count is its latest.
-        return KeyedTable(stored, ["change_id"], ["claim_count"])
+        return self._keyed_table("matches", schema, ["change_id"], ["claim_count"])
 
     def stream(self) -> DataFrame:
         return policy_events(self._arriving("claims"), self._arriving("policy_changes"))
 
     def apply(self, batch: DataFrame, number: int) -> None:
         self.events.append(batch, number)
-        moment, look_back = F.col("moment"), F.lit(self.look_back)
-        touched = batch.groupBy(*POLICY_KEY).agg(
-            F.min(moment).alias("first"), (F.max(moment) + look_back).alias("last")
-        )
+        log, moment, look_back = self.events.read(), F.col("moment"), F.lit(self.look_back)
         # The cancellations from first to last, and the reports that any of them looks back on.
         reach = F.when(F.col("change_id").isNull(), moment + look_back).otherwise(moment)
-        nearby = salted_join(self.events.read(), touched, POLICY_KEY).where(
+        nearby = salted_join(log, self._affected_periods(batch, log), POLICY_KEY).where(
             (reach >= F.col("first")) & (moment <= F.col("last"))
         )
-        events = materialize(merge_events(nearby))
-        self.matches.upsert(claims_before_cancellation(events, self.look_back), number)
+        with cached(merge_events(nearby)) as events:
+            self.matches.upsert(claims_before_cancellation(events, self.look_back), number)
 
     def result(self) -> DataFrame:
         return self.matches.read()
+
+    def _affected_periods(self, batch: DataFrame, log: DataFrame) -> DataFrame:
+        """Per policy, the ``first`` and ``last`` moment of a cancellation to recount."""
+        arrivals = batch.select(*POLICY_KEY, F.col("moment").alias("arrival"))
+        cancellations = log.where(F.col("change_id").isNotNull()).select(*POLICY_KEY, "moment")
+        return (
+            arrivals.unionByName(cancellations, allowMissingColumns=True)
+            .groupBy(*POLICY_KEY)
+            .agg(
+                F.greatest(F.min("arrival"), F.min("moment")).alias("first"),
+                F.least(F.max("arrival") + F.lit(self.look_back), F.max("moment")).alias("last"),
+                (F.min("arrival") <= F.max("moment")).alias("affected"),
+            )
+            .where(F.col("affected") & (F.col("first") <= F.col("last")))
+        )

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from coverbook.distributed.ordering import latest_per_key
-from coverbook.sources.outputs import MAX_PARTS, StoredTable
+from coverbook.sources.keyed import KeyedTable
+from coverbook.sources.outputs import StoredTable
 from coverbook.sources.tables import stream_table
 
 
@@ -80,34 +80,7 @@ class StreamJob(ABC):
     def _table(self, name: str, schema: StructType | str) -> StoredTable:
         return StoredTable(self.spark, f"{self.output_dir}/{name}", schema)
 
-
-class KeyedTable:
-    """A stored table with one row per key: the last by ``order_by`` of all that were offered.
-
-    A batch writes only its own rows, and readers pick each key's winner. The table is rewritten
-    only when the parts pile up, not once per batch.
-    """
-
-    def __init__(self, table: StoredTable, keys: Sequence[str], order_by: Sequence[str]) -> None:
-        self.table = table
-        self.keys = list(keys)
-        self.order_by = order_by
-
-    def winners(self, rows: DataFrame) -> DataFrame:
-        """The row that counts for each key among ``rows``."""
-        return latest_per_key(rows, self.keys, self.order_by)
-
-    def upsert(self, rows: DataFrame, number: int) -> None:
-        """Offer a batch's rows."""
-        if len(self.table.current(before=number)) < MAX_PARTS:
-            self.table.append(self.winners(rows), number)
-        else:
-            self.table.replace(self.winners(self.table.read(number).unionByName(rows)), number)
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self.winners(self.table.read())
-
-    def look_up(self, wanted: DataFrame, before: int) -> DataFrame:
-        """The rows that the distinct keys in ``wanted`` had before a batch."""
-        return self.winners(self.table.read(before).join(wanted, self.keys, "left_semi"))
+    def _keyed_table(
+        self, name: str, schema: StructType | str, keys: Sequence[str], order_by: Sequence[str]
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.output_dir}/{name}", schema, keys, order_by)

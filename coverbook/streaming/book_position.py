@@ -18,7 +18,7 @@ from coverbook.operators.experience import claimed_keys, policy_experience
 from coverbook.operators.liability import flat_liability
 from coverbook.sources.outputs import StoredTable
 from coverbook.sources.schemas import POLICY_KEY
-from coverbook.sources.scratch import materialize
+from coverbook.sources.scratch import cached
 from coverbook.sources.tables import read_table
 from coverbook.streaming.base import StreamJob
 
@@ -37,12 +37,13 @@ class _TenureReport(StreamJob):
     def report(self) -> StoredTable:
         return self._table("report", self.report_schema)
 
-    def apply(self, batch: DataFrame, number: int) -> None:
-        self.report.replace(self._added(self._held(number), self._moves(batch, number)), number)
-
     def result(self) -> DataFrame:
         return self._held()
 
+    def _book(self, moves: DataFrame, number: int) -> None:
+        """Add what a batch contributes to the sums."""
+        self.report.replace(self._added(self._held(number), moves), number)
+
     def _held(self, before: int | None = None) -> DataFrame:
         stored = self.report.read(before)
         return stored if self.report.current(before) else self._added(stored, self._opening())
@@ -58,10 +59,6 @@ class _TenureReport(StreamJob):
     def _opening(self) -> DataFrame:
         """What the policies contribute to the sums before any claim."""
 
-    @abstractmethod
-    def _moves(self, batch: DataFrame, number: int) -> DataFrame:
-        """What a batch contributes to the sums."""
-
     @abstractmethod
     def _derived(self) -> list[Column]:
         """The report's columns that follow from its sums."""
@@ -80,17 +77,18 @@ class LossRatioByTenure(_TenureReport):
     def stream(self) -> DataFrame:
         return self._arriving("claims").select(*POLICY_KEY, "claim_amount")
 
+    def apply(self, batch: DataFrame, number: int) -> None:
+        claimants = policy_experience(self.policies, batch).where(F.col("claim_count") > 0)
+        cost = F.col("claim_cost").alias("total_claim_cost")
+        moves = claimants.select("tenure_years", "claimant_premium", "claim_count", cost)
+        self._book(moves, number)
+
     def result(self) -> DataFrame:
         return super().result().drop("premium", "claimant_premium")
 
     def _opening(self) -> DataFrame:
         return self.policies.select("tenure_years", "premium")
 
-    def _moves(self, batch: DataFrame, number: int) -> DataFrame:
-        claimants = policy_experience(self.policies, batch).where(F.col("claim_count") > 0)
-        cost = F.col("claim_cost").alias("total_claim_cost")
-        return claimants.select("tenure_years", "claimant_premium", "claim_count", cost)
-
     def _derived(self) -> list[Column]:
         return [
             ratio("total_claim_cost", "premium").alias("book_ratio"),
@@ -118,18 +116,17 @@ class PotentialLiability(_TenureReport):
     def stream(self) -> DataFrame:
         return self._arriving("claims").select(*POLICY_KEY).dropna()
 
+    def apply(self, batch: DataFrame, number: int) -> None:
+        keys = claimed_keys(batch)
+        # Picking out the batch's keys first spares a small batch from shuffling all keys seen.
+        seen = self.claimed.read(before=number).join(keys, POLICY_KEY, "left_semi")
+        step = {"claimed_policies": F.lit(1), "unclaimed_policies": F.lit(-1)}
+        with cached(keys.join(seen, POLICY_KEY, "left_anti")) as first_claims:
+            self.claimed.append(first_claims, number)
+            self._book(self.policies.join(first_claims, POLICY_KEY).withColumns(step), number)
+
     def _opening(self) -> DataFrame:
         return self.policies.select("tenure_years", F.lit(1).alias("unclaimed_policies"))
 
-    def _moves(self, batch: DataFrame, number: int) -> DataFrame:
-        seen = self.claimed.read(before=number)
-        first_claims = materialize(claimed_keys(batch).join(seen, POLICY_KEY, "left_anti"))
-        self.claimed.append(first_claims, number)
-        return self.policies.join(first_claims, POLICY_KEY).select(
-            "tenure_years",
-            F.lit(1).alias("claimed_policies"),
-            F.lit(-1).alias("unclaimed_policies"),
-        )
-
     def _derived(self) -> list[Column]:
         return [flat_liability()]

@@ -79,7 +79,8 @@ class DailyClaimClose(StreamJob):
         return date.fromisoformat(day) if day else None
 
     def _open_days(self, closed_through: date | None, before: int | None = None) -> DataFrame:
-        return self.recent_days.read(before).where(~_is_closed(F.col("report_date"), closed_through))
+        closed = _is_closed(F.col("report_date"), closed_through)
+        return self.recent_days.read(before).where(~closed)
 
     def _latest_day(self) -> date | None:
         return self.recent_days.read().agg(F.max("report_date")).first()[0]

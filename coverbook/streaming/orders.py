@@ -12,10 +12,11 @@ from coverbook.assumptions import PRODUCT
 from coverbook.functions.cover import list_premium
 from coverbook.functions.dates import month_start, parse_iso_date
 from coverbook.operators.intake import ORDER_PRECEDENCE, order_fault
+from coverbook.sources.keyed import KeyedTable
 from coverbook.sources.outputs import StoredTable
 from coverbook.sources.schemas import POLICY_KEY, SCHEMAS
-from coverbook.sources.scratch import materialize
-from coverbook.streaming.base import KeyedTable, StreamJob
+from coverbook.sources.scratch import cached
+from coverbook.streaming.base import StreamJob
 
 
 class WrittenPremium(StreamJob):
@@ -29,13 +30,12 @@ class WrittenPremium(StreamJob):
 
     @cached_property
     def orders(self) -> KeyedTable:
-        stored = self._table("orders", SCHEMAS["policy_orders"])
-        return KeyedTable(stored, POLICY_KEY, ORDER_PRECEDENCE)
+        return self._keyed_table("orders", SCHEMAS["policy_orders"], POLICY_KEY, ORDER_PRECEDENCE)
 
     @cached_property
     def quarantine(self) -> KeyedTable:
         schema = StructType(list(SCHEMAS["policy_orders"])).add("status", "string")
-        return KeyedTable(self._table("quarantine", schema), ["order_id"], ["received_at"])
+        return self._keyed_table("quarantine", schema, ["order_id"], ["received_at"])
 
     @cached_property
     def report(self) -> StoredTable:
@@ -50,13 +50,18 @@ class WrittenPremium(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         valid = F.col("status").isNull()
         self.quarantine.upsert(batch.where(~valid), number)
-        offered = materialize(self.orders.winners(batch.where(valid).drop("status")))
-        self.orders.upsert(offered, number)
+        with cached(self.orders.winners(batch.where(valid).drop("status"))) as offered:
+            self.orders.upsert(offered, number)
+            self.report.replace(self._report_with(offered, number), number)
 
+    def result(self) -> DataFrame:
+        return self.report.read()
+
+    def _report_with(self, offered: DataFrame, number: int) -> DataFrame:
         held = self.orders.look_up(offered, before=number)
         counted = self.orders.winners(held.unionByName(offered))
         premium = list_premium(self.product.annual_rate) * F.col("policy_count")
-        report = (
+        return (
             self.report.read(before=number)
             .drop("written_premium")
             .unionByName(_sales(counted, 1))
@@ -66,10 +71,6 @@ class WrittenPremium(StreamJob):
             .where(F.col("policy_count") > 0)
             .withColumn("written_premium", premium)
         )
-        self.report.replace(report, number)
-
-    def result(self) -> DataFrame:
-        return self.report.read()
 
 
 def _sales(orders: DataFrame, sign: int) -> DataFrame:

@@ -31,8 +31,8 @@ BAD_DATE_TEXTS = [
 ]
 NOTES = [
     None, "", " ", "NULL", "null", "\\N", '""', '"', "a,b", 'says "again"', "back\\", '\\"',
-    " padded ", "one\ntwo", "one\r\ntwo", "one\rtwo", "\n", "tab\t", "#hash", "110 °C ₹", "﻿x",
-    "Gearbox", "gearbox",
+    " padded ", "one\ntwo", "one\r\ntwo", "one\rtwo", "\n", "tab\t", "#hash", "110 °C ₹",
+    "\ufeffx", "Gearbox", "gearbox",
 ]
 
 # Days on which a rule changes its answer.
@@ -115,16 +115,18 @@ class _Maker:
         return datetime.combine(self.day(), self.pick(_TIMES))
 
     def money(self):
-        cents = self.random.randrange(3_000_000)
-        return self.or_null(self.pick([0, -250.55, 0.01, 500, 500, 10000, cents / 100, cents / 100]))
+        odd = self.random.randrange(3_000_000) / 100
+        return self.or_null(self.pick([0, -250.55, 0.01, 500, 500, 10000, odd, odd]))
 
     def date_text(self):
-        return self.pick(BAD_DATE_TEXTS) if self.chance(0.2) else f"{self.day()}".center(self.pick([10, 13]))
+        if self.chance(0.2):
+            return self.pick(BAD_DATE_TEXTS)
+        return self.day().isoformat().center(self.pick([10, 13]))
 
     def terms(self, key):
         tenure, start = self.pick([1, 2, 3, 4, 4, 0, 5, -1]), self.day()
-        sale = self.pick([start - timedelta(365), start - timedelta(365), self.day()])
-        end = self.pick([start + timedelta(365 * tenure), start + timedelta(365 * tenure), self.day()])
+        sale = self.pick([start - timedelta(365)] * 2 + [self.day()])
+        end = self.pick([start + timedelta(365 * tenure)] * 2 + [self.day()])
         if key[1] == 0 and key[0] != 0:
             end = start + timedelta(self.pick([0, 1, 5]))
         return (*map(self.or_null, (tenure, sale, start, end)), self.money())
@@ -132,9 +134,9 @@ class _Maker:
     def claim(self):
         (customer, vehicle), day = self.key(), self.day()
         prompt = datetime.combine(day + timedelta(self.pick([0, 1, 40])), self.pick(_TIMES))
-        claim_type = self.or_null(self.pick([1, 1, 2, 2, 9]))
+        kind = self.or_null(self.pick([1, 1, 2, 2, 9]))
         reported = self.pick([prompt, self.moment()])
-        return customer, self.or_null(vehicle), self.or_null(day), self.money(), claim_type, reported
+        return customer, self.or_null(vehicle), self.or_null(day), self.money(), kind, reported
 
     def defect_claim(self, _):
         customer, vehicle, day, amount, *rest = self.claim()

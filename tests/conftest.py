@@ -4,26 +4,29 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+
+from coverbook.session import build_session
 
 pytest.register_assert_rewrite("tests.helpers")
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    # A zone that skips a midnight each year, to show that no result depends on the zone.
+    "spark.sql.session.timeZone": "America/Santiago",
+    # The rest suits many short queries that run side by side.
+    "spark.buffer.pageSize": "1m",
+    "spark.shuffle.sort.bypassMergeThreshold": "0",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=1g",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        # A zone with daylight saving, to show that no result depends on the zone.
-        .config("spark.sql.session.timeZone", "America/Santiago")
-        .config("spark.driver.memory", "4g")
-        # Many short queries finish sooner without the optimising compiler.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        .getOrCreate()
-    )
+    session = build_session("coverbook-tests", "local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -107,7 +107,7 @@ def plan_of(result):
 
 @contextmanager
 def stop_before_publishing(path_part, after=0):
-    """Expect a job to stop once it has written, but not published, an output under ``path_part``."""
+    """Expect a stop between writing and publishing an output under ``path_part``."""
     publish, passed = Files.write_text, itertools.count()
 
     def stopping(files, path, text):
@@ -115,6 +115,7 @@ def stop_before_publishing(path_part, after=0):
             raise InterruptedError("stopped by the test")
         publish(files, path, text)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Files, "write_text", stopping)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

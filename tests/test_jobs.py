@@ -81,8 +81,10 @@ def test_order_intake_issues_each_policy_once_and_keeps_the_rest(spark, input_di
 
     issued = stored(spark, output_dir, "policies")
     assert issued.schema == SCHEMAS["policies"]
-    assert rows_of(issued) == [(50, 50, 2, date(2024, 1, 5), date(2025, 1, 4), date(2027, 1, 4), 200)]
-    assert rows_of(stored(spark, output_dir, "quarantine"), "order_id", "purchase_date", "status") == [
+    dates = date(2024, 1, 5), date(2025, 1, 4), date(2027, 1, 4)
+    assert rows_of(issued) == [(50, 50, 2, *dates, 200)]
+    quarantine = stored(spark, output_dir, "quarantine")
+    assert rows_of(quarantine, "order_id", "purchase_date", "status") == [
         (1, "2024-01-01", "superseded"),
         (3, "5 January", "bad_date"),
         (4, "2024-01-01", "already_booked"),
@@ -134,7 +136,7 @@ def test_the_refresh_resumes_without_the_claims_of_applied_loads(spark, tmp_path
     assert output.notes() == {"loads": [2023, 2024]}
 
     recent = [claim for claim in BOOK["claims"] if claim[5].year >= 2024]
-    upkeep.refresh_monthly_claim_cost(spark, deliver(tmp_path / "recent", claims=recent), output_dir)
+    upkeep.refresh_monthly_claim_cost(spark, deliver(tmp_path / "new", claims=recent), output_dir)
     published = output.current()
     refreshed = upkeep.refresh_monthly_claim_cost(spark, everything, output_dir)
     assert output.current() == published
@@ -143,7 +145,7 @@ def test_the_refresh_resumes_without_the_claims_of_applied_loads(spark, tmp_path
 
 def test_a_missed_load_can_be_applied_later(spark, tmp_path, input_dir, output_dir):
     recent = [claim for claim in BOOK["claims"] if claim[5].year >= 2025]
-    upkeep.refresh_monthly_claim_cost(spark, deliver(tmp_path / "recent", claims=recent), output_dir)
+    upkeep.refresh_monthly_claim_cost(spark, deliver(tmp_path / "new", claims=recent), output_dir)
     deliver(input_dir, claims=BOOK["claims"])
     refreshed = upkeep.refresh_monthly_claim_cost(spark, input_dir, output_dir)
     assert_same_table(refreshed.toArrow(), run_sql(SQL["monthly_claim_cost_refresh"], input_dir))

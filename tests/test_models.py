@@ -26,7 +26,9 @@ from coverbook.sources.tables import read_book, read_book_and_register
 from tests.books import HAND_CLAIMS, HAND_POLICIES, awkward_book, empty_book
 from tests.helpers import assert_same_table, deliver, frame, rows_of, run_sql
 
-MODELS = {n: query for n, query in named_queries().items() if query.__module__ == modelling.__name__}
+MODELS = {
+    name: query for name, query in named_queries().items() if query.__module__ == modelling.__name__
+}
 OBSERVATIONS = "a string, b int, weight double, outcome double, claims double"
 # Each registered policy with each of its claims.
 POLICY_CLAIMS = """
@@ -83,7 +85,8 @@ def test_planted_effects_are_recovered_stored_and_scored(spark, output_dir):
     model = RatingModel.load(spark, output_dir)
     for row in observations.withColumn("rate", model.predict()).collect():
         assert row.rate == approx(7 * a[row.a] * b[row.b])
-    assert frame(spark, "a string, b int", [("x=1", 9)]).select(model.predict()).first()[0] == approx(7)
+    unseen_level = frame(spark, "a string, b int", [("x=1", 9)])
+    assert unseen_level.select(model.predict()).first()[0] == approx(7)
 
 
 def test_propensity_observes_the_first_year_of_cover(fitted):
@@ -165,7 +168,8 @@ def test_relativities_reproduce_the_cost_of_every_level(fitted):
     folder, results = fitted
     expected = f"""
         SELECT tenure_years, segment, lower(trim(territory, ' ')) AS territory,
-               sum(days) / 365 AS exposure_years, coalesce(sum(cost), 0)::DECIMAL(28, 2) AS claim_cost
+               sum(days) / 365 AS exposure_years,
+               coalesce(sum(cost), 0)::DECIMAL(28, 2) AS claim_cost
         FROM (
           SELECT customer_id, vehicle_id, tenure_years,
                  least(end_date, DATE '2026-03-01') - start_date AS days,
@@ -181,7 +185,7 @@ def test_relativities_reproduce_the_cost_of_every_level(fitted):
     assert_balanced(tariff)
 
 
-def test_relativities_balance_with_more_levels_than_the_solver_takes(spark, sample_dir, monkeypatch):
+def test_relativities_balance_beyond_the_solver_limit(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(glm, "MAX_EFFECTS", 20)
     assert_balanced(modelling.rating_relativities(spark, sample_dir).toArrow())
 

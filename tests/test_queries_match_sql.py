@@ -10,6 +10,7 @@ from tests.books import awkward_book, empty_book
 from tests.helpers import assert_same_table, deliver, in_parts, run_sql
 
 QUERIES, SQL = named_queries(), query_sql()
+ORDERED_REPORTS = [name for name, sql in SQL.items() if sql.splitlines()[-1].startswith("ORDER BY")]
 BUILT_BOOKS = {
     "awkward": awkward_book,
     "lopsided": lambda: awkward_book(size=2000, hot_share=1 / 3),
@@ -50,3 +51,8 @@ def results(request, spark, book_dir):
 @pytest.mark.parametrize("name", SQL)
 def test_query_matches_its_sql(name, results, book_dir):
     assert_same_table(results[name].result(), run_sql(SQL[name], book_dir))
+
+
+@pytest.mark.parametrize("name", ORDERED_REPORTS)
+def test_report_comes_in_the_order_of_its_sql(name, results, book_dir):
+    assert results[name].result()[0] == run_sql(SQL[name], book_dir)[0]

@@ -14,7 +14,7 @@ from coverbook.sources.schemas import POLICY_COLUMNS, SCHEMAS, SchemaMismatchErr
 from coverbook.sources.scratch import scratch_folder, shared_folder
 from coverbook.sources.tables import stream_table, table_path
 from tests.books import HAND_POLICIES, NOTES
-from tests.helpers import assert_same_table, frame, rows_of, stop_before_publishing
+from tests.helpers import assert_same_table, frame, stop_before_publishing
 
 HEADER = ",".join(SCHEMAS["claims"].names)
 
@@ -89,6 +89,14 @@ def test_publishing_leaves_other_files_alone(spark, table):
     assert bystander.read_text() == "keep"
 
 
+def test_a_run_prunes_its_own_old_versions_and_no_others(spark, table, monkeypatch):
+    monkeypatch.setattr(outputs, "KEPT_VERSIONS", 1)
+    StoredTable(spark, table.root).replace(spark.range(1))
+    for size in range(1, 6):
+        table.replace(spark.range(size))
+    assert sorted(int(folder.name[:10]) for folder in Path(table.root).iterdir()) == [0, 3, 4, 5]
+
+
 def test_scratch_folders_are_fresh_and_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "job"), scratch_folder(spark, "job")
     assert first != second

@@ -109,7 +109,11 @@ def test_a_day_closes_once_seven_days_after_its_end(spark, input_dir, output_dir
         (date(2025, 1, 9), 1, 10, 0, 0),
     ]
     closed = rows_of(job.closed_days.read())
-    assert closed == [(date(2025, 1, 1), 2, 20), (date(2025, 1, 8), 2, 20), (date(2025, 1, 9), 1, 10)]
+    assert closed == [
+        (date(2025, 1, 1), 2, 20),
+        (date(2025, 1, 8), 2, 20),
+        (date(2025, 1, 9), 1, 10),
+    ]
 
     deliver(input_dir, claims=reported("2025-01-09 05:00", "2025-01-10 05:00"))
     job.run_to_end()

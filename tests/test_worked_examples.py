@@ -35,10 +35,9 @@ def claims(spark):
         ("purchase_year", "book", 2025, {2025: 100}),
     ],
 )
-def test_loss_ratios_in_order(policies, claims, by, basis, sale_year, expected):
+def test_loss_ratios(policies, claims, by, basis, sale_year, expected):
     ratios = dict(profitability.loss_ratio(policies, claims, [by], basis, sale_year).collect())
     assert ratios == approx(expected)
-    assert list(ratios) == list(expected)
 
 
 def test_the_basis_must_be_a_known_one(policies, claims):
