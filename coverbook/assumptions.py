@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
+from typing import Any
 
 # Reporting calendar.
 SALE_YEAR = 2024
@@ -98,3 +100,34 @@ TERM_RULE = ClaimRule(
     window=(date(2026, 1, 1), date(2026, 2, 28)),
 )
 CLAIM_RULES = (DEFECT_RULE, TERM_RULE)
+
+
+def product_from_json(text: str) -> Product:
+    """A product from a JSON object of its fields; those left out keep their defaults."""
+    return Product(**json.loads(text, object_hook=_typed_fields))
+
+
+def plan_from_json(text: str) -> SalesPlan:
+    """A sales plan from a JSON object of its fields; those left out keep their defaults."""
+    return SalesPlan(**json.loads(text, object_hook=_typed_fields))
+
+
+def rules_from_json(text: str) -> tuple[ClaimRule, ...]:
+    """Claim rules from a JSON list with an object of fields for each."""
+    return tuple(ClaimRule(**fields) for fields in json.loads(text, object_hook=_typed_fields))
+
+
+def _typed_fields(fields: dict[str, Any]) -> dict[str, Any]:
+    return {name: _typed(name, value) for name, value in fields.items() if value is not None}
+
+
+def _typed(name: str, value: Any) -> Any:
+    if name in ("annual_rate", "amount"):
+        return Decimal(str(value))
+    if name == "first_day":
+        return date.fromisoformat(value)
+    if name == "window":
+        return tuple(map(date.fromisoformat, value))
+    if name == "cohort":
+        return Cohort(**value)
+    return tuple(value) if isinstance(value, list) else value

@@ -10,13 +10,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coverbook.assumptions import plan_from_json, product_from_json, rules_from_json
 from coverbook.jobs import intake, planning, publishing, reports, scoring, upkeep
 from coverbook.plans.catalog import named_queries
 from coverbook.session import build_session
 from coverbook.sources.outputs import publish_table
 from coverbook.sources.schemas import SchemaMismatchError
 from coverbook.streaming.amendments import ClaimThenCancel, LatestTerms
-from coverbook.streaming.base import StreamJob
+from coverbook.streaming.base import FILES_PER_BATCH, StreamJob
 from coverbook.streaming.book_position import LossRatioByTenure, PotentialLiability
 from coverbook.streaming.claim_totals import MonthlyClaimCost, WeeklyClaimLoad
 from coverbook.streaming.daily_close import DailyClaimClose
@@ -50,8 +51,17 @@ STREAMS: dict[str, type[StreamJob]] = {
     "claim-then-cancel": ClaimThenCancel,
     "daily-close": DailyClaimClose,
 }
-# Job parameters that can be set from the command line, and how each is read.
-_JOB_OPTIONS = {"sale_year": int, "as_of": date.fromisoformat}
+# Job parameters that can be set from the command line: how each is read, and an example.
+_JOB_OPTIONS = {
+    "sale_year": (int, "2024"),
+    "as_of": (date.fromisoformat, "2026-02-28"),
+    "product": (product_from_json, '{"tenures": [1, 2], "waiting_days": 30, "annual_rate": 120}'),
+    "plan": (plan_from_json, '{"tenure_shares": [0.5, 0.5], "first_day": "2027-01-01"}'),
+    "rules": (
+        rules_from_json,
+        '[{"claim_type": 2, "cohort": {"tenures": [4]}, "fraction": 0.1, "salt": "recall"}]',
+    ),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -103,11 +113,12 @@ def _parser() -> argparse.ArgumentParser:
         _add_run_options(command, _run_job)
         for option, parameter in inspect.signature(job).parameters.items():
             if option in _JOB_OPTIONS:
+                read, example = _JOB_OPTIONS[option]
                 command.add_argument(
                     f"--{option.replace('_', '-')}",
-                    type=_JOB_OPTIONS[option],
+                    type=read,
                     default=parameter.default,
-                    help="default: %(default)s",
+                    help=f"for example {example}",
                 )
 
     streams = commands.add_parser("stream", help="run or resume a streaming job")
@@ -115,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, stream in STREAMS.items():
         command = stream_names.add_parser(name, help=_summary(stream), description=stream.__doc__)
         _add_run_options(command, _run_stream)
-        command.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
+        command.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
         pace = command.add_mutually_exclusive_group()
         pace.add_argument("--every", help="keep running, at an interval such as '1 minute'")
         pace.add_argument("--end-of-input", action="store_true", help="settle what is still open")

@@ -12,8 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.sources.scratch import materialize
-
 MAX_BROADCAST_ROWS = 100_000
 # A key with about this many rows is hot, and is cut into parts of a quarter of that size.
 HOT_KEY_ROWS = 20_000
@@ -26,13 +24,17 @@ _SAMPLED_ROWS_PER_SALT = 5
 _SALT = "_salt"
 
 
-def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute an aggregate once, and mark it for broadcast only if its counted rows are few.
+def lookup_join(
+    left: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join with a catalogue or summary that is expected, but not known, to be small.
 
-    Spark can't estimate an aggregate's size, and would start shuffling the other side to find out.
+    Its rows are counted first: a few are broadcast, and more are joined with salts. Materialize it
+    beforehand if it is costly to compute.
     """
-    summary = materialize(summary)
-    return F.broadcast(summary) if summary.count() <= max_rows else summary
+    if small.count() <= MAX_BROADCAST_ROWS:
+        return left.join(F.broadcast(small), list(on), how)
+    return salted_join(left, small, on, how)
 
 
 def salted_join(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
@@ -153,13 +153,13 @@ def with_ordered_values(
         return frame.withColumns(whole).drop(_TIE_BREAK)
 
     position, is_large = _position(group_hash, order), group_hash.isin(sample.groups)
+    with_slice = _slicer(frame, F.when(is_large, position), sample.positions)
+    carried = _carried_values(with_slice(frame.where(is_large)), values, group_by, position)
     slice_key = [*group_by, _SLICE]
-    large = _with_slice(frame.where(is_large), position, sample.positions)
-    carried = _carried_values(large, values, group_by, position)
     rows = Window.partitionBy(*slice_key).orderBy(*order)
     same_slice = [F.col(key).eqNullSafe(F.col(f"_carried_{key}")) for key in slice_key]
     return (
-        _with_slice(frame, F.when(is_large, position), sample.positions)
+        with_slice(frame)
         .withColumns({name: value.within(rows) for name, value in values.items()})
         .join(F.broadcast(carried), same_slice, "left")
         .withColumns(
@@ -203,17 +203,30 @@ def _sample_large_groups(frame: DataFrame, position: Column) -> _Sample:
     return _Sample(sorted(large), [row.position for row in rows if row.group in large])
 
 
-def _with_slice(frame: DataFrame, position: Column, samples: Sequence[str]) -> DataFrame:
-    """Number each row's slice by binary search; every step halves the slices found so far."""
-    frame = frame.withColumns({_POSITION: position, _SLICE: F.lit(0)})
-    cuts_type = ArrayType(frame.schema[_POSITION].dataType)
-    for step in range(math.ceil(math.log2(len(samples) / _SAMPLES_PER_SLICE))):
-        halves = 2 ** (step + 1)
+def _slicer(
+    frame: DataFrame, position: Column, samples: Sequence[str]
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that numbers the slice of each of the frame's rows; a null position is in slice 0.
+
+    It is a binary search with one projection per step, so thousands of cuts cost a dozen
+    comparisons in generated code.
+    """
+    cuts_type = ArrayType(frame.select(position).schema[0].dataType)
+    here, slice_so_far = F.col(_POSITION), F.col(_SLICE)
+    steps = []
+    for depth in range(math.ceil(math.log2(len(samples) / _SAMPLES_PER_SLICE))):
+        halves = 2 ** (depth + 1)
         middles = (samples[len(samples) * half // halves] for half in range(1, halves, 2))
         cuts = F.from_json(F.lit(f"[{','.join(middles)}]"), cuts_type, _EXACT_TIMES)
-        upper_half = F.when(F.col(_POSITION) >= cuts[F.col(_SLICE)], 1).otherwise(0)
-        frame = frame.withColumn(_SLICE, F.col(_SLICE) * 2 + upper_half)
-    return frame.drop(_POSITION)
+        steps.append(slice_so_far * 2 + F.when(here >= cuts[slice_so_far], 1).otherwise(0))
+
+    def with_slice(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumns({_POSITION: position, _SLICE: F.lit(0)})
+        for step in steps:
+            rows = rows.withColumn(_SLICE, step)
+        return rows.drop(_POSITION)
+
+    return with_slice
 
 
 def _carried_values(

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coverbook.distributed.joins import broadcast_if_small
+from coverbook.distributed.joins import lookup_join
 from coverbook.functions.money import total
 from coverbook.functions.numbers import or_zero
 from coverbook.sources.scratch import materialize
@@ -46,8 +46,8 @@ class SizeHistogram:
         above = {"claims_above": F.lit(0), "cost_above": F.lit(0)}
         bands = self.bands.join(targets, "group").withColumns(above)
         place = [*targets.columns, "band", *above]
-        chosen = broadcast_if_small(_first_reached(bands, targets.columns, reached).select(*place))
-        inside = self._banded.join(chosen, ["group", "band"]).groupBy(*place, "amount")
+        chosen = materialize(_first_reached(bands, targets.columns, reached).select(*place))
+        inside = lookup_join(self._banded, chosen, ["group", "band"]).groupBy(*place, "amount")
         return _first_reached(inside.agg(*_sums()), targets.columns, reached).drop("band")
 
 

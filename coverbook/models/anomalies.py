@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coverbook.distributed.joins import broadcast_if_small, salted_join
+from coverbook.distributed.joins import lookup_join, salted_join
 from coverbook.distributed.ordering import with_sequence
 from coverbook.operators.quality import DUPLICATE_WINDOW_DAYS, cover_fault, cover_periods
 from coverbook.sources.register import VEHICLE_KEY
@@ -42,7 +42,7 @@ def score_anomalies(policies: DataFrame, claims: DataFrame, register: DataFrame)
     strongest = F.greatest(
         *(F.struct(s.alias("score"), F.lit(name).alias("signal")) for name, s in scores.items())
     )
-    scored = banded.join(broadcast_if_small(_band_scores(banded)), "peers").select(
+    scored = lookup_join(banded, materialize(_band_scores(banded)), ["peers"]).select(
         *_CLAIM_COLUMNS,
         "peers.segment",
         *(score.alias(f"{signal}_score") for signal, score in scores.items()),

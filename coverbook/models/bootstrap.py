@@ -18,7 +18,7 @@ from coverbook.functions.numbers import ratio, span
 from coverbook.operators.experience import book_totals, policy_experience
 from coverbook.sources.schemas import POLICY_KEY
 
-BUNDLES = 2_048
+BUNDLES = 1_024
 RESAMPLES = 400
 
 # This resample gives every bundle a weight of 1: the book as it is.

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from coverbook.functions.numbers import or_zero, ratio
 from coverbook.sources.outputs import Output
-from coverbook.sources.scratch import materialize
+from coverbook.sources.scratch import cached, materialize
 
 Link = Literal["log", "logit"]
 
@@ -30,7 +30,7 @@ CREDIBILITY_CLAIMS = 5.0
 MAX_EFFECTS = 4_095
 MISSING_LEVEL = "(missing)"
 
-_CELLS_PER_PARTITION = 25_000
+_CELLS_PER_PARTITION = 20_000
 _EVIDENCE = ("weight", "outcome", "claims")
 _MODEL_FILE = "model.json"
 
@@ -107,12 +107,14 @@ def fit_rating_model(
     )
     vocabulary = [row.term for row in fitted_levels]
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    fitted = GeneralizedLinearRegression(
+    regression = GeneralizedLinearRegression(
         family="poisson" if link == "log" else "binomial",
         weightCol="weight",
         regParam=credibility_claims / max(totals.claims, 1.0),
         maxIter=100,
-    ).fit(encoder.transform(training))
+    )
+    with cached(encoder.transform(training).drop("terms")) as encoded:
+        fitted = regression.fit(encoded)
 
     # The last digits depend on the order in which tasks finish, so they are dropped.
     effects: dict[str, dict[str, float]] = {}

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coverbook.distributed.joins import broadcast_if_small
+from coverbook.distributed.joins import lookup_join
 from coverbook.distributed.selection import SizeHistogram
 from coverbook.functions.dates import first_day_of, month_number, month_start
 from coverbook.functions.money import TOTAL, total, total_or_zero
@@ -15,6 +15,7 @@ from coverbook.functions.numbers import ratio, whole_quotient
 from coverbook.operators.preparation import with_calendar
 from coverbook.operators.series import fill_gaps, to_date
 from coverbook.sources.schemas import POLICY_KEY
+from coverbook.sources.scratch import materialize
 
 CLAIM_MONTH = ["claim_year", "claim_month"]
 
@@ -89,9 +90,10 @@ def top_claims_per_month(policies: DataFrame, claims: DataFrame, places: int = 1
         F.desc("claim_amount"), "claim_date", *map(F.asc_nulls_last, POLICY_KEY)
     )
     ranked = priced.withColumn("place", F.row_number().over(largest_first))
-    top = broadcast_if_small(ranked.where(F.col("place") <= places))
+    top = materialize(ranked.where(F.col("place") <= places))
+    book = policies.select(*POLICY_KEY, "tenure_years", "premium")
     # A left join can't broadcast its left side, so the few policies wanted are picked out first.
-    terms = policies.join(top, POLICY_KEY, "left_semi")
+    terms = lookup_join(book, top.select(*POLICY_KEY), POLICY_KEY).distinct()
     month_costs = priced.groupBy("month_start").agg(total("claim_amount").alias("month_cost"))
     return (
         month_costs.join(top, "month_start")

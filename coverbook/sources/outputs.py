@@ -16,7 +16,6 @@ from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coverbook.distributed.concurrency import side_by_side
@@ -81,9 +80,14 @@ class Output:
             raise FileNotFoundError(f"nothing has been published in {self.root}")
         return current[-1].folder
 
-    def reached(self, number: int) -> bool:
-        """Whether that version, or a later one, has been published."""
-        return any(version.number >= number for version in self.current())
+    def holds(self, number: int) -> bool:
+        """Whether that is the latest version. A writer further behind has lost its place."""
+        latest = max((version.number for version in self.current()), default=-1)
+        if latest > number:
+            raise RuntimeError(
+                f"{self.root} is at version {latest}, past {number}; was a checkpoint lost?"
+            )
+        return latest == number
 
     def notes(self, before: int | None = None) -> dict[str, Any]:
         """The notes published with the latest version, now or before some version number."""
@@ -118,8 +122,8 @@ class Output:
 class StoredTable(Output):
     """A Parquet table. Given a ``schema``, it reads as empty until it is first written.
 
-    A write under a version number that the table has reached is skipped. Streams number their
-    writes by batch, so a replayed batch changes nothing.
+    A write under the number of the latest version is skipped. Streams number their writes
+    by batch, so a replayed batch changes nothing.
     """
 
     def __init__(
@@ -139,10 +143,11 @@ class StoredTable(Output):
     def append(self, rows: DataFrame, number: int | None = None, notes: Notes = None) -> None:
         """Add ``rows`` as a new part, folding all parts into one when there are too many."""
         rows = self._conformed(rows)
-        parts = len(self.current(number))
-        if parts >= MAX_PARTS:
-            rows = self.read(number).unionByName(rows)
-        self._write(rows, number, not 0 < parts < MAX_PARTS, notes)
+        parts = self.current(number)
+        if len(parts) >= MAX_PARTS:
+            self._write(self._rows(parts).unionByName(rows), number, True, notes)
+        else:
+            self._write(rows, number, not parts, notes)
 
     def _rows(self, parts: list[Version]) -> DataFrame:
         if parts:
@@ -150,16 +155,14 @@ class StoredTable(Output):
             return reader.parquet(*(part.folder for part in parts))
         if not self.schema:
             raise FileNotFoundError(f"nothing has been published in {self.root}")
-        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(0).select(*columns).where(F.lit(False))
+        return self.spark.range(0).select().to(self.schema).where("false")
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        if not self.schema:
-            return rows
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        # Selecting first makes a missing column an error; ``to`` alone would fill it with nulls.
+        return rows.select(*self.schema.names).to(self.schema) if self.schema else rows
 
     def _write(self, rows: DataFrame, number: int | None, full: bool, notes: Notes) -> None:
-        if number is None or not self.reached(number):
+        if number is None or not self.holds(number):
             with self.publishing(number, full, notes) as folder:
                 rows.write.parquet(folder)
 

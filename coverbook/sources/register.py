@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coverbook.distributed.joins import lookup_join
+
 # A vehicle may have changed hands, so policies and claims find it by its id alone.
 VEHICLE_KEY = ["vehicle_id"]
 
@@ -14,7 +16,7 @@ def vehicle_register(vehicles: DataFrame, models: DataFrame) -> DataFrame:
 
     Territories are lower-cased and trimmed; a blank one becomes null.
     """
-    return vehicles.join(models, "model_id", "left").select(
+    return lookup_join(vehicles, models, ["model_id"], "left").select(
         "vehicle_id",
         "segment",
         F.nullif(F.lower(F.trim("territory")), F.lit("")).alias("territory"),

@@ -18,6 +18,9 @@ from coverbook.sources.keyed import KeyedTable
 from coverbook.sources.outputs import StoredTable
 from coverbook.sources.tables import stream_table
 
+# A long backlog is taken in batches of this many files, so that a stop loses little work.
+FILES_PER_BATCH = 10_000
+
 
 class StreamJob(ABC):
     """A stream from the tables in ``input_dir`` to tables in ``output_dir``.
@@ -34,7 +37,7 @@ class StreamJob(ABC):
         spark: SparkSession,
         input_dir: str,
         output_dir: str,
-        files_per_batch: int | None = None,
+        files_per_batch: int = FILES_PER_BATCH,
     ) -> None:
         self.spark = spark
         self.input_dir = input_dir

@@ -1,8 +1,11 @@
 """The command line."""
 
+import json
+
 import pytest
 
 from coverbook import cli
+from coverbook.jobs.reports import read_reports
 from coverbook.plans.catalog import named_queries
 from coverbook.sources.outputs import StoredTable
 from coverbook.sources.tables import table_path
@@ -34,6 +37,20 @@ def test_a_job_takes_its_valuation_date(spark, run, output_dir):
     assert rows_of(StoredTable(spark, output_dir).read())[0][-1] == 10
 
 
+def test_a_plan_takes_its_assumptions_as_json(spark, run, input_dir, output_dir):
+    deliver(input_dir, vehicles=[(1, 1), (2, 2)])
+    rule = {"claim_type": 2, "cohort": {"tenures": [5]}, "fraction": 1, "salt": "s", "amount": 0.3}
+    assumptions = {
+        "--product": {"tenures": [2, 5], "annual_rate": 9.99},
+        "--plan": {"tenure_shares": [0.5, 0.5], "first_day": "2030-01-01"},
+        "--rules": [rule | {"window": ["2031-05-01", "2031-05-31"]}],
+    }
+    options = (f"{option}={json.dumps(value)}" for option, value in assumptions.items())
+    assert run("job", "plan-reports", *options) == 0
+    reports = set(rows_of(read_reports(spark, f"{output_dir}/reports")))
+    assert {("written_premium", "all", 69.93), ("monthly_claim_cost", "2031-05", 0.3)} < reports
+
+
 def test_a_stream_runs_to_the_end_of_its_input(run, capsys):
     assert run("stream", "daily-close", "--end-of-input") == 0
     assert "2026-07-15" in capsys.readouterr().out

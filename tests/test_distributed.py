@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from coverbook.distributed import joins
 from coverbook.distributed.components import component_roots
 from coverbook.distributed.concurrency import side_by_side
-from coverbook.distributed.joins import broadcast_if_small, salted_join
+from coverbook.distributed.joins import lookup_join, salted_join
 from coverbook.distributed.ordering import (
     Next,
     Previous,
@@ -53,8 +54,9 @@ def test_salted_join_refuses_joins_that_salting_would_change(spark):
 
 
 @pytest.mark.parametrize(("rows", "broadcast"), [(10, True), (11, False)])
-def test_a_summary_is_broadcast_only_up_to_its_limit(shuffling, rows, broadcast):
-    joined = shuffling.range(100).join(broadcast_if_small(shuffling.range(rows), 10), "id")
+def test_a_lookup_is_broadcast_only_up_to_its_limit(shuffling, monkeypatch, rows, broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    joined = lookup_join(shuffling.range(100), shuffling.range(rows), ["id"])
     assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
     assert joined.count() == rows
 

@@ -214,7 +214,8 @@ def test_expected_liability_passes_its_back_test(sample, sample_dir):
     rows = rows[rows.origin == BACK_TEST_DATE]
     rows = rows.merge(run_sql(actual, sample_dir).to_pandas(), "left", POLICY_KEY).fillna(0)
     assert rows.expected_next_year.sum() == approx(rows.actual.sum(), rel=0.1)
-    assert rows.nlargest(len(rows) // 10, "expected_next_year").actual.mean() > 3 * rows.actual.mean()
+    top_tenth = rows.nlargest(len(rows) // 10, "expected_next_year")
+    assert top_tenth.actual.mean() > 3 * rows.actual.mean()
 
 
 def test_expected_liability_never_sees_later_reports(spark, awkward_dir):

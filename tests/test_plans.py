@@ -5,8 +5,11 @@ import re
 import pytest
 
 from coverbook.distributed.concurrency import side_by_side
+from coverbook.operators.profitability import loss_ratio
 from coverbook.plans import claims, liability, planning, premium, profitability
 from coverbook.plans.catalog import named_queries
+from coverbook.sources.schemas import POLICY_KEY
+from coverbook.sources.tables import read_book
 from tests.helpers import plan_of
 
 SLOW_OPERATORS = r"EvalPython|InPandas|CartesianProduct|BroadcastNestedLoopJoin"
@@ -70,6 +73,14 @@ def test_one_scan_and_no_join(large, sample_dir, query):
     assert "Join" not in plan
 
 
+def test_bucketed_policies_are_not_shuffled_at_all(large, sample_dir, output_dir):
+    policies, claim_rows = read_book(large, sample_dir)
+    buckets = int(large.conf.get("spark.sql.shuffle.partitions"))
+    policies.write.bucketBy(buckets, *POLICY_KEY).saveAsTable("bucketed_policies", path=output_dir)
+    plan = plan_of(loss_ratio(large.table("bucketed_policies"), claim_rows, [], "book"))
+    assert not re.search(r"premium#.*\nArguments: hashpartitioning", plan)
+
+
 def test_numbering_never_gathers_the_policies_in_one_task(large, sample_dir):
     plan = plan_of(planning.policy_sequence(large, sample_dir))
     assert not re.search(r"customer_id.*\nArguments: SinglePartition", plan)

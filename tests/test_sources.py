@@ -57,8 +57,10 @@ def test_a_table_is_replaced_appended_to_and_read_as_it_was(spark, table):
 
 
 def test_a_numbered_write_counts_once(spark, table):
-    for number in (0, 1, 1, 0):
+    for number in (0, 1, 1):
         table.append(spark.range(number, number + 1), number)
+    with pytest.raises(RuntimeError, match="checkpoint lost"):
+        table.append(spark.range(1), 0)
     assert ids(table.read()) == [0, 1]
 
 
