@@ -194,9 +194,10 @@ def _sample_large_groups(frame: DataFrame, position: Column) -> _Sample:
     rows = (
         frame.sample(wanted / max(row_count, wanted), seed=0)
         .select(position.alias(_POSITION))
+        .limit(2 * wanted)
         .orderBy(_POSITION)
         .select(f"{_POSITION}.group", F.to_json(_POSITION, _EXACT_TIMES).alias("position"))
-        .take(2 * wanted)
+        .collect()
     )
     sizes = Counter(row.group for row in rows)
     large = {group for group, size in sizes.items() if size >= _LARGE_GROUP_SAMPLES}

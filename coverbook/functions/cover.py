@@ -5,7 +5,7 @@ The expressions read the policy columns by name.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import MAXYEAR, date, timedelta
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -23,8 +23,12 @@ def cover_start(waiting_days: int) -> Column:
 
 
 def cover_end() -> Column:
-    """The first day without cover; a start on 29 February may end on the 28th."""
-    return F.add_months("start_date", F.col("tenure_years") * 12)
+    """The first day without cover; a start on 29 February may end on the 28th.
+
+    A placeholder tenure that no calendar holds gives null instead of an overflow.
+    """
+    tenure = F.col("tenure_years")
+    return F.when(tenure.between(-MAXYEAR, MAXYEAR), F.add_months("start_date", tenure * 12))
 
 
 def list_premium(annual_rate: Decimal) -> Column:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.functions.draws import poisson_count, uniform
-from coverbook.functions.money import cents_total
 from coverbook.functions.numbers import ratio, span
 from coverbook.operators.experience import book_totals, policy_experience
 from coverbook.sources.schemas import POLICY_KEY
@@ -37,41 +36,47 @@ def bootstrap_loss_ratio(
 
     Groups without a positive premium are left out. The same seed gives the same values.
     """
-    bundle = F.pmod(F.xxhash64(F.lit(seed), *POLICY_KEY), F.lit(BUNDLES))
-    bundles = policy_experience(policies, claims).groupBy(*by, bundle.alias("bundle"))
-    is_observed = F.col("resample") == _OBSERVED
-    weight = F.col("weight")
-    ratios = (
-        bundles.agg(*book_totals())
-        .withColumns(
-            {
-                "premium": (F.col("total_premium") * 100).cast("bigint"),
-                "cost": (F.col("total_claim_cost") * 100).cast("bigint"),
-            }
-        )
-        .withColumn("resample", F.explode(span(_OBSERVED, resamples)))
-        .withColumn("chance", uniform(F.lit(seed), "bundle", "resample", *by))
-        .withColumn("weight", F.when(is_observed, 1).otherwise(poisson_count(F.col("chance"))))
-        .groupBy(*by, "resample")
-        .agg(
-            F.sum("policy_count").alias("policy_count"),
-            cents_total(weight * F.col("premium")).alias("premium"),
-            cents_total(weight * F.col("cost")).alias("cost"),
-        )
-        .withColumn("ratio", F.when(F.col("premium") > 0, ratio("cost", "premium")))
-    )
-    resampled = F.when(~is_observed, F.col("ratio"))
+    bundle = F.pmod(F.xxhash64(F.lit(seed), *POLICY_KEY), F.lit(BUNDLES)).alias("bundle")
+    bundles = policy_experience(policies, claims).groupBy(*by, bundle).agg(*book_totals())
+    is_observed, loss_ratio = F.col("resample") == _OBSERVED, F.col("ratio")
+    resampled = F.when(~is_observed, loss_ratio)
     tail = (1 - confidence) / 2
+    group = [*by, "policy_count"]
     # A fixed order keeps even the last digit of the standard deviation the same on a rerun.
     return (
-        ratios.repartition(F.hash(F.lit(0), *by))
-        .sortWithinPartitions("resample")
-        .groupBy(*by, "policy_count")
+        _resampled_ratios(bundles, by, resamples, seed)
+        .repartition(*group)
+        .sortWithinPartitions(*group, "resample")
+        .groupBy(*group)
         .agg(
-            F.max(F.when(is_observed, F.col("ratio"))).alias("loss_ratio"),
+            F.max(F.when(is_observed, loss_ratio)).alias("loss_ratio"),
             F.stddev(resampled).alias("std_error"),
             F.percentile(resampled, tail).alias("ratio_low"),
             F.percentile(resampled, 1 - tail).alias("ratio_high"),
         )
         .where(F.col("loss_ratio").isNotNull())
     )
+
+
+def _resampled_ratios(
+    bundles: DataFrame, by: Sequence[str], resamples: int, seed: int
+) -> DataFrame:
+    """Each group's loss ``ratio`` in every resample; null where its premium isn't positive."""
+    # Whole cents add up exactly as doubles, in any order, up to 90 trillion rupees.
+    cents = {
+        "premium": (F.col("total_premium") * 100).cast("double"),
+        "cost": (F.col("total_claim_cost") * 100).cast("double"),
+    }
+    weight = F.when(F.col("resample") == _OBSERVED, 1).otherwise(poisson_count(F.col("chance")))
+    premium, cost = (F.sum(F.col("weight") * F.col(name)) for name in cents)
+    return (
+        bundles.withColumns(cents)
+        .withColumn("resample", F.explode(span(_OBSERVED, resamples)))
+        .withColumn("chance", uniform(F.lit(seed), "bundle", "resample", *by))
+        .withColumn("weight", weight)
+        .groupBy(*by, "resample")
+        .agg(
+            F.sum("policy_count").alias("policy_count"),
+            F.when(premium > 0, ratio(cost, premium)).alias("ratio"),
+        )
+    )

@@ -48,11 +48,11 @@ def batch_alerts(
     ``alert`` needs ``min_defects`` defective vehicles and ``min_multiple`` times the other rate.
     """
     insured = policies.where(F.col("start_date") <= as_of).select("vehicle_id").distinct()
-    defective = _defects(claims).select("vehicle_id", F.lit(True).alias("defective")).distinct()
+    defective = _defects(claims).select("vehicle_id").distinct()
     batches = (
         vehicles.where(F.col("model_id").isNotNull() & F.col("build_date").isNotNull())
         .join(insured, "vehicle_id")
-        .join(defective, "vehicle_id", "left")
+        .join(defective.withColumn("defective", F.lit(True)), "vehicle_id", "left")
         .groupBy("model_id", F.trunc("build_date", "month").alias("build_month"))
         .agg(F.count("*").alias("vehicle_count"), F.count("defective").alias("defective_vehicles"))
     )

@@ -51,13 +51,15 @@ def liability_by_month_end(
     one off in the month it ends or first claims, so it is never repeated per month.
     """
     reports = claims.groupBy(*POLICY_KEY).agg(F.min("reported_at").alias("first_report"))
-    opens = month_number("purchase_date")
-    ends = F.greatest(opens, month_number("end_date"))
-    claims_or_ends = F.greatest(opens, F.least(ends, month_number("first_report")))
+    months = {"opens": "purchase_date", "ends": "end_date", "claims": "first_report"}
+    # Nothing is taken off before it was added. Without an end, a policy ends as it opens.
+    opens, ends = F.col("opens"), F.greatest("opens", "ends")
+    claims_or_ends = F.greatest(opens, F.least(ends, "claims"))
     moves = F.array(_move(opens, 1, 1), _move(ends, -1, 0), _move(claims_or_ends, 0, -1))
     monthly = (
         policies.where(F.col("purchase_date") <= as_of)
         .join(reports, POLICY_KEY, "left")
+        .select(*(month_number(day).alias(name) for name, day in months.items()))
         .select(F.inline(moves))
         .where(F.col("month") <= last_complete_month(as_of))
         .groupBy("month")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.distributed.joins import salted_join
@@ -16,17 +17,25 @@ HLL_PRECISION = 14
 # A quantile's rank is off by at most the group's size divided by this.
 QUANTILE_ACCURACY = 4_000
 
+_TRACKED_PER_PLACE = 10
+_MERGE_GROUPS = 64
+
 
 def monthly_claimant_sketches(claims: DataFrame) -> DataFrame:
     """Per claim month: its claims, and HyperLogLog sketches of their customers and vehicles."""
     return (
         claims.where(F.col("claim_date").isNotNull())
-        .groupBy(month_start("claim_date").alias("month_start"))
+        .groupBy(month_start("claim_date").alias("month_start"), _merge_group())
         .agg(
             F.count("*").alias("claim_count"),
             F.hll_sketch_agg("customer_id", HLL_PRECISION).alias("customers"),
             F.hll_sketch_agg("vehicle_id", HLL_PRECISION).alias("vehicles"),
         )
+        .groupBy("month_start")
+        .agg(
+            F.sum("claim_count").alias("claim_count"),
+            *(F.hll_union_agg(name).alias(name) for name in ("customers", "vehicles")),
+        )
     )
 
 
@@ -69,18 +78,27 @@ def claim_size_quantiles(
 
 
 def frequent_claimants(claims: DataFrame, min_share: float = 0.002) -> DataFrame:
-    """The customers who file more than ``min_share`` of all claims, with their claim counts.
+    """The customers who file more than ``min_share`` of all claims, from a frequent-items sketch.
 
-    A Misra-Gries summary names at most ``2 / min_share`` candidates and misses nobody above the
-    share. A second scan counts just those, so no row per customer is ever shuffled.
+    An estimate is never too low, and is too high by under a fifth of that share. So nobody above
+    the share is missed, and no row per customer is ever shuffled.
     """
-    summary = claims.freqItems(["customer_id"], min_share / 2)
-    candidates = summary.select(F.explode(summary.columns[0]).alias("candidate"))
-    return (
-        claims.join(F.broadcast(candidates), F.col("customer_id") == F.col("candidate"), "left")
-        .groupBy(F.col("candidate").alias("customer_id"))
-        .agg(F.count("*").alias("estimated_claims"))
-        .withColumn("total_claims", F.sum("estimated_claims").over(Window.partitionBy()))
-        .where(F.col("customer_id").isNotNull())
-        .where(F.col("estimated_claims") > F.col("total_claims") * min_share)
+    places = math.ceil(2 / min_share)
+    tracked = F.lit(_TRACKED_PER_PLACE * places)
+    parts = claims.groupBy(_merge_group()).agg(
+        F.call_function("approx_top_k_accumulate", "customer_id", tracked).alias("sketch"),
+        F.count("*").alias("claims"),
+    )
+    # Spark can't combine zero sketches; unlike a global aggregate, a grouped one never tries to.
+    merged = parts.groupBy(F.lit("all")).agg(
+        F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
+        F.sum("claims").alias("total_claims"),
     )
+    leaders = F.inline(F.call_function("approx_top_k_estimate", "sketch", F.lit(places)))
+    estimates = merged.select(leaders.alias("customer_id", "estimated_claims"), "total_claims")
+    return estimates.where(F.col("estimated_claims") > F.col("total_claims") * min_share)
+
+
+def _merge_group() -> Column:
+    """Merging in two steps keeps one task from receiving a sketch from every input partition."""
+    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))

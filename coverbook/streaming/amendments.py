@@ -55,7 +55,7 @@ class ClaimThenCancel(StreamJob):
         return self._table(
             "events",
             "customer_id bigint, vehicle_id bigint, moment timestamp_ntz, change_id bigint, "
-            "claim_count bigint, claim_cost decimal(28,2)",
+            "claim_count bigint, claim_cost decimal(28,2), day date",
         )
 
     @cached_property
@@ -68,11 +68,17 @@ class ClaimThenCancel(StreamJob):
         return self._keyed_table("matches", schema, ["change_id"], ["claim_count"])
 
     def stream(self) -> DataFrame:
-        return policy_events(self._arriving("claims"), self._arriving("policy_changes"))
+        events = policy_events(self._arriving("claims"), self._arriving("policy_changes"))
+        # Parquet skips old files on a date, which it can't do on a timestamp without a zone.
+        return events.withColumn("day", F.to_date("moment"))
 
     def apply(self, batch: DataFrame, number: int) -> None:
+        earliest_day = batch.agg(F.min("day")).first()[0]
+        if earliest_day is None:
+            return
         self.events.append(batch, number)
-        log, moment, look_back = self.events.read(), F.col("moment"), F.lit(self.look_back)
+        log = self.events.read().where(F.col("day") >= earliest_day - self.look_back)
+        moment, look_back = F.col("moment"), F.lit(self.look_back)
         # The cancellations from first to last, and the reports that any of them looks back on.
         reach = F.when(F.col("change_id").isNull(), moment + look_back).otherwise(moment)
         nearby = salted_join(log, self._affected_periods(batch, log), POLICY_KEY).where(

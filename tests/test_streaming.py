@@ -91,6 +91,17 @@ def test_a_correction_withdraws_the_earlier_order(spark, input_dir, output_dir):
     assert rows_of(job.quarantine.read(), "order_id", "status") == [(3, "bad_tenure")]
 
 
+def test_a_late_side_finds_its_match_at_both_ends_of_the_look_back(spark, input_dir, output_dir):
+    job = ClaimThenCancel(spark, input_dir, output_dir)
+    too_early, just_in_time = "2024-12-31 23:59:59.999999", "2025-01-01 00:00"
+    deliver(input_dir, claims=reported(too_early, just_in_time), policy_changes=[])
+    assert rows_of(job.catch_up()) == []
+    deliver(input_dir, policy_changes=[(7, 1, 1, "2025-01-31 00:00", True)])
+    assert rows_of(job.catch_up(), "change_id", "claim_count") == [(7, 1)]
+    deliver(input_dir, claims=reported("2025-01-31 00:00", "2025-01-31 00:00:00.000001"))
+    assert rows_of(job.catch_up(), "change_id", "claim_count") == [(7, 2)]
+
+
 def test_a_day_closes_once_seven_days_after_its_end(spark, input_dir, output_dir):
     job = DailyClaimClose(spark, input_dir, output_dir)
     deliver(input_dir, claims=reported("2025-01-01 12:00", "2025-01-08 23:59:59"))

@@ -7,6 +7,7 @@ import pytest
 from pytest import approx
 
 from coverbook.operators import claim_cost, liability, premium, pricing, profitability, reserving
+from coverbook.operators.quality import quality_checks
 from tests.books import HAND_CLAIMS, HAND_POLICIES
 from tests.helpers import frame, rows_of
 
@@ -135,3 +136,8 @@ def test_chain_ladder_grows_young_months_as_older_ones_grew(spark):
     december, february = rows_of(reserving.chain_ladder(bills, AS_OF))
     assert december == (date(2025, 12, 1), 165, 1, 165, 0)
     assert february[2:] == approx((1.5 * 1.1, 330, 130))
+
+
+def test_a_placeholder_tenure_fails_a_check_and_not_the_job(spark, claims):
+    book = frame(spark, "policies", [(1, 1, 2**31 - 1, *HAND_POLICIES[0][3:])])
+    assert ("policy_bad_tenure", 1, 1) in rows_of(quality_checks(book, claims))
