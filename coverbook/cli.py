@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.assumptions import plan_from_json, product_from_json, rules_from_json
@@ -71,9 +73,11 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in named_queries().items():
             print(f"{name:32}{_summary(query)}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.run(build_session(master=args.master), args).show(args.show, truncate=False)
-    except SchemaMismatchError as error:
+    except (AnalysisException, SchemaMismatchError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -116,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
                 read, example = _JOB_OPTIONS[option]
                 command.add_argument(
                     f"--{option.replace('_', '-')}",
-                    type=read,
+                    type=_explaining(read),
                     default=parameter.default,
                     help=f"for example {example}",
                 )
@@ -145,5 +149,17 @@ def _add_run_options(
     command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
 
 
+def _explaining(read: Callable[[str], object]) -> Callable[[str], object]:
+    """Make argparse show why a value was refused."""
+
+    def checked_read(text: str) -> object:
+        try:
+            return read(text)
+        except (ArithmeticError, TypeError, ValueError) as error:
+            raise argparse.ArgumentTypeError(str(error)) from error
+
+    return checked_read
+
+
 def _summary(documented: object) -> str:
     return inspect.getdoc(documented).splitlines()[0]

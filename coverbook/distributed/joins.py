@@ -6,6 +6,7 @@ skew. These helpers are for the rest: results that keep one row per claim, order
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -22,6 +23,7 @@ MAX_SALTS = 4_096
 _SAMPLED_ROWS_PER_HOT_KEY = 20
 _SAMPLED_ROWS_PER_SALT = 5
 _SALT = "_salt"
+_log = logging.getLogger(__name__)
 
 
 def lookup_join(
@@ -70,6 +72,7 @@ def salted_join(
         return left.join(right, list(on), how)
 
     hot_salts = min(MAX_SALTS, math.ceil(hot[0].sampled / _SAMPLED_ROWS_PER_SALT))
+    _log.info("spreading %d hot keys of %s over %d salts", len(hot), list(on), hot_salts)
     salts = F.when(key_hash.isin([row.key_hash for row in hot]), hot_salts).otherwise(1)
     # The partition id separates exact copies. Unlike rand(), it doesn't depend on the order in
     # which a retried task meets its rows.

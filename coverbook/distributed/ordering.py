@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType
 from coverbook.functions.numbers import ColumnOrName, as_column, or_zero
 from coverbook.sources.scratch import materialize
 
-ROWS_PER_SLICE = 250_000
+ROWS_PER_SLICE = 50_000
 MIN_SLICES = 16
 # Bounds the sample that is collected and the summary rows that are broadcast.
 MAX_SLICES = 8_192
@@ -179,6 +179,8 @@ def with_sequence(
 def latest_per_key(frame: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The last row of each key. As an aggregate, it shrinks a hot key before the shuffle."""
     rest = [name for name in frame.columns if name not in (*keys, *order_by)]
+    if not order_by and not rest:
+        return frame.distinct()
     latest = frame.groupBy(*keys).agg(F.max(F.struct(*order_by, *rest)).alias("_latest"))
     return latest.select(*keys, "_latest.*").select(*frame.columns)
 

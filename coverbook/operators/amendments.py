@@ -139,24 +139,23 @@ def policy_events(claims: DataFrame, changes: DataFrame) -> DataFrame:
     return reports.unionByName(cancellations, allowMissingColumns=True)
 
 
-def merge_events(events: DataFrame) -> DataFrame:
-    """Add up the reports that share a policy and a moment, and drop resent cancellations."""
-    return events.groupBy(*POLICY_KEY, "moment", "change_id").agg(
-        F.sum("claim_count").alias("claim_count"), total("claim_cost").alias("claim_cost")
-    )
-
-
-def claims_before_cancellation(events: DataFrame, within: timedelta) -> DataFrame:
-    """The cancellations among merged events that follow a report by at most ``within``.
+def claims_before_cancellation(
+    events: DataFrame, within: timedelta, sample_from: DataFrame | None = None
+) -> DataFrame:
+    """The cancellations among ``policy_events`` that follow a report by at most ``within``.
 
     A cancellation reads its policy's running totals where its look-back opens and where it closes,
-    and subtracts them. Claims and cancellations are therefore never paired up.
+    and subtracts them. Claims and cancellations are therefore never paired up. ``sample_from`` may
+    name cheaper events in which to look for busy policies.
     """
+    merged = events.groupBy(*POLICY_KEY, "moment", "change_id").agg(
+        F.sum("claim_count").alias("claim_count"), total("claim_cost").alias("claim_cost")
+    )
     # At one moment a look-back opens (-1) before the reports (0) and closes (1) after them.
-    edges = F.when(F.col("change_id").isNull(), F.lit([0])).otherwise(F.lit([-1, 1]))
+    edges = F.explode(F.when(F.col("change_id").isNull(), F.lit([0])).otherwise(F.lit([-1, 1])))
     edge, moment = F.col("edge"), F.col("moment")
     readings = with_ordered_values(
-        events.withColumn("edge", F.explode(edges)),
+        merged.withColumn("edge", edges),
         {
             "claims_so_far": RunningSum("claim_count"),
             "cost_so_far": RunningSum("claim_cost"),
@@ -164,6 +163,7 @@ def claims_before_cancellation(events: DataFrame, within: timedelta) -> DataFram
         },
         order_by=[F.when(edge == -1, moment - F.lit(within)).otherwise(moment), edge],
         group_by=POLICY_KEY,
+        sample_from=(events if sample_from is None else sample_from).withColumn("edge", edges),
     )
     return (
         readings.where(edge != 0)

@@ -1,4 +1,4 @@
-"""A Spark session for the command line. Library functions accept any session and change none."""
+"""A Spark session for the command line. The library works with any other session too."""
 
 from __future__ import annotations
 

@@ -44,8 +44,9 @@ class KeyedTable(StoredTable):
         return self.winners(self._rows(parts)) if len(parts) > 1 else self._rows(parts)
 
     def look_up(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows of the distinct keys in ``wanted``, without merging those of other keys."""
-        return self.winners(self._rows(self.current(before)).join(wanted, self.keys, "left_semi"))
+        """The rows of the keys that occur in ``wanted``, without merging those of other keys."""
+        keys = wanted.select(*self.keys).distinct()
+        return self.winners(self._rows(self.current(before)).join(keys, self.keys, "left_semi"))
 
     def _write(self, rows: DataFrame, number: int | None, full: bool, notes: Notes) -> None:
         super()._write(self.winners(rows), number, full, notes)

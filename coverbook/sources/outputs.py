@@ -9,6 +9,7 @@ retention policy may remove besides.
 from __future__ import annotations
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Iterator, Mapping
@@ -27,7 +28,9 @@ MARKER = "_PUBLISHED"
 MAX_PARTS = 32
 # A long run keeps this many of its own superseded versions, for readers that are still on them.
 KEPT_VERSIONS = 10
+
 _FOLDER_NAME = re.compile(r"(?P<number>\d{10})-(?P<kind>full|more)-[0-9a-f]{12}")
+_log = logging.getLogger(__name__)
 
 
 class Version(NamedTuple):
@@ -58,6 +61,7 @@ class Output:
         folder = f"{self.root}/{number:010d}-{'full' if full else 'more'}-{uuid.uuid4().hex[:12]}"
         yield folder
         self.files.write_text(f"{folder}/{MARKER}", json.dumps(notes or {}))
+        _log.info("published %s", folder)
         self._own_folders.add(folder)
         self._prune_own_versions()
 

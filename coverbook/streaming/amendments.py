@@ -13,13 +13,11 @@ from coverbook.operators.amendments import (
     CHANGE_PRECEDENCE,
     VERSION_COLUMNS,
     claims_before_cancellation,
-    merge_events,
     policy_events,
 )
 from coverbook.sources.keyed import KeyedTable
 from coverbook.sources.outputs import StoredTable
 from coverbook.sources.schemas import POLICY_KEY, SCHEMAS
-from coverbook.sources.scratch import cached
 from coverbook.streaming.base import StreamJob
 
 
@@ -84,8 +82,8 @@ class ClaimThenCancel(StreamJob):
         nearby = salted_join(log, self._affected_periods(batch, log), POLICY_KEY).where(
             (reach >= F.col("first")) & (moment <= F.col("last"))
         )
-        with cached(merge_events(nearby)) as events:
-            self.matches.upsert(claims_before_cancellation(events, self.look_back), number)
+        recounted = claims_before_cancellation(nearby, self.look_back, sample_from=log)
+        self.matches.upsert(recounted, number)
 
     def result(self) -> DataFrame:
         return self.matches.read()

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from coverbook.sources.keyed import KeyedTable
@@ -59,13 +59,12 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for files at an interval such as ``"1 minute"``, or else only take those present."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        return self._launch(
             self.stream()
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.apply)
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
 
     def catch_up(self) -> DataFrame:
@@ -77,6 +76,9 @@ class StreamJob(ABC):
         """Catch up, and settle whatever was still waiting for more input."""
         return self.catch_up()
 
+    def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
+        return writer.start()
+
     def _arriving(self, table: str) -> DataFrame:
         return stream_table(self.spark, self.input_dir, table, self.files_per_batch)
 

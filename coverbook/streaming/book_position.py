@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from coverbook.functions.numbers import or_zero, ratio
 from coverbook.operators.experience import claimed_keys, policy_experience
 from coverbook.operators.liability import flat_liability
+from coverbook.sources.keyed import KeyedTable
 from coverbook.sources.outputs import StoredTable
 from coverbook.sources.schemas import POLICY_KEY
-from coverbook.sources.scratch import cached
 from coverbook.sources.tables import read_table
 from coverbook.streaming.base import StreamJob
 
@@ -110,20 +110,19 @@ class PotentialLiability(_TenureReport):
     )
 
     @cached_property
-    def claimed(self) -> StoredTable:
-        return self._table("claimed", "customer_id bigint, vehicle_id bigint")
+    def claimed(self) -> KeyedTable:
+        schema = "customer_id bigint, vehicle_id bigint"
+        return self._keyed_table("claimed", schema, POLICY_KEY, order_by=[])
 
     def stream(self) -> DataFrame:
         return self._arriving("claims").select(*POLICY_KEY).dropna()
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        keys = claimed_keys(batch)
-        # Picking out the batch's keys first spares a small batch from shuffling all keys seen.
-        seen = self.claimed.read(before=number).join(keys, POLICY_KEY, "left_semi")
+        self.claimed.upsert(batch, number)
+        seen = self.claimed.look_up(batch, before=number)
+        first_claims = claimed_keys(batch).join(seen, POLICY_KEY, "left_anti")
         step = {"claimed_policies": F.lit(1), "unclaimed_policies": F.lit(-1)}
-        with cached(keys.join(seen, POLICY_KEY, "left_anti")) as first_claims:
-            self.claimed.append(first_claims, number)
-            self._book(self.policies.join(first_claims, POLICY_KEY).withColumns(step), number)
+        self._book(self.policies.join(first_claims, POLICY_KEY).withColumns(step), number)
 
     def _opening(self) -> DataFrame:
         return self.policies.select("tenure_years", F.lit(1).alias("unclaimed_policies"))

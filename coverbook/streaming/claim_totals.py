@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from coverbook.functions.money import total_or_zero
 from coverbook.functions.numbers import span
@@ -17,12 +19,35 @@ from coverbook.sources.schemas import CLAIM_FEEDS
 from coverbook.streaming.base import StreamJob
 
 WINDOW_DAYS = 7
+STATE_PARTITIONS = 8
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-class MonthlyClaimCost(StreamJob):
-    """Keep the claim count per feed and the cost of every claim month current, from both feeds."""
+
+class _PeriodTotals(StreamJob):
+    """A streaming aggregate whose every batch is the whole result.
+
+    Spark commits its state only if the batch is read, so these jobs write a replayed batch again
+    instead of skipping it by its number.
+    """
 
     output_mode = "complete"
+    _starting = threading.Lock()
+
+    def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
+        # A stream keeps one state store per shuffle partition that it starts with. A setting made
+        # for the claim table would give thousands of stores for a few thousand rows.
+        with self._starting:
+            partitions = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, STATE_PARTITIONS)
+            try:
+                return writer.start()
+            finally:
+                self.spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
+
+
+class MonthlyClaimCost(_PeriodTotals):
+    """Keep the claim count per feed and the cost of every claim month current, from both feeds."""
 
     @cached_property
     def months(self) -> StoredTable:
@@ -42,22 +67,18 @@ class MonthlyClaimCost(StreamJob):
         )
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        # The batch is the whole result, and Spark commits its state only if the batch is read. So a
-        # replay is written again, not skipped by its number.
         self.months.replace(batch)
 
     def result(self) -> DataFrame:
         return self.months.read()
 
 
-class WeeklyClaimLoad(StreamJob):
+class WeeklyClaimLoad(_PeriodTotals):
     """Keep claim volume, cost and the largest claim current over sliding seven-day windows.
 
     The state holds days. Each day's totals, not each claim, are then copied into seven windows.
     """
 
-    output_mode = "complete"
-
     @cached_property
     def windows(self) -> StoredTable:
         return self._table(

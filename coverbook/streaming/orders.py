@@ -15,7 +15,6 @@ from coverbook.operators.intake import ORDER_PRECEDENCE, order_fault
 from coverbook.sources.keyed import KeyedTable
 from coverbook.sources.outputs import StoredTable
 from coverbook.sources.schemas import POLICY_KEY, SCHEMAS
-from coverbook.sources.scratch import cached
 from coverbook.streaming.base import StreamJob
 
 
@@ -50,9 +49,9 @@ class WrittenPremium(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         valid = F.col("status").isNull()
         self.quarantine.upsert(batch.where(~valid), number)
-        with cached(self.orders.winners(batch.where(valid).drop("status"))) as offered:
-            self.orders.upsert(offered, number)
-            self.report.replace(self._report_with(offered, number), number)
+        offered = batch.where(valid).drop("status")
+        self.orders.upsert(offered, number)
+        self.report.replace(self._report_with(offered, number), number)
 
     def result(self) -> DataFrame:
         return self.report.read()

@@ -1,6 +1,7 @@
 """The streaming jobs over several out-of-order batches, with stops and replays."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -8,7 +9,7 @@ from coverbook.plans.catalog import query_sql
 from coverbook.sources import outputs
 from coverbook.streaming.amendments import ClaimThenCancel, LatestTerms
 from coverbook.streaming.book_position import LossRatioByTenure, PotentialLiability
-from coverbook.streaming.claim_totals import MonthlyClaimCost, WeeklyClaimLoad
+from coverbook.streaming.claim_totals import STATE_PARTITIONS, MonthlyClaimCost, WeeklyClaimLoad
 from coverbook.streaming.daily_close import DailyClaimClose
 from coverbook.streaming.orders import WrittenPremium
 from tests.books import HAND_CLAIMS, HAND_POLICIES, awkward_book
@@ -80,6 +81,14 @@ def test_a_running_stream_keeps_its_report_current(spark, input_dir, output_dir)
         running.stop()
 
 
+def test_small_state_gets_few_stores_whatever_the_session_says(spark, input_dir, output_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "5000")
+    WeeklyClaimLoad(session, deliver(input_dir, claims=HAND_CLAIMS), output_dir).catch_up()
+    assert len(list(Path(output_dir).glob("checkpoint/state/0/[0-9]*"))) == STATE_PARTITIONS
+    assert session.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_a_correction_withdraws_the_earlier_order(spark, input_dir, output_dir):
     original = (1, 5, 5, 1, "2024-01-01", "2024-01-02 10:00")
     correction = (2, 5, 5, 3, "2024-02-01", "2024-02-02 10:00")
