@@ -39,6 +39,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "claim-ledger": publishing.publish_claim_ledger,
     "policy-history": publishing.publish_policy_history,
     "export-claims": publishing.export_claim_csv,
+    "import-claims": publishing.import_claim_csv,
     "fit-propensity": scoring.fit_claim_propensity,
     "fit-frequency": scoring.fit_claim_frequency,
     "fit-severity": scoring.fit_claim_severity,

@@ -1 +1 @@
-"""Joins, ordered windows and graph grouping that hold when one key owns much of a table."""
+"""Building blocks that hold on a large cluster, even when one key owns much of a table."""

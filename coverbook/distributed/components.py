@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.distributed.joins import salted_join
-from coverbook.sources.scratch import materialize
+from coverbook.distributed.scratch import materialize
 
 
 def component_roots(links: DataFrame, one_end: str, other_end: str) -> DataFrame:

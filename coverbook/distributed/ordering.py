@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from coverbook.distributed.scratch import materialize
 from coverbook.functions.numbers import ColumnOrName, as_column, or_zero
-from coverbook.sources.scratch import materialize
 
 ROWS_PER_SLICE = 50_000
 MIN_SLICES = 16

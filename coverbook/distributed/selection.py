@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook.distributed.joins import lookup_join
+from coverbook.distributed.scratch import materialize
 from coverbook.functions.money import total
 from coverbook.functions.numbers import or_zero
-from coverbook.sources.scratch import materialize
 
 # Bands are about 0.4% wide, which gives under 20,000 over all possible amounts.
 _BANDS_PER_E_FOLD = 256

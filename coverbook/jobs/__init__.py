@@ -1,3 +1,4 @@
-"""Batch jobs. Each takes ``(spark, input_dir, output_dir)``, checks its inputs, publishes its
-outputs in one step and returns rows read back from them. Any job may be rerun after a stop.
+"""Batch jobs, each a function of ``(spark, input_dir, output_dir)`` that returns its result.
+
+A job checks its inputs and publishes its outputs in one step, so it can be rerun after any stop.
 """

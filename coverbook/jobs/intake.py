@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverbook.assumptions import PRODUCT, Product
+from coverbook.distributed.scratch import materialize
 from coverbook.operators.intake import (
     ACCEPTED,
     FEED_COLUMNS,
@@ -20,7 +21,6 @@ from coverbook.operators.intake import (
 )
 from coverbook.sources.outputs import publish_tables
 from coverbook.sources.schemas import POLICY_COLUMNS, SCHEMAS
-from coverbook.sources.scratch import materialize
 from coverbook.sources.tables import read_claim_feeds, read_table, read_tables
 
 

@@ -38,3 +38,8 @@ def export_claim_csv(spark: SparkSession, input_dir: str, output_dir: str) -> Da
     with Output(spark, output_dir).publishing() as folder:
         write_claim_csv(claims, folder)
     return read_claim_csv(spark, folder)
+
+
+def import_claim_csv(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Store a folder of claim CSV files as a table; a malformed record stops the job."""
+    return publish_table(read_claim_csv(spark, input_dir), output_dir)

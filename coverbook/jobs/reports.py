@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from coverbook.assumptions import SALE_YEAR, VALUATION_DATE
 from coverbook.distributed.concurrency import side_by_side
+from coverbook.distributed.scratch import materialize
 from coverbook.functions.numbers import ColumnOrName, as_column
 from coverbook.operators.claim_cost import monthly_claim_cost
 from coverbook.operators.experience import policy_experience, roll_up
@@ -17,7 +18,6 @@ from coverbook.operators.premium import pooled_earnings
 from coverbook.operators.preparation import sold_in
 from coverbook.operators.profitability import results_on_basis, with_stress
 from coverbook.sources.outputs import Output, publish_tables
-from coverbook.sources.scratch import materialize
 from coverbook.sources.tables import read_book
 
 REPORT_SCHEMA = "segment string, value double"

@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.assumptions import VALUATION_DATE
+from coverbook.distributed.scratch import materialize
 from coverbook.models.glm import RatingModel
 from coverbook.models.risk import Frequency, Propensity, RiskTarget, Severity
-from coverbook.sources.scratch import materialize
 from coverbook.sources.tables import read_book_and_register
 
 

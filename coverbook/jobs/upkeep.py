@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverbook.distributed.scratch import materialize
 from coverbook.operators.amendments import as_booked, live_policies, merge_changes
 from coverbook.operators.claim_cost import merge_loads, summarise_loads
 from coverbook.operators.sketches import claimant_estimates, monthly_claimant_sketches
 from coverbook.sources.outputs import StoredTable, publish_table
 from coverbook.sources.schemas import SCHEMAS
-from coverbook.sources.scratch import materialize
 from coverbook.sources.tables import read_table
 
 MONTHLY_COST_SCHEMA = (

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from coverbook.distributed.joins import lookup_join, salted_join
 from coverbook.distributed.ordering import with_sequence
+from coverbook.distributed.scratch import materialize
 from coverbook.operators.quality import DUPLICATE_WINDOW_DAYS, cover_fault, cover_periods
 from coverbook.sources.register import VEHICLE_KEY
 from coverbook.sources.schemas import POLICY_KEY
-from coverbook.sources.scratch import materialize
 
 SIGNALS = ("size", "timing", "delay", "burst", "repeat")
 BURST_WINDOW_DAYS = 30

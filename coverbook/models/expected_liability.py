@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from coverbook.assumptions import DAYS_PER_YEAR
 from coverbook.distributed.concurrency import side_by_side
+from coverbook.distributed.scratch import materialize
 from coverbook.functions.cover import has_cover
 from coverbook.functions.money import total
 from coverbook.models.factors import VEHICLE_FACTORS, with_rating_factors
 from coverbook.models.glm import RatingModel, fit_rating_model
 from coverbook.sources.schemas import POLICY_KEY
-from coverbook.sources.scratch import materialize
 
 # The day of cover on which each stage begins; the last has no end.
 STAGE_STARTS = (0, 1, 30, 90, 180, 365, 730)

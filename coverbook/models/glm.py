@@ -14,13 +14,13 @@ from dataclasses import asdict, dataclass, field
 from typing import Literal
 
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from coverbook.distributed.scratch import cached, materialize
 from coverbook.functions.numbers import or_zero, ratio
 from coverbook.sources.outputs import Output
-from coverbook.sources.scratch import cached, materialize
 
 Link = Literal["log", "logit"]
 
@@ -31,6 +31,8 @@ MAX_EFFECTS = 4_095
 MISSING_LEVEL = "(missing)"
 
 _CELLS_PER_PARTITION = 20_000
+# Just enough to keep the fit solvable when two factors move together.
+_LEAST_SHRINKAGE = 1e-14
 _EVIDENCE = ("weight", "outcome", "claims")
 _MODEL_FILE = "model.json"
 
@@ -99,22 +101,10 @@ def fit_rating_model(
     training = (
         cells.repartition(math.ceil(totals.cells / _CELLS_PER_PARTITION), *factors)
         .sortWithinPartitions(*factors)
-        .select(
-            _terms(factors).alias("terms"),
-            (ratio("outcome", "weight") / scale).alias("label"),
-            "weight",
-        )
+        .withColumns({"terms": _terms(factors), "label": ratio("outcome", "weight") / scale})
     )
-    vocabulary = [row.term for row in fitted_levels]
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    regression = GeneralizedLinearRegression(
-        family="poisson" if link == "log" else "binomial",
-        weightCol="weight",
-        regParam=credibility_claims / max(totals.claims, 1.0),
-        maxIter=100,
-    )
-    with cached(encoder.transform(training).drop("terms")) as encoded:
-        fitted = regression.fit(encoded)
+    shrinkage = max(credibility_claims / max(totals.claims, 1.0), _LEAST_SHRINKAGE)
+    fitted = _regress(training, [row.term for row in fitted_levels], link, shrinkage)
 
     # The last digits depend on the order in which tasks finish, so they are dropped.
     effects: dict[str, dict[str, float]] = {}
@@ -123,6 +113,21 @@ def fit_rating_model(
     return RatingModel(link, round(fitted.intercept + math.log(scale), 9), effects)
 
 
+def _regress(
+    training: DataFrame, terms: list[str], link: Link, shrinkage: float
+) -> GeneralizedLinearRegressionModel:
+    """Fit the weighted ``label`` on one indicator per term."""
+    encoder = CountVectorizerModel.from_vocabulary(terms, "terms", "features")
+    regression = GeneralizedLinearRegression(
+        family="poisson" if link == "log" else "binomial",
+        weightCol="weight",
+        regParam=shrinkage,
+        maxIter=100,
+    )
+    with cached(encoder.transform(training).select("features", "label", "weight")) as encoded:
+        return regression.fit(encoded)
+
+
 def _level(value: Column) -> Column:
     return F.coalesce(value.cast("string"), F.lit(MISSING_LEVEL))
 

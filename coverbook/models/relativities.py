@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook.distributed.joins import salted_join
+from coverbook.distributed.scratch import materialize
 from coverbook.functions.cover import is_exposed
 from coverbook.functions.numbers import or_zero, ratio
 from coverbook.models.glm import fit_rating_model
 from coverbook.operators.exposure import exposure_totals
 from coverbook.sources.register import VEHICLE_KEY
-from coverbook.sources.scratch import materialize
 
 FACTOR_COLUMNS = {
     "tenure_years": "tenure_factor",
@@ -24,9 +24,6 @@ FACTOR_COLUMNS = {
 BALANCE_TOLERANCE = 1e-6
 MAX_SWEEPS = 200
 
-# Just enough shrinkage to keep the fit solvable when two factors move together.
-_ALMOST_NO_SHRINKAGE = 1e-9
-
 
 def rating_relativities(
     policies: DataFrame, claims: DataFrame, register: DataFrame, as_of: date
@@ -39,14 +36,19 @@ def rating_relativities(
     factors = list(FACTOR_COLUMNS)
     rated = salted_join(policies.where(is_exposed(as_of)), register, VEHICLE_KEY)
     paid = claims.where(F.col("claim_amount") > 0)
-    cells = materialize(exposure_totals(rated.dropna(subset=factors), paid, factors, as_of))
+    return fit_tariff(exposure_totals(rated.dropna(subset=factors), paid, factors, as_of))
+
+
+def fit_tariff(totals: DataFrame) -> DataFrame:
+    """Fit the factors to cells that have ``exposure_years``, ``claim_count`` and ``claim_cost``."""
+    factors, cells = list(FACTOR_COLUMNS), materialize(totals)
     evidence = {"exposure_years": "weight", "claim_cost": "outcome", "claim_count": "claims"}
     model = fit_rating_model(
-        cells.withColumnsRenamed(evidence), factors, "log", 1.0, _ALMOST_NO_SHRINKAGE
+        cells.withColumnsRenamed(evidence), factors, "log", fallback_mean=1, credibility_claims=0
     )
     tariff = {column: F.exp(model.effect(factor)) for factor, column in FACTOR_COLUMNS.items()}
     tariff["tenure_factor"] = model.predict(["tenure_years"])
-    return balance(cells.withColumns(tariff)).select(
+    return _balance(cells.withColumns(tariff)).select(
         *factors,
         "exposure_years",
         "claim_cost",
@@ -55,7 +57,7 @@ def rating_relativities(
     )
 
 
-def balance(cells: DataFrame) -> DataFrame:
+def _balance(cells: DataFrame) -> DataFrame:
     """Rescale one factor after another until every level reproduces its cost.
 
     A Poisson fit is balanced already, so this usually just checks it. It also settles what that fit

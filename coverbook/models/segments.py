@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.distributed.concurrency import side_by_side
+from coverbook.distributed.scratch import materialize
 from coverbook.functions.numbers import span
 from coverbook.operators.customers import customer_totals
-from coverbook.sources.scratch import materialize
 
 MEASURES = ("policy_count", "total_premium", "claim_count", "total_claim_cost")
 # k-means finds a local optimum, so the best of several starts is kept.

@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook.distributed.joins import lookup_join
+from coverbook.distributed.scratch import materialize
 from coverbook.distributed.selection import SizeHistogram
 from coverbook.functions.dates import first_day_of, month_number, month_start
 from coverbook.functions.money import TOTAL, total, total_or_zero
 from coverbook.functions.numbers import ratio, whole_quotient
 from coverbook.operators.preparation import with_calendar
-from coverbook.operators.series import fill_gaps, to_date
+from coverbook.operators.series import fill_gaps, rows_so_far
 from coverbook.sources.schemas import POLICY_KEY
-from coverbook.sources.scratch import materialize
 
 CLAIM_MONTH = ["claim_year", "claim_month"]
 
@@ -72,7 +72,7 @@ def cost_trend(claims: DataFrame) -> DataFrame:
         first_day_of("month").alias("month_start"),
         "claim_count",
         cost,
-        F.sum(cost).over(to_date("month", ["year"])).cast(TOTAL).alias("year_to_date_cost"),
+        F.sum(cost).over(rows_so_far("month", ["year"])).cast(TOTAL).alias("year_to_date_cost"),
         F.sum(cost).over(months.rowsBetween(-11, 0)).cast(TOTAL).alias("trailing_12_cost"),
         ratio(cost, F.lag(cost, 12).over(months)).alias("yearly_factor"),
     )

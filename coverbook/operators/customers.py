@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from coverbook.distributed.components import component_roots
 from coverbook.distributed.joins import salted_join
 from coverbook.distributed.ordering import RunningSum, with_ordered_values
+from coverbook.distributed.scratch import materialize
 from coverbook.functions.money import TOTAL, total
 from coverbook.functions.numbers import ratio
 from coverbook.operators.experience import book_totals, policy_experience
 from coverbook.sources.schemas import POLICY_KEY
-from coverbook.sources.scratch import materialize
 
 
 def customer_totals(policies: DataFrame, claims: DataFrame) -> DataFrame:

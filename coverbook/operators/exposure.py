@@ -14,7 +14,7 @@ from coverbook.functions.cover import has_cover, is_exposed
 from coverbook.functions.money import TOTAL, total, total_or_zero
 from coverbook.functions.numbers import ratio
 from coverbook.operators.experience import exposed_experience
-from coverbook.operators.series import fill_gaps, to_date
+from coverbook.operators.series import fill_gaps, rows_so_far
 from coverbook.sources.register import VEHICLE_KEY
 
 
@@ -42,8 +42,8 @@ def in_force_daily(policies: DataFrame, by: Sequence[str]) -> DataFrame:
     daily = fill_gaps(moves, "day", by).select(
         F.date_from_unix_date("day").alias("cover_date"),
         *by,
-        F.sum("policies").over(to_date("day", by)).alias("policies_in_force"),
-        F.sum("premium").over(to_date("day", by)).cast(TOTAL).alias("premium_in_force"),
+        F.sum("policies").over(rows_so_far("day", by)).alias("policies_in_force"),
+        F.sum("premium").over(rows_so_far("day", by)).cast(TOTAL).alias("premium_in_force"),
         "policies_starting",
     )
     return daily.where(F.col("policies_in_force") > 0)
@@ -95,7 +95,7 @@ def claim_free_curve(
         .agg(F.count("*").alias("leaving"), F.count("first_claim_date").alias("first_claims"))
     )
     from_that_day = Window.partitionBy(*by).orderBy(F.desc("cover_day"))
-    surviving = F.product(1 - ratio("first_claims", "at_risk")).over(to_date("cover_day", by))
+    surviving = F.product(1 - ratio("first_claims", "at_risk")).over(rows_so_far("cover_day", by))
     return (
         exits.withColumn("at_risk", F.sum("leaving").over(from_that_day))
         .where(F.col("first_claims") > 0)

@@ -15,7 +15,7 @@ from coverbook.assumptions import FLAT_CLAIM_AMOUNT
 from coverbook.functions.dates import last_complete_month, last_day_of, month_number
 from coverbook.functions.money import TOTAL, amount
 from coverbook.operators.experience import claimed_keys
-from coverbook.operators.series import fill_gaps, to_date
+from coverbook.operators.series import fill_gaps, rows_so_far
 from coverbook.sources.schemas import POLICY_KEY
 
 
@@ -67,8 +67,8 @@ def liability_by_month_end(
     )
     balances = fill_gaps(monthly, "month", last=last_complete_month(as_of)).select(
         last_day_of("month").alias("month_end"),
-        F.sum("open").over(to_date("month")).alias("open_policies"),
-        F.sum("unclaimed").over(to_date("month")).alias("unclaimed_policies"),
+        F.sum("open").over(rows_so_far("month")).alias("open_policies"),
+        F.sum("unclaimed").over(rows_so_far("month")).alias("unclaimed_policies"),
     )
     return balances.select("*", flat_liability(claim_amount))
 

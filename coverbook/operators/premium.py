@@ -24,7 +24,7 @@ from coverbook.functions.dates import (
 )
 from coverbook.functions.money import TOTAL, cents_total, from_cents, to_cents, total, total_or_zero
 from coverbook.functions.numbers import or_zero, ratio, span
-from coverbook.operators.series import fill_gaps, to_date
+from coverbook.operators.series import fill_gaps, rows_so_far
 from coverbook.sources.schemas import POLICY_KEY
 
 
@@ -90,39 +90,14 @@ def runoff(policies: DataFrame, as_of: date, months: int = RUNOFF_MONTHS) -> Dat
 
 
 def unearned_rollforward(policies: DataFrame, as_of: date) -> DataFrame:
-    """The unearned premium at each month end since the first sale: opening + written - earned.
-
-    Earnings are cut to the cent per policy, so a policy is valued at every month end at which it is
-    partly earned. Those rows are summed in the task that makes them and never shuffled.
-    """
+    """The unearned premium at each month end since the first sale: opening + written - earned."""
     last_month = last_complete_month(as_of)
-    sale_month = month_number("purchase_date")
-    # The first month by whose end the policy is both sold and fully earned.
-    done_month = F.when(is_earning(), F.greatest(sale_month, month_number(_earning_end(as_of))))
-    sold = policies.where(F.col("purchase_date") <= as_of).withColumns(
-        {"sale_month": sale_month, "done_month": done_month}
-    )
-    premium, is_done = F.col("premium"), F.col("is_done") == 1
-    moves = (
-        sold.groupBy("sale_month", "done_month")
-        .agg(total(premium).alias("premium"))
-        .select("*", F.posexplode(F.array("sale_month", "done_month")).alias("is_done", "month"))
-    )
-    monthly = (
-        moves.unionByName(_partly_earned_by_month(sold), allowMissingColumns=True)
-        .where(F.col("month") <= last_month)
-        .groupBy("month")
-        .agg(
-            total_or_zero(F.when(~is_done, premium)).alias("written"),
-            total_or_zero(F.when(is_done, premium)).alias("done"),
-            total_or_zero("part").alias("part"),
-        )
-    )
-    running = F.sum(F.col("written") - F.col("done")).over(to_date("month"))
+    monthly = _monthly_movements(policies, as_of).where(F.col("month") <= last_month)
+    still_earning = F.sum(F.col("written") - F.col("fully_earned")).over(rows_so_far("month"))
     earned = F.col("opening") + F.col("written") - F.col("closing")
     return (
         fill_gaps(monthly, "month", last=last_month)
-        .withColumn("closing", (running - F.col("part")).cast(TOTAL))
+        .withColumn("closing", (still_earning - F.col("partly_earned")).cast(TOTAL))
         .withColumn("opening", or_zero(F.lag("closing").over(Window.orderBy("month"))))
         .select(
             last_day_of("month").alias("month_end"),
@@ -168,8 +143,38 @@ def monthly_earned_loss_ratio(policies: DataFrame, claims: DataFrame, as_of: dat
     )
 
 
+def _monthly_movements(policies: DataFrame, as_of: date) -> DataFrame:
+    """Per month: the premium ``written``, and that of the policies that became ``fully_earned``.
+
+    ``partly_earned`` is what the policies in between have earned in all by the month's end.
+    """
+    sale_month = month_number("purchase_date")
+    # The first month by whose end the policy is both sold and fully earned.
+    done_month = F.when(is_earning(), F.greatest(sale_month, month_number(_earning_end(as_of))))
+    sold = policies.where(F.col("purchase_date") <= as_of).withColumns(
+        {"sale_month": sale_month, "done_month": done_month}
+    )
+    is_sale, premium = F.col("event") == "sale_month", F.col("premium")
+    return (
+        sold.groupBy("sale_month", "done_month")
+        .agg(total(premium).alias("premium"))
+        .unpivot("premium", ["sale_month", "done_month"], "event", "month")
+        .unionByName(_partly_earned_by_month(sold), allowMissingColumns=True)
+        .groupBy("month")
+        .agg(
+            total_or_zero(F.when(is_sale, premium)).alias("written"),
+            total_or_zero(F.when(~is_sale, premium)).alias("fully_earned"),
+            total_or_zero("partly_earned").alias("partly_earned"),
+        )
+    )
+
+
 def _partly_earned_by_month(sold: DataFrame) -> DataFrame:
-    """Per month end: what the policies that are still earning then have earned so far."""
+    """Value each policy at every month end at which it is still earning.
+
+    Earnings are cut to the cent per policy, so policies can't be pooled first. The repeated rows
+    are summed in the task that makes them and never shuffled.
+    """
     months = span(F.greatest("sale_month", month_number("start_date")), F.col("done_month") - 1)
     return (
         sold.withColumn("cents", to_cents("premium"))
@@ -177,7 +182,7 @@ def _partly_earned_by_month(sold: DataFrame) -> DataFrame:
         .withColumn("month_end", last_day_of("month"))
         .withColumn("earned", earned_cents(F.col("cents"), F.col("month_end")))
         .groupBy("month")
-        .agg(cents_total("earned").alias("part"))
+        .agg(cents_total("earned").alias("partly_earned"))
     )
 
 

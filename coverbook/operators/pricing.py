@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from coverbook.assumptions import CLAIM_GROWTH, PROJECTION_YEARS
 from coverbook.distributed.concurrency import side_by_side
 from coverbook.distributed.joins import salted_join
+from coverbook.distributed.scratch import materialize
 from coverbook.distributed.selection import SizeHistogram
 from coverbook.functions.money import AMOUNT, TOTAL, from_cents, growth_steps, total, total_or_zero
 from coverbook.functions.numbers import or_zero, ratio, whole_quotient
 from coverbook.operators.experience import book_totals, policy_experience
 from coverbook.sources.schemas import POLICY_KEY
-from coverbook.sources.scratch import materialize
 
 
 def break_even_rates(
@@ -48,31 +48,27 @@ def target_deductibles(
 ) -> DataFrame:
     """The smallest deductible, to the cent, that holds each group's loss ratio to each target.
 
-    The largest claim size that is too low a deductible settles which claims are still paid. Over
-    those, payments fall in a straight line with the deductible, so the answer needs no search. It
+    Claim sizes are tried as deductibles from the largest down. At the first that is too low, the
+    claims above it are the ones to be paid, and sharing their excess equally gives the answer. It
     is null where a group's premium is negative.
     """
     grouped = policies.withColumn("group", F.struct(*by))
     premiums = grouped.groupBy("group").agg(total_or_zero("premium").alias("total_premium"))
-    payable = claims.where(F.col("claim_amount") > 0).select(*POLICY_KEY, "claim_amount")
-    sizes = (
-        salted_join(payable, grouped, POLICY_KEY)
-        .groupBy("group", F.col("claim_amount").alias("amount"))
-        .agg(F.count("*").alias("claims"), total("claim_amount").alias("cost"))
-    )
+    sizes = _payable_sizes(grouped, claims)
     premiums, sizes = side_by_side(policies.sparkSession, materialize, [premiums, sizes])
-    # A size of zero ends the descent of a group that meets its target at every real size.
-    floors = premiums.select("group", *(F.lit(0).alias(name) for name in sizes.columns[1:]))
     targets = premiums.withColumn("target_pct", F.explode(F.lit(list(target_percents))))
+    # A size of zero ends the descent of a group that meets its target at every real size.
+    zeros = premiums.select("group", *(F.lit(0).alias(name) for name in sizes.columns[1:]))
 
-    # All in cents: a percentage of an amount in rupees is that many cents.
-    budget = F.floor(F.col("total_premium") * F.col("target_pct"))
-    paid, gross = F.col("claims_above"), (F.col("cost_above") * 100).cast("decimal(28,0)")
-    too_low = gross - F.col("amount") * 100 * paid > budget
-    cents = F.when((gross > budget) & (paid > 0), whole_quotient(gross - budget + paid - 1, paid))
-    deductible = F.when(budget >= 0, from_cents(or_zero(cents)).cast(AMOUNT))
+    paid = F.col("claims_above")
+    # A percentage of an amount in rupees is that many cents.
+    budget_cents = F.floor(F.col("total_premium") * F.col("target_pct"))
+    excess_cents = (F.col("cost_above") * 100).cast("decimal(28,0)") - budget_cents
+    too_low = F.col("amount") * 100 * paid < excess_cents
+    share_cents = F.when(excess_cents > 0, whole_quotient(excess_cents + paid - 1, paid))
+    deductible = F.when(budget_cents >= 0, from_cents(or_zero(share_cents)).cast(AMOUNT))
     return (
-        SizeHistogram(sizes.unionByName(floors))
+        SizeHistogram(sizes.unionByName(zeros))
         .descend_until(targets, too_low | (F.col("amount") == 0))
         .select(
             "group.*",
@@ -82,3 +78,12 @@ def target_deductibles(
             (F.col("cost_above") - deductible * paid).cast(TOTAL).alias("net_claim_cost"),
         )
     )
+
+
+def _payable_sizes(grouped_policies: DataFrame, claims: DataFrame) -> DataFrame:
+    payable = claims.where(F.col("claim_amount") > 0).select(*POLICY_KEY, "claim_amount")
+    return (
+        salted_join(payable, grouped_policies, POLICY_KEY)
+        .groupBy("group", F.col("claim_amount").alias("amount"))
+        .agg(F.count("*").alias("claims"), total("claim_amount").alias("cost"))
+    )

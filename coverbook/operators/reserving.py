@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from coverbook.functions.dates import month_number, month_start
 from coverbook.functions.money import TOTAL, total, total_or_zero
 from coverbook.functions.numbers import ratio
-from coverbook.operators.series import fill_gaps, to_date
+from coverbook.operators.series import fill_gaps, rows_so_far
 from coverbook.sources.schemas import POLICY_KEY
 
 
@@ -35,7 +35,7 @@ def cohort_development(policies: DataFrame, claims: DataFrame, as_of: date) -> D
         .groupBy("sale_month", "age_months")
         .agg(total_or_zero("premium").alias("premium"), total_or_zero("cost").alias("cost"))
     )
-    so_far = to_date("age_months", ["sale_month"])
+    so_far = rows_so_far("age_months", ["sale_month"])
     return (
         fill_gaps(cells, "age_months", ["sale_month"], last=_months("sale_month", as_of))
         .select(
@@ -59,7 +59,7 @@ def reporting_triangle(claims: DataFrame, as_of: date) -> DataFrame:
         .agg(F.count("*").alias("claim_count"), total_or_zero("claim_amount").alias("claim_cost"))
     )
     triangle = fill_gaps(cells, "lag_months", ["claim_month"], 0, _months("claim_month", as_of))
-    cumulative = F.sum("claim_cost").over(to_date("lag_months", ["claim_month"]))
+    cumulative = F.sum("claim_cost").over(rows_so_far("lag_months", ["claim_month"]))
     return triangle.withColumn("cumulative_cost", cumulative.cast(TOTAL))
 
 

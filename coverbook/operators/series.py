@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from coverbook.functions.numbers import span
 
 
-def to_date(step: str, by: Sequence[str] = ()) -> WindowSpec:
+def rows_so_far(step: str, by: Sequence[str] = ()) -> WindowSpec:
     """The rows of a series from its start up to and including the current one."""
     return Window.partitionBy(*by).orderBy(step).rowsBetween(Window.unboundedPreceding, 0)
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coverbook.distributed.scratch import scratch_folder
 from coverbook.jobs import intake, publishing, upkeep
 from coverbook.operators import amendments, quality
 from coverbook.operators.intake import FEED_COLUMNS, combine_feeds
-from coverbook.sources.scratch import scratch_folder
 from coverbook.sources.tables import read_book, read_claim_feeds, read_table, read_tables
 
 

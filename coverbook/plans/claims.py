@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.assumptions import SALE_YEAR
+from coverbook.distributed.scratch import scratch_folder
 from coverbook.jobs import upkeep
 from coverbook.operators import claim_cost, ledgers, sketches
-from coverbook.sources.scratch import scratch_folder
 from coverbook.sources.tables import read_book, read_table
 
 

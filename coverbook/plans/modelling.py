@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.assumptions import BACK_TEST_DATE, VALUATION_DATE
+from coverbook.distributed.scratch import scratch_folder
 from coverbook.jobs import scoring
 from coverbook.models import relativities
 from coverbook.models.anomalies import score_anomalies
@@ -12,7 +13,6 @@ from coverbook.models.bootstrap import bootstrap_loss_ratio
 from coverbook.models.expected_liability import expected_liability
 from coverbook.models.forecast import forecast_monthly_cost
 from coverbook.models.segments import segment_customers
-from coverbook.sources.scratch import scratch_folder
 from coverbook.sources.tables import read_book, read_book_and_register, read_table
 
 _ORIGINS = (BACK_TEST_DATE, VALUATION_DATE)

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from coverbook.assumptions import DEFECT_RULE, SALE_YEAR, TERM_RULE, Cohort
 from coverbook.distributed.ordering import nulls_last, with_sequence
+from coverbook.distributed.scratch import scratch_folder
 from coverbook.functions.numbers import or_zero
 from coverbook.jobs import planning
 from coverbook.operators import claim_rules, preparation
 from coverbook.operators.experience import policy_experience
 from coverbook.sources.schemas import POLICY_COLUMNS, POLICY_KEY
-from coverbook.sources.scratch import scratch_folder
 from coverbook.sources.tables import read_book, read_table
 
 

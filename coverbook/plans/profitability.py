@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.assumptions import SALE_YEAR
+from coverbook.distributed.scratch import scratch_folder
 from coverbook.jobs.reports import run_portfolio_reports
 from coverbook.operators import pricing, profitability
-from coverbook.sources.scratch import scratch_folder
 from coverbook.sources.tables import read_book
 
 _TENURE = ["tenure_years"]

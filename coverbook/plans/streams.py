@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coverbook.sources.scratch import scratch_folder
+from coverbook.distributed.scratch import scratch_folder
 from coverbook.streaming.amendments import ClaimThenCancel, LatestTerms
 from coverbook.streaming.book_position import LossRatioByTenure, PotentialLiability
 from coverbook.streaming.claim_totals import MonthlyClaimCost, WeeklyClaimLoad

@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coverbook.sources.schemas import SCHEMAS, checked
 
@@ -37,6 +38,7 @@ def write_claim_csv(claims: DataFrame, folder: str) -> None:
 
 def read_claim_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read claim files; a wrong header or a malformed record fails the read."""
+    _check_quotes_are_closed(spark, folder)
     # Spark puts nullValue in place of an empty field and then nulls every field equal to it. With
     # the default, that would include the empty text; no field equals a fresh random token.
     return (
@@ -52,3 +54,12 @@ def read_claim_csv(spark: SparkSession, folder: str) -> DataFrame:
             emptyValue="",
         )
     )
+
+
+def _check_quotes_are_closed(spark: SparkSession, folder: str) -> None:
+    """The parser would take all records after an unclosed quote for one long note."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    lines = spark.read.text(folder)
+    files = lines.groupBy("_metadata.file_path").agg(F.sum(quotes).alias("quotes"))
+    if broken := files.where(F.col("quotes") % 2 == 1).first():
+        raise ValueError(f"a quote is never closed in {broken.file_path}")

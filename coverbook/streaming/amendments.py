@@ -76,29 +76,29 @@ class ClaimThenCancel(StreamJob):
             return
         self.events.append(batch, number)
         log = self.events.read().where(F.col("day") >= earliest_day - self.look_back)
-        moment, look_back = F.col("moment"), F.lit(self.look_back)
-        # The cancellations from first to last, and the reports that any of them looks back on.
-        reach = F.when(F.col("change_id").isNull(), moment + look_back).otherwise(moment)
-        nearby = salted_join(log, self._affected_periods(batch, log), POLICY_KEY).where(
-            (reach >= F.col("first")) & (moment <= F.col("last"))
-        )
+        nearby = self._events_to_recount(batch, log)
         recounted = claims_before_cancellation(nearby, self.look_back, sample_from=log)
         self.matches.upsert(recounted, number)
 
     def result(self) -> DataFrame:
         return self.matches.read()
 
-    def _affected_periods(self, batch: DataFrame, log: DataFrame) -> DataFrame:
-        """Per policy, the ``first`` and ``last`` moment of a cancellation to recount."""
-        arrivals = batch.select(*POLICY_KEY, F.col("moment").alias("arrival"))
-        cancellations = log.where(F.col("change_id").isNotNull()).select(*POLICY_KEY, "moment")
-        return (
+    def _events_to_recount(self, batch: DataFrame, log: DataFrame) -> DataFrame:
+        """The cancellations that the batch may affect, and the reports that they look back on."""
+        moment, look_back = F.col("moment"), F.lit(self.look_back)
+        is_cancellation = F.col("change_id").isNotNull()
+        arrivals = batch.select(*POLICY_KEY, moment.alias("arrival"))
+        cancellations = log.where(is_cancellation).select(*POLICY_KEY, moment)
+        periods = (
             arrivals.unionByName(cancellations, allowMissingColumns=True)
             .groupBy(*POLICY_KEY)
             .agg(
-                F.greatest(F.min("arrival"), F.min("moment")).alias("first"),
-                F.least(F.max("arrival") + F.lit(self.look_back), F.max("moment")).alias("last"),
-                (F.min("arrival") <= F.max("moment")).alias("affected"),
+                F.greatest(F.min("arrival"), F.min(moment)).alias("first"),
+                F.least(F.max("arrival") + look_back, F.max(moment)).alias("last"),
+                ((F.count("arrival") > 0) & (F.count(moment) > 0)).alias("has_both"),
             )
-            .where(F.col("affected") & (F.col("first") <= F.col("last")))
+            .where(F.col("has_both") & (F.col("first") <= F.col("last")))
         )
+        matters_until = F.when(is_cancellation, moment).otherwise(moment + look_back)
+        in_period = (matters_until >= F.col("first")) & (moment <= F.col("last"))
+        return salted_join(log, periods, POLICY_KEY).where(in_period)

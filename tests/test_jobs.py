@@ -66,6 +66,14 @@ def test_a_rerun_replaces_the_table(spark, tmp_path, output_dir, job):
     assert rows_of(StoredTable(spark, output_dir).read()) == later
 
 
+def test_the_latest_csv_export_imports_as_the_claim_table(spark, tmp_path, input_dir, output_dir):
+    handed_over = str(tmp_path / "csv")
+    publishing.export_claim_csv(spark, deliver(input_dir, claims=HAND_CLAIMS), handed_over)
+    publishing.export_claim_csv(spark, deliver(input_dir, claims=BOOK["claims"]), handed_over)
+    imported = publishing.import_claim_csv(spark, Output(spark, handed_over).folder(), output_dir)
+    assert_same_table(imported.toArrow(), run_sql("FROM claims", input_dir))
+
+
 def test_order_intake_issues_each_policy_once_and_keeps_the_rest(spark, input_dir, output_dir):
     orders = [
         (1, 50, 50, 1, "2024-01-01", "2024-01-02 10:00"),

@@ -16,6 +16,7 @@ from coverbook.models.expected_liability import expected_liability
 from coverbook.models.factors import is_held_out
 from coverbook.models.forecast import forecast_monthly_cost
 from coverbook.models.glm import RatingModel, fit_rating_model
+from coverbook.models.relativities import fit_tariff
 from coverbook.models.risk import Frequency
 from coverbook.models.segments import MEASURES, segment_customers
 from coverbook.plans import modelling
@@ -164,6 +165,17 @@ def test_held_out_claims_play_no_part_in_learning(spark, awkward_dir):
     assert with_all == without
 
 
+def test_one_fleet_policy_does_not_set_the_rate_of_its_peers(spark):
+    columns = {
+        **dict.fromkeys(Frequency.factors, F.lit("same")),
+        "exposure_years": F.lit(1.0),
+        "claim_count": F.when(F.col("id") == 0, 1_000_000).otherwise(1),
+        "held_out": F.lit(False),
+    }
+    model = Frequency(VALUATION_DATE).fit(spark.range(1_000).withColumns(columns))
+    assert np.exp(model.intercept) == approx(1, rel=0.1)
+
+
 def test_relativities_reproduce_the_cost_of_every_level(fitted):
     folder, results = fitted
     expected = f"""
@@ -190,6 +202,17 @@ def test_relativities_balance_beyond_the_solver_limit(spark, sample_dir, monkeyp
     assert_balanced(modelling.rating_relativities(spark, sample_dir).toArrow())
 
 
+def test_a_tariff_balances_when_one_cell_must_be_fitted_to_zero(spark):
+    cells = [(1, "van", 9.0, 3), (1, "suv", 0.01, 0), (2, "suv", 400.0, 900_000)]
+    totals = frame(
+        spark,
+        "tenure_years int, segment string, exposure_years double, claim_cost decimal(28,2)",
+        cells,
+    )
+    totals = totals.withColumns({"territory": F.lit("hills"), "claim_count": F.lit(1)})
+    assert_balanced(fit_tariff(totals).toArrow())
+
+
 def test_expected_liability_covers_every_open_policy(fitted):
     folder, results = fitted
     expected = """

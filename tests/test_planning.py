@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from coverbook.assumptions import TERM_RULE, VALUATION_DATE, ClaimRule, Cohort, Product, SalesPlan
+from coverbook.distributed.scratch import materialize
 from coverbook.jobs.reports import publish_reports
 from coverbook.operators.claim_rules import rule_claims, rule_scenario
 from coverbook.operators.preparation import assign_bands, plan_book, spread_over_days, with_term
 from coverbook.operators.profitability import loss_ratio
-from coverbook.sources.scratch import materialize
 from tests.helpers import frame, rows_of
 
 

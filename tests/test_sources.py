@@ -7,11 +7,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from coverbook.distributed.scratch import scratch_folder, shared_folder
 from coverbook.sources import outputs
 from coverbook.sources.claim_csv import read_claim_csv, write_claim_csv
 from coverbook.sources.outputs import StoredTable
 from coverbook.sources.schemas import POLICY_COLUMNS, SCHEMAS, SchemaMismatchError, checked
-from coverbook.sources.scratch import scratch_folder, shared_folder
 from coverbook.sources.tables import stream_table, table_path
 from tests.books import HAND_POLICIES, NOTES
 from tests.helpers import assert_same_table, frame, stop_before_publishing
@@ -129,7 +129,7 @@ def test_any_note_survives_csv(spark, output_dir):
         f"{HEADER}\n1,2,2024-02-30,10.00,1,2024-01-01T00:00:00,note\n",
         f"{HEADER}\n1,2,2024-01-01\n",
         f"{HEADER}\n1,2,2024-01-01,10.00,1,2024-01-01T00:00:00,note,more\n",
-        f'{HEADER}\n1,2,2024-01-01,10.00,1,2024-01-01T00:00:00,"a"b"\n',
+        f'{HEADER}\n1,2,2024-01-01,10.00,1,2024-01-01T00:00:00,"a"b"c"\n',
         f"{HEADER.replace('claim_type', 'kind')}\n1,2,2024-01-01,10.00,1,2024-01-01T00:00:00,n\n",
     ],
 )
@@ -137,3 +137,12 @@ def test_a_malformed_csv_file_fails_the_read(spark, tmp_path, content):
     (tmp_path / "claims.csv").write_text(content)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_claim_csv(spark, str(tmp_path)).collect()
+
+
+# Deliberately malformed notes, made up for the test.
+@pytest.mark.parametrize("note", ['"open', '"a"b"'])
+def test_an_unclosed_quote_does_not_swallow_later_records(spark, tmp_path, note):
+    record = "1,2,2024-01-01,10.00,1,2024-01-01T00:00:00"
+    (tmp_path / "claims.csv").write_text(f"{HEADER}\n{record},{note}\n{record},lost\n")
+    with pytest.raises(ValueError, match="never closed in .*claims.csv"):
+        read_claim_csv(spark, str(tmp_path))
