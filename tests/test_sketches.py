@@ -5,8 +5,13 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from coverbook.operators.sketches import frequent_claimants
+from coverbook.operators.sketches import (
+    claimant_estimates,
+    frequent_claimants,
+    monthly_claimant_sketches,
+)
 from coverbook.plans import claims as plans
+from coverbook.sources.tables import read_table
 from tests.books import awkward_book, empty_book
 from tests.helpers import deliver, rows_of, run_sql
 
@@ -33,6 +38,15 @@ def test_distinct_claimants_are_within_five_percent(spark, book_dir):
             assert abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
+def test_repeats_and_order_change_no_estimate(spark, sample_dir):
+    claims = read_table(spark, sample_dir, "claims")
+    once, repeated = (
+        rows_of(claimant_estimates(monthly_claimant_sketches(rows)).drop("claim_count"))
+        for rows in (claims, claims.union(claims.where("claim_type = 1")).repartition(5))
+    )
+    assert once == repeated
+
+
 def test_quantiles_are_claimed_amounts_near_their_rank(spark, book_dir):
     groups = defaultdict(list)
     pairs = run_sql("FROM claims JOIN policies USING (customer_id, vehicle_id)", book_dir)
