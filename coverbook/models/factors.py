@@ -21,8 +21,13 @@ PLAUSIBLE_ANNUAL_KM = (100, 500_000)
 OLDEST_VEHICLE_AGE = 7
 
 
-def with_rating_factors(policies: DataFrame, register: DataFrame) -> DataFrame:
-    """The policies whose vehicle is registered, with their rating factors; unknowns stay null."""
+def with_rating_factors(
+    policies: DataFrame, register: DataFrame, sample_from: DataFrame | None = None
+) -> DataFrame:
+    """The policies whose vehicle is registered, with their rating factors; unknowns stay null.
+
+    If ``policies`` is costly to compute, give the plain table as ``sample_from``.
+    """
     distance, price = F.col("annual_km"), F.col("list_price")
     age = F.floor(F.datediff("start_date", "build_date") / DAYS_PER_YEAR)
     factors = {
@@ -31,8 +36,8 @@ def with_rating_factors(policies: DataFrame, register: DataFrame) -> DataFrame:
         "vehicle_age": F.when(age >= 0, F.least(age, F.lit(OLDEST_VEHICLE_AGE))),
         "defect_day": F.coalesce(in_cohort(DEFECT_RULE.cohort), F.lit(False)),
     }
-    rated = salted_join(policies, register, VEHICLE_KEY).withColumns(factors)
-    return rated.select(*policies.columns, *VEHICLE_FACTORS, "defect_day")
+    rated = salted_join(policies, register, VEHICLE_KEY, sample_from=sample_from)
+    return rated.withColumns(factors).select(*policies.columns, *VEHICLE_FACTORS, "defect_day")
 
 
 def is_held_out() -> Column:

@@ -38,7 +38,8 @@ class RiskTarget(ABC):
 
     def observe(self, policies: DataFrame, claims: DataFrame, register: DataFrame) -> DataFrame:
         """One row per policy with its factors, what it has claimed, and ``held_out``."""
-        rows = self._with_outcome(with_rating_factors(policies, register), claims)
+        # The factors are the widest columns, so they are added after the join with the claims.
+        rows = with_rating_factors(self._with_outcome(policies, claims), register, policies)
         held_out = is_held_out().alias("held_out")
         return rows.select(*POLICY_KEY, *self.factors, *self.observed, held_out)
 
@@ -53,7 +54,7 @@ class RiskTarget(ABC):
         return observations.select(*POLICY_KEY, *self.observed, "held_out", predicted)
 
     @abstractmethod
-    def _with_outcome(self, rated: DataFrame, claims: DataFrame) -> DataFrame:
+    def _with_outcome(self, policies: DataFrame, claims: DataFrame) -> DataFrame:
         """Add the ``observed`` columns."""
 
     @abstractmethod
@@ -75,10 +76,10 @@ class Propensity(RiskTarget):
     link = "logit"
     fallback_mean = 0.5
 
-    def _with_outcome(self, rated: DataFrame, claims: DataFrame) -> DataFrame:
+    def _with_outcome(self, policies: DataFrame, claims: DataFrame) -> DataFrame:
         start = F.col("start_date")
         complete = start <= self.as_of - timedelta(days=DAYS_PER_YEAR - 1)
-        first_year = with_claims_between(rated, claims, start, F.date_add(start, DAYS_PER_YEAR))
+        first_year = with_claims_between(policies, claims, start, F.date_add(start, DAYS_PER_YEAR))
         return first_year.withColumn("claimed", F.when(complete, F.col("claim_count") > 0))
 
     def _evidence(self) -> dict[str, Column]:
@@ -102,8 +103,8 @@ class Frequency(RiskTarget):
     link = "log"
     fallback_mean = 1e-6
 
-    def _with_outcome(self, rated: DataFrame, claims: DataFrame) -> DataFrame:
-        exposed = exposed_experience(rated, claims, self.as_of)
+    def _with_outcome(self, policies: DataFrame, claims: DataFrame) -> DataFrame:
+        exposed = exposed_experience(policies, claims, self.as_of)
         return exposed.withColumn("exposure_years", F.col("exposed_days") / DAYS_PER_YEAR)
 
     def _evidence(self) -> dict[str, Column]:
@@ -121,8 +122,8 @@ class Severity(RiskTarget):
     fallback_mean = float(FLAT_CLAIM_AMOUNT)
     factors = ("segment", "territory", "price_band", "defect_day")
 
-    def _with_outcome(self, rated: DataFrame, claims: DataFrame) -> DataFrame:
-        paid = policy_experience(rated, claims.where(F.col("claim_amount") > 0))
+    def _with_outcome(self, policies: DataFrame, claims: DataFrame) -> DataFrame:
+        paid = policy_experience(policies, claims.where(F.col("claim_amount") > 0))
         return paid.withColumn("mean_amount", ratio("claim_cost", "claim_count"))
 
     def _evidence(self) -> dict[str, Column]:

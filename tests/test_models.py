@@ -1,6 +1,11 @@
 """The models: exact recovery of planted effects, held-out accuracy, and awkward input."""
 
+import math
+from bisect import bisect_right
+from collections import Counter, defaultdict
 from datetime import date, timedelta
+from operator import attrgetter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -20,13 +25,14 @@ from coverbook.models.relativities import fit_tariff
 from coverbook.models.risk import Frequency
 from coverbook.models.segments import MEASURES, segment_customers
 from coverbook.plans import modelling
-from coverbook.plans.catalog import named_queries
+from coverbook.plans.catalog import named_queries, query_sql
 from coverbook.sources.register import vehicle_register
 from coverbook.sources.schemas import POLICY_KEY
 from coverbook.sources.tables import read_book, read_book_and_register
 from tests.books import HAND_CLAIMS, HAND_POLICIES, awkward_book, empty_book
 from tests.helpers import assert_same_table, deliver, frame, rows_of, run_sql
 
+SQL = query_sql()
 MODELS = {
     name: query for name, query in named_queries().items() if query.__module__ == modelling.__name__
 }
@@ -290,6 +296,28 @@ def test_the_bootstrap_agrees_with_the_formula_and_with_itself(spark, sample, sa
     assert again.sort_by("tenure_years") == found.sort_by("tenure_years")
 
 
+def test_models_report_the_plain_totals_they_start_from(fitted):
+    folder, results = fitted
+    ratios = f"""
+        SELECT tenure_years, loss_ratio FROM ({SQL["book_loss_ratio_by_tenure"]})
+        WHERE total_premium > 0
+    """
+    customers = f"""
+        SELECT customer_id, {", ".join(MEASURES)} FROM ({SQL["customer_claim_concentration"]})
+    """
+    months = f"""
+        SELECT month_start, claim_cost AS actual_cost FROM ({SQL["claim_cost_trend"]})
+        WHERE month_start BETWEEN '2025-03-01' AND '2026-02-01'
+    """
+    for result, sql in [
+        (results["loss_ratio_bootstrap"], ratios),
+        (results["customer_risk_segments"], customers),
+        (results["monthly_claim_forecast"].drop_null(), months),
+    ]:
+        expected = run_sql(sql, folder)
+        assert_same_table(result.select(expected.column_names), expected)
+
+
 def test_segments_are_tight_and_do_not_depend_on_layout(spark, fitted):
     folder, results = fitted
     customers = results["customer_risk_segments"].to_pandas()
@@ -313,6 +341,62 @@ def test_every_claim_is_ranked_once_in_order_of_its_score(fitted):
     assert ranked.anomaly_score.is_monotonic_decreasing
 
 
+def test_anomaly_scores_equal_a_claim_by_claim_count(spark, awkward_dir):
+    described = """
+        SELECT c.*, p.customer_id IS NOT NULL AS booked, start_date, end_date, segment
+        FROM claims c
+        LEFT JOIN policies p USING (customer_id, vehicle_id)
+        LEFT JOIN vehicles v ON v.vehicle_id = c.vehicle_id
+        LEFT JOIN vehicle_models USING (model_id)
+    """
+    claims = [SimpleNamespace(**row) for row in run_sql(described, awkward_dir).to_pylist()]
+    identity = attrgetter(*POLICY_KEY, "claim_date", "claim_amount", "claim_type", "reported_at")
+    bands = {identity(claim): _signal_bands(claim, claims) for claim in claims}
+    peers = defaultdict(list)
+    for claim in claims:
+        peers[claim.claim_type, claim.segment].append(bands[identity(claim)])
+
+    for row in modelling.claim_anomaly_scores(spark, awkward_dir).collect():
+        for signal, own in bands[identity(row)].items():
+            seen = Counter(peer[signal] for peer in peers[row.claim_type, row.segment])
+            if signal == "timing":
+                as_unusual = sum(count for count in seen.values() if count <= seen[own])
+            else:
+                as_unusual = sum(count for band, count in seen.items() if band >= own)
+            assert row[f"{signal}_score"] == approx(math.log(seen.total() / as_unusual))
+
+
+def _signal_bands(claim, claims):
+    day = claim.claim_date
+
+    def band(value, per_doubling):
+        return math.floor(math.log2(value) * per_doubling) if value and value >= 1 else 0
+
+    def nearby(days, *alike_in):
+        key = attrgetter(*POLICY_KEY, *alike_in)
+        if day is None or None in key(claim):
+            return 0
+        alike = (other.claim_date for other in claims if key(other) == key(claim))
+        return sum(abs((other - day).days) <= days for other in alike if other)
+
+    if not claim.booked:
+        timing = "no policy"
+    elif None in (day, claim.start_date, claim.end_date):
+        timing = "undated"
+    elif not claim.start_date <= day < claim.end_date:
+        timing = "before" if day < claim.start_date else "after"
+    else:
+        timing = bisect_right((30, 365), (day - claim.start_date).days)
+    delay = (claim.reported_at.date() - day).days if day else 0
+    return {
+        "size": band(claim.claim_amount, 8),
+        "timing": timing,
+        "delay": band(delay, 1) if delay >= 0 else math.inf,
+        "burst": band(nearby(30), 4),
+        "repeat": band(nearby(7, "claim_amount"), 4),
+    }
+
+
 def test_planted_anomalies_come_first_with_their_reason(spark):
     def claim(policy, day=100, amount=5_000, delay=2):
         damage = date(2024, 1, 1) + timedelta(day)

@@ -112,6 +112,14 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_may_leave_its_shared_folder_unset():
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    assert [shared_folder(SimpleNamespace(sparkContext=context, conf={}))] == chosen
+
+
 def test_any_note_survives_csv(spark, output_dir):
     mixes = (mix for length in range(5) for mix in product('a ,"\\\r\n\x00', repeat=length))
     notes = [*NOTES, "x" * 100_000, *map("".join, mixes)]
