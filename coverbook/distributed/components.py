@@ -1,17 +1,23 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It never
-adds edges, and its number of passes grows with the logarithm of a chain's length.
+adds edges, and its number of passes grows with the logarithm of a chain's length. Before each pass
+the leaves are set aside, since they connect nothing; in a real book that is most of the edges.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.distributed.joins import salted_join
+from coverbook.distributed import joins
 from coverbook.distributed.scratch import materialize
 
+_Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
+
 
 def component_roots(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Map each linked ``node`` to ``root``, the smallest node of its component.
@@ -20,32 +26,53 @@ def component_roots(links: DataFrame, one_end: str, other_end: str) -> DataFrame
     """
     high, low = F.greatest(one_end, other_end), F.least(one_end, other_end)
     edges = links.where(high > low).select(high.alias("high"), low.alias("low"))
+    return _stars(edges).toDF("node", "root")
+
+
+def _stars(edges: DataFrame) -> DataFrame:
+    """Turn edges from ``high`` to ``low`` nodes into one edge from each node to its root."""
     edges = materialize(edges.distinct())
-    while not _forms_stars(edges):
-        edges = materialize(_small_star(_large_star(edges), sample_from=edges))
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    join = _join_for(edges)
+    leaves, core = _split_off_leaves(edges, join)
+    if core.isEmpty():
+        return leaves
+    core_stars = _stars(_small_star(_large_star(core, join), join))
+    return materialize(core_stars.unionByName(_relink(leaves, core_stars, join)))
+
+
+def _join_for(edges: DataFrame) -> _Join:
+    """A salted join, unless the edges are too few to hold a hot node."""
+    if edges.count() < joins.HOT_KEY_ROWS:
+        return DataFrame.join
+    return partial(joins.salted_join, sample_from=edges)
+
+
+def _split_off_leaves(edges: DataFrame, join: _Join) -> tuple[DataFrame, DataFrame]:
+    """The edges whose high node has no other edge, and the rest."""
+    ends = edges.select(F.explode(F.array("high", "low")).alias("high"))
+    inner_nodes = ends.groupBy("high").count().where(F.col("count") > 1)
+    marked = materialize(join(edges, inner_nodes, ["high"], "left"))
+    is_leaf = F.col("count").isNull()
+    return marked.where(is_leaf).drop("count"), marked.where(~is_leaf).drop("count")
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _relink(edges: DataFrame, pointers: DataFrame, join: _Join) -> DataFrame:
+    """Move each edge's low end on to the node that it points to, if it points to one."""
+    joined = join(edges, pointers.toDF("low", "lower"), ["low"], "left")
+    return joined.select("high", F.coalesce("lower", "low").alias("low"))
+
+
+def _large_star(edges: DataFrame, join: _Join) -> DataFrame:
     """Each node hands its larger neighbours to its lowest neighbour."""
-    lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    joined = salted_join(edges, lowest, ["low"], "left")
-    return joined.select("high", F.coalesce("lowest", "low").alias("low"))
+    return _relink(edges, _lowest_neighbours(edges), join)
 
 
-def _small_star(edges: DataFrame, sample_from: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, join: _Join) -> DataFrame:
     """Each node ties itself and its smaller neighbours to its lowest neighbour."""
-    joined = salted_join(edges, _lowest_neighbours(edges), ["high"], sample_from=sample_from)
+    joined = join(edges, _lowest_neighbours(edges), ["high"], "inner")
     tied = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return joined.select(tied.alias("high"), F.col("lowest").alias("low")).distinct()
-
-
-def _forms_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other neighbour."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("edges"))
-    return nodes.where((F.col("is_high") == 1) & (F.col("edges") > 1)).isEmpty()
+    return joined.select(tied.alias("high"), F.col("lowest").alias("low"))

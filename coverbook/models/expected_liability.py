@@ -40,14 +40,12 @@ def expected_liability(
     """
     covered = policies.where(has_cover()).drop("tenure_years", "premium")
     rated = materialize(with_rating_factors(covered, register))
+    experience = materialize(_stage_experience(rated, claims, origins))
 
     def estimate(origin: date) -> DataFrame:
-        sold = rated.where(F.col("purchase_date") <= origin)
-        known = claims.where(F.to_date("reported_at") <= origin)
-        until = origin - timedelta(days=REPORTING_DELAY_DAYS)
-        observations = _stage_experience(sold.where(F.col("start_date") <= until), known, until)
-        model = fit_rating_model(observations, [*VEHICLE_FACTORS, "stage"], "log", _NO_COST)
-        return _score(sold, model, origin)
+        known = experience.where(F.col("origin") == origin)
+        model = fit_rating_model(known, [*VEHICLE_FACTORS, "stage"], "log", _NO_COST)
+        return _score(rated.where(F.col("purchase_date") <= origin), model, origin)
 
     return reduce(DataFrame.unionByName, side_by_side(policies.sparkSession, estimate, origins))
 
@@ -58,9 +56,9 @@ def _stage(start: Column, defect_day: Column) -> Column:
     return F.concat(F.lit("from day "), start.cast("string"), suffix)
 
 
-def _days_covered_by(day: date) -> Column:
+def _days_covered_by(day: Column | date) -> Column:
     """The policy's covered days up to and including ``day``."""
-    elapsed = F.datediff(F.least("end_date", F.lit(day + timedelta(days=1))), "start_date")
+    elapsed = F.datediff(F.least("end_date", F.date_add(F.lit(day), 1)), "start_date")
     return F.greatest(elapsed, F.lit(0))
 
 
@@ -72,26 +70,37 @@ def _days_per_stage(first: Column, end: Column) -> dict[int, Column]:
     }
 
 
-def _stage_experience(rated: DataFrame, claims: DataFrame, until: date) -> DataFrame:
-    """Covered days (``weight``) and paid cost (``outcome``) by factors and stage."""
+def _stage_experience(rated: DataFrame, claims: DataFrame, origins: Sequence[date]) -> DataFrame:
+    """Covered days (``weight``) and paid cost (``outcome``) by factors and stage.
+
+    Each ``origin`` gets the experience known on that day. The tables are joined once for them all.
+    """
+    each_origin, origin = F.explode(F.lit(list(origins))), F.col("origin")
+    until, was_sold = F.date_sub(origin, REPORTING_DELAY_DAYS), F.col("purchase_date") <= origin
+    cell = ["origin", *VEHICLE_FACTORS, "defect_day"]
+
     stages = _days_per_stage(F.lit(0), F.col("covered_days"))
-    days = {str(start): F.sum(count) for start, count in stages.items()}
-    cell = [*VEHICLE_FACTORS, "defect_day"]
     exposure = (
-        rated.withColumn("covered_days", _days_covered_by(until))
+        rated.withColumn("origin", each_origin)
+        .where(was_sold & (F.col("start_date") <= until))
+        .withColumn("covered_days", _days_covered_by(until))
         .groupBy(*cell)
-        .agg(*(count.alias(start) for start, count in days.items()))
-        .unpivot(cell, list(days), "stage_start", "weight")
+        .agg(*(F.sum(days).alias(str(start)) for start, days in stages.items()))
+        .unpivot(cell, None, "stage_start", "weight")
+        .where(F.col("weight") > 0)
     )
-    cover_day = F.datediff("claim_date", "start_date")
+
+    day, cover_day = F.col("claim_date"), F.datediff("claim_date", "start_date")
     reached = F.greatest(*(F.when(cover_day >= start, start) for start in STAGE_STARTS))
     cost = (
-        claims.where((F.col("claim_amount") > 0) & (F.col("claim_date") <= until))
-        .groupBy(*POLICY_KEY, "claim_date")
+        claims.withColumn("origin", each_origin)
+        .where((F.col("claim_amount") > 0) & (day <= until) & (F.to_date("reported_at") <= origin))
+        .groupBy(*POLICY_KEY, day, origin)
         .agg(total("claim_amount").alias("outcome"), F.count("*").alias("claims"))
         .join(rated, POLICY_KEY)
-        .where((cover_day >= 0) & (F.col("claim_date") < F.col("end_date")))
-        .select(*cell, reached.cast("string").alias("stage_start"), "outcome", "claims")
+        .where(was_sold & (cover_day >= 0) & (day < F.col("end_date")))
+        .groupBy(*cell, reached.cast("string").alias("stage_start"))
+        .agg(total("outcome").alias("outcome"), F.sum("claims").alias("claims"))
     )
     observations = exposure.unionByName(cost, allowMissingColumns=True)
     return observations.withColumn("stage", _stage(F.col("stage_start"), F.col("defect_day")))
