@@ -133,9 +133,9 @@ def with_ordered_values(
 ) -> DataFrame:
     """Add ``values``, computed in each group in ascending order with nulls first.
 
-    Rows that tie are taken in any order. Two small Spark jobs run at once to find the cuts, and the
-    frame is read again for the summaries: materialize it first if it is costly, or give a cheaper
-    frame with much the same keys as ``sample_from``. The cuts never affect the result.
+    Rows that tie are taken in any order. The call itself counts and samples the frame to find the
+    cuts, and the summaries read it once more: materialize it first if it is costly, or give a
+    cheaper frame with much the same keys as ``sample_from``. The cuts never affect the result.
     """
     order = [as_column(key) for key in order_by]
     group_hash = F.xxhash64(F.lit(0), *group_by)
@@ -186,11 +186,13 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], order_by: Sequence[str
 
 
 def _position(group_hash: Column, order: Sequence[Column]) -> Column:
+    """One value that sorts a group's rows in their order and keeps the groups apart."""
     keys = (key.alias(f"key_{index}") for index, key in enumerate(order))
     return F.struct(group_hash.alias("group"), *keys)
 
 
 def _sample_large_groups(frame: DataFrame, position: Column) -> _Sample:
+    """Draw the candidate cuts. The limit only bounds a sample whose size is a matter of chance."""
     row_count = frame.count()
     wanted = _SAMPLES_PER_SLICE * min(max(row_count // ROWS_PER_SLICE, MIN_SLICES), MAX_SLICES)
     rows = (
@@ -217,7 +219,7 @@ def _slicer(
     cuts_type = ArrayType(frame.select(position).schema[0].dataType)
     here, slice_so_far = F.col(_POSITION), F.col(_SLICE)
     steps = []
-    for depth in range(math.ceil(math.log2(len(samples) / _SAMPLES_PER_SLICE))):
+    for depth in range(round(math.log2(len(samples) / _SAMPLES_PER_SLICE))):
         halves = 2 ** (depth + 1)
         middles = (samples[len(samples) * half // halves] for half in range(1, halves, 2))
         cuts = F.from_json(F.lit(f"[{','.join(middles)}]"), cuts_type, _EXACT_TIMES)

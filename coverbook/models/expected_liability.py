@@ -28,6 +28,7 @@ STAGE_STARTS = (0, 1, 30, 90, 180, 365, 730)
 # The latest days before an origin are not learnt from, as many of their claims are unreported.
 REPORTING_DELAY_DAYS = 60
 
+# The daily cost of a book without claims; a log link can't express zero itself.
 _NO_COST = 1e-12
 
 

@@ -26,6 +26,7 @@ SEEDS = (1, 2, 3)
 
 _CELLS_PER_DEVIATION = 8
 _CELLS_PER_PARTITION = 50_000
+# Starting centres are picked without regard to weights, so crowded cells enter in equal pieces.
 _PIECES = 5_000
 
 
@@ -66,7 +67,6 @@ def _centres(points: DataFrame, segments: int) -> list[list[float]]:
     cell_count, customer_count = cells.agg(F.count("*"), F.sum("weight")).first()
     if cell_count <= segments:
         return [row.mean for row in cells.orderBy(*cell).take(segments)]
-    # Starting centres are picked without regard to weights, so a crowded cell enters in pieces.
     pieces = F.ceil(F.col("weight") * _PIECES / customer_count)
     training = (
         cells.repartition(math.ceil(cell_count / _CELLS_PER_PARTITION), *cell)

@@ -17,6 +17,7 @@ HLL_PRECISION = 14
 # A quantile's rank is off by at most the group's size divided by this.
 QUANTILE_ACCURACY = 4_000
 
+# Counters in the frequent-items sketch for each customer that it may report.
 _TRACKED_PER_PLACE = 10
 _MERGE_GROUPS = 64
 

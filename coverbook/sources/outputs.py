@@ -25,6 +25,7 @@ from coverbook.sources.files import Files
 Notes = Mapping[str, Any] | None
 
 MARKER = "_PUBLISHED"
+# Appended parts are folded into one when a reader would have to open more than this many.
 MAX_PARTS = 32
 # A long run keeps this many of its own superseded versions, for readers that are still on them.
 KEPT_VERSIONS = 10

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from coverbook.distributed import joins
+from coverbook.distributed import joins, ordering
 from coverbook.distributed.components import component_roots
 from coverbook.distributed.concurrency import side_by_side
 from coverbook.distributed.joins import lookup_join, salted_join
@@ -96,6 +96,18 @@ def test_numbering_is_gapless_and_spread_out_even_over_copies(shuffling, distinc
     assert largest_task_share(numbered.where("seq > 0")) < 0.3
 
 
+def test_numbering_with_as_many_slices_as_the_largest_table_gets(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 1)
+    numbered = with_sequence(spark.range(200_000), [-F.col("id")])
+    assert numbered.where("seq + id = 200000").count() == 200_000
+
+
+def test_a_join_with_more_hot_keys_than_are_salted_stays_whole(shuffling):
+    keys = 2 * joins.MAX_HOT_KEYS
+    left = shuffling.range(30 * keys).select((F.col("id") % keys).alias("id"))
+    assert salted_join(left, shuffling.range(keys), ["id"], hot_key_rows=20).count() == 30 * keys
+
+
 def _roots_by_search(edges):
     neighbours = {}
     for a, b in edges:
