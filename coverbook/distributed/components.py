@@ -41,16 +41,17 @@ def _stars(edges: DataFrame) -> DataFrame:
 
 
 def _join_for(edges: DataFrame) -> _Join:
-    """A salted join, unless the edges are too few to hold a hot node."""
-    if edges.count() < joins.HOT_KEY_ROWS:
-        return DataFrame.join
-    return partial(joins.salted_join, sample_from=edges)
+    """A join that salts the nodes with many edges, from one sample of both ends."""
+    return partial(joins.salted_join, hot=joins.hot_keys(_ends(edges), ["high"]))
+
+
+def _ends(edges: DataFrame) -> DataFrame:
+    return edges.select(F.explode(F.array("high", "low")).alias("high"))
 
 
 def _split_off_leaves(edges: DataFrame, join: _Join) -> tuple[DataFrame, DataFrame]:
     """The edges whose high node has no other edge, and the rest."""
-    ends = edges.select(F.explode(F.array("high", "low")).alias("high"))
-    inner_nodes = ends.groupBy("high").count().where(F.col("count") > 1)
+    inner_nodes = _ends(edges).groupBy("high").count().where(F.col("count") > 1)
     marked = materialize(join(edges, inner_nodes, ["high"], "left"))
     is_leaf = F.col("count").isNull()
     return marked.where(is_leaf).drop("count"), marked.where(~is_leaf).drop("count")

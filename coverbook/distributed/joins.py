@@ -8,21 +8,23 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coverbook.distributed.cluster import literal_table, shuffle_partitions
+
 MAX_BROADCAST_ROWS = 100_000
 # A key with about this many rows is hot, and is cut into parts of a quarter of that size.
 HOT_KEY_ROWS = 20_000
-# Any key beyond the hottest thousand holds under a thousandth of the rows and is joined as usual.
-MAX_HOT_KEYS = 1_000
-MAX_SALTS = 4_096
+# Both the salted keys and one key's salts number at most this many per shuffle partition. A key
+# that is left unsalted therefore holds less than a quarter of an average partition.
+PARTS_PER_PARTITION = 4
 
 _SAMPLED_ROWS_PER_HOT_KEY = 20
 _SAMPLED_ROWS_PER_SALT = 5
-_SALT = "_salt"
+_KEY_HASH, _SALTS, _SALT = "_key_hash", "_salts", "_salt"
 _log = logging.getLogger(__name__)
 
 
@@ -39,6 +41,23 @@ def lookup_join(
     return salted_join(left, small, on, how)
 
 
+def hot_keys(
+    frame: DataFrame, on: Sequence[str], hot_key_rows: int | None = None
+) -> dict[int, int]:
+    """Sample the frame for hot keys: each one's hash, and the salts that its own rows need."""
+    most = PARTS_PER_PARTITION * shuffle_partitions(frame.sparkSession)
+    hottest = (
+        frame.select(*on)
+        .sample(min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / (hot_key_rows or HOT_KEY_ROWS)), seed=0)
+        .groupBy(_key_hash(frame, on).alias("key_hash"))
+        .agg(F.count("*").alias("sampled"))
+        .where(F.col("sampled") >= _SAMPLED_ROWS_PER_HOT_KEY)
+        .orderBy(F.desc("sampled"))
+        .take(most)
+    )
+    return {key: min(most, math.ceil(sampled / _SAMPLED_ROWS_PER_SALT)) for key, sampled in hottest}
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -47,35 +66,39 @@ def salted_join(
     *,
     sample_from: DataFrame | None = None,
     hot_key_rows: int | None = None,
+    hot: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """The rows of ``left.join(right, on, how)``, without sending a hot key to a single task.
 
     A small Spark job first samples the keys of ``left``, or of ``sample_from`` if that is a cheaper
-    frame with the same skew. Left rows of a hot key are scattered over salts and the key's right
-    rows are repeated once per salt. Null keys are spread in the same way. The sample decides only
-    where rows are joined, never which.
+    frame with the same skew. Joins on the same keys can share that job: pass ``hot_keys`` as
+    ``hot``. Left rows of a hot key are scattered over its salts and the key's right rows are
+    repeated once per salt. Null keys are spread in the same way. The sample decides only where rows
+    are joined, never which.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', got {how!r}")
-    key_hash = F.xxhash64(*(F.col(key).try_cast(left.schema[key].dataType) for key in on))
-    hot = (
-        (left if sample_from is None else sample_from)
-        .select(*on)
-        .sample(min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / (hot_key_rows or HOT_KEY_ROWS)), seed=0)
-        .groupBy(key_hash.alias("key_hash"))
-        .agg(F.count("*").alias("sampled"))
-        .where(F.col("sampled") >= _SAMPLED_ROWS_PER_HOT_KEY)
-        .orderBy(F.desc("sampled"))
-        .take(MAX_HOT_KEYS)
-    )
+    if hot is None:
+        hot = hot_keys(left if sample_from is None else sample_from, on, hot_key_rows)
     if not hot:
         return left.join(right, list(on), how)
 
-    hot_salts = min(MAX_SALTS, math.ceil(hot[0].sampled / _SAMPLED_ROWS_PER_SALT))
-    _log.info("spreading %d hot keys of %s over %d salts", len(hot), list(on), hot_salts)
-    salts = F.when(key_hash.isin([row.key_hash for row in hot]), hot_salts).otherwise(1)
+    _log.info("spreading %d hot keys of %s over %d salts", len(hot), list(on), sum(hot.values()))
+    salt_counts = literal_table(left.sparkSession, f"{_KEY_HASH} long, {_SALTS} int", hot.items())
+    is_listed = _key_hash(left, on) == F.col(_KEY_HASH)
+    salts = F.coalesce(_SALTS, F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.join(F.broadcast(salt_counts), is_listed, "left")
+        return counted.withColumn(_SALT, salt).drop(_KEY_HASH, _SALTS)
+
     # The partition id separates exact copies. Unlike rand(), it doesn't depend on the order in
     # which a retried task meets its rows.
-    scattered = left.withColumn(_SALT, F.pmod(F.hash(*left.columns, F.spark_partition_id()), salts))
-    repeated = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    scattered = with_salt(left, F.pmod(F.hash("*", F.spark_partition_id()), salts))
+    repeated = with_salt(right, F.explode(F.sequence(F.lit(0), salts - 1)))
     return scattered.join(repeated, [*on, _SALT], how).drop(_SALT)
+
+
+def _key_hash(frame: DataFrame, on: Sequence[str]) -> Column:
+    """Hash the key in the frame's own types, so that the other side of a join hashes alike."""
+    return F.xxhash64(*(F.col(key).try_cast(frame.schema[key].dataType) for key in on))

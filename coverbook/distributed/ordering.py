@@ -17,13 +17,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from coverbook.distributed.cluster import shuffle_partitions
 from coverbook.distributed.scratch import materialize
 from coverbook.functions.numbers import ColumnOrName, as_column, or_zero
 
 ROWS_PER_SLICE = 50_000
 MIN_SLICES = 16
 # Bounds the sample that is collected and the summary rows that are broadcast.
-MAX_SLICES = 8_192
+MAX_SLICES_PER_PARTITION = 2
 
 _SAMPLES_PER_SLICE = 16
 _LARGE_GROUP_SAMPLES = 2 * _SAMPLES_PER_SLICE
@@ -176,6 +177,21 @@ def with_sequence(
     return with_ordered_values(frame, {name: RunningSum(F.lit(1))}, order_by)
 
 
+def with_range(
+    frame: DataFrame, order_by: Sequence[ColumnOrName], name: str, rows_per_range: int
+) -> DataFrame:
+    """Number ascending ranges of the sort order, cut at sampled splitters.
+
+    The splitters are collected and become part of the plan, so the sort keys must be short. Rows
+    with equal keys share a range. There are at most about three ranges per shuffle partition.
+    """
+    position = _position(F.lit(0), [as_column(key) for key in order_by])
+    sample = _sample_large_groups(frame, position, rows_per_range)
+    if not sample.positions:
+        return frame.withColumn(name, F.lit(0))
+    return _slicer(frame, position, sample.positions)(frame).withColumnRenamed(_SLICE, name)
+
+
 def latest_per_key(frame: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The last row of each key. As an aggregate, it shrinks a hot key before the shuffle."""
     rest = [name for name in frame.columns if name not in (*keys, *order_by)]
@@ -191,10 +207,14 @@ def _position(group_hash: Column, order: Sequence[Column]) -> Column:
     return F.struct(group_hash.alias("group"), *keys)
 
 
-def _sample_large_groups(frame: DataFrame, position: Column) -> _Sample:
+def _sample_large_groups(
+    frame: DataFrame, position: Column, rows_per_slice: int | None = None
+) -> _Sample:
     """Draw the candidate cuts. The limit only bounds a sample whose size is a matter of chance."""
     row_count = frame.count()
-    wanted = _SAMPLES_PER_SLICE * min(max(row_count // ROWS_PER_SLICE, MIN_SLICES), MAX_SLICES)
+    most = MAX_SLICES_PER_PARTITION * shuffle_partitions(frame.sparkSession)
+    slices = max(min(row_count // (rows_per_slice or ROWS_PER_SLICE), most), MIN_SLICES)
+    wanted = _SAMPLES_PER_SLICE * slices
     rows = (
         frame.sample(wanted / max(row_count, wanted), seed=0)
         .select(position.alias(_POSITION))

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coverbook.sources.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -39,6 +41,29 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def staged(frame: DataFrame, label: str) -> DataFrame:
+    """Compute the frame once, into Parquet in the shared folder.
+
+    It is smaller than a checkpoint, and later steps read only the columns that they need.
+    """
+    return _through_parquet(frame, scratch_folder(frame.sparkSession, label))
+
+
+@contextmanager
+def temporary_table(frame: DataFrame, label: str) -> Iterator[DataFrame]:
+    """As ``staged``, but the new folder is removed when the block ends."""
+    folder = scratch_folder(frame.sparkSession, label)
+    try:
+        yield _through_parquet(frame, folder)
+    finally:
+        Files(frame.sparkSession, folder).remove(folder)
+
+
+def _through_parquet(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(folder, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Share one computation among the actions in a block, leaving nothing behind.

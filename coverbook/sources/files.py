@@ -44,10 +44,14 @@ class Files:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, path: str, text: str) -> None:
+        """Create a small UTF-8 file that appears whole or not at all."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = self._path(f"{path}.draft")
         with closing(self._system.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if not self._system.rename(draft, self._path(path)):
             raise OSError(f"could not create {path}")
 

@@ -2,6 +2,8 @@
 
 import random
 from datetime import datetime, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import Window
@@ -10,15 +12,17 @@ from pyspark.sql import functions as F
 from coverbook.distributed import joins, ordering
 from coverbook.distributed.components import component_roots
 from coverbook.distributed.concurrency import side_by_side
-from coverbook.distributed.joins import lookup_join, salted_join
+from coverbook.distributed.joins import hot_keys, lookup_join, salted_join
 from coverbook.distributed.ordering import (
     Next,
     Previous,
     RunningSum,
     nulls_last,
     with_ordered_values,
+    with_range,
     with_sequence,
 )
+from coverbook.distributed.scratch import temporary_table
 from tests.helpers import frame, plan_of, rows_of
 
 
@@ -96,14 +100,40 @@ def test_numbering_is_gapless_and_spread_out_even_over_copies(shuffling, distinc
     assert largest_task_share(numbered.where("seq > 0")) < 0.3
 
 
-def test_numbering_with_as_many_slices_as_the_largest_table_gets(spark, monkeypatch):
+def test_numbering_with_as_many_slices_as_a_large_cluster_gets(spark, monkeypatch):
+    cluster = spark.newSession()
+    cluster.conf.set("spark.sql.shuffle.partitions", "8192")
     monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 1)
-    numbered = with_sequence(spark.range(200_000), [-F.col("id")])
-    assert numbered.where("seq + id = 200000").count() == 200_000
+    numbered = with_sequence(cluster.range(270_000), [-F.col("id")])
+    assert numbered.where("seq + id = 270000").count() == 270_000
+
+
+@pytest.mark.parametrize(("partitions", "ranges"), [(2, 16), (32, 64), (256, 512)])
+def test_ranges_ascend_and_follow_the_shuffle_partitions(spark, partitions, ranges):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    numbers = [row[1] for row in rows_of(with_range(session.range(20_000), ["id"], "range", 1))]
+    assert numbers == sorted(numbers)
+    assert set(numbers) == set(range(ranges))
+
+
+def test_each_hot_key_gets_salts_for_its_own_rows(shuffling):
+    key = F.when(F.col("id") < 40 * 500, F.col("id") % 40).otherwise(-1)
+    left = shuffling.range(1_000_000).select(key.alias("key"))
+    *warm, hottest = sorted(hot_keys(left, ["key"], hot_key_rows=200).values())
+    assert hottest == joins.PARTS_PER_PARTITION * 32
+    assert len(warm) == 40 and max(warm) <= 16
+
+
+def test_a_temporary_table_is_removed_after_its_block(spark):
+    with temporary_table(spark.range(5), "numbers") as numbers:
+        files = [Path(urlparse(file).path) for file in numbers.inputFiles()]
+        assert numbers.count() == 5 and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
 
 
 def test_a_join_with_more_hot_keys_than_are_salted_stays_whole(shuffling):
-    keys = 2 * joins.MAX_HOT_KEYS
+    keys = 2_000
     left = shuffling.range(30 * keys).select((F.col("id") % keys).alias("id"))
     assert salted_join(left, shuffling.range(keys), ["id"], hot_key_rows=20).count() == 30 * keys
 
