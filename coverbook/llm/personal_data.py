@@ -26,8 +26,8 @@ from coverbook.llm.documents import text_or_empty
 from coverbook.llm.labelers import KINDS, LABELERS, candidates
 
 FEATURE_BUCKETS = 2**14
-# The chance that a span is personal data if no labeler votes on it.
-UNVOTED_CHANCE = 0.05
+# The chance that a span is personal data if no labeler votes for it, before any votes against.
+UNBACKED_CHANCE = 0.05
 
 # A labeler that is never contradicted would seem perfect, and a kind with votes on one side only
 # would seem certain, so the estimates stay within these ranges.
@@ -75,9 +75,9 @@ class LabelModel:
     def log_odds(self, span: Column) -> Column:
         """The log-odds that the span is personal data, by its votes."""
         votes = (span.votes[at] * _logit(right) for at, right in enumerate(self.reliabilities))
-        voted = sum(votes, F.lit([_logit(prior) for prior in self.priors])[span.kind])
-        has_votes = F.exists(span.votes, lambda vote: vote != 0)
-        return F.when(has_votes, voted).otherwise(_logit(UNVOTED_CHANCE))
+        prior = F.lit([_logit(prior) for prior in self.priors])[span.kind]
+        is_backed = F.array_contains(span.votes, 1)
+        return sum(votes, F.when(is_backed, prior).otherwise(_logit(UNBACKED_CHANCE)))
 
     def _chance(self, kind: int, votes: Sequence[int]) -> float:
         evidence = sum(vote * _logit(right) for vote, right in zip(votes, self.reliabilities))
