@@ -48,14 +48,21 @@ def cents_total(cents: ColumnOrName) -> Column:
     return from_cents(or_zero(high * low_digits + F.sum(as_column(cents) % low_digits)))
 
 
+def total_cents(rupees: ColumnOrName) -> Column:
+    """A total as whole cents, in a decimal that leaves room for the digits of a growth factor."""
+    return (as_column(rupees) * 100).cast("decimal(22,0)")
+
+
+def grown_cents(rupees: ColumnOrName) -> Column:
+    """A total times the ``growth_factor`` of ``growth_steps``, in cents and their fractions."""
+    return total_cents(rupees) * F.col("growth_factor")
+
+
 def growth_steps(growth: Decimal, years: int) -> Column:
     """Generate ``year_index`` 0 to ``years``, each with its compound ``growth_factor``."""
     step = 1 + Decimal(str(growth))
     rows = [
-        F.struct(
-            F.lit(year).alias("year_index"),
-            F.lit(step**year).cast("decimal(28,18)").alias("growth_factor"),
-        )
+        F.struct(F.lit(year).alias("year_index"), F.lit(step**year).alias("growth_factor"))
         for year in range(years + 1)
     ]
     return F.inline(F.array(*rows))

@@ -13,7 +13,16 @@ from coverbook.distributed.concurrency import side_by_side
 from coverbook.distributed.joins import salted_join
 from coverbook.distributed.scratch import materialize
 from coverbook.distributed.selection import SizeHistogram
-from coverbook.functions.money import AMOUNT, TOTAL, from_cents, growth_steps, total, total_or_zero
+from coverbook.functions.money import (
+    AMOUNT,
+    TOTAL,
+    from_cents,
+    grown_cents,
+    growth_steps,
+    total,
+    total_cents,
+    total_or_zero,
+)
 from coverbook.functions.numbers import or_zero, ratio, whole_quotient
 from coverbook.operators.experience import book_totals, policy_experience
 from coverbook.sources.schemas import POLICY_KEY
@@ -29,12 +38,12 @@ def break_even_rates(
     experience = policy_experience(policies.where(F.col("tenure_years") >= 1), claims)
     totals = experience.groupBy("tenure_years").agg(*book_totals())
     policy_years = F.col("policy_count") * F.col("tenure_years")
-    premium, cost = F.col("total_premium"), F.col("total_claim_cost") * F.col("growth_factor")
+    premium, cost = total_cents("total_premium"), grown_cents("total_claim_cost")
     return totals.select("*", growth_steps(growth, years)).select(
         "tenure_years",
         "year_index",
-        ratio(premium, policy_years).alias("current_rate"),
-        ratio(cost, policy_years).alias("break_even_rate"),
+        ratio(premium, 100 * policy_years).alias("current_rate"),
+        ratio(cost, 100 * policy_years).alias("break_even_rate"),
         ratio(cost, premium).alias("rate_factor"),
         (cost > premium).alias("loses_money"),
     )
@@ -64,7 +73,9 @@ def target_deductibles(
     # A percentage of an amount in rupees is that many cents.
     budget_cents = F.floor(F.col("total_premium") * F.col("target_pct"))
     excess_cents = (F.col("cost_above") * 100).cast("decimal(28,0)") - budget_cents
-    too_low = F.col("amount") * 100 * paid < excess_cents
+    # On the histogram, a row's own claims are those of a whole band, and most exceed its amount.
+    deducted_cents = F.col("amount") * 100 * (paid + F.col("claims"))
+    too_low = deducted_cents < excess_cents + F.col("cost") * 100
     share_cents = F.when(excess_cents > 0, whole_quotient(excess_cents + paid - 1, paid))
     deductible = F.when(budget_cents >= 0, from_cents(or_zero(share_cents)).cast(AMOUNT))
     return (

@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.assumptions import CLAIM_GROWTH, PROJECTION_YEARS
-from coverbook.functions.money import TOTAL, growth_steps, total, total_or_zero
+from coverbook.functions.money import (
+    TOTAL,
+    grown_cents,
+    growth_steps,
+    total,
+    total_cents,
+    total_or_zero,
+)
 from coverbook.functions.numbers import or_zero, ratio
 from coverbook.operators.experience import book_totals, claims_per_policy, policy_experience
 from coverbook.operators.preparation import sold_in
@@ -112,12 +119,12 @@ def project(
 ) -> DataFrame:
     """Cost, loss ratio and profit now and in each later year, as claims compound on their own."""
     totals = segment_results(policies, claims, [], basis)
-    cost = F.col("total_claim_cost") * F.col("growth_factor")
+    premium, cost = total_cents("total_premium"), grown_cents("total_claim_cost")
     return totals.select("total_premium", "total_claim_cost", growth_steps(growth, years)).select(
         "year_index",
-        cost.cast("double").alias("claim_cost"),
-        ratio(cost, "total_premium").alias("loss_ratio"),
-        (F.col("total_premium") - cost).cast("double").alias("profit"),
+        ratio(cost, F.lit(100)).alias("claim_cost"),
+        ratio(cost, premium).alias("loss_ratio"),
+        ratio(premium - cost, F.lit(100)).alias("profit"),
     )
 
 

@@ -1,5 +1,7 @@
 """The operators on books small enough to work out by hand, also with other assumptions."""
 
+import random
+from bisect import bisect_left
 from datetime import date
 from decimal import Decimal
 
@@ -116,6 +118,45 @@ def test_the_deductible_is_the_smallest_whole_cent_that_meets_the_target(spark):
     ]
 
 
+def test_the_deductible_among_different_amounts_of_one_size_band(spark):
+    book = frame(spark, "policies", [(1, 1, 1, None, None, None, 100)])
+    bills = frame(spark, "claims", [(1, 1, None, size) for size in (100_000, 100_200)])
+    found = rows_of(pricing.target_deductibles(book, bills, TENURE), "target_pct", "deductible")
+    assert found == [(50, 100_150), (75, 100_125), (100, 100_100)]
+
+
+def test_deductibles_equal_a_search_over_cents(spark):
+    rng = random.Random(8)
+    premiums = {group: rng.choice([0, 0, 1, 40, 900, 10**7]) for group in range(60)}
+    cents = {
+        group: [
+            rng.choice([500, 10**7, 10**7]) + rng.randrange(rng.choice([3, 90_000]))
+            for _ in range(rng.randrange(40))
+        ]
+        for group in premiums
+    }
+    book = frame(spark, "policies", [(g, g, g, None, None, None, p) for g, p in premiums.items()])
+    bills = frame(spark, "claims", [(g, g, None, c / 100) for g in cents for c in cents[g]])
+    found = pricing.target_deductibles(book, bills, TENURE).collect()
+    assert len(found) == 3 * len(premiums)
+
+    def paid(group, deductible):
+        return sum(max(size - deductible, 0) for size in cents[group])
+
+    for group, percent, _, deductible, net_cost in found:
+        budget = premiums[group] * percent
+        least = bisect_left(range(2 * 10**7), True, key=lambda d: paid(group, d) <= budget)
+        assert (100 * deductible, 100 * net_cost) == (least, paid(group, least))
+
+
+def test_growth_is_not_rounded(spark):
+    book = frame(spark, "policies", [(1, 1, 1, None, None, None, 1)])
+    bills = frame(spark, "claims", [(1, 1, None, 0.01)])
+    projected = rows_of(profitability.project(book, bills, "book"), "claim_cost")[-1][0]
+    rate = rows_of(pricing.break_even_rates(book, bills), "break_even_rate")[-1][0]
+    assert (projected, rate) == approx((0.012762815625,) * 2, abs=1e-17)
+
+
 def test_percentiles_inside_one_size_band(spark):
     sizes = [Decimal(1_000_000) + Decimal(cents) / 100 for cents in range(1, 201)]
     bills = frame(spark, "claims", [(1, 1, None, size) for size in sizes])
