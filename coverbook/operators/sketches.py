@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.distributed.joins import salted_join
+from coverbook.distributed.joins import lookup_join, salted_join
+from coverbook.distributed.scratch import materialize
 from coverbook.functions.dates import month_start
 from coverbook.sources.schemas import POLICY_KEY
 
@@ -20,6 +21,7 @@ QUANTILE_ACCURACY = 4_000
 # Counters in the frequent-items sketch for each customer that it may report.
 _TRACKED_PER_PLACE = 10
 _MERGE_GROUPS = 64
+_EXACT_AS_DOUBLE = 10**13
 
 
 def monthly_claimant_sketches(claims: DataFrame) -> DataFrame:
@@ -64,18 +66,28 @@ def claim_size_quantiles(
     priced = claims.where(F.col("claim_date").isNotNull() & F.col("claim_amount").isNotNull())
     priced = priced.select(*POLICY_KEY, F.year("claim_date").alias("claim_year"), "claim_amount")
     fractions = [percent / 100 for percent in percents]
-    groups = (
-        salted_join(priced, policies, POLICY_KEY)
-        .groupBy("tenure_years", "claim_year")
-        .agg(
-            F.lit(list(percents)).alias("pct"),
-            F.count("*").alias("claim_count"),
-            F.percentile_approx("claim_amount", fractions, QUANTILE_ACCURACY).alias("amount"),
-        )
+    sizes = salted_join(priced, policies, POLICY_KEY).select(
+        F.struct("tenure_years", "claim_year").alias("group"), "claim_amount"
+    )
+    groups = sizes.groupBy("group").agg(
+        F.lit(list(percents)).alias("pct"),
+        F.count("*").alias("claim_count"),
+        F.percentile_approx("claim_amount", fractions, QUANTILE_ACCURACY).alias("amount"),
     )
-    quantiles = F.inline(F.arrays_zip("pct", "amount"))
-    rows = groups.select("tenure_years", "claim_year", "claim_count", quantiles)
-    return rows.select(*groups.columns)
+    quantiles = groups.select("group", "claim_count", F.inline(F.arrays_zip("pct", "amount")))
+    return _snapped(materialize(quantiles), sizes).select("group.*", *groups.columns[1:])
+
+
+def _snapped(quantiles: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The sketch holds doubles. An estimate too large for their digits takes the nearest amount."""
+    is_blurred = F.abs("amount") >= _EXACT_AS_DOUBLE
+    blurred = quantiles.where(is_blurred)
+    if blurred.isEmpty():
+        return quantiles
+    nearest = F.min(F.struct(F.abs(F.col("claim_amount") - F.col("amount")), "claim_amount"))
+    snapped = lookup_join(sizes, blurred, ["group"]).groupBy("group", "claim_count", "pct")
+    exact = quantiles.where(~is_blurred)
+    return exact.unionByName(snapped.agg(nearest["claim_amount"].alias("amount")))
 
 
 def frequent_claimants(claims: DataFrame, min_share: float = 0.002) -> DataFrame:

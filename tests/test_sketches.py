@@ -2,10 +2,12 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
 
 from coverbook.operators.sketches import (
+    claim_size_quantiles,
     claimant_estimates,
     frequent_claimants,
     monthly_claimant_sketches,
@@ -13,7 +15,7 @@ from coverbook.operators.sketches import (
 from coverbook.plans import claims as plans
 from coverbook.sources.tables import read_table
 from tests.books import awkward_book, empty_book
-from tests.helpers import deliver, rows_of, run_sql
+from tests.helpers import deliver, frame, rows_of, run_sql
 
 
 @pytest.fixture(scope="module", params=["sample", "lopsided", "empty"])
@@ -75,3 +77,10 @@ def test_a_claimant_spread_thinly_over_all_partitions_is_found(spark):
     claims = spark.range(200_000, numPartitions=16)
     claims = claims.selectExpr("if(id % 490 = 0, -1, id) AS customer_id")
     assert rows_of(frequent_claimants(claims)) == [(-1, 409, 200_000)]
+
+
+def test_a_quantile_too_large_for_a_double_is_still_an_amount_claimed(spark):
+    sizes = [Decimal("0.07"), Decimal("1234567890123456.78")]
+    claims = frame(spark, "claims", [(1, 1, "2025-01-01", size) for size in sizes])
+    quantiles = claim_size_quantiles(frame(spark, "policies", [(1, 1)]), claims, [50, 99])
+    assert rows_of(quantiles) == [(None, 2025, 50, 2, sizes[0]), (None, 2025, 99, 2, sizes[1])]
