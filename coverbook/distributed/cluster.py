@@ -17,6 +17,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
 
 
+def with_shuffle_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """A new session with the same settings but for that number. The given one stays as it is."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set(SHUFFLE_PARTITIONS_SETTING, partitions)
+    return session
+
+
 def literal_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A table of a few rows of numbers and text that is part of the plan.
 

@@ -38,6 +38,10 @@ class Files:
                 return True
         return False
 
+    def size(self, folder: str) -> int:
+        """The bytes of all the files in a folder and below it."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._system.open(self._path(path))) as stream:

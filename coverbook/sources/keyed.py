@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coverbook.distributed.ordering import latest_per_key
-from coverbook.sources.outputs import Notes, StoredTable
+from coverbook.sources.outputs import StoredTable
+
+ROWS_PER_KEY_RANGE = 1_000_000
+
+_RANGE_FOLDER = re.compile(r"keys_of_(\d+)=(\d+)")
 
 
 class KeyedTable(StoredTable):
     """One row per key: the last by ``order_by`` of all that were offered, in whatever order.
 
-    An upsert writes only its own rows, and readers pick each key's winner. The table is rewritten
-    when its parts pile up, not on every upsert.
+    An upsert writes only its own rows, and readers pick each key's winner. A large part is
+    partitioned by a hash of the key, so that a look-up reads only the ranges of its keys.
     """
 
     def __init__(
@@ -39,14 +45,47 @@ class KeyedTable(StoredTable):
         self.append(rows, number)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The row of every key, now or before some version number."""
+        """The row of every key, now or before some version number.
+
+        Of the oldest part, which is the largest, only the rows with a rival are merged.
+        """
         parts = self.current(before)
-        return self.winners(self._rows(parts)) if len(parts) > 1 else self._rows(parts)
+        if len(parts) < 2:
+            return self._rows(parts)
+        base, later = self._rows(parts[:1]), self._rows(parts[1:])
+        contested = self.winners(base.join(later, self.keys, "left_semi").unionByName(later))
+        return base.join(later, self.keys, "left_anti").unionByName(contested).select(base.columns)
 
     def look_up(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows of the keys that occur in ``wanted``, without merging those of other keys."""
-        keys = wanted.select(*self.keys).distinct()
-        return self.winners(self._rows(self.current(before)).join(keys, self.keys, "left_semi"))
+        """The rows of the keys that occur in ``wanted``. Other key ranges are not read."""
+        keys = wanted.select(*(F.col(key).cast(self.schema[key].dataType) for key in self.keys))
+        folders = {part.folder: self._key_ranges(part.folder) for part in self.current(before)}
+        finest = max((count for ranges in folders.values() for count, _ in ranges), default=0)
+        # At most one number for each folder of the largest part.
+        touched = keys.select(self._key_range(finest)).distinct().collect() if finest else []
+        needed = {(2**n, row[0] % 2**n) for row in touched for n in range(finest.bit_length())}
+        paths = [folder for folder, ranges in folders.items() if not ranges]
+        paths += [path for ranges in folders.values() for r, path in ranges.items() if r in needed]
+        return self.winners(self._scan(paths).join(keys.distinct(), self.keys, "left_semi"))
+
+    def _is_settled(self, size: int) -> bool:
+        """Superseded rows must go some day, so even the largest part is merged once rivalled."""
+        return False
+
+    def _fill(self, folder: str, rows: DataFrame) -> None:
+        # Powers of two let the ranges of a small part follow from those of a large one.
+        ranges = 2 ** (rows.count() // ROWS_PER_KEY_RANGE).bit_length()
+        if ranges == 1:
+            self.winners(rows).write.parquet(folder)
+            return
+        column = f"keys_of_{ranges}"
+        ranged = self.winners(rows).withColumn(column, self._key_range(ranges))
+        ranged.repartition(column).write.partitionBy(column).parquet(folder)
+
+    def _key_range(self, ranges: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(ranges))
 
-    def _write(self, rows: DataFrame, number: int | None, full: bool, notes: Notes) -> None:
-        super()._write(self.winners(rows), number, full, notes)
+    def _key_ranges(self, folder: str) -> dict[tuple[int, int], str]:
+        """A part's folders by (number of ranges, range); none if it is not partitioned."""
+        matches = filter(None, map(_RANGE_FOLDER.fullmatch, self.files.names(folder)))
+        return {(int(match[1]), int(match[2])): f"{folder}/{match[0]}" for match in matches}

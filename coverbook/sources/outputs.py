@@ -25,22 +25,39 @@ from coverbook.sources.files import Files
 Notes = Mapping[str, Any] | None
 
 MARKER = "_PUBLISHED"
-# Appended parts are folded into one when a reader would have to open more than this many.
+# The newest appended parts are merged when this many have piled up.
 MAX_PARTS = 32
+# A part of a log that has reached this size is never written again.
+SETTLED_BYTES = 2**27
 # A long run keeps this many of its own superseded versions, for readers that are still on them.
 KEPT_VERSIONS = 10
 
-_FOLDER_NAME = re.compile(r"(?P<number>\d{10})-(?P<kind>full|more)-[0-9a-f]{12}")
+_FOLDER_NAME = re.compile(r"(\d{10})-(full|more|from\d{10})-[0-9a-f]{12}")
 _log = logging.getLogger(__name__)
 
 
 class Version(NamedTuple):
-    """One write. A full version replaces all earlier ones; any other adds to them."""
+    """One write. It stands for the versions from ``since`` to ``number``, and adds to the rest."""
 
     number: int
-    full: bool
+    since: int
     folder: str
 
+    @classmethod
+    def new(cls, root: str, number: int, since: int) -> Version:
+        """A version whose folder no other attempt uses."""
+        kind = "full" if since == 0 else "more" if since == number else f"from{since:010d}"
+        return cls(number, since, f"{root}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}")
+
+    @classmethod
+    def named(cls, root: str, name: str) -> Version | None:
+        """The version in the folder of that name, if it is one."""
+        if not (match := _FOLDER_NAME.fullmatch(name)):
+            return None
+        number, kind = match.groups()
+        since = {"full": 0, "more": number}.get(kind, kind.removeprefix("from"))
+        return cls(int(number), int(since), f"{root}/{name}")
+
 
 class Output:
     """The versions of one output under ``root``. One job at a time may write to it."""
@@ -53,13 +70,13 @@ class Output:
 
     @contextmanager
     def publishing(
-        self, number: int | None = None, full: bool = True, notes: Notes = None
+        self, number: int | None = None, since: int = 0, notes: Notes = None
     ) -> Iterator[str]:
-        """Give a new folder to fill, and publish it with ``notes`` if the block succeeds."""
-        if number is None:
-            current = self.current()
-            number = current[-1].number + 1 if current else 0
-        folder = f"{self.root}/{number:010d}-{'full' if full else 'more'}-{uuid.uuid4().hex[:12]}"
+        """Give a new folder to fill, and publish it with ``notes`` if the block succeeds.
+
+        It replaces the versions from the number ``since`` on, by default all.
+        """
+        folder = Version.new(self.root, self._numbered(number), since).folder
         yield folder
         self.files.write_text(f"{folder}/{MARKER}", json.dumps(notes or {}))
         _log.info("published %s", folder)
@@ -73,9 +90,7 @@ class Output:
             wanted = before is None or version.number < before
             if wanted and self.files.is_file(f"{version.folder}/{MARKER}"):
                 versions.append(version)
-                before = version.number
-                if version.full:
-                    break
+                before = version.since
         return versions[::-1]
 
     def folder(self) -> str:
@@ -115,13 +130,15 @@ class Output:
                 self.files.remove(folder)
                 self._own_folders.remove(folder)
 
+    def _numbered(self, number: int | None) -> int:
+        """The number itself, or else the next free one."""
+        if number is not None:
+            return number
+        return max((version.number for version in self.current()), default=-1) + 1
+
     def _attempts(self) -> list[Version]:
-        matches = (_FOLDER_NAME.fullmatch(name) for name in self.files.names(self.root))
-        return sorted(
-            Version(int(match["number"]), match["kind"] == "full", f"{self.root}/{match.string}")
-            for match in matches
-            if match
-        )
+        versions = (Version.named(self.root, name) for name in self.files.names(self.root))
+        return sorted(filter(None, versions))
 
 
 class StoredTable(Output):
@@ -143,21 +160,40 @@ class StoredTable(Output):
 
     def replace(self, rows: DataFrame, number: int | None = None, notes: Notes = None) -> None:
         """Make ``rows`` the table's whole content."""
-        self._write(self._conformed(rows), number, True, notes)
+        self._write(self._conformed(rows), number, 0, notes)
 
     def append(self, rows: DataFrame, number: int | None = None, notes: Notes = None) -> None:
-        """Add ``rows`` as a new part, folding all parts into one when there are too many."""
-        rows = self._conformed(rows)
-        parts = self.current(number)
-        if len(parts) >= MAX_PARTS:
-            self._write(self._rows(parts).unionByName(rows), number, True, notes)
+        """Add ``rows`` as a new part, merged with the newest parts if those have piled up."""
+        rows, number = self._conformed(rows), self._numbered(number)
+        if merged := self._parts_to_merge(self.current(number)):
+            self._write(self._rows(merged).unionByName(rows), number, merged[0].since, notes)
         else:
-            self._write(rows, number, not parts, notes)
+            self._write(rows, number, number, notes)
+
+    def _parts_to_merge(self, parts: list[Version]) -> list[Version]:
+        """The newest parts, back to the oldest that the ones after it rival in size.
+
+        A row is thus written again only when its part doubles, and not at all once it is settled.
+        """
+        if len(parts) < MAX_PARTS:
+            return []
+        recent = parts[-MAX_PARTS:]
+        sizes = [self.files.size(part.folder) for part in recent]
+        if any(map(self._is_settled, sizes)):
+            return []
+        rivalled = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        return recent[next(rivalled, -1) :]
+
+    def _is_settled(self, size: int) -> bool:
+        return size >= SETTLED_BYTES
 
     def _rows(self, parts: list[Version]) -> DataFrame:
-        if parts:
+        return self._scan([part.folder for part in parts])
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if folders:
             reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-            return reader.parquet(*(part.folder for part in parts))
+            return reader.parquet(*folders, recursiveFileLookup=True)
         if not self.schema:
             raise FileNotFoundError(f"nothing has been published in {self.root}")
         return self.spark.range(0).select().to(self.schema).where("false")
@@ -166,10 +202,13 @@ class StoredTable(Output):
         # Selecting first makes a missing column an error; ``to`` alone would fill it with nulls.
         return rows.select(*self.schema.names).to(self.schema) if self.schema else rows
 
-    def _write(self, rows: DataFrame, number: int | None, full: bool, notes: Notes) -> None:
+    def _write(self, rows: DataFrame, number: int | None, since: int, notes: Notes) -> None:
         if number is None or not self.holds(number):
-            with self.publishing(number, full, notes) as folder:
-                rows.write.parquet(folder)
+            with self.publishing(number, since, notes) as folder:
+                self._fill(folder, rows)
+
+    def _fill(self, folder: str, rows: DataFrame) -> None:
+        rows.write.parquet(folder)
 
 
 def publish_table(rows: DataFrame, root: str) -> DataFrame:

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coverbook.sources.drift import check_every_file
 from coverbook.sources.files import Files
 from coverbook.sources.register import vehicle_register
 from coverbook.sources.schemas import CLAIM_FEEDS, SCHEMAS, checked
 
+# By default Spark ignores a file that is a week older than the newest it has seen.
+_ANY_FILE_AGE = "3650000d"
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where ``table`` lies in ``data_dir``."""
@@ -22,6 +26,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return checked(spark.read.parquet(table_path(data_dir, table)), table)
 
 
+def check_files(spark: SparkSession, data_dir: str, *tables: str) -> None:
+    """Check each file of these tables, where ``read_table`` sees only one file of each."""
+    for table in tables:
+        check_every_file(spark, [table_path(data_dir, table)], table)
+
+
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     """Read and check several tables."""
     return [read_table(spark, data_dir, table) for table in tables]
@@ -44,18 +54,23 @@ def read_claim_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    files_per_batch: int | None = None,
+    check_present: bool = True,
 ) -> DataFrame:
     """Read a table as a stream of arriving files, with its declared schema.
 
-    Files that are there already are checked against that schema first.
+    With ``check_present``, the files that are there already are checked against that schema first.
+    A file counts however old its modification time is.
     """
     files = Files(spark, data_dir)
     path = table_path(data_dir, table)
     single_file = files.is_file(path)
-    if single_file or files.holds_data(path):
-        read_table(spark, data_dir, table)
-    reader = spark.readStream.schema(SCHEMAS[table])
+    if check_present and (single_file or files.holds_data(path)):
+        check_files(spark, data_dir, table)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a folder or a pattern, so a lone file is named by a pattern.

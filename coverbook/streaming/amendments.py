@@ -71,11 +71,12 @@ class ClaimThenCancel(StreamJob):
         return events.withColumn("day", F.to_date("moment"))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        earliest_day = batch.agg(F.min("day")).first()[0]
+        earliest_day, latest_day = batch.agg(F.min("day"), F.max("day")).first()
         if earliest_day is None:
             return
         self.events.append(batch, number)
-        log = self.events.read().where(F.col("day") >= earliest_day - self.look_back)
+        in_reach = F.col("day").between(earliest_day - self.look_back, latest_day + self.look_back)
+        log = self.events.read().where(in_reach)
         nearby = self._events_to_recount(batch, log)
         recounted = claims_before_cancellation(nearby, self.look_back, sample_from=log)
         self.matches.upsert(recounted, number)

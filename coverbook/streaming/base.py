@@ -8,12 +8,15 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from coverbook.distributed.scratch import cached
+from coverbook.sources.files import Files
 from coverbook.sources.keyed import KeyedTable
 from coverbook.sources.outputs import StoredTable
 from coverbook.sources.tables import stream_table
@@ -43,6 +46,7 @@ class StreamJob(ABC):
         self.input_dir = input_dir
         self.output_dir = output_dir
         self.files_per_batch = files_per_batch
+        self._checkpoint = f"{output_dir}/checkpoint"
 
     @abstractmethod
     def stream(self) -> DataFrame:
@@ -59,12 +63,13 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for files at an interval such as ``"1 minute"``, or else only take those present."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self._launch(
+        return (
             self.stream()
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.apply)
-            .option("checkpointLocation", f"{self.output_dir}/checkpoint")
+            .foreachBatch(self._apply_cached)
+            .option("checkpointLocation", self._checkpoint)
             .trigger(**trigger)
+            .start()
         )
 
     def catch_up(self) -> DataFrame:
@@ -76,11 +81,19 @@ class StreamJob(ABC):
         """Catch up, and settle whatever was still waiting for more input."""
         return self.catch_up()
 
-    def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
-        return writer.start()
+    def _apply_cached(self, batch: DataFrame, number: int) -> None:
+        """However many steps a batch takes, its files are read once."""
+        with cached(batch):
+            self.apply(batch, number)
+
+    @cached_property
+    def _stream_session(self) -> SparkSession:
+        return self.spark
 
     def _arriving(self, table: str) -> DataFrame:
-        return stream_table(self.spark, self.input_dir, table, self.files_per_batch)
+        is_new = not Files(self.spark, self._checkpoint).holds_data(self._checkpoint)
+        session = self._stream_session
+        return stream_table(session, self.input_dir, table, self.files_per_batch, is_new)
 
     def _table(self, name: str, schema: StructType | str) -> StoredTable:
         return StoredTable(self.spark, f"{self.output_dir}/{name}", schema)

@@ -1,7 +1,8 @@
 """The position of a static policy book, per tenure, as its claims stream in.
 
 Each batch is reduced to one row per policy before it meets the book, and its effect is added to the
-stored report. The book's own totals are taken once, when the report is started.
+stored report. The book is read once, when the report is started, into a narrow copy from which a
+batch reads only the key ranges of its own claims.
 """
 
 from __future__ import annotations
@@ -14,12 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.functions.numbers import or_zero, ratio
-from coverbook.operators.experience import claimed_keys, policy_experience
+from coverbook.operators.experience import policy_experience
 from coverbook.operators.liability import flat_liability
 from coverbook.sources.keyed import KeyedTable
 from coverbook.sources.outputs import StoredTable
 from coverbook.sources.schemas import POLICY_KEY
-from coverbook.sources.tables import read_table
+from coverbook.sources.tables import check_files, read_table
 from coverbook.streaming.base import StreamJob
 
 
@@ -30,8 +31,13 @@ class _TenureReport(StreamJob):
     report_schema: ClassVar[str]
 
     @cached_property
-    def policies(self) -> DataFrame:
-        return read_table(self.spark, self.input_dir, "policies")
+    def policies(self) -> KeyedTable:
+        schema = "customer_id bigint, vehicle_id bigint, tenure_years int, premium decimal(18,2)"
+        copy = self._keyed_table("policies", schema, POLICY_KEY, order_by=[])
+        if not copy.current():
+            check_files(self.spark, self.input_dir, "policies")
+            copy.replace(read_table(self.spark, self.input_dir, "policies"))
+        return copy
 
     @cached_property
     def report(self) -> StoredTable:
@@ -78,7 +84,7 @@ class LossRatioByTenure(_TenureReport):
         return self._arriving("claims").select(*POLICY_KEY, "claim_amount")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        claimants = policy_experience(self.policies, batch).where(F.col("claim_count") > 0)
+        claimants = policy_experience(self.policies.look_up(batch), batch)
         cost = F.col("claim_cost").alias("total_claim_cost")
         moves = claimants.select("tenure_years", "claimant_premium", "claim_count", cost)
         self._book(moves, number)
@@ -87,7 +93,7 @@ class LossRatioByTenure(_TenureReport):
         return super().result().drop("premium", "claimant_premium")
 
     def _opening(self) -> DataFrame:
-        return self.policies.select("tenure_years", "premium")
+        return self.policies.read().select("tenure_years", "premium")
 
     def _derived(self) -> list[Column]:
         return [
@@ -120,12 +126,12 @@ class PotentialLiability(_TenureReport):
     def apply(self, batch: DataFrame, number: int) -> None:
         self.claimed.upsert(batch, number)
         seen = self.claimed.look_up(batch, before=number)
-        first_claims = claimed_keys(batch).join(seen, POLICY_KEY, "left_anti")
+        newly_claimed = self.policies.look_up(batch).join(seen, POLICY_KEY, "left_anti")
         step = {"claimed_policies": F.lit(1), "unclaimed_policies": F.lit(-1)}
-        self._book(self.policies.join(first_claims, POLICY_KEY).withColumns(step), number)
+        self._book(newly_claimed.withColumns(step), number)
 
     def _opening(self) -> DataFrame:
-        return self.policies.select("tenure_years", F.lit(1).alias("unclaimed_policies"))
+        return self.policies.read().select("tenure_years", F.lit(1).alias("unclaimed_policies"))
 
     def _derived(self) -> list[Column]:
         return [flat_liability()]

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import threading
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from coverbook.distributed.cluster import with_shuffle_partitions
 from coverbook.functions.money import total_or_zero
 from coverbook.functions.numbers import span
 from coverbook.operators.claim_cost import CLAIM_MONTH
@@ -21,8 +20,6 @@ from coverbook.streaming.base import StreamJob
 WINDOW_DAYS = 7
 STATE_PARTITIONS = 8
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 class _PeriodTotals(StreamJob):
     """A streaming aggregate whose every batch is the whole result.
@@ -32,18 +29,12 @@ class _PeriodTotals(StreamJob):
     """
 
     output_mode = "complete"
-    _starting = threading.Lock()
 
-    def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
+    @cached_property
+    def _stream_session(self) -> SparkSession:
         # A stream keeps one state store per shuffle partition that it starts with. A setting made
         # for the claim table would give thousands of stores for a few thousand rows.
-        with self._starting:
-            partitions = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, STATE_PARTITIONS)
-            try:
-                return writer.start()
-            finally:
-                self.spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
+        return with_shuffle_partitions(self.spark, STATE_PARTITIONS)
 
 
 class MonthlyClaimCost(_PeriodTotals):

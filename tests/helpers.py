@@ -46,7 +46,7 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
-def deliver(folder, **tables):
+def deliver(folder, days_old=0, **tables):
     """Add one more file to each table in ``folder``; streams take them in order of delivery."""
     for name, rows in tables.items():
         table = Path(table_path(folder, name))
@@ -54,11 +54,18 @@ def deliver(folder, **tables):
         number = len(list(table.iterdir()))
         file = table / f"part-{number:04d}.parquet"
         pq.write_table(arrow_table(SCHEMAS[name], rows), file)
-        arrival = time.time() - 1000 + number
+        arrival = time.time() - 1000 + number - 86_400 * days_old
         os.utime(file, (arrival, arrival))
     return str(folder)
 
 
+def spoil(file):
+    """Make a file unreadable, while its size and time suggest that nothing has changed."""
+    status = file.stat()
+    file.write_bytes(bytes(status.st_size))
+    os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
 def in_parts(rows, count):
     """Cut a list into ``count`` consecutive parts."""
     return [rows[len(rows) * i // count : len(rows) * (i + 1) // count] for i in range(count)]

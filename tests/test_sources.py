@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from coverbook.distributed.scratch import scratch_folder, shared_folder
-from coverbook.sources import outputs
+from coverbook.sources import keyed, outputs
 from coverbook.sources.claim_csv import read_claim_csv, write_claim_csv
+from coverbook.sources.keyed import KeyedTable
 from coverbook.sources.outputs import StoredTable
 from coverbook.sources.schemas import POLICY_COLUMNS, SCHEMAS, SchemaMismatchError, checked
 from coverbook.sources.tables import stream_table, table_path
 from tests.books import HAND_POLICIES, NOTES
-from tests.helpers import assert_same_table, frame, stop_before_publishing
+from tests.helpers import assert_same_table, frame, rows_of, stop_before_publishing
 
 HEADER = ",".join(SCHEMAS["claims"].names)
 
@@ -82,6 +83,39 @@ def test_parts_are_folded_when_they_pile_up(spark, table, monkeypatch):
     assert ids(table.read()) == [0, 1, 2, 3, 4]
 
 
+def test_small_parts_merge_with_each_other_and_leave_a_large_one_alone(spark, table, monkeypatch):
+    monkeypatch.setattr(outputs, "MAX_PARTS", 3)
+    table.append(spark.range(100, 50_000))
+    (base,) = table.current()
+    for number in range(1, 8):
+        table.append(spark.range(number, number + 1, 1, 1), number)
+        assert table.current()[0] == base and len(table.current()) <= 3
+    assert ids(table.read().where("id < 101")) == [*range(1, 8), 100]
+    assert ids(table.read(before=7).where("id < 100")) == [*range(1, 7)]
+
+
+def test_the_settled_parts_of_a_log_are_never_written_again(spark, table, monkeypatch):
+    monkeypatch.setattr(outputs, "MAX_PARTS", 2)
+    monkeypatch.setattr(outputs, "SETTLED_BYTES", 10_000)
+    settled = set()
+    for number in range(9):
+        table.append(spark.range(1_000 * number, 1_000 * (number + 1), 1, 1), number)
+        assert settled <= set(table.current())
+        settled |= {part for part in table.current() if table.files.size(part.folder) >= 10_000}
+    assert len(settled) >= 2 and ids(table.read()) == list(range(9_000))
+
+
+def test_a_look_up_reads_only_the_key_ranges_that_it_needs(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_KEY_RANGE", 100)
+    table = KeyedTable(spark, output_dir, "id bigint, version int", ["id"], ["version"])
+    for version, size in enumerate([3_000, 300, 30]):
+        table.upsert(spark.range(size).withColumn("version", F.lit(version)))
+    found = table.look_up(frame(spark, "id int", [(7,), (70,), (700,), (7_000,), (None,)]))
+    assert rows_of(found) == [(7, 2), (70, 1), (700, 0)]
+    assert sum("keys_of_32=" in file for file in found.inputFiles()) <= 5
+    assert rows_of(table.read().groupBy("version").count()) == [(0, 2_700), (1, 270), (2, 30)]
+
+
 def test_publishing_leaves_other_files_alone(spark, table):
     bystander = Path(table.root) / "notes.txt"
     bystander.parent.mkdir()

@@ -2,11 +2,13 @@
 
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from coverbook.plans.catalog import query_sql
-from coverbook.sources import outputs
+from coverbook.sources import keyed, outputs
 from coverbook.streaming.amendments import ClaimThenCancel, LatestTerms
 from coverbook.streaming.book_position import LossRatioByTenure, PotentialLiability
 from coverbook.streaming.claim_totals import STATE_PARTITIONS, MonthlyClaimCost, WeeklyClaimLoad
@@ -19,6 +21,7 @@ from tests.helpers import (
     in_parts,
     rows_of,
     run_sql,
+    spoil,
     stop_before_publishing,
 )
 
@@ -27,7 +30,9 @@ STREAMED = ["claims", "defect_claim_feed", "term_claim_feed", "policy_orders", "
 
 
 def deliver_part(folder, part):
-    deliver(folder, **{name: in_parts(BOOK[name], 3)[part] for name in STREAMED})
+    """The last part comes in files that are a year old, as if copied in with their times kept."""
+    tables = {name: in_parts(BOOK[name], 3)[part] for name in STREAMED}
+    deliver(folder, days_old=365 * (part == 2), **tables)
 
 
 def reported(*moments):
@@ -46,7 +51,7 @@ def reported(*moments):
         (ClaimThenCancel, "matches", "stream_claim_then_cancel"),
     ],
 )
-def test_stops_and_replays_change_nothing(
+def test_stops_replays_and_year_old_files_change_nothing(
     spark, input_dir, output_dir, monkeypatch, job, last_table, query
 ):
     class StopsAfterPublishing(job):
@@ -55,6 +60,7 @@ def test_stops_and_replays_change_nothing(
             raise InterruptedError("stopped before Spark noted the batch")
 
     monkeypatch.setattr(outputs, "MAX_PARTS", 2)
+    monkeypatch.setattr(keyed, "ROWS_PER_KEY_RANGE", 200)
     deliver(input_dir, policies=BOOK["policies"])
     deliver_part(input_dir, 0)
     deliver_part(input_dir, 1)
@@ -84,11 +90,36 @@ def test_a_running_stream_keeps_its_report_current(spark, input_dir, output_dir)
 def test_small_state_gets_few_stores_whatever_the_session_says(spark, input_dir, output_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "5000")
-    WeeklyClaimLoad(session, deliver(input_dir, claims=HAND_CLAIMS), output_dir).catch_up()
+    with mock.patch.object(session.conf, "set", side_effect=AssertionError("setting changed")):
+        WeeklyClaimLoad(session, deliver(input_dir, claims=HAND_CLAIMS), output_dir).catch_up()
     assert len(list(Path(output_dir).glob("checkpoint/state/0/[0-9]*"))) == STATE_PARTITIONS
     assert session.conf.get("spark.sql.shuffle.partitions") == "5000"
 
 
+def test_a_batch_is_read_once(spark, input_dir, output_dir):
+    class Counted(WrittenPremium):
+        def stream(self):
+            return super().stream().where(counted.asNondeterministic()())
+
+    @F.udf("boolean")
+    def counted():
+        rows_read.add(1)
+        return True
+
+    rows_read = spark.sparkContext.accumulator(0)
+    Counted(spark, deliver(input_dir, policy_orders=BOOK["policy_orders"]), output_dir).catch_up()
+    assert rows_read.value == len(BOOK["policy_orders"])
+
+
+def test_later_batches_do_not_read_the_policy_table(spark, input_dir, output_dir):
+    deliver(input_dir, policies=HAND_POLICIES, claims=HAND_CLAIMS[:1])
+    LossRatioByTenure(spark, input_dir, output_dir).catch_up()
+    spoil(*Path(input_dir).glob("policies.parquet/*"))
+    report = LossRatioByTenure(spark, deliver(input_dir, claims=HAND_CLAIMS[1:]), output_dir)
+    counts = rows_of(report.catch_up(), "tenure_years", "claim_count")
+    assert counts == [(1, 1), (2, 0), (3, 1), (4, 2)]
+
+
 def test_a_correction_withdraws_the_earlier_order(spark, input_dir, output_dir):
     original = (1, 5, 5, 1, "2024-01-01", "2024-01-02 10:00")
     correction = (2, 5, 5, 3, "2024-02-01", "2024-02-02 10:00")
@@ -145,7 +176,8 @@ def test_a_day_closes_once_seven_days_after_its_end(spark, input_dir, output_dir
 def test_the_daily_close_loses_no_claim(spark, input_dir, output_dir):
     for part in range(3):
         deliver_part(input_dir, part)
-    days = DailyClaimClose(spark, input_dir, output_dir, files_per_batch=1).run_to_end()
+        DailyClaimClose(spark, input_dir, output_dir).catch_up()
+    days = DailyClaimClose(spark, input_dir, output_dir).run_to_end()
     expected = {}
     for *_, amount, _, moment, _ in BOOK["claims"]:
         count, cents = expected.get(moment.date(), (0, 0))
