@@ -131,17 +131,19 @@ def with_ordered_values(
     order_by: Sequence[ColumnOrName],
     group_by: Sequence[str] = (),
     sample_from: DataFrame | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add ``values``, computed in each group in ascending order with nulls first.
 
     Rows that tie are taken in any order. The call itself counts and samples the frame to find the
     cuts, and the summaries read it once more: materialize it first if it is costly, or give a
-    cheaper frame with much the same keys as ``sample_from``. The cuts never affect the result.
+    cheaper frame with much the same keys as ``sample_from``. A known ``row_count`` saves the count.
+    The cuts never affect the result.
     """
     order = [as_column(key) for key in order_by]
     group_hash = F.xxhash64(F.lit(0), *group_by)
     sampled = frame if sample_from is None else sample_from
-    sample = _sample_large_groups(sampled, _position(group_hash, order))
+    sample = _sample_large_groups(sampled, _position(group_hash, order), row_count=row_count)
     if max(Counter(sample.positions).values(), default=0) >= _LARGE_GROUP_SAMPLES:
         # No cut can fall between equal rows, so a mass of them gets serial numbers, fixed on disk.
         frame = materialize(frame.withColumn(_TIE_BREAK, F.monotonically_increasing_id()))
@@ -171,10 +173,13 @@ def with_ordered_values(
 
 
 def with_sequence(
-    frame: DataFrame, order_by: Sequence[ColumnOrName], name: str = "seq"
+    frame: DataFrame,
+    order_by: Sequence[ColumnOrName],
+    name: str = "seq",
+    row_count: int | None = None,
 ) -> DataFrame:
     """Number all rows from 1 without gaps, in ascending order with nulls first."""
-    return with_ordered_values(frame, {name: RunningSum(F.lit(1))}, order_by)
+    return with_ordered_values(frame, {name: RunningSum(F.lit(1))}, order_by, row_count=row_count)
 
 
 def with_range(
@@ -208,10 +213,13 @@ def _position(group_hash: Column, order: Sequence[Column]) -> Column:
 
 
 def _sample_large_groups(
-    frame: DataFrame, position: Column, rows_per_slice: int | None = None
+    frame: DataFrame,
+    position: Column,
+    rows_per_slice: int | None = None,
+    row_count: int | None = None,
 ) -> _Sample:
     """Draw the candidate cuts. The limit only bounds a sample whose size is a matter of chance."""
-    row_count = frame.count()
+    row_count = frame.count() if row_count is None else row_count
     most = MAX_SLICES_PER_PARTITION * shuffle_partitions(frame.sparkSession)
     slices = max(min(row_count // (rows_per_slice or ROWS_PER_SLICE), most), MIN_SLICES)
     wanted = _SAMPLES_PER_SLICE * slices

@@ -14,6 +14,8 @@ hundred. That common scale lets the signals be added, and needs no labels or tun
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +32,9 @@ BURST_WINDOW_DAYS = 30
 # The days of cover on which a new stage begins, for the timing signal.
 TIMING_STAGES = (30, 365)
 
-_CLAIM_COLUMNS = [*POLICY_KEY, "claim_date", "claim_amount", "claim_type", "reported_at"]
+_POLICY_DAY = [*POLICY_KEY, "claim_date"]
+_BILL = [*_POLICY_DAY, "claim_amount"]
+_CLAIM_COLUMNS = [*_BILL, "claim_type", "reported_at"]
 _ORDINARY_BAND = 0
 _IMPOSSIBLE_BAND = 1_000
 
@@ -56,11 +60,8 @@ def score_anomalies(policies: DataFrame, claims: DataFrame, register: DataFrame)
 def _with_signal_bands(policies: DataFrame, claims: DataFrame, register: DataFrame) -> DataFrame:
     """Every claim with its ``peers`` and, per signal, a small whole number."""
     own = claims.select(*_CLAIM_COLUMNS)
-    described = salted_join(own, register.select(*VEHICLE_KEY, "segment"), VEHICLE_KEY, "left")
-    covered = salted_join(described, cover_periods(policies), POLICY_KEY, "left", sample_from=own)
-    bursts = _with_claims_nearby(covered, own, POLICY_KEY, BURST_WINDOW_DAYS, "burst")
-    same_bill = [*POLICY_KEY, "claim_amount"]
-    counted = _with_claims_nearby(bursts, own, same_bill, DUPLICATE_WINDOW_DAYS, "repeat")
+    context = _bill_context(policies, own, register)
+    counted = salted_join(own.withColumn("bill", F.struct(*_BILL)), context, ["bill"])
 
     cover_day = F.datediff("claim_date", "start_date")
     delay = F.datediff("reported_at", "claim_date")
@@ -76,15 +77,32 @@ def _with_signal_bands(policies: DataFrame, claims: DataFrame, register: DataFra
     return counted.select(*_CLAIM_COLUMNS, peers, *(bands[name].alias(name) for name in SIGNALS))
 
 
-def _with_claims_nearby(
-    rows: DataFrame, claims: DataFrame, alike_in: Sequence[str], days: int, name: str
-) -> DataFrame:
-    """Count the like claims within ``days`` either way; the window sees one row per day."""
+def _bill_context(policies: DataFrame, claims: DataFrame, register: DataFrame) -> DataFrame:
+    """Per distinct ``bill``: its cover, its segment, and the like claims in the days around it.
+
+    Each window sees one row per day. The join keys are structs, in which nulls match each other.
+    """
+    bills = materialize(claims.groupBy(*_BILL).count())
+    days = (
+        bills.groupBy(*_POLICY_DAY)
+        .agg(F.sum("count").alias("count"))
+        .withColumn("burst", _claims_nearby(POLICY_KEY, BURST_WINDOW_DAYS))
+        .join(cover_periods(policies), POLICY_KEY, "left")
+    )
+    segments, day = register.select(*VEHICLE_KEY, "segment"), F.struct(*_POLICY_DAY).alias("day")
+    described = salted_join(days, segments, VEHICLE_KEY, "left", sample_from=bills).select(
+        day, "burst", "segment", "start_date", "end_date", "booked"
+    )
+    repeats = _claims_nearby([*POLICY_KEY, "claim_amount"], DUPLICATE_WINDOW_DAYS)
+    repeated = bills.select(F.struct(*_BILL).alias("bill"), day, repeats.alias("repeat"))
+    return salted_join(repeated, described, ["day"], sample_from=bills.select(day)).drop("day")
+
+
+def _claims_nearby(alike_in: Sequence[str], days: int) -> Column:
+    """The like claims within ``days`` either way; null where a part of the likeness is unknown."""
     nearby = Window.partitionBy(*alike_in).orderBy(F.unix_date("claim_date"))
-    key = [*alike_in, "claim_date"]
-    daily = claims.dropna(subset=key).groupBy(*key).count()
-    counts = daily.select(*key, F.sum("count").over(nearby.rangeBetween(-days, days)).alias(name))
-    return salted_join(rows, counts.where(F.col(name) > 1), key, "left", sample_from=claims)
+    is_known = reduce(and_, (F.col(name).isNotNull() for name in (*alike_in, "claim_date")))
+    return F.when(is_known, F.sum("count").over(nearby.rangeBetween(-days, days)))
 
 
 def _log_band(value: Column, per_doubling: int) -> Column:

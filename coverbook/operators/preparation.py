@@ -76,7 +76,7 @@ def plan_book(
 ) -> DataFrame:
     """One planned policy per vehicle, sold by ``plan`` in order of customer and vehicle."""
     row_count = vehicles.count()
-    numbered = with_sequence(vehicles.select(*POLICY_KEY), POLICY_KEY)
+    numbered = with_sequence(vehicles.select(*POLICY_KEY), POLICY_KEY, row_count=row_count)
     banded = assign_bands(numbered, row_count, plan.tenure_shares, product.tenures)
     sold = spread_over_days(banded, row_count, plan.first_day, plan.selling_days)
     return issue(sold, product).select(*POLICY_COLUMNS, "seq")

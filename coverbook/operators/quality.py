@@ -145,7 +145,9 @@ def _claim_checks(policies: DataFrame, claims: DataFrame) -> DataFrame:
     failures = {name: F.when(test, copies) for name, test in tests.items()}
     failures["claim_repeated"] = copies - 1
     per_policy = (
-        claims.groupBy(*claims.columns)
+        # A note can be tens of kilobytes long, so its digest is shuffled in its place.
+        claims.withColumn("note", F.unhex(F.sha2("note", 256)))
+        .groupBy(*claims.columns)
         .agg(F.count("*").alias("copies"))
         .groupBy(*POLICY_KEY)
         .agg(F.sum(copies).alias("rows"), *(F.sum(f).alias(name) for name, f in failures.items()))

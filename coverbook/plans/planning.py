@@ -91,8 +91,9 @@ def cohort_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The defect rule's reproducible 30% sample of its cohort, each policy with all its claims."""
     policies, claims = read_book(spark, data_dir)
     rule, cohort = DEFECT_RULE, preparation.select_cohort(policies, DEFECT_RULE.cohort)
-    drawn = preparation.sample_by_key(cohort, POLICY_KEY, rule.fraction, rule.seed, rule.salt)
-    sampled = policy_experience(drawn, claims)
+    # The draw depends on the key alone, so it also thins the claims before their shuffle.
+    draw = POLICY_KEY, rule.fraction, rule.seed, rule.salt
+    sampled = policy_experience(*(preparation.sample_by_key(t, *draw) for t in (cohort, claims)))
     return sampled.select(*POLICY_COLUMNS, "claim_count", or_zero("claim_cost").alias("claim_cost"))
 
 

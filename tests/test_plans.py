@@ -1,11 +1,14 @@
 """Properties of the physical plans that matter on a large cluster."""
 
 import re
+from unittest import mock
 
 import pytest
 
+from coverbook.distributed import joins
 from coverbook.distributed.concurrency import side_by_side
 from coverbook.operators.profitability import loss_ratio
+from coverbook.operators.quality import overlapping_cover
 from coverbook.plans import claims, liability, planning, premium, profitability
 from coverbook.plans.catalog import named_queries
 from coverbook.sources.schemas import POLICY_KEY
@@ -84,3 +87,19 @@ def test_bucketed_policies_are_not_shuffled_at_all(large, sample_dir, output_dir
 def test_numbering_never_gathers_the_policies_in_one_task(large, sample_dir):
     plan = plan_of(planning.policy_sequence(large, sample_dir))
     assert not re.search(r"customer_id.*\nArguments: SinglePartition", plan)
+
+
+def test_one_crowded_vehicle_does_not_multiply_the_policies_of_the_others(spark):
+    """One vehicle has 200,000 policies that start on one day, and forty have 2,000 each."""
+    cluster = spark.newSession()
+    cluster.conf.set("spark.sql.shuffle.partitions", "500")
+    policies = cluster.range(280_000).selectExpr(
+        "id AS customer_id",
+        "if(id < 80000, id % 40, -1) AS vehicle_id",
+        "DATE'2025-01-01' AS start_date",
+        "DATE'2026-01-01' AS end_date",
+    )
+    with mock.patch.object(joins, "literal_table", wraps=joins.literal_table) as salt_counts:
+        overlapping_cover(policies)
+    *warm, hottest = sorted(salts for _, salts in salt_counts.call_args.args[-1])
+    assert hottest > 700 and len(warm) == 40 and max(warm) <= 14
