@@ -1,8 +1,7 @@
 """How much of a loss ratio is chance, by a Poisson bootstrap of whole policies.
 
-Policies are first hashed into random bundles, and the bundles are resampled. That estimates the
-same spread as reweighting each policy, but reads the book once instead of once per resample
-(Chamandy et al., "Estimating Uncertainty for Massive Data Streams", 2012).
+Every policy gets its own Poisson weight in every resample, drawn from its key. The weighted sums
+are formed inside each task, so only one row per group and resample is shuffled from there.
 """
 
 from __future__ import annotations
@@ -13,14 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.functions.draws import poisson_count, uniform
-from coverbook.functions.numbers import ratio, span
-from coverbook.operators.experience import book_totals, policy_experience
+from coverbook.functions.numbers import or_zero, ratio, span
+from coverbook.operators.experience import policy_experience
 from coverbook.sources.schemas import POLICY_KEY
 
-BUNDLES = 1_024
-RESAMPLES = 400
+RESAMPLES = 200
 
-# This resample gives every bundle a weight of 1: the book as it is.
+# This resample gives every policy a weight of 1: the book as it is.
 _OBSERVED = 0
 
 
@@ -36,15 +34,14 @@ def bootstrap_loss_ratio(
 
     Groups without a positive premium are left out. The same seed gives the same values.
     """
-    bundle = F.pmod(F.xxhash64(F.lit(seed), *POLICY_KEY), F.lit(BUNDLES)).alias("bundle")
-    bundles = policy_experience(policies, claims).groupBy(*by, bundle).agg(*book_totals())
+    experience = policy_experience(policies, claims)
     is_observed, loss_ratio = F.col("resample") == _OBSERVED, F.col("ratio")
     resampled = F.when(~is_observed, loss_ratio)
     tail = (1 - confidence) / 2
     group = [*by, "policy_count"]
     # A fixed order keeps even the last digit of the standard deviation the same on a rerun.
     return (
-        _resampled_ratios(bundles, by, resamples, seed)
+        _resampled_ratios(experience, by, resamples, seed)
         .repartition(*group)
         .sortWithinPartitions(*group, "resample")
         .groupBy(*group)
@@ -59,20 +56,17 @@ def bootstrap_loss_ratio(
 
 
 def _resampled_ratios(
-    bundles: DataFrame, by: Sequence[str], resamples: int, seed: int
+    experience: DataFrame, by: Sequence[str], resamples: int, seed: int
 ) -> DataFrame:
     """Each group's loss ``ratio`` in every resample; null where its premium isn't positive."""
     # Whole cents add up exactly as doubles, in any order, up to 90 trillion rupees.
-    cents = {
-        "premium": (F.col("total_premium") * 100).cast("double"),
-        "cost": (F.col("total_claim_cost") * 100).cast("double"),
-    }
+    cents = {name: (or_zero(name) * 100).cast("double") for name in ("premium", "claim_cost")}
     weight = F.when(F.col("resample") == _OBSERVED, 1).otherwise(poisson_count(F.col("chance")))
     premium, cost = (F.sum(F.col("weight") * F.col(name)) for name in cents)
     return (
-        bundles.withColumns(cents)
+        experience.withColumns({**cents, "draw": F.xxhash64(F.lit(seed), *POLICY_KEY)})
         .withColumn("resample", F.explode(span(_OBSERVED, resamples)))
-        .withColumn("chance", uniform(F.lit(seed), "bundle", "resample", *by))
+        .withColumn("chance", uniform("draw", "resample"))
         .withColumn("weight", weight)
         .groupBy(*by, "resample")
         .agg(

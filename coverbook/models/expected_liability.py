@@ -3,14 +3,19 @@
 The cost of a covered day is modelled from the vehicle's rating factors and the stage of cover.
 Stages matter because defects crowd into the first weeks: a policy that has not started still faces
 them, while one in its second year does not.
+
+Many claims of the latest days are still unreported, so each covered day counts as the share of its
+claims that is expected to be known by the origin.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +30,6 @@ from coverbook.sources.schemas import POLICY_KEY
 
 # The day of cover on which each stage begins; the last has no end.
 STAGE_STARTS = (0, 1, 30, 90, 180, 365, 730)
-# The latest days before an origin are not learnt from, as many of their claims are unreported.
-REPORTING_DELAY_DAYS = 60
 
 # The daily cost of a book without claims; a log link can't express zero itself.
 _NO_COST = 1e-12
@@ -63,28 +66,71 @@ def _days_covered_by(day: Column | date) -> Column:
     return F.greatest(elapsed, F.lit(0))
 
 
-def _days_per_stage(first: Column, end: Column) -> dict[int, Column]:
-    """Per stage, how many of the days of cover from ``first`` to just before ``end`` lie in it."""
+def _days_per_stage(
+    first: Column, end: Column, worth: Callable[[Column], Column] = lambda day: day
+) -> dict[int, Column]:
+    """Per stage, how many of the days of cover from ``first`` to just before ``end`` lie in it.
+
+    ``worth`` turns a day of cover into a running total of days, if they don't all count as one.
+    """
+    edges = [worth(F.least(F.greatest(first, F.lit(start)), end)) for start in STAGE_STARTS]
     return {
-        start: F.greatest(F.least(end, F.lit(stop)) - F.greatest(first, F.lit(start)), F.lit(0))
-        for start, stop in zip(STAGE_STARTS, (*STAGE_STARTS[1:], None), strict=True)
+        start: stop - begin
+        for start, begin, stop in zip(STAGE_STARTS, edges, [*edges[1:], worth(end)], strict=True)
     }
 
 
+def _unreported_days(known: DataFrame, origins: Sequence[date]) -> dict[date, list[float]]:
+    """Per origin and n: how many days' worth of the claims of its last n days is yet to come.
+
+    A long delay shows only on old claims. So each delay is weighed against the claims that were old
+    enough to show it and did not take longer (Lagakos, Barraj and De Gruttola, 1988). The rows
+    collected are bounded by the calendar.
+    """
+    delay = F.greatest(F.datediff("reported_at", "claim_date"), F.lit(0))
+    measures = F.posexplode(F.array(delay, F.datediff("origin", "claim_date") + 1))
+    measured = known.select("origin", measures.alias("is_age", "days"))
+    rows = measured.groupBy(*measured.columns).count().collect()
+    unreported = {}
+    for origin in origins:
+        own = [row for row in rows if row.origin == origin]
+        counts = np.zeros((2, 1 + max((row.days for row in own if not row.is_age), default=0)))
+        for _, is_age, days, count in own:
+            if days < counts.shape[1]:
+                counts[is_age, days] = count
+        delayed, too_young = counts
+        sooner = 1 - delayed / (np.cumsum(delayed - too_young) + 1)
+        reported_share = np.cumprod(sooner[:0:-1])[::-1]
+        unreported[origin] = [0.0, *np.cumsum(1 - reported_share).tolist()]
+    return unreported
+
+
 def _stage_experience(rated: DataFrame, claims: DataFrame, origins: Sequence[date]) -> DataFrame:
     """Covered days (``weight``) and paid cost (``outcome``) by factors and stage.
 
     Each ``origin`` gets the experience known on that day. The tables are joined once for them all.
     """
     each_origin, origin = F.explode(F.lit(list(origins))), F.col("origin")
-    until, was_sold = F.date_sub(origin, REPORTING_DELAY_DAYS), F.col("purchase_date") <= origin
+    was_sold = F.col("purchase_date") <= origin
+    was_known = (F.col("claim_date") <= origin) & (F.to_date("reported_at") <= origin)
+    known = claims.withColumn("origin", each_origin).where((F.col("claim_amount") > 0) & was_known)
     cell = ["origin", *VEHICLE_FACTORS, "defect_day"]
+    unreported = F.coalesce(
+        *(
+            F.when(origin == day, F.from_json(F.lit(json.dumps(days)), "array<double>"))
+            for day, days in _unreported_days(known, origins).items()
+        )
+    )
+
+    def reported_worth(cover_day: Column) -> Column:
+        since = F.datediff(origin, "start_date") + 1 - cover_day
+        return unreported[F.least(since, F.size(unreported) - 1)] - since
 
-    stages = _days_per_stage(F.lit(0), F.col("covered_days"))
+    stages = _days_per_stage(F.lit(0), F.col("covered_days"), reported_worth)
     exposure = (
         rated.withColumn("origin", each_origin)
-        .where(was_sold & (F.col("start_date") <= until))
-        .withColumn("covered_days", _days_covered_by(until))
+        .where(was_sold & (F.col("start_date") <= origin))
+        .withColumn("covered_days", _days_covered_by(origin))
         .groupBy(*cell)
         .agg(*(F.sum(days).alias(str(start)) for start, days in stages.items()))
         .unpivot(cell, None, "stage_start", "weight")
@@ -94,9 +140,7 @@ def _stage_experience(rated: DataFrame, claims: DataFrame, origins: Sequence[dat
     day, cover_day = F.col("claim_date"), F.datediff("claim_date", "start_date")
     reached = F.greatest(*(F.when(cover_day >= start, start) for start in STAGE_STARTS))
     cost = (
-        claims.withColumn("origin", each_origin)
-        .where((F.col("claim_amount") > 0) & (day <= until) & (F.to_date("reported_at") <= origin))
-        .groupBy(*POLICY_KEY, day, origin)
+        known.groupBy(*POLICY_KEY, day, origin)
         .agg(total("claim_amount").alias("outcome"), F.count("*").alias("claims"))
         .join(rated, POLICY_KEY)
         .where(was_sold & (cover_day >= 0) & (day < F.col("end_date")))

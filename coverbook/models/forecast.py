@@ -5,16 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coverbook.functions.dates import first_day_of, last_complete_month, month_number
 from coverbook.functions.money import total, total_or_zero
 from coverbook.functions.numbers import or_zero, ratio, span
 
-HISTORY_MONTHS = 36
 HORIZON_MONTHS = 12
-# A calendar month is seen only three times, so just this much of its deviation is believed.
+# Every past month counts, but one that is this much older counts half.
+HALF_LIFE_MONTHS = 12
+# Only a few years carry weight, so just this much of a calendar month's deviation is believed.
 SEASON_CREDIBILITY = 0.5
 
 
@@ -31,16 +32,20 @@ def forecast_monthly_cost(claims: DataFrame, origins: Sequence[date]) -> DataFra
 
     # Months before the first claim say nothing about a young book's trend.
     history = F.when((ahead <= 0) & (F.sum("claims").over(series) > 0), cost.cast("double"))
-    slope = or_zero(F.regr_slope("history", ahead).over(whole_series))
-    level = or_zero(F.avg(F.col("history") - F.col("slope") * ahead).over(whole_series))
-    past_trend = F.when(F.col("history").isNotNull(), F.col("trend"))
-    season = ratio(F.sum("history").over(same_season), F.sum(past_trend).over(same_season))
+    weight = F.when(F.col("history").isNotNull(), F.pow(F.lit(2.0), ahead / HALF_LIFE_MONTHS))
+
+    def mean(value: Column, over: WindowSpec = whole_series) -> Column:
+        return ratio(F.sum(weight * value).over(over), F.sum(weight).over(over))
+
+    past, centred = F.col("history"), F.col("centred")
+    slope = or_zero(ratio(mean(centred * past), mean(centred * centred)))
+    season = ratio(mean(past, same_season), mean(F.col("trend"), same_season))
     forecast = F.col("trend") * (1 + SEASON_CREDIBILITY * or_zero(season - 1))
     return (
         _monthly_series(claims, origins)
         .withColumn("history", history)
-        .withColumn("slope", slope)
-        .withColumn("trend", F.greatest(level + F.col("slope") * ahead, F.lit(0.0)))
+        .withColumn("centred", ahead - mean(ahead))
+        .withColumn("trend", F.greatest(mean(past) + slope * centred, F.lit(0.0)))
         .withColumn("forecast_cost", F.greatest(forecast, F.lit(0.0)))
         .where(ahead > 0)
         .select(
@@ -59,17 +64,23 @@ def _monthly_series(claims: DataFrame, origins: Sequence[date]) -> DataFrame:
         for origin in origins
     ]
     each_origin = F.inline(F.array(*bases))
-    first, last = F.col("base") - HISTORY_MONTHS + 1, F.col("base") + HORIZON_MONTHS
+    month, last = F.col("month"), F.col("base") + HORIZON_MONTHS
     monthly = (
         claims.groupBy(month_number("claim_date").alias("month"))
         .agg(F.count("*").alias("claims"), total("claim_amount").alias("cost"))
         .select("*", each_origin)
-        .where(F.col("month").between(first, last))
+        .where(month <= last)
     )
-    calendar = claims.sparkSession.range(1, numPartitions=1).select(each_origin)
+    ends = claims.sparkSession.range(1, numPartitions=1).select(each_origin)
+    following = F.lead(month).over(Window.partitionBy("origin").orderBy(month))
+    own = {name: F.when(F.col("later") == 0, F.col(name)) for name in ("claims", "cost")}
     return (
-        calendar.withColumn("month", F.explode(span(first, last)))
+        ends.withColumn("month", F.explode(F.array("base", last)))
         .unionByName(monthly, allowMissingColumns=True)
+        # Each month brings the empty ones after it.
+        .withColumn("gap", or_zero(following - month))
+        .withColumn("later", F.explode(span(0, F.col("gap"))))
+        .withColumns({**own, "month": month + F.col("later")})
         .groupBy("origin", "month", (F.col("month") - F.col("base")).alias("ahead"))
         .agg(F.sum("claims").alias("claims"), total_or_zero("cost").alias("cost"))
     )

@@ -1,38 +1,44 @@
 """Generalised linear models over categorical rating factors.
 
 Observations that agree in every factor are summed into one cell, which loses nothing for these
-models. Spark ML then iterates over the cells, so the book is read once however long the fit takes.
-The fitted model is a small tariff that scores with plain column expressions.
+models, so the book is read once however long the fit takes. Each Newton step is one aggregation of
+the cells by pairs of levels. Those sums form a sparse system, so every level gets its own effect
+however many there are. The fitted model is a tariff that scores with plain column expressions.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+import zlib
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from typing import Literal
+from itertools import combinations_with_replacement
+from typing import Literal, NamedTuple
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from coverbook.distributed.scratch import cached, materialize
-from coverbook.functions.numbers import or_zero, ratio
+from coverbook.distributed.scratch import materialize
+from coverbook.functions.numbers import or_zero
 from coverbook.sources.outputs import Output
 
 Link = Literal["log", "logit"]
 
 # A level needs about this many claims before its own experience gets half the say.
 CREDIBILITY_CLAIMS = 5.0
-# The most effects that Spark ML's solver takes. Lighter levels are rated like the base level.
-MAX_EFFECTS = 4_095
+# A tariff is part of every plan that scores with it. A larger one is refused, never trimmed.
+MAX_TARIFF_LEVELS = 250_000
 MISSING_LEVEL = "(missing)"
 
-_CELLS_PER_PARTITION = 20_000
+_CELLS_PER_PARTITION = 10_000
+_LEVELS_PER_BUCKET = 16
 # Just enough to keep the fit solvable when two factors move together.
 _LEAST_SHRINKAGE = 1e-14
+# The fit ends when a step gains less than this share of the total outcome.
+_TOLERANCE = 1e-13
+_MAX_STEPS, _LONGEST_STEP = 200, 3.0
 _EVIDENCE = ("weight", "outcome", "claims")
 _MODEL_FILE = "model.json"
 
@@ -51,8 +57,8 @@ class RatingModel:
 
     def effect(self, factor: str, level: Column | None = None) -> Column:
         """The effect of ``level``, by default of the row's value in the factor's column."""
-        effects = F.from_json(F.lit(json.dumps(self.effects.get(factor, {}))), "map<string,double>")
-        return or_zero(F.try_element_at(effects, _level(F.col(factor) if level is None else level)))
+        value = F.col(factor) if level is None else level
+        return or_zero(_looked_up(self.effects.get(factor, {}), value, "double"))
 
     def predict(self, factors: Sequence[str] | None = None) -> Column:
         """The expected outcome per unit of weight, from all factors or just those given."""
@@ -88,44 +94,125 @@ def fit_rating_model(
     sums = (or_zero(F.sum(name)).cast("double").alias(name) for name in _EVIDENCE)
     cells = materialize(observations.groupBy(*factors).agg(*sums).where(F.col("weight") > 0))
     totals, levels = _level_totals(cells, factors)
-    if not totals or not totals.mean or (link == "logit" and totals.mean >= 1):
+    if not totals or totals.outcome <= 0 or (link == "logit" and totals.outcome >= totals.weight):
         return RatingModel(link, _on_link_scale(fallback_mean, link))
-    base_terms = {row.factor: row.term for row in reversed(levels)}
-    fitted_levels = [row for row in levels if row.term != base_terms[row.factor]]
-    if not fitted_levels:
-        return RatingModel(link, _on_link_scale(totals.mean, link))
-
-    # The Poisson solver starts at a mean of at least 0.1 and takes undamped steps, which overshoot
-    # from below. Scaling every level's mean under 0.1 makes it approach the fit from above.
-    scale = 10 * max(row.mean for row in (totals, *levels)) if link == "log" else 1.0
-    training = (
-        cells.repartition(math.ceil(totals.cells / _CELLS_PER_PARTITION), *factors)
-        .sortWithinPartitions(*factors)
-        .withColumns({"terms": _terms(factors), "label": ratio("outcome", "weight") / scale})
-    )
-    shrinkage = max(credibility_claims / max(totals.claims, 1.0), _LEAST_SHRINKAGE)
-    fitted = _regress(training, [row.term for row in fitted_levels], link, shrinkage)
 
+    # Term 0 is the intercept. A base level has no term.
+    bases = {row.factor: row.level for row in reversed(levels)}
+    fitted_levels = [row for row in levels if row.level != bases[row.factor]]
+    terms: dict[str, dict[str, int]] = {}
+    for term, row in enumerate(fitted_levels, start=1):
+        terms.setdefault(row.factor, {})[row.level] = term
+    own_terms = (_looked_up(terms[factor], F.col(factor), "int") for factor in terms)
+    design = cells.select("weight", "outcome", F.array(F.lit(0), *own_terms).alias("terms"))
+    design = design.repartition(math.ceil(totals.cells / _CELLS_PER_PARTITION), "terms")
+
+    start = np.zeros(1 + len(fitted_levels))
+    start[0] = _on_link_scale(totals.outcome / totals.weight, link)
+    shrinkage = max(credibility_claims / max(totals.claims, 1.0), _LEAST_SHRINKAGE)
+    ridge = shrinkage * totals.outcome * (np.arange(len(start)) > 0)
+    likelihood = _Likelihood(materialize(design), 1 + len(terms), link, ridge)
     # The last digits depend on the order in which tasks finish, so they are dropped.
-    effects: dict[str, dict[str, float]] = {}
-    for row, coefficient in zip(fitted_levels, fitted.coefficients, strict=True):
-        effects.setdefault(row.factor, {})[row.level] = round(float(coefficient), 9)
-    return RatingModel(link, round(fitted.intercept + math.log(scale), 9), effects)
-
-
-def _regress(
-    training: DataFrame, terms: list[str], link: Link, shrinkage: float
-) -> GeneralizedLinearRegressionModel:
-    """Fit the weighted ``label`` on one indicator per term."""
-    encoder = CountVectorizerModel.from_vocabulary(terms, "terms", "features")
-    regression = GeneralizedLinearRegression(
-        family="poisson" if link == "log" else "binomial",
-        weightCol="weight",
-        regParam=shrinkage,
-        maxIter=100,
-    )
-    with cached(encoder.transform(training).select("features", "label", "weight")) as encoded:
-        return regression.fit(encoded)
+    fitted = likelihood.maximise(start, _TOLERANCE * totals.outcome).round(9).tolist()
+    effects = {f: {level: fitted[term] for level, term in own.items()} for f, own in terms.items()}
+    return RatingModel(link, fitted[0], effects)
+
+
+class _Curvature(NamedTuple):
+    """A sparse symmetric matrix: its diagonal, and each other entry once."""
+
+    diagonal: np.ndarray
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        upper = np.bincount(self.rows, self.values * vector[self.columns], len(vector))
+        lower = np.bincount(self.columns, self.values * vector[self.rows], len(vector))
+        return self.diagonal * vector + upper + lower
+
+    def solve(self, wanted: np.ndarray) -> np.ndarray:
+        """Conjugate gradients, preconditioned with the diagonal."""
+        solution, residual, direction = np.zeros_like(wanted), wanted, wanted / self.diagonal
+        error = first_error = residual @ direction
+        for _ in range(10 * len(wanted)):
+            bent = self.times(direction)
+            if error <= 1e-16 * first_error or direction @ bent <= 0:
+                break
+            length = error / (direction @ bent)
+            solution, residual = solution + length * direction, residual - length * bent
+            error, earlier_error = residual @ (residual / self.diagonal), error
+            direction = residual / self.diagonal + error / earlier_error * direction
+        return solution
+
+
+class _Likelihood(NamedTuple):
+    """The penalised log-likelihood of cells that have ``width`` ``terms`` each."""
+
+    design: DataFrame
+    width: int
+    link: Link
+    ridge: np.ndarray
+
+    def maximise(self, start: np.ndarray, tolerance: float) -> np.ndarray:
+        """Newton's method. A step that overshoots is halved."""
+        best, best_value, step = start, -math.inf, np.zeros_like(start)
+        for _ in range(_MAX_STEPS):
+            value, slope, curvature = self._at(best + step)
+            if value < best_value and not math.isclose(value, best_value, rel_tol=1e-12):
+                step /= 2
+                continue
+            best, best_value, step = best + step, value, curvature.solve(slope)
+            step /= max(np.abs(step).max() / _LONGEST_STEP, 1)
+            if slope @ step <= tolerance:
+                return best + step
+        raise RuntimeError(f"the rating model has not converged in {_MAX_STEPS} steps")
+
+    def _at(self, effects: np.ndarray) -> tuple[float, np.ndarray, _Curvature]:
+        """The value, slope and curvature. Only one row per pair of levels is collected."""
+        known = _constant(effects.tolist(), "array<double>")
+        terms = [F.col("terms")[at] for at in range(self.width)]
+        score, weight, outcome = F.col("score"), F.col("weight"), F.col("outcome")
+        if self.link == "log":
+            cumulant = mean = variance = F.exp(score)
+        else:
+            cumulant, mean = F.log1p(F.exp(score)), 1 / (1 + F.exp(-score))
+            variance = mean * (1 - mean)
+        sums = {
+            "value": outcome * score - weight * cumulant,
+            "slope": outcome - weight * mean,
+            "curvature": weight * variance,
+        }
+        places = list(combinations_with_replacement(range(self.width), 2))
+        pair = [F.col("terms")[F.col("places")[side]] for side in (0, 1)]
+        rows = (
+            self.design.withColumn("score", sum(or_zero(known[term]) for term in terms))
+            .withColumns(sums)
+            .withColumn("places", F.explode(_constant(places, "array<array<int>>")))
+            .where(pair[0].isNotNull() & pair[1].isNotNull())
+            .groupBy(*pair)
+            .sum(*sums)
+            .collect()
+        )
+        table = np.array(sorted(rows))
+        is_diagonal = table[:, 0] == table[:, 1]
+        value, slope, diagonal = table[is_diagonal, 2:].T
+        others = *table[~is_diagonal, :2].T.astype(int), table[~is_diagonal, 4]
+        pull, curvature = self.ridge * effects, _Curvature(diagonal + self.ridge, *others)
+        return value[0] - pull @ effects / 2, slope - pull, curvature
+
+
+def _constant(value: object, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def _looked_up(by_level: Mapping[str, float], value: Column, kind: str) -> Column:
+    """Spark searches a map entry by entry, so the levels are hashed into many small ones."""
+    buckets: list[dict[str, float]] = [{} for _ in range(len(by_level) // _LEVELS_PER_BUCKET + 1)]
+    for level, entry in by_level.items():
+        buckets[zlib.crc32(level.encode()) % len(buckets)][level] = entry
+    bucket = (F.crc32(_level(value)) % len(buckets)).cast("int") if len(buckets) > 1 else 0
+    return F.try_element_at(_constant(buckets, f"array<map<string,{kind}>>")[bucket], _level(value))
 
 
 def _level(value: Column) -> Column:
@@ -137,16 +224,18 @@ def _terms(factors: Sequence[str]) -> Column:
 
 
 def _level_totals(cells: DataFrame, factors: Sequence[str]) -> tuple[Row | None, list[Row]]:
-    """The totals over all cells, and those of the heaviest levels in falling order of weight."""
+    """The totals over all cells, and those of every level in falling order of weight."""
     parts = F.split("term", "=", 2)
     rows = (
         cells.withColumn("term", F.explode(F.array_append(_terms(factors), F.lit(None))))
         .groupBy("term")
         .agg(F.count("*").alias("cells"), *(F.sum(name).alias(name) for name in _EVIDENCE))
         .orderBy(F.col("term").isNotNull(), F.desc("weight"), "term")
-        .withColumns({"factor": parts[0], "level": parts[1], "mean": ratio("outcome", "weight")})
-        .take(1 + MAX_EFFECTS)
+        .withColumns({"factor": parts[0], "level": parts[1]})
+        .take(2 + MAX_TARIFF_LEVELS)
     )
+    if len(rows) > 1 + MAX_TARIFF_LEVELS:
+        raise ValueError(f"{list(factors)} have over {MAX_TARIFF_LEVELS} levels; group them first")
     return (rows[0] if rows else None), rows[1:]
 
 

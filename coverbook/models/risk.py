@@ -89,14 +89,9 @@ class Propensity(RiskTarget):
 
 @dataclass(frozen=True)
 class Frequency(RiskTarget):
-    """Claims per year of cover, learnt from the exposure up to ``as_of``.
-
-    A policy with more claims than one vehicle can have covers a fleet. Its full count is reported,
-    but it teaches no more than ``most_claims_per_vehicle``, or it would set its peers' rates.
-    """
+    """Claims per year of cover, learnt from all the exposure and claims up to ``as_of``."""
 
     as_of: date
-    most_claims_per_vehicle: int = 50
 
     observed = ("exposure_years", "claim_count")
     prediction = "yearly_rate"
@@ -108,7 +103,7 @@ class Frequency(RiskTarget):
         return exposed.withColumn("exposure_years", F.col("exposed_days") / DAYS_PER_YEAR)
 
     def _evidence(self) -> dict[str, Column]:
-        claims = F.least("claim_count", F.lit(self.most_claims_per_vehicle))
+        claims = F.col("claim_count")
         return {"weight": F.col("exposure_years"), "outcome": claims, "claims": claims}
 
 
