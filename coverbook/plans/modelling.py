@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coverbook.assumptions import BACK_TEST_DATE, VALUATION_DATE
 from coverbook.distributed.scratch import scratch_folder
 from coverbook.jobs import scoring
-from coverbook.models import relativities
+from coverbook.models import cost_at_risk, relativities
 from coverbook.models.anomalies import score_anomalies
 from coverbook.models.bootstrap import bootstrap_loss_ratio
 from coverbook.models.expected_liability import expected_liability
@@ -54,6 +54,11 @@ def monthly_claim_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_monthly_cost(read_table(spark, data_dir, "claims"), _ORIGINS)
 
 
+def claim_cost_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean and the upper quantiles of next year's claim cost, per tenure and in all."""
+    return cost_at_risk.claim_cost_at_risk(*read_book(spark, data_dir), VALUATION_DATE)
+
+
 def customer_risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five customer segments by size, premium and claims."""
     return segment_customers(*read_book(spark, data_dir))

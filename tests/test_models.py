@@ -14,9 +14,9 @@ from pytest import approx
 
 from coverbook.assumptions import BACK_TEST_DATE, VALUATION_DATE
 from coverbook.distributed.concurrency import side_by_side
-from coverbook.models import glm
 from coverbook.models.anomalies import score_anomalies
 from coverbook.models.bootstrap import bootstrap_loss_ratio
+from coverbook.models.cost_at_risk import claim_cost_at_risk
 from coverbook.models.expected_liability import expected_liability
 from coverbook.models.factors import is_held_out
 from coverbook.models.forecast import forecast_monthly_cost
@@ -171,7 +171,7 @@ def test_held_out_claims_play_no_part_in_learning(spark, awkward_dir):
     assert with_all == without
 
 
-def test_one_fleet_policy_does_not_set_the_rate_of_its_peers(spark):
+def test_the_frequency_model_learns_from_full_counts(spark):
     columns = {
         **dict.fromkeys(Frequency.factors, F.lit("same")),
         "exposure_years": F.lit(1.0),
@@ -179,7 +179,7 @@ def test_one_fleet_policy_does_not_set_the_rate_of_its_peers(spark):
         "held_out": F.lit(False),
     }
     model = Frequency(VALUATION_DATE).fit(spark.range(1_000).withColumns(columns))
-    assert np.exp(model.intercept) == approx(1, rel=0.1)
+    assert np.exp(model.intercept) == approx(1_000.999)
 
 
 def test_relativities_reproduce_the_cost_of_every_level(fitted):
@@ -203,9 +203,25 @@ def test_relativities_reproduce_the_cost_of_every_level(fitted):
     assert_balanced(tariff)
 
 
-def test_relativities_balance_beyond_the_solver_limit(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(glm, "MAX_EFFECTS", 20)
-    assert_balanced(modelling.rating_relativities(spark, sample_dir).toArrow())
+def test_an_effect_on_the_lightest_of_many_levels_is_recovered(spark):
+    def rate(a, b):
+        return (1 + int(a) % 7) * (400 if b == 2 else 1 + b)
+
+    cells = [(str(a), b, 10.0) for a in range(5_000) for b in (0, 1)] + [("17", 2, 0.01)]
+    rows = [(a, b, weight, weight * rate(a, b), 1.0) for a, b, weight in cells]
+    observations = frame(spark, OBSERVATIONS, rows)
+    model = fit_rating_model(observations, ["a", "b"], "log", 1, credibility_claims=0)
+    assert len(model.effects["a"]) == 4_999
+    for row in observations.withColumn("rate", model.predict()).collect():
+        assert row.rate == approx(rate(row.a, row.b))
+
+
+def test_planted_odds_are_recovered(spark):
+    odds = {(a, b): 0.2 * len(a) * 3**b for a in ("x", "yy") for b in range(3)}
+    rows = [(a, b, 100.0, 100 * own / (1 + own), 1.0) for (a, b), own in odds.items()]
+    model = fit_rating_model(frame(spark, OBSERVATIONS, rows), ["a", "b"], "logit", 0.5, 0)
+    assert math.exp(model.intercept) == approx(0.2)
+    assert model.effects["b"] == approx({"1": math.log(3), "2": math.log(9)})
 
 
 def test_a_tariff_balances_when_one_cell_must_be_fitted_to_zero(spark):
@@ -256,6 +272,33 @@ def test_expected_liability_never_sees_later_reports(spark, awkward_dir):
     assert_same_table(with_hindsight, without)
 
 
+def test_expected_liability_learns_from_the_latest_days_by_the_share_reported(spark):
+    """A book fifty days old. Each day has 40 claims, and half are reported 20 days late."""
+    first_day = BACK_TEST_DATE - timedelta(49)
+    policies = [(n, n, 1, first_day, first_day, first_day + timedelta(80)) for n in range(40)]
+    claims = [
+        (n, n, day, 100, 2, f"{day + timedelta(20 * (n % 2))} 09:00")
+        for day in (first_day + timedelta(age) for age in range(80))
+        for n in range(40)
+    ]
+    register = vehicle_register(
+        frame(spark, "vehicles", [(n, n, 1) for n in range(40)]), frame(spark, "vehicle_models", [])
+    )
+    tables = frame(spark, "policies", policies), frame(spark, "claims", claims), register
+    estimates = rows_of(expected_liability(*tables, [BACK_TEST_DATE]), "expected_remaining")
+    assert [estimate for (estimate,) in estimates] == approx([30 * 100] * 40, rel=0.01)
+
+
+def test_the_forecast_weighs_even_the_oldest_month(spark):
+    steady = [(1, 1, date(y, month, 9), 100) for y in range(2020, 2026) for month in range(1, 13)]
+    with_spike, without = (
+        rows_of(forecast_monthly_cost(frame(spark, "claims", claims), [date(2025, 12, 31)]))
+        for claims in ([*steady, (1, 1, date(2020, 1, 9), 100)], steady)
+    )
+    assert [row[-1] for row in without] == approx([100] * 12)
+    assert 0.01 < abs(with_spike[5][-1] - 100) < 2
+
+
 def test_the_forecast_beats_repeating_last_year(sample, sample_dir):
     months = """
         SELECT date_trunc('month', claim_date), sum(claim_amount)::DOUBLE FROM claims
@@ -296,6 +339,53 @@ def test_the_bootstrap_agrees_with_the_formula_and_with_itself(spark, sample, sa
     assert again.sort_by("tenure_years") == found.sort_by("tenure_years")
 
 
+def assert_compound_poisson(row, means, unit=1):
+    """Compare with the exact distribution of amounts, in whole units, that recur at these means."""
+    rates = np.zeros(2**21)
+    np.add.at(rates, [round(amount / unit) for amount, _ in means], [mean for _, mean in means])
+    at_most = np.fft.irfft(np.exp(np.fft.rfft(rates) - rates.sum())).cumsum()
+    assert row["expected_claims"] == approx(rates.sum())
+    assert row["expected_cost"] == approx(sum(amount * mean for amount, mean in means))
+    for name, shares in {"p50": (0.46, 0.54), "p90": (0.88, 0.92), "p99": (0.983, 0.996)}.items():
+        low, high = (unit * np.argmax(at_most >= share) for share in shares)
+        assert low <= row[f"cost_{name}"] <= high, (row["scope"], name)
+
+
+def test_cost_at_risk_matches_the_exact_distribution_from_rare_claims_to_many(spark):
+    past = {1: [7], 2: [1, 1, 900], 3: [2] * 9, 4: [3] * 2_000 + [40] * 30, None: []}
+    cover = VALUATION_DATE - timedelta(99), VALUATION_DATE + timedelta(51)
+    policies = [(n, n, tenure, None, *cover) for n, tenure in enumerate(past)] + [(9, 9, 5)]
+    claims = [(n, n, VALUATION_DATE, size) for n, own in enumerate(past.values()) for size in own]
+    claims += [(0, 0, day, 50) for day in (None, cover[0] - timedelta(1), date(2026, 3, 1))]
+    claims += [(0, 0, VALUATION_DATE, -5), (9, 9, VALUATION_DATE, 50)]
+    tables = frame(spark, "policies", policies), frame(spark, "claims", claims)
+    found = claim_cost_at_risk(*tables, VALUATION_DATE).collect()
+    sizes = {str(tenure or "unknown"): own for tenure, own in past.items()}
+    sizes |= {"5": [], "all": sum(past.values(), [])}
+    assert sorted(row.scope for row in found) == sorted(sizes)
+    for row in found:
+        assert_compound_poisson(row, [(size, 0.5) for size in sizes[row.scope]])
+    again = claim_cost_at_risk(*(table.repartition(3) for table in tables), VALUATION_DATE)
+    assert sorted(again.collect()) == sorted(found)
+
+
+def test_cost_at_risk_of_the_sample_matches_the_exact_distribution(sample, sample_dir):
+    means = f"""
+        WITH days AS (
+          SELECT tenure_years AS tenure,
+                 sum(greatest(least(end_date, DATE '2026-03-01') - start_date, 0)) AS past,
+                 sum(greatest(least(end_date, DATE '2027-03-01') - start_date, 0)) AS whole
+          FROM policies WHERE start_date < end_date GROUP BY 1
+        )
+        SELECT claim_amount::DOUBLE, (whole - past) / past
+        FROM policies JOIN claims USING (customer_id, vehicle_id)
+        JOIN days ON tenure IS NOT DISTINCT FROM tenure_years
+        WHERE claim_amount > 0 AND {IN_COVER} AND claim_date <= '2026-02-28'
+    """
+    (row,) = (row for row in sample["claim_cost_at_risk"].to_pylist() if row["scope"] == "all")
+    assert_compound_poisson(row, run_sql(means, sample_dir).to_pandas().values, unit=100)
+
+
 def test_models_report_the_plain_totals_they_start_from(fitted):
     folder, results = fitted
     ratios = f"""
@@ -366,6 +456,19 @@ def test_anomaly_scores_equal_a_claim_by_claim_count(spark, awkward_dir):
             assert row[f"{signal}_score"] == approx(math.log(seen.total() / as_unusual))
 
 
+def test_anomaly_scores_scan_the_claims_at_most_three_times(spark, awkward_dir):
+    policies, claims, register = read_book_and_register(spark, awkward_dir)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted():
+        rows_read.add(1)
+        return True
+
+    score_anomalies(policies, claims.where(counted.asNondeterministic()()), register).collect()
+    assert rows_read.value <= 3 * claims.count()
+
+
 def _signal_bands(claim, claims):
     day = claim.claim_date
 
@@ -422,6 +525,8 @@ def test_planted_anomalies_come_first_with_their_reason(spark):
 def test_models_of_an_empty_book_are_empty(spark, input_dir):
     results = run_models(spark, deliver(input_dir, **empty_book()))
     assert results.pop("monthly_claim_forecast")["forecast_cost"].to_pylist() == [0] * 24
+    whole_book = results.pop("claim_cost_at_risk").to_pandas().values.tolist()
+    assert whole_book == [["all", 0, 0, 0, 0, 0]]
     assert not any(result.num_rows for result in results.values())
 
 
