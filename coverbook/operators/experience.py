@@ -20,6 +20,7 @@ from coverbook.sources.schemas import POLICY_KEY
 
 COUNTS = ("policy_count", "unclaimed_policies", "claim_count")
 SUMS = ("premium", "claimant_premium", "claim_cost")
+CLAIM_DAYS = "_claim_days"
 
 
 def claims_per_policy(claims: DataFrame) -> DataFrame:
@@ -78,29 +79,43 @@ def with_claims_between(
 ) -> DataFrame:
     """Add ``claim_count``, ``claim_cost`` and ``first_claim_date`` for a period of each policy.
 
-    The period includes ``first_day`` but not ``end_day``. A policy's claims are first reduced to
-    one entry per day, so the calendar bounds the list however many claims there are.
+    The period includes ``first_day`` but not ``end_day``.
+    """
+    return (
+        with_claim_days(policies, claims)
+        .withColumn(CLAIM_DAYS, claim_days_between(first_day, end_day))
+        .withColumns(claim_day_totals())
+        .drop(CLAIM_DAYS)
+    )
+
+
+def with_claim_days(policies: DataFrame, claims: DataFrame) -> DataFrame:
+    """Add ``CLAIM_DAYS``: the policy's claims, as one entry per day.
+
+    The calendar bounds that list however many claims there are.
     """
     claim_days = (
         claims.dropna(subset=[*POLICY_KEY, "claim_date"])
         .groupBy(*POLICY_KEY, "claim_date")
         .agg(F.count("*").alias("claims"), total_or_zero("claim_amount").alias("cost"))
         .groupBy(*POLICY_KEY)
-        .agg(F.collect_list(F.struct("claim_date", "claims", "cost")).alias("_days"))
-    )
-    within = F.filter("_days", lambda d: (d.claim_date >= first_day) & (d.claim_date < end_day))
-    return (
-        policies.join(claim_days, POLICY_KEY, "left")
-        .withColumn("_days", within)
-        .withColumns(
-            {
-                "claim_count": _array_sum("_days.claims", "bigint"),
-                "claim_cost": _array_sum("_days.cost", TOTAL),
-                "first_claim_date": F.array_min("_days.claim_date"),
-            }
-        )
-        .drop("_days")
+        .agg(F.collect_list(F.struct("claim_date", "claims", "cost")).alias(CLAIM_DAYS))
     )
+    return policies.join(claim_days, POLICY_KEY, "left")
+
+
+def claim_days_between(first_day: Column, end_day: Column) -> Column:
+    """The row's ``CLAIM_DAYS`` from ``first_day`` to just before ``end_day``."""
+    return F.filter(CLAIM_DAYS, lambda d: (d.claim_date >= first_day) & (d.claim_date < end_day))
+
+
+def claim_day_totals() -> dict[str, Column]:
+    """``claim_count``, ``claim_cost`` and ``first_claim_date`` of the row's ``CLAIM_DAYS``."""
+    return {
+        "claim_count": _array_sum(f"{CLAIM_DAYS}.claims", "bigint"),
+        "claim_cost": _array_sum(f"{CLAIM_DAYS}.cost", TOTAL),
+        "first_claim_date": F.array_min(f"{CLAIM_DAYS}.claim_date"),
+    }
 
 
 def exposed_experience(policies: DataFrame, claims: DataFrame, as_of: date) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.assumptions import VALUATION_DATE
-from coverbook.operators import customers, defects, exposure
+from coverbook.operators import customers, defects, exposure, renewals
 from coverbook.sources.tables import read_book, read_book_and_register, read_table, read_tables
 
 
@@ -43,3 +43,8 @@ def customer_claim_concentration(spark: SparkSession, data_dir: str) -> DataFram
 def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers linked by vehicles that they insured in turn, with each group's totals."""
     return customers.linked_groups(*read_book(spark, data_dir))
+
+
+def renewal_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A break-even premium for each expiring policy, weighing the customer's own claim record."""
+    return renewals.renewal_quotes(*read_book_and_register(spark, data_dir), VALUATION_DATE)
