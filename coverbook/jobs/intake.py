@@ -20,8 +20,8 @@ from coverbook.operators.intake import (
     price_orders,
 )
 from coverbook.sources.outputs import publish_tables
-from coverbook.sources.schemas import POLICY_COLUMNS, SCHEMAS
-from coverbook.sources.tables import read_claim_feeds, read_table, read_tables
+from coverbook.sources.schemas import CLAIM_FEEDS, POLICY_COLUMNS, SCHEMAS
+from coverbook.sources.tables import check_files, read_claim_feeds, read_table, read_tables
 
 
 def take_in_orders(
@@ -32,6 +32,7 @@ def take_in_orders(
     Stores the new ``policies``, the ``quarantine`` of all other orders as they were sent, and the
     ``decisions`` on every order, which it returns.
     """
+    check_files(spark, input_dir, "policy_orders", "policies")
     orders, policies = read_tables(spark, input_dir, "policy_orders", "policies")
     accepted = F.col("status") == ACCEPTED
     classified = materialize(classify_orders(orders, policies, product))
@@ -49,6 +50,7 @@ def take_in_claim_feeds(spark: SparkSession, input_dir: str, output_dir: str) ->
     Stores the accepted ``claims`` and the ``quarantine`` with each row's date as it was sent, and
     returns the rows of both with their status.
     """
+    check_files(spark, input_dir, *CLAIM_FEEDS.values(), "policies")
     feeds = read_claim_feeds(spark, input_dir)
     policies = read_table(spark, input_dir, "policies")
     accepted = F.col("status") == ACCEPTED

@@ -1,4 +1,4 @@
-"""Row-level tables for other teams: the two ledgers, the policy history and the CSV hand-over."""
+"""Row-level tables for other teams: ledgers, policy history and experience, and claims as CSV."""
 
 from __future__ import annotations
 
@@ -9,31 +9,45 @@ from pyspark.sql import DataFrame, SparkSession
 from coverbook.assumptions import VALUATION_DATE
 from coverbook.operators.amendments import policy_history
 from coverbook.operators.ledgers import claim_ledger, policy_ledger
+from coverbook.operators.policy_months import policy_months
 from coverbook.sources.claim_csv import read_claim_csv, write_claim_csv
 from coverbook.sources.outputs import Output, publish_table
-from coverbook.sources.tables import read_book, read_table, read_tables
+from coverbook.sources.tables import check_files, read_book, read_table, read_tables
 
 
 def publish_policy_ledger(
     spark: SparkSession, input_dir: str, output_dir: str, as_of: date = VALUATION_DATE
 ) -> DataFrame:
     """Store every policy with its calendar parts, term in days and age."""
+    check_files(spark, input_dir, "policies")
     return publish_table(policy_ledger(read_table(spark, input_dir, "policies"), as_of), output_dir)
 
 
 def publish_claim_ledger(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Store every matched claim with its policy's terms."""
+    check_files(spark, input_dir, "policies", "claims")
     return publish_table(claim_ledger(*read_book(spark, input_dir)), output_dir)
 
 
 def publish_policy_history(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Store every version of every policy, with the time for which it held."""
+    check_files(spark, input_dir, "policies", "policy_changes")
     policies, changes = read_tables(spark, input_dir, "policies", "policy_changes")
     return publish_table(policy_history(policies, changes), output_dir)
 
 
+def publish_policy_months(
+    spark: SparkSession, input_dir: str, output_dir: str, as_of: date = VALUATION_DATE
+) -> DataFrame:
+    """Store each policy's exposure, earned premium and claims per month up to ``as_of``."""
+    tables = ("policies", "policy_changes", "claims")
+    check_files(spark, input_dir, *tables)
+    return publish_table(policy_months(*read_tables(spark, input_dir, *tables), as_of), output_dir)
+
+
 def export_claim_csv(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Store the claims as a folder of CSV files that read back without loss."""
+    check_files(spark, input_dir, "claims")
     claims = read_table(spark, input_dir, "claims")
     with Output(spark, output_dir).publishing() as folder:
         write_claim_csv(claims, folder)

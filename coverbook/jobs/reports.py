@@ -18,7 +18,7 @@ from coverbook.operators.premium import pooled_earnings
 from coverbook.operators.preparation import sold_in
 from coverbook.operators.profitability import results_on_basis, with_stress
 from coverbook.sources.outputs import Output, publish_tables
-from coverbook.sources.tables import read_book
+from coverbook.sources.tables import check_files, read_book
 
 REPORT_SCHEMA = "segment string, value double"
 
@@ -31,6 +31,7 @@ def run_portfolio_reports(
     as_of: date = VALUATION_DATE,
 ) -> DataFrame:
     """Store the premium, claim, ratio and liability reports of the booked policies and claims."""
+    check_files(spark, input_dir, "policies", "claims")
     return publish_reports(*read_book(spark, input_dir), output_dir, sale_year, as_of)
 
 

@@ -2,57 +2,112 @@
 
 from __future__ import annotations
 
+from typing import Any
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverbook.distributed.scratch import materialize
-from coverbook.operators.amendments import as_booked, live_policies, merge_changes
-from coverbook.operators.claim_cost import merge_loads, summarise_loads
+from coverbook.operators.amendments import CHANGE_PRECEDENCE, as_booked, live_policies
+from coverbook.operators.claim_cost import (
+    CLAIM_MONTH,
+    add_up_summaries,
+    merge_load,
+    summarise_loads,
+)
 from coverbook.operators.sketches import claimant_estimates, monthly_claimant_sketches
+from coverbook.sources.drift import check_every_file
+from coverbook.sources.keyed import KeyedTable
 from coverbook.sources.outputs import StoredTable, publish_table
-from coverbook.sources.schemas import SCHEMAS
-from coverbook.sources.tables import read_table
+from coverbook.sources.schemas import POLICY_KEY, SCHEMAS
+from coverbook.sources.tables import check_files, read_table, table_path
 
 MONTHLY_COST_SCHEMA = (
     "claim_year int, claim_month int, claim_count bigint, total_claim_cost decimal(28,2), "
-    "first_load int, last_load int, restated_cost decimal(28,2)"
+    "first_load int, last_load int, restated_cost decimal(28,2), "
+    "loads array<struct<load: int, claim_count: bigint, total_claim_cost: decimal(28,2)>>"
+)
+_FILE_SUMMARY_SCHEMA = (
+    "file struct<file_path: string, file_size: bigint, file_modification_time: timestamp>, "
+    "load int, claim_year int, claim_month int, claim_count bigint, "
+    "total_claim_cost decimal(28,2), first_report timestamp_ntz"
 )
 
 
+def stored_book(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The book that ``merge_policy_changes`` keeps, with cancelled policies as marked rows."""
+    return KeyedTable(spark, output_dir, SCHEMAS["policy_changes"], POLICY_KEY, CHANGE_PRECEDENCE)
+
+
 def merge_policy_changes(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Merge the policy changes into the stored book, and return its live policies.
 
-    The first run starts the book from the booked policies. Later runs may bring any changes, in
-    any order, including those merged before.
+    The first run writes the booked policies with the changes applied. A later run writes only its
+    own winning changes. It may bring any changes, in any order, including those merged before.
     """
-    changes = read_table(spark, input_dir, "policy_changes")
-    book = StoredTable(spark, output_dir, SCHEMAS["policy_changes"])
+    check_files(spark, input_dir, "policy_changes")
+    versions, book = read_table(spark, input_dir, "policy_changes"), stored_book(spark, output_dir)
     if not book.current():
-        book.replace(as_booked(read_table(spark, input_dir, "policies")))
-    book.replace(merge_changes(book.read(), changes))
+        check_files(spark, input_dir, "policies")
+        versions = versions.unionByName(as_booked(read_table(spark, input_dir, "policies")))
+    book.upsert(versions)
     return live_policies(book.read())
 
 
 def refresh_monthly_claim_cost(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Merge each new load of claims, one per year of reporting, into the stored monthly cost.
+    """Merge each new or grown load of claims, one per year of reporting, into the monthly cost.
 
-    A load is published together with the list of loads applied. One that is offered again is
-    skipped, and the claims of earlier loads are never needed again. One scan summarises all the
-    pending loads.
+    Only files that no earlier run has read are scanned. A load is published together with the list
+    of loads applied. One that is offered again unchanged is skipped, one that has grown replaces
+    its earlier figures, and one whose files are all gone stays as it is. A load that has lost only
+    some of its claims stops the job.
     """
-    claims = read_table(spark, input_dir, "claims")
     table = StoredTable(spark, output_dir, MONTHLY_COST_SCHEMA)
-    applied = table.notes().get("loads", [])
-    load = F.year("reported_at")
-    pending = materialize(summarise_loads(claims.where(~load.isin(applied)), load))
-    for year in sorted(pending.agg(F.collect_set("first_load")).first()[0]):
-        applied = sorted([*applied, year])
-        arrived = pending.where(F.col("first_load") == year)
-        table.replace(merge_loads(table.read(), arrived), notes={"loads": applied})
-    return table.read()
+    applied = table.notes().get("extents", {})
+    by_file = _file_summaries(spark, table_path(input_dir, "claims"), f"{output_dir}/files")
+    offered = materialize(add_up_summaries(by_file, ["load"]))
+    for year, extent in _extents(offered).items():
+        held = applied.get(str(year))
+        if held and (extent["claims"] < held["claims"] or extent["first"] > held["first"]):
+            raise ValueError(f"the load of {year} must be offered whole or not at all")
+        if extent != held:
+            applied[str(year)] = extent
+            notes = {"loads": sorted(map(int, applied)), "extents": applied}
+            table.replace(merge_load(table.read(), offered, year), notes=notes)
+    return table.read().drop("loads")
 
 
 def summarise_claimants(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Store one sketch of the claimants per month, and estimate every period from those."""
     sketches = monthly_claimant_sketches(read_table(spark, input_dir, "claims"))
     return claimant_estimates(publish_table(sketches, output_dir))
+
+
+def _file_summaries(spark: SparkSession, claims_path: str, root: str) -> DataFrame:
+    """The monthly figures of each claim file that is there now. Known files are only listed."""
+    table = StoredTable(spark, root, _FILE_SUMMARY_SCHEMA)
+    file = F.struct(*(f"_metadata.{name}" for name in table.schema["file"].dataType.names))
+    present = spark.read.format("binaryFile").load(claims_path).select(file.alias("file"))
+    summaries = table.read().join(present, "file", "left_semi")
+    unread = present.join(table.read(), "file", "left_anti").select("file.file_path").collect()
+    if not unread:
+        return summaries
+    paths = [unquote(row.file_path) for row in unread]
+    check_every_file(spark, paths, "claims")
+    claims = spark.read.schema(SCHEMAS["claims"]).parquet(*paths)
+    labelled = claims.withColumns({"file": file, "load": F.year("reported_at")})
+    table.replace(summaries.unionByName(summarise_loads(labelled, ["file", "load"])))
+    return table.read()
+
+
+def _extents(summaries: DataFrame) -> dict[int, dict[str, Any]]:
+    """Per load, oldest first: its claims, its first report and a checksum of its figures."""
+    rows = summaries.groupBy("load").agg(
+        F.struct(
+            F.sum("claim_count").alias("claims"),
+            F.min("first_report").cast("string").alias("first"),
+            F.bit_xor(F.xxhash64(*CLAIM_MONTH, "claim_count", "total_claim_cost")).alias("sum"),
+        )
+    )
+    return {load: extent.asDict() for load, extent in sorted(rows.collect())}

@@ -26,35 +26,43 @@ def monthly_claim_cost(claims: DataFrame) -> DataFrame:
     return months.agg(total("claim_amount").alias("total_claim_cost")).orderBy(*CLAIM_MONTH)
 
 
-def summarise_loads(claims: DataFrame, load: Column) -> DataFrame:
-    """One row per load and claim month, in the shape that ``merge_loads`` keeps."""
-    return (
-        with_calendar(claims, "claim_date", "claim")
-        .groupBy(*CLAIM_MONTH, load.alias("first_load"))
-        .agg(
-            F.count("*").alias("claim_count"),
-            total_or_zero("claim_amount").alias("total_claim_cost"),
-        )
-        .withColumns({"last_load": F.col("first_load"), "restated_cost": F.lit(0).cast(TOTAL)})
+def summarise_loads(claims: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The claims, their cost and the first report per claim month and the columns ``by``."""
+    single = {
+        "claim_count": F.lit(1),
+        "total_claim_cost": F.col("claim_amount"),
+        "first_report": F.col("reported_at"),
+    }
+    return add_up_summaries(with_calendar(claims, "claim_date", "claim").withColumns(single), by)
+
+
+def add_up_summaries(summaries: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Coarser summaries from finer ones."""
+    return summaries.groupBy(*by, *CLAIM_MONTH).agg(
+        F.sum("claim_count").alias("claim_count"),
+        total_or_zero("total_claim_cost").alias("total_claim_cost"),
+        F.min("first_report").alias("first_report"),
     )
 
 
-def merge_loads(held: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Add summarised loads to a monthly table; the order in which loads come doesn't matter.
+def merge_load(held: DataFrame, summaries: DataFrame, load: int) -> DataFrame:
+    """Put one load into a monthly table, in place of any figures that it had for that load.
 
-    ``restated_cost`` is the part of a month's cost that came after its first load.
+    Each month lists what its ``loads`` gave, so their order doesn't matter. ``restated_cost`` is
+    the part of a month's cost that came after its first load.
     """
-    cost = F.col("total_claim_cost")
-    first_cost = F.min_by(cost - F.col("restated_cost"), "first_load")
+    cost, share = F.col("total_claim_cost"), ["load", "claim_count", "total_claim_cost"]
+    others = held.select(*CLAIM_MONTH, F.inline("loads")).where(F.col("load") != load)
     return (
-        held.unionByName(arrived)
+        others.unionByName(summaries.where(F.col("load") == load).select(*CLAIM_MONTH, *share))
         .groupBy(*CLAIM_MONTH)
         .agg(
             F.sum("claim_count").alias("claim_count"),
             total(cost).alias("total_claim_cost"),
-            F.min("first_load").alias("first_load"),
-            F.max("last_load").alias("last_load"),
-            (total(cost) - first_cost).cast(TOTAL).alias("restated_cost"),
+            F.min("load").alias("first_load"),
+            F.max("load").alias("last_load"),
+            (total(cost) - F.min_by(cost, "load")).cast(TOTAL).alias("restated_cost"),
+            F.sort_array(F.collect_list(F.struct(*share))).alias("loads"),
         )
     )
 
