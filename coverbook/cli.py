@@ -13,10 +13,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.assumptions import plan_from_json, product_from_json, rules_from_json
-from coverbook.jobs import intake, planning, publishing, reports, scoring, upkeep
+from coverbook.jobs import closing, intake, planning, publishing, reports, scoring, upkeep
 from coverbook.plans.catalog import named_queries
 from coverbook.session import build_session
-from coverbook.sources.outputs import publish_table
+from coverbook.sources.outputs import Output, publish_table
 from coverbook.sources.schemas import SchemaMismatchError
 from coverbook.streaming.amendments import ClaimThenCancel, LatestTerms
 from coverbook.streaming.base import FILES_PER_BATCH, StreamJob
@@ -27,6 +27,7 @@ from coverbook.streaming.orders import WrittenPremium
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "reports": reports.run_portfolio_reports,
+    "close": closing.close_books,
     "plan-book": planning.build_policy_book,
     "rule-claims": planning.build_rule_claims,
     "plan-reports": planning.run_planned_book_reports,
@@ -38,6 +39,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "policy-ledger": publishing.publish_policy_ledger,
     "claim-ledger": publishing.publish_claim_ledger,
     "policy-history": publishing.publish_policy_history,
+    "policy-months": publishing.publish_policy_months,
     "export-claims": publishing.export_claim_csv,
     "import-claims": publishing.import_claim_csv,
     "fit-propensity": scoring.fit_claim_propensity,
@@ -76,14 +78,30 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    spark = build_session(master=args.master)
+    if args.command == "versions":
+        _print_versions(Output(spark, args.output), superseded=True)
+        return 0
     try:
-        args.run(build_session(master=args.master), args).show(args.show, truncate=False)
+        args.run(spark, args).show(args.show, truncate=False)
     except (AnalysisException, SchemaMismatchError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
+    if args.output:
+        _print_versions(Output(spark, args.output))
     return 0
 
 
+def _print_versions(output: Output, superseded: bool = False) -> None:
+    """Name the folders of an output, and of the outputs directly inside it."""
+    inner = (f"{output.root}/{name}" for name in sorted(output.files.names(output.root)))
+    for each in (output, *(Output(output.spark, folder) for folder in inner)):
+        for version in each.current():
+            print(f"current\t{version.folder}")
+        for folder in each.superseded() if superseded else []:
+            print(f"superseded\t{folder}")
+
+
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     result = named_queries()[args.name](spark, args.input)
     return publish_table(result, args.output) if args.output else result
@@ -107,6 +125,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the ready-made queries")
 
+    versions = commands.add_parser("versions", help="list an output's current and old folders")
+    versions.add_argument("--output", required=True, help="folder that a job published to")
+    versions.add_argument("--master", help="Spark master, unless spark-submit sets it")
+
     query = commands.add_parser("query", help="run a ready-made query")
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see 'list'")
     _add_run_options(query, _run_query, output_required=False)

@@ -90,6 +90,13 @@ def classify_feed_claims(combined: DataFrame, policies: DataFrame) -> DataFrame:
     return joined.select(*combined.columns, status.alias("status"))
 
 
+def classify_booked_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:
+    """Every booked claim with its ``status``: ``accepted`` unless it has ``no_policy``."""
+    status = F.when(F.col("booked"), ACCEPTED).otherwise("no_policy")
+    joined = salted_join(claims, _booked_keys(policies), POLICY_KEY, "left")
+    return joined.select(*claims.columns, status.alias("status"))
+
+
 def _lacks_key() -> Column:
     return F.col("customer_id").isNull() | F.col("vehicle_id").isNull()
 

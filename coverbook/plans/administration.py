@@ -5,12 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.distributed.scratch import scratch_folder
-from coverbook.jobs import intake, publishing, upkeep
+from coverbook.jobs import closing, intake, publishing, upkeep
 from coverbook.operators import amendments, quality
 from coverbook.operators.intake import FEED_COLUMNS, combine_feeds
 from coverbook.sources.tables import read_book, read_claim_feeds, read_table, read_tables
 
 
+def valuation_close_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report per tenure on the book and claims as they were known at the valuation date."""
+    return closing.close_books(spark, data_dir, scratch_folder(spark, "close"))
+
+
+def policy_month_experience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each policy's exposure, earnings and claims per month, under the terms of each day."""
+    return publishing.publish_policy_months(spark, data_dir, scratch_folder(spark, "months"))
+
+
 def policy_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every policy with its calendar parts, term in days and age at the valuation date."""
     return publishing.publish_policy_ledger(spark, data_dir, scratch_folder(spark, "policy-ledger"))

@@ -1,6 +1,7 @@
 """The command line."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -37,6 +38,16 @@ def test_a_job_takes_its_valuation_date(spark, run, output_dir):
     assert rows_of(StoredTable(spark, output_dir).read())[0][-1] == 10
 
 
+def test_the_current_folder_and_the_superseded_ones_are_named(spark, run, output_dir, capsys):
+    for _ in range(3):
+        assert run("job", "policy-ledger") == 0
+    state, current = capsys.readouterr().out.splitlines()[-1].split("\t")
+    assert (state, spark.read.parquet(current).count()) == ("current", len(HAND_POLICIES))
+    assert cli.main(["versions", "--output", output_dir]) == 0
+    oldest = min(Path(output_dir).iterdir())
+    assert capsys.readouterr().out == f"current\t{current}\nsuperseded\t{oldest}\n"
+
+
 def test_a_plan_takes_its_assumptions_as_json(spark, run, input_dir, output_dir):
     deliver(input_dir, vehicles=[(1, 1), (2, 2)])
     rule = {"claim_type": 2, "cohort": {"tenures": [5]}, "fraction": 1, "salt": "s", "amount": 0.3}

@@ -1,22 +1,28 @@
 """What the batch jobs store, and how they behave when stopped and run again."""
 
 from datetime import date
+from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from coverbook.jobs import intake, planning, publishing, reports, upkeep
+from coverbook.jobs import closing, intake, planning, publishing, reports, upkeep
 from coverbook.plans.catalog import query_sql
 from coverbook.sources.outputs import Output, StoredTable
 from coverbook.sources.schemas import SCHEMAS, SchemaMismatchError, checked
 from coverbook.sources.tables import table_path
 from tests.books import HAND_CLAIMS, HAND_POLICIES, awkward_book
 from tests.helpers import (
+    arrow_table,
     assert_same_table,
     deliver,
     in_parts,
+    plan_of,
     rows_of,
     run_sql,
+    spoil,
     stop_before_publishing,
 )
 
@@ -49,6 +55,36 @@ def test_a_mismatched_input_stops_a_job_before_it_writes(spark, input_dir, outpu
     assert not Path(output_dir).exists()
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "column"),
+    [
+        (publishing.publish_policy_ledger, "policies", "premium"),
+        (publishing.publish_claim_ledger, "claims", "claim_date"),
+        (reports.run_portfolio_reports, "claims", "vehicle_id"),
+        (intake.take_in_orders, "policy_orders", "received_at"),
+        (intake.take_in_claim_feeds, "term_claim_feed", "claim_date"),
+        (intake.take_in_claim_feeds, "defect_claim_feed", "claim_amount"),
+        (upkeep.merge_policy_changes, "policy_changes", "cancelled"),
+        (upkeep.refresh_monthly_claim_cost, "claims", "claim_amount"),
+    ],
+)
+def test_one_drifted_file_stops_a_job(spark, input_dir, output_dir, job, table, column):
+    folder = table_path(deliver(input_dir, **BOOK), table)
+    drifted = arrow_table(SCHEMAS[table], BOOK[table][:1]).rename_columns({column: "renamed"})
+    pq.write_table(drifted, f"{folder}/part-9999.parquet")
+    with pytest.raises(SchemaMismatchError, match=f"^{table}: {column} is missing in .*9999[^;]*$"):
+        job(spark, input_dir, output_dir)
+    assert not Path(output_dir).exists()
+
+
+def test_one_file_with_another_type_stops_a_job(spark, input_dir, output_dir):
+    folder = table_path(deliver(input_dir, policies=HAND_POLICIES), "policies")
+    drifted = arrow_table(SCHEMAS["policies"], HAND_POLICIES[:1]).set_column(6, "premium", [[1.5]])
+    pq.write_table(drifted, f"{folder}/part-9999.parquet")
+    with pytest.raises(SchemaMismatchError, match="type of a column"):
+        publishing.publish_policy_ledger(spark, input_dir, output_dir)
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -57,6 +93,7 @@ def test_a_mismatched_input_stops_a_job_before_it_writes(spark, input_dir, outpu
         publishing.publish_policy_ledger,
         publishing.publish_claim_ledger,
         publishing.publish_policy_history,
+        publishing.publish_policy_months,
     ],
 )
 def test_a_rerun_replaces_the_table(spark, tmp_path, output_dir, job):
@@ -125,10 +162,10 @@ def test_changes_merge_in_any_order_and_more_than_once(spark, tmp_path, input_di
         for day, changes in enumerate(in_parts(BOOK["policy_changes"], 2))
     )
     upkeep.merge_policy_changes(spark, first, output_dir)
-    old_book = rows_of(StoredTable(spark, output_dir).read())
+    old_book = rows_of(upkeep.stored_book(spark, output_dir).read())
     with stop_before_publishing(output_dir):
         upkeep.merge_policy_changes(spark, second, output_dir)
-    assert rows_of(StoredTable(spark, output_dir).read()) == old_book
+    assert rows_of(upkeep.stored_book(spark, output_dir).read()) == old_book
 
     upkeep.merge_policy_changes(spark, second, output_dir)
     merged = upkeep.merge_policy_changes(spark, first, output_dir)
@@ -136,12 +173,26 @@ def test_changes_merge_in_any_order_and_more_than_once(spark, tmp_path, input_di
     assert_same_table(merged.toArrow(), expected)
 
 
+def test_the_book_is_written_once_and_a_later_merge_adds_only_its_winners(spark, tmp_path):
+    output_dir, book = str(tmp_path / "book"), upkeep.stored_book(spark, tmp_path / "book")
+    upkeep.merge_policy_changes(spark, deliver(tmp_path / "first", **BOOK), output_dir)
+    (base,) = book.current()
+    assert len(list(Path(output_dir).iterdir())) == 1
+
+    changes = [(9_000 + day, 0, 0, f"2030-01-0{day}", False, day) for day in (2, 3, 1)]
+    later = deliver(tmp_path / "later", policy_changes=changes)
+    merged = upkeep.merge_policy_changes(spark, later, output_dir)
+    assert book.current()[0] == base and spark.read.parquet(book.folder()).count() == 1
+    assert rows_of(merged.where("last_change_id >= 9000"), "tenure_years") == [(3,)]
+    assert "SortMergeJoin" not in plan_of(merged)
+
+
 def test_the_refresh_resumes_without_the_claims_of_applied_loads(spark, tmp_path, output_dir):
     everything = deliver(tmp_path / "all", claims=BOOK["claims"])
-    with stop_before_publishing(output_dir, after=2):
+    with stop_before_publishing(f"{output_dir}/0", after=2):
         upkeep.refresh_monthly_claim_cost(spark, everything, output_dir)
     output = Output(spark, output_dir)
-    assert output.notes() == {"loads": [2023, 2024]}
+    assert output.notes()["loads"] == [2023, 2024]
 
     recent = [claim for claim in BOOK["claims"] if claim[5].year >= 2024]
     upkeep.refresh_monthly_claim_cost(spark, deliver(tmp_path / "new", claims=recent), output_dir)
@@ -157,3 +208,63 @@ def test_a_missed_load_can_be_applied_later(spark, tmp_path, input_dir, output_d
     deliver(input_dir, claims=BOOK["claims"])
     refreshed = upkeep.refresh_monthly_claim_cost(spark, input_dir, output_dir)
     assert_same_table(refreshed.toArrow(), run_sql(SQL["monthly_claim_cost_refresh"], input_dir))
+
+
+def test_a_grown_load_is_completed_without_reading_earlier_files(spark, tmp_path, output_dir):
+    folder = tmp_path / "claims in"
+    for part in in_parts(sorted(BOOK["claims"], key=lambda claim: claim[5]), 3):
+        deliver(folder, claims=part)
+        refreshed = upkeep.refresh_monthly_claim_cost(spark, str(folder), output_dir)
+        for file in folder.glob("*/*.parquet"):
+            spoil(file)
+    everything = deliver(tmp_path / "all", claims=BOOK["claims"])
+    assert_same_table(refreshed.toArrow(), run_sql(SQL["monthly_claim_cost_refresh"], everything))
+    written = sorted(Path(output_dir).rglob("*"))
+    upkeep.refresh_monthly_claim_cost(spark, str(folder), output_dir)
+    assert sorted(Path(output_dir).rglob("*")) == written
+
+
+def test_a_part_of_an_applied_load_is_refused(spark, tmp_path, output_dir):
+    def refresh(name, claims):
+        folder = deliver(tmp_path / name, claims=claims)
+        upkeep.refresh_monthly_claim_cost(spark, folder, output_dir)
+
+    refresh("whole", HAND_CLAIMS)
+    with pytest.raises(ValueError, match="2026 must be offered whole"):
+        refresh("part", HAND_CLAIMS[:3])
+
+
+def test_a_close_uses_what_was_known_and_leaves_other_closes_alone(spark, input_dir, output_dir):
+    in_time, too_late = "2026-02-28 23:59:59", "2026-03-01 00:00"
+    deliver(
+        input_dir,
+        policies=HAND_POLICIES[:3],
+        policy_orders=[
+            (1, 50, 50, 1, "2025-01-01", in_time),
+            (2, 50, 50, 2, "2025-01-01", too_late),
+            (3, 51, 51, 9, "2025-01-01", in_time),
+            (4, 52, 52, 1, "2026-03-01", in_time),
+        ],
+        policy_changes=[(1, 2, 2, in_time, True), (2, 3, 3, too_late, True)],
+        claims=[(3, 3, None, 70, 1, in_time), (2, 2, None, 5, 1, in_time), HAND_CLAIMS[2]],
+        defect_claim_feed=[(3, 3, 70, "2025-07-07", 1, in_time), (1, 1, 9, None, 1, too_late)],
+        term_claim_feed=[(50, 50, "soon", 9, 2, in_time)],
+    )
+    earlier = rows_of(closing.close_books(spark, input_dir, output_dir, date(2024, 1, 1)))
+    with stop_before_publishing(output_dir):
+        closing.close_books(spark, input_dir, output_dir)
+    report = closing.close_books(spark, input_dir, output_dir)
+
+    # The new policy has earned 58 of its 365 days, and the third policy 236 of its 1,095.
+    assert rows_of(report.drop("earned_loss_ratio")) == [
+        (1, 2, 0, 200, Decimal("115.89"), Decimal("84.11"), 0, 10_000),
+        (3, 1, 2, 300, Decimal("64.65"), Decimal("235.35"), 140, 0),
+    ]
+    close = partial(stored, spark, f"{output_dir}/2026-02-28")
+    assert rows_of(close("policies"), "customer_id") == [(1,), (3,), (50,)]
+    assert rows_of(close("claims"), "feed", "claim_amount") == [(None, 70), ("defect", 70)]
+    assert rows_of(close("rejected_orders"), "order_id", "status") == [(3, "bad_tenure")]
+    rejected = rows_of(close("rejected_claims"), "customer_id", "status")
+    assert rejected == [(2, "no_policy"), (50, "bad_date")]
+    assert rows_of(stored(spark, f"{output_dir}/2024-01-01", "report")) == earlier
+    assert earlier == [(1, 1, 0, 100, 0, 100, 0, None, 10_000)]
