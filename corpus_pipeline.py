@@ -7,14 +7,20 @@ lost executor costs at most a part of one stage.
 
 from __future__ import annotations
 
+import argparse
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coverbook.distributed.scratch import staged
+from coverbook.distributed.scratch import staged, temporary_table
 from coverbook.llm import language, mixing, packing
 from coverbook.llm.boilerplate import remove_boilerplate
-from coverbook.llm.documents import read_documents
+from coverbook.llm.documents import WORD, read_documents
 from coverbook.llm.near_copies import drop_near_copies
 from coverbook.llm.queries import SOURCE_WEIGHTS
+from coverbook.session import build_session
+from coverbook.sources.outputs import Output, publish_table
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -29,8 +35,13 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more sources share. Every row stays, a null text as null."""
-    return remove_boilerplate(docs.select(DOCUMENT_COLUMNS)).select(DOCUMENT_COLUMNS)
+    """Remove the lines that ten or more sources share, and the documents that had no others.
+
+    Every other row stays, repeated or not, and a null text as null.
+    """
+    was_emptied = (F.col("removed_lines") > 0) & ~F.col("text").rlike(WORD)
+    cleaned = remove_boilerplate(docs.select(DOCUMENT_COLUMNS))
+    return cleaned.where(~was_emptied).select(DOCUMENT_COLUMNS)
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,8 +76,28 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``. An empty corpus gives an empty result."""
+    """Apply all stages to the documents in ``sf_dir``. An empty corpus gives an empty result.
+
+    What a stage wrote is removed as soon as the next one has finished with it.
+    """
+    *earlier, (last_name, last_stage) = STAGES
     docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name)
-    return docs
+    with ExitStack() as held:
+        for name, stage in earlier:
+            with held.pop_all():
+                docs = held.enter_context(temporary_table(stage(spark, docs, sf_dir), name))
+        return staged(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and publish its result."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="folder to publish the packed pieces to")
+    args, spark = parser.parse_args(), build_session("corpus-pipeline")
+    publish_table(run(spark, args.input), args.output)
+    print(Output(spark, args.output).folder())
+
+
+if __name__ == "__main__":
+    main()
