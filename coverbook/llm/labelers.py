@@ -174,7 +174,7 @@ def candidates(text: Column) -> Column:
         searches.setdefault(kind.trigger, []).append(_matches(text, index))
     found = (F.when(text.rlike(trigger), F.concat(*spans)) for trigger, spans in searches.items())
     matches = F.flatten(F.filter(F.array(*found), lambda spans: spans.isNotNull()))
-    return F.transform(matches, _judged)
+    return F.transform(matches, _with_votes)
 
 
 def _matches(text: Column, kind: int) -> Column:
@@ -202,7 +202,7 @@ def _matches(text: Column, kind: int) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
 
 
-def _judged(match: Column) -> Column:
+def _with_votes(match: Column) -> Column:
     return F.struct(
         *(match[name].alias(name) for name in ("kind", "start", "end")),
         _votes(match).alias("votes"),

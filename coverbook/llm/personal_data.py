@@ -106,8 +106,7 @@ def train(docs: DataFrame, feature_buckets: int = FEATURE_BUCKETS) -> SpanClassi
 
     Only counts are collected: one per combination of kind and votes, and one per feature bucket.
     """
-    # An inner explode would search each text twice, first to see whether it has any span.
-    found = docs.select(F.explode_outer(candidates(text_or_empty())).alias("span")).dropna()
+    found = docs.select(F.explode(candidates(text_or_empty())).alias("span"))
     span = F.col("span")
     with temporary_table(found, "candidate-spans") as spans:
         ballots = spans.groupBy("span.kind", "span.votes").count().collect()

@@ -1,11 +1,13 @@
 """Each stage of the corpus pipeline takes effect, on what the stage before it kept."""
 
 from collections import Counter
+from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 import corpus_pipeline
-from coverbook.distributed.scratch import staged
 from tests.llm.corpus import (
     COLUMNS,
     document,
@@ -33,19 +35,24 @@ def stages(spark, tmp_path_factory):
         document(100, "1234 ### 5678"),
         # A near copy only once the original has lost its footer.
         document(101, edited(CLEAN[0], 2, 1)),
+        document(102, f"{FOOTER}\n"),
         *odd_rows(),
     ]
-    docs, written = with_clashing_columns(documents(spark, rows)), {}
+    folder = stored(with_clashing_columns(documents(spark, rows)), tmp_path_factory.mktemp("in"))
+    inputs, files = [], []
 
-    def recording(result, name):
-        written[name] = staged(result, name)
-        return written[name]
+    def recorded(stage, spark, docs, sf_dir):
+        inputs.append(docs.collect())
+        files.append(Path(urlparse(docs.inputFiles()[0]).path))
+        return stage(spark, docs, sf_dir)
 
+    recording = {name: partial(recorded, stage) for name, stage in corpus_pipeline.STAGES}
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(corpus_pipeline, "staged", recording)
-        corpus_pipeline.run(spark, stored(docs, tmp_path_factory.mktemp("corpus")))
-    assert all(result.columns == COLUMNS for result in list(written.values())[:-1])
-    return {name: result.collect() for name, result in written.items()}
+        patch.setattr(corpus_pipeline, "STAGES", recording.items())
+        packed = corpus_pipeline.run(spark, folder).collect()
+    assert all(list(rows[0].asDict()) == COLUMNS for rows in inputs[1:])
+    assert [file.exists() for file in files] == [True, False, False, False, False]
+    return dict(zip(recording, [*inputs[1:], packed]))
 
 
 def ids(rows):
@@ -54,11 +61,11 @@ def ids(rows):
 
 def test_texts_without_a_language_go(stages):
     lettered = Counter(row[0] for row in odd_rows() if split(row[1]))
-    assert ids(stages["language_id"]) == Counter([*CLEAN, 101]) + lettered
+    assert ids(stages["language_id"]) == Counter([*CLEAN, 101, 102]) + lettered
 
 
-def test_the_footer_goes_and_no_document(stages):
-    assert ids(stages["line_dedup"]) == ids(stages["language_id"])
+def test_the_footer_goes_and_the_document_that_had_nothing_else(stages):
+    assert ids(stages["line_dedup"]) + Counter([102]) == ids(stages["language_id"])
     assert {row.doc_id: row.text for row in stages["line_dedup"] if row.doc_id in CLEAN} == CLEAN
     assert all(row.n_chars == len(row.text) for row in stages["line_dedup"])
 
