@@ -61,7 +61,7 @@ def _balance(cells: DataFrame) -> DataFrame:
     """Rescale one factor after another until every level reproduces its cost.
 
     A Poisson fit is balanced already, so this usually just checks it. It also settles what that fit
-    can't: the exact zero of a level without claims, and levels too many for the solver.
+    can't: the exact zero of a level without claims.
     """
     for _ in range(MAX_SWEEPS):
         if _is_balanced(cells):

@@ -341,11 +341,12 @@ def test_the_bootstrap_agrees_with_the_formula_and_with_itself(spark, sample, sa
 
 def assert_compound_poisson(row, means, unit=1):
     """Compare with the exact distribution of amounts, in whole units, that recur at these means."""
-    rates = np.zeros(2**21)
+    expected_cost = sum(amount * mean for amount, mean in means)
+    rates = np.zeros(2 ** max(16, round(1.5 * expected_cost / unit).bit_length()))
     np.add.at(rates, [round(amount / unit) for amount, _ in means], [mean for _, mean in means])
     at_most = np.fft.irfft(np.exp(np.fft.rfft(rates) - rates.sum())).cumsum()
     assert row["expected_claims"] == approx(rates.sum())
-    assert row["expected_cost"] == approx(sum(amount * mean for amount, mean in means))
+    assert row["expected_cost"] == approx(expected_cost)
     for name, shares in {"p50": (0.46, 0.54), "p90": (0.88, 0.92), "p99": (0.983, 0.996)}.items():
         low, high = (unit * np.argmax(at_most >= share) for share in shares)
         assert low <= row[f"cost_{name}"] <= high, (row["scope"], name)
