@@ -102,7 +102,7 @@ def estimate_similarity(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
 
 
 def screen(batches: Batches, likeness: Likeness) -> Batches:
-    """For each set of each ``tile``, the blocks that hold a plausible partner of another label."""
+    """For each set of each ``tile``, the blocks with a plausible partner of another ``side``."""
     tiles = groups(batches, "tile")
     return gathered(part for tile in tiles for part in _screen_tile(tile, likeness))
 
@@ -125,9 +125,9 @@ def _minima(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
     return least
 
 
-def _plausible(members: pa.RecordBatch, likeness: Likeness) -> np.ndarray:
+def _plausible(members: pa.RecordBatch, labels: np.ndarray, likeness: Likeness) -> np.ndarray:
     """Which pairs differ in label and, by their sizes and signatures, may be near copies."""
-    labels, sizes = members["label"].to_numpy(), members["n_shingles"].to_numpy()
+    sizes = members["n_shingles"].to_numpy()
     planes = bit_planes(members["signature"], likeness.bits)
     pairs = np.zeros((len(labels), len(labels)), bool)
     # Each such pair has a member outside any one label. If one has a majority, it is the median.
@@ -144,7 +144,7 @@ def _plausible(members: pa.RecordBatch, likeness: Likeness) -> np.ndarray:
 
 
 def _screen_tile(tile: pa.RecordBatch, likeness: Likeness) -> Iterator[dict[str, np.ndarray]]:
-    rows, partners = np.nonzero(_plausible(tile, likeness))
+    rows, partners = np.nonzero(_plausible(tile, tile["side"].to_numpy(), likeness))
     if len(rows):
         blocks, block_of = np.unique(tile["block"].to_numpy(), return_inverse=True)
         wanted = np.zeros((len(tile), len(blocks)), bool)
@@ -160,7 +160,7 @@ def _screen_tile(tile: pa.RecordBatch, likeness: Likeness) -> Iterator[dict[str,
 def _confirm_cell(cell: pa.RecordBatch, likeness: Likeness) -> dict[str, np.ndarray]:
     labels = cell["label"].to_numpy()
     _, first_rows, label_of = np.unique(labels, return_index=True, return_inverse=True)
-    roots, plausible = first_rows[label_of], np.triu(_plausible(cell, likeness))
+    roots, plausible = first_rows[label_of], np.triu(_plausible(cell, labels, likeness))
     if plausible.any():
         sets = shingle_sets(cell["text"], likeness.shingle_words)
         sizes = np.array([len(shingles) for shingles in sets])

@@ -7,12 +7,15 @@ never listed, and no bucket is cut short:
 1. Each set is compared with its leader, the most central set of its buckets, and with a block of
    that leader's other followers. This ties a huge group of copies together in linear time, and
    gives sets that are known to be connected one label.
-2. Buckets that still hold several labels are cut into tiles of bounded size, which screen all the
-   remaining pairs by signature. The sets that pass meet block against block for the exact test.
+2. All remaining pairs are screened by signature, in tiles of bounded size: those of one leader but
+   different labels once, and those of different leaders in each bucket that they share. The sets
+   that pass meet block against block for the exact test.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +37,8 @@ _SKETCHES = (
     "key struct<doc_id: long, text_hash: long>, n_shingles long, digest binary, signature binary,"
     " buckets array<long>"
 )
+# Tables of one row per document are cheap to sample, so even smallish groups of copies are salted.
+_group_join = partial(salted_join, hot_key_rows=1_000)
 
 
 def mark_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -56,11 +61,11 @@ def mark_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
             links = _links(candidates, likeness)
 
     roots = component_roots(links, "set_id", "label").toDF("set_id", "root")
-    rooted = salted_join(rows, roots, ["set_id"], "left")
+    rooted = _group_join(rows, roots, ["set_id"], "left")
     rooted = staged(rooted.withColumn("root", F.coalesce("root", "set_id")), "components")
     smallest = rooted.groupBy("root").agg(F.min("key.doc_id").alias("component_id"))
     kept = F.col("key.doc_id").eqNullSafe(F.col("component_id"))
-    return salted_join(rooted, smallest, ["root"]).select(
+    return _group_join(rooted, smallest, ["root"]).select(
         "key.doc_id", "n_shingles", "component_id", kept.alias("kept"), "key"
     )
 
@@ -77,7 +82,7 @@ def _with_set_ids(sketches: DataFrame) -> DataFrame:
         .groupBy("digest")
         .agg(F.min("row_id").alias("first_id"))
     )
-    return salted_join(sketches, firsts, ["digest"], "left").select(
+    return _group_join(sketches, firsts, ["digest"], "left").select(
         "key", "n_shingles", "row_id", F.coalesce("first_id", "row_id").alias("set_id")
     )
 
@@ -111,47 +116,54 @@ def _links(candidates: DataFrame, likeness: Likeness) -> DataFrame:
     """Edges from ``set_id`` to ``label`` that connect exactly what the near copies connect."""
     followers = staged(_followers(candidates), "followers")
     seats = (
-        followers.where(~F.col("alone"))
+        _with_blocks(followers, ["leader"])
+        .where(~F.col("leader_only"))
         .select(F.col("block").alias("cell"), F.explode(F.array("set_id", "leader")))
         .distinct()
         .select("cell", F.col("col").alias("set_id"), F.col("col").alias("label"))
     )
     to_leaders = _confirmed(seats, candidates, likeness)
 
-    labelled = followers.join(to_leaders, "set_id", "left").select(
-        "set_id", "block", F.coalesce("label", "set_id").alias("label")
+    label = F.coalesce("label", "set_id")
+    labelled = followers.join(to_leaders, "set_id", "left").withColumns(
+        {"label": label, "is_stray": label != F.col("leader")}
     )
+    # A few strays in blocks of their own cost the other followers only a few more cells.
+    blocked = _with_blocks(staged(labelled, "labels"), ["leader", "is_stray"])
     sketches = candidates.select("set_id", "buckets", "n_shingles", "signature")
-    with temporary_table(labelled.join(sketches, "set_id"), "labelled-sets") as sets:
+    with temporary_table(blocked.join(sketches, "set_id"), "labelled-sets") as sets:
         return to_leaders.union(_confirmed(_contested(sets, likeness), candidates, likeness))
 
 
 def _followers(candidates: DataFrame) -> DataFrame:
-    """Each set's ``leader``, its ``block`` among the followers, and whether it is ``alone``."""
+    """Each set's ``leader``: the set that is most often the most central one of its buckets."""
     members = _members(candidates, "centrality")
     pivots = members.groupBy("bucket").agg(
         F.max(F.struct("centrality", "set_id"))["set_id"].alias("pivot")
     )
-    led = (
+    return (
         salted_join(_members(candidates, "bytes"), pivots, ["bucket"])
         .groupBy("set_id", "bytes")
         .agg(F.mode("pivot", deterministic=True).alias("leader"))
     )
-    led = staged(led, "leaders")
-    is_follower = F.col("set_id") != F.col("leader")
-    parties = led.groupBy("leader").agg(
+
+
+def _with_blocks(followers: DataFrame, party: list[str]) -> DataFrame:
+    """Deal the sets of each party into blocks, as many as keep them within both bounds."""
+    parties = followers.groupBy(*party).agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("bytes") / BLOCK_BYTES)).alias("blocks"),
-        (~F.bool_or(is_follower)).alias("alone"),
-    )
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("set_id"), "blocks"))
-    return salted_join(led, parties, ["leader"]).select(
-        "set_id", "leader", "alone", block.alias("block")
+        F.bool_and(F.col("set_id") == F.col("leader")).alias("leader_only"),
     )
+    block = F.xxhash64(*party, F.pmod(F.xxhash64("set_id"), "blocks"))
+    return _group_join(followers, parties, party).withColumn("block", block)
 
 
 def _contested(sets: DataFrame, likeness: Likeness) -> DataFrame:
     """Seat each set in one cell for every block in which it has a plausible partner."""
-    tiles = _tiles(_members(sets, "label")).join(sets.drop("buckets"), "set_id")
+    across_leaders = _members(sets, "leader").withColumnRenamed("leader", "side")
+    within = sets.select("set_id", F.col("label").alias("side"), F.col("leader").alias("bucket"))
+    sketches = sets.select("set_id", "block", "n_shingles", "signature")
+    tiles = _tiles(across_leaders.unionByName(within)).join(sketches, "set_id")
     requests = map_batches(
         tiles.repartition("tile").sortWithinPartitions("tile"),
         minhash.screen,
@@ -164,32 +176,32 @@ def _contested(sets: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    """Place the members of each bucket in tiles, so that any two of unequal label share one.
+    """Place the members of each bucket in tiles, so that any two of unequal ``side`` share one.
 
     A small bucket is one tile. A large one is cut into chunks, and a tile is a pair of chunks. The
-    commonest label has chunks of its own, which need not meet each other.
+    commonest side has chunks of its own, which need not meet each other.
     """
     size = F.sum("count")
     settled = F.when(size > CHUNK_SETS, F.max("count")).otherwise(0)
     mixed = (
-        members.groupBy("bucket", "label")
+        members.groupBy("bucket", "side")
         .count()
         .groupBy("bucket")
         .agg(
-            F.count("*").alias("labels"),
-            F.max(F.struct("count", "label"))["label"].alias("commonest"),
+            F.count("*").alias("sides"),
+            F.max(F.struct("count", "side"))["side"].alias("commonest"),
             F.ceil((size - settled) / CHUNK_SETS).alias("open_chunks"),
             F.ceil(settled / CHUNK_SETS).alias("settled_chunks"),
         )
-        .where(F.col("labels") > 1)
+        .where(F.col("sides") > 1)
     )
     opened, closed, draw = F.col("open_chunks"), F.col("settled_chunks"), F.xxhash64("set_id")
-    is_settled = (F.col("label") == F.col("commonest")) & (closed > 0)
+    is_settled = (F.col("side") == F.col("commonest")) & (closed > 0)
     chunk = F.when(is_settled, opened + F.pmod(draw, closed)).otherwise(F.pmod(draw, opened))
     partners = span(0, F.when(is_settled, opened).otherwise(opened + closed) - 1)
     tile = F.xxhash64("bucket", F.least(chunk, "partner"), F.greatest(chunk, "partner"))
     placed = salted_join(members, mixed, ["bucket"]).withColumn("partner", F.explode(partners))
-    return placed.select(tile.alias("tile"), "set_id")
+    return placed.select(tile.alias("tile"), "set_id", "side")
 
 
 def _confirmed(seats: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
