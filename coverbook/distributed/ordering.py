@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType
 
 from coverbook.distributed.cluster import shuffle_partitions
 from coverbook.distributed.scratch import materialize
+from coverbook.functions.draws import uniform
 from coverbook.functions.numbers import ColumnOrName, as_column, or_zero
 
 ROWS_PER_SLICE = 50_000
@@ -183,15 +184,22 @@ def with_sequence(
 
 
 def with_range(
-    frame: DataFrame, order_by: Sequence[ColumnOrName], name: str, rows_per_range: int
+    frame: DataFrame,
+    order_by: Sequence[ColumnOrName],
+    name: str,
+    rows_per_range: int,
+    sample_by: str | None = None,
 ) -> DataFrame:
     """Number ascending ranges of the sort order, cut at sampled splitters.
 
     The splitters are collected and become part of the plan, so the sort keys must be short. Rows
     with equal keys share a range. There are at most about three ranges per shuffle partition.
+
+    If the keys are costly, name a cheap column that tells rows apart as ``sample_by``. The sample
+    is then drawn from that, before the keys are computed.
     """
     position = _position(F.lit(0), [as_column(key) for key in order_by])
-    sample = _sample_large_groups(frame, position, rows_per_range)
+    sample = _sample_large_groups(frame, position, rows_per_range, sample_by=sample_by)
     if not sample.positions:
         return frame.withColumn(name, F.lit(0))
     return _slicer(frame, position, sample.positions)(frame).withColumnRenamed(_SLICE, name)
@@ -217,15 +225,17 @@ def _sample_large_groups(
     position: Column,
     rows_per_slice: int | None = None,
     row_count: int | None = None,
+    sample_by: str | None = None,
 ) -> _Sample:
     """Draw the candidate cuts. The limit only bounds a sample whose size is a matter of chance."""
     row_count = frame.count() if row_count is None else row_count
     most = MAX_SLICES_PER_PARTITION * shuffle_partitions(frame.sparkSession)
     slices = max(min(row_count // (rows_per_slice or ROWS_PER_SLICE), most), MIN_SLICES)
     wanted = _SAMPLES_PER_SLICE * slices
+    share = wanted / max(row_count, wanted)
+    drawn = frame.where(uniform(sample_by) < share) if sample_by else frame.sample(share, seed=0)
     rows = (
-        frame.sample(wanted / max(row_count, wanted), seed=0)
-        .select(position.alias(_POSITION))
+        drawn.select(position.alias(_POSITION))
         .limit(2 * wanted)
         .orderBy(_POSITION)
         .select(f"{_POSITION}.group", F.to_json(_POSITION, _EXACT_TIMES).alias("position"))
