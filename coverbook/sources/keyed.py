@@ -41,7 +41,10 @@ class KeyedTable(StoredTable):
         return latest_per_key(rows, self.keys, self.order_by)
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
-        """Insert the new keys, and update those for which ``rows`` has a later row."""
+        """Insert the new keys, and update those for which ``rows`` has a later row.
+
+        The rows are counted before they are written, so cache them if they are costly.
+        """
         self.append(rows, number)
 
     def read(self, before: int | None = None) -> DataFrame:

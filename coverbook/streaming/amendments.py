@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.distributed.joins import salted_join
+from coverbook.distributed.scratch import cached
 from coverbook.operators.amendments import (
     CHANGE_PRECEDENCE,
     VERSION_COLUMNS,
@@ -78,8 +79,8 @@ class ClaimThenCancel(StreamJob):
         in_reach = F.col("day").between(earliest_day - self.look_back, latest_day + self.look_back)
         log = self.events.read().where(in_reach)
         nearby = self._events_to_recount(batch, log)
-        recounted = claims_before_cancellation(nearby, self.look_back, sample_from=log)
-        self.matches.upsert(recounted, number)
+        with cached(claims_before_cancellation(nearby, self.look_back, log)) as recounted:
+            self.matches.upsert(recounted, number)
 
     def result(self) -> DataFrame:
         return self.matches.read()
