@@ -55,7 +55,7 @@ def compare_versions(texts: DataFrame, original: str, *versions: str) -> DataFra
 
     Adds ``<column>_fingerprint`` for all of them, and ``<version>_changes`` as described under
     ``compare_fingerprints``, but never null. Columns of these names are replaced and others kept.
-    Each row is judged alone and whole, so repeated rows stay. A null text counts as empty.
+    Each row is taken alone and whole, so repeated rows stay. A null text counts as empty.
     """
     marked = texts.withColumns({f"{c}_fingerprint": fingerprint(c) for c in (original, *versions)})
     changes = {

@@ -230,7 +230,7 @@ def _votes(match: Column) -> Column:
     well_formed = by_kind(lambda kind: kind.well_formed and kind.well_formed(match.value))
     is_placeholder = match.value.rlike(r"(?i)^\W*+(\w)(?:\W*+\1)++$|^123.?45.?6.?789|x{4}")
     return F.array(
-        let(well_formed, lambda verdict: vote(verdict, ~verdict)),
+        let(well_formed, lambda is_valid: vote(is_valid, ~is_valid)),
         vote(False, is_placeholder),
         vote(by_kind(lambda kind: holds(kind.gazetteer)), False),
         vote(False, ~match.value.rlike("[0-9@]|dot") & holds(COMMON_WORDS)),
@@ -240,11 +240,11 @@ def _votes(match: Column) -> Column:
 
 
 def _features(match: Column) -> Column:
-    """The span itself and the words on either side of it, each hashed with its kind."""
+    """Hashes of the span itself and of the words on either side of it."""
     word_before = F.regexp_extract(match.before, r"(\p{L}++)\P{L}*+$", 1)
     word_after = F.regexp_extract(match.after, r"\p{L}++", 0)
     parts = (match.value, word_before, word_after)
-    return F.array(*(F.hash(F.lit(place), match.kind, part) for place, part in enumerate(parts)))
+    return F.array(*(F.hash(F.lit(place), part) for place, part in enumerate(parts)))
 
 
 def _any_of(words: str) -> str:

@@ -95,9 +95,9 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     They are ``und`` and 0 if the text is null or has no letter, or if the model knows no language.
     Every row stays, repeated or not. Columns of these two names are replaced and others kept.
     """
-    verdict = F.col("lang_pred")
+    predicted = F.col("lang_pred")
     return docs.withColumn("lang_pred", _prediction(docs, model)).withColumns(
-        {"lang_pred": verdict["lang_pred"], "score": verdict["score"]}
+        {"lang_pred": predicted["lang_pred"], "score": predicted["score"]}
     )
 
 

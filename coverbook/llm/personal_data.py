@@ -25,7 +25,8 @@ from coverbook.llm.arrays import let, running
 from coverbook.llm.documents import text_or_empty
 from coverbook.llm.labelers import KINDS, LABELERS, candidates
 
-FEATURE_BUCKETS = 2**14
+# Each kind has this many buckets of its own, so that no kind learns from another by collision.
+FEATURE_BUCKETS = 2**12
 # The chance that a span is personal data if no labeler votes for it, before any votes against.
 UNBACKED_CHANCE = 0.05
 
@@ -96,7 +97,7 @@ class SpanClassifier:
         weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
 
         def add(total: Column, feature: Column) -> Column:
-            return total + weights[F.pmod(feature, F.lit(len(self.weights)))]
+            return total + weights[_bucket(span, feature, len(self.weights) // len(KINDS))]
 
         return F.aggregate(span.features, self.labels.log_odds(span), add) > 0
 
@@ -116,11 +117,11 @@ def train(docs: DataFrame, feature_buckets: int = FEATURE_BUCKETS) -> SpanClassi
         usual_chance = F.lit([usual.get(kind, 0.0) for kind in range(len(KINDS))])[span.kind]
         buckets = (
             labelled.withColumn("feature", F.explode(span.features))
-            .groupBy(F.pmod("feature", F.lit(feature_buckets)))
+            .groupBy(_bucket(span, F.col("feature"), feature_buckets))
             .agg(F.avg("chance"), F.count("*"), F.avg(usual_chance))
             .collect()
         )
-    weights = [0.0] * feature_buckets
+    weights = [0.0] * len(KINDS) * feature_buckets
     for bucket, chance, count, expected in buckets:
         lift = _logit(_estimate([(chance, count)], expected)) - _logit(expected)
         weights[bucket] = round(lift, 3)
@@ -141,6 +142,10 @@ def with_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame
     return marked.withColumn("redacted", _redacted(text_or_empty(), F.col("spans")))
 
 
+def _bucket(span: Column, feature: Column, per_kind: int) -> Column:
+    return span.kind * per_kind + F.pmod(feature, F.lit(per_kind))
+
+
 def _spans(text: Column, classifier: SpanClassifier) -> Column:
     def is_base(span: Column) -> Column:
         return F.lit([kind.base for kind in KINDS])[span.kind]
