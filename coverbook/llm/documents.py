@@ -18,6 +18,14 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` as a bigint, and ``text``. A needless cast would stop the reuse of shuffles."""
+    texts = docs.select("doc_id", "text")
+    if texts.dtypes[0][1] == "bigint":
+        return texts
+    return texts.withColumn("doc_id", F.col("doc_id").cast("long"))
+
+
 def text_or_empty(text: ColumnOrName = "text") -> Column:
     """The text, with the empty one in place of null."""
     return F.coalesce(text, F.lit(""))
