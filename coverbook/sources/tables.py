@@ -27,9 +27,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def check_files(spark: SparkSession, data_dir: str, *tables: str) -> None:
-    """Check each file of these tables, where ``read_table`` sees only one file of each."""
+    """Check each file of those tables that are folders, of which ``read_table`` sees only one."""
+    files = Files(spark, data_dir)
     for table in tables:
-        check_every_file(spark, [table_path(data_dir, table)], table)
+        if not files.is_file(path := table_path(data_dir, table)):
+            check_every_file(spark, [path], table)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -69,6 +71,7 @@ def stream_table(
     path = table_path(data_dir, table)
     single_file = files.is_file(path)
     if check_present and (single_file or files.holds_data(path)):
+        read_table(spark, data_dir, table)
         check_files(spark, data_dir, table)
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch:
