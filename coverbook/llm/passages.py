@@ -11,14 +11,16 @@ passage of t tokens. So a few rows stand for all subsequences of the shortest le
    a million documents gives a million candidates, never their pairs.
 3. The shingles around each earliest interval travel to the later documents in small blocks. There
    the match is extended as far as it goes, and its Jaccard similarity is verified.
+4. The earliest interval may share only a few words with later ones that repeat each other. So the
+   subsequences that collided and matched nothing are compared exactly, by a hash of all their
+   words. Afterwards no subsequence stands uncut in two documents.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -30,9 +32,9 @@ from pyspark.sql import functions as F
 from coverbook.distributed.joins import salted_join
 from coverbook.distributed.scratch import staged, temporary_table
 from coverbook.functions.numbers import whole_quotient
-from coverbook.llm.documents import WORD
+from coverbook.llm.documents import document_key, ids_and_texts
 from coverbook.llm.tasks import Batches, map_batches, small_batches
-from coverbook.llm.words import scramble, shingle_hashes, word_hashes
+from coverbook.llm.words import scramble, shingle_hashes, word_hashes, word_spans
 
 _BLOCK_SHINGLES = 64
 # An odd multiplier that shuffles positions, and its inverse modulo 2**32.
@@ -41,10 +43,11 @@ _UNSHUFFLE = pow(_SHUFFLE, -1, 2**32)
 
 _WINDOWS = "signature long, doc_id long, first int, last int"
 _BLOCKS = "source_id long, block long, shingles binary"
-_RESULT = (
-    "doc_id long, text string, n_words long, removed_words long,"
-    " passages array<struct<start: long, end: long, source_id: long, similarity: double>>"
+_PASSAGES = "passages array<struct<start: long, end: long, source_id: long, similarity: double>>"
+_VERIFIED = (
+    f"key struct<doc_id: long, text_hash: long>, {_PASSAGES}, starts array<long>, runs array<long>"
 )
+_RESULT = f"doc_id long, text string, n_words long, removed_words long, {_PASSAGES}"
 _PASSAGE = pa.struct(
     {"start": pa.int64(), "end": pa.int64(), "source_id": pa.int64(), "similarity": pa.float64()}
 )
@@ -80,6 +83,15 @@ class CompactWindows(NamedTuple):
     centre: np.ndarray
 
 
+class Passage(NamedTuple):
+    """The words from ``start`` to just before ``end`` resemble a passage of an earlier document."""
+
+    start: int
+    end: int
+    source_id: int
+    similarity: float
+
+
 def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Cut out of each text the passages that a document with a smaller ``doc_id`` has too.
 
@@ -91,24 +103,19 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     are not compared with each other, nor is a text with itself. A row without an id is compared
     with nothing. Other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    identified = texts.where(F.col("doc_id").isNotNull())
-    wanted = _wanted_blocks(identified, search)
-    requests = wanted.groupBy(F.col("source_id").alias("doc_id")).agg(
-        F.collect_set("block").alias("blocks")
-    )
-    blocks = map_batches(identified.join(requests, "doc_id"), _cut_blocks, _BLOCKS, search=search)
-    clue = F.struct("source_id", "block", "first", "last", "shingles")
-    evidence = (
-        salted_join(wanted, blocks, ["source_id", "block"])
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(clue)).alias("clues"))
-    )
-    # Both joins read the same shuffle of the texts.
-    examined = identified.join(evidence, "doc_id", "left").unionByName(
-        texts.where(F.col("doc_id").isNull()), allowMissingColumns=True
-    )
-    return map_batches(examined, _verify_and_cut, _RESULT, search=search)
+    texts = ids_and_texts(docs)
+    verified = _verified_passages(texts.where(F.col("doc_id").isNotNull()), search)
+    with temporary_table(verified, "verified-passages") as found:
+        passages = (
+            found.select("key", F.explode("passages").alias("passage"))
+            .union(_exact_repeats(found, search))
+            .groupBy("key")
+            .agg(F.collect_set("passage").alias("passages"))
+        )
+        passages = staged(passages, "passages")
+    # The passages grow with the corpus, so they are never broadcast.
+    marked = texts.select("*", document_key()).join(passages.hint("merge"), "key", "left")
+    return map_batches(marked.drop("key"), _cut_passages, _RESULT)
 
 
 def compact_windows(
@@ -139,31 +146,66 @@ def _interleaved(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.column_stack([one, other]).ravel()
 
 
+def _verified_passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """Per colliding document: its passages, and the ``starts`` and hashes of unmatched ``runs``."""
+    wanted = _wanted_blocks(texts, search)
+    requests = (
+        wanted.dropna(subset="block")
+        .groupBy(F.col("source_id").alias("doc_id"))
+        .agg(F.collect_set("block").alias("blocks"))
+    )
+    blocks = map_batches(texts.join(requests, "doc_id"), _cut_blocks, _BLOCKS, search=search)
+    clue = F.struct("source_id", "block", "first", "last", "shingles")
+    evidence = (
+        salted_join(wanted, blocks, ["source_id", "block"], "left")
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(clue)).alias("clues"))
+    )
+    # Both joins read the same shuffle of the texts.
+    examined = texts.join(evidence, "doc_id").select(document_key(), "text", "clues")
+    return map_batches(examined, _verify, _VERIFIED, search=search)
+
+
 def _wanted_blocks(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """For each document, the blocks of earlier ones that it may repeat, and at which starts."""
+    """For each document, the blocks of earlier ones that it may repeat, and at which starts.
+
+    The block is null where the earliest interval lies elsewhere in the same document.
+    """
     found = map_batches(texts, _signed_intervals, _WINDOWS, search=search)
-    margin = search.min_shingles
+    begin = F.greatest(F.col("source_first") - search.min_shingles, F.lit(0))
+    end = F.col("source_last") + 2 * search.min_shingles
+    blocks = F.sequence(*(whole_quotient(edge, _BLOCK_SHINGLES) for edge in (begin, end)))
+    is_later = F.col("source_id") < F.col("doc_id")
     with temporary_table(found, "compact-windows") as intervals:
         earliest = intervals.groupBy("signature").agg(
+            F.count("*").alias("holders"),
             F.min("doc_id").alias("source_id"),
-            F.max("doc_id").alias("latest_id"),
-            F.min_by(F.greatest(F.col("first") - margin, F.lit(0)), "doc_id").alias("begin"),
-            F.min_by(F.col("last") + 2 * margin, "doc_id").alias("end"),
+            *(F.min_by(name, "doc_id").alias(f"source_{name}") for name in ("first", "last")),
         )
-        shared = earliest.where(F.col("source_id") < F.col("latest_id"))
-        blocks = F.sequence(*(whole_quotient(F.col(c), _BLOCK_SHINGLES) for c in ("begin", "end")))
         wanted = (
-            salted_join(intervals, shared, ["signature"])
-            .where(F.col("source_id") < F.col("doc_id"))
+            salted_join(intervals, earliest.where(F.col("holders") > 1), ["signature"])
+            .where(is_later | (F.col("first") != F.col("source_first")))
             # Neighbouring intervals want the same blocks, so they are listed after the shuffle.
             .repartition("doc_id")
-            .withColumn("block", F.explode(blocks))
+            .withColumn("block", F.explode_outer(F.when(is_later, blocks)))
             .groupBy("doc_id", "source_id", "block")
             .agg(F.min("first").alias("first"), F.max("last").alias("last"))
         )
         return staged(wanted, "wanted-blocks")
 
 
+def _exact_repeats(verified: DataFrame, search: PassageSearch) -> DataFrame:
+    """A passage for each unmatched run that is also an unmatched run of an earlier document."""
+    doc_id, start = F.col("key.doc_id"), F.col("start")
+    runs = verified.select("key", F.inline(F.arrays_zip("starts", "runs")).alias("start", "run"))
+    owners = runs.groupBy("run").agg(F.min(doc_id).alias("source_id"), F.max(doc_id).alias("last"))
+    passage = F.struct(
+        start, (start + search.min_words).alias("end"), "source_id", F.lit(1.0).alias("similarity")
+    )
+    repeats = salted_join(runs, owners.where(F.col("source_id") < F.col("last")), ["run"])
+    return repeats.where(F.col("source_id") < doc_id).select("key", passage.alias("passage"))
+
+
 def _signed_intervals(batches: Batches, search: PassageSearch) -> Batches:
     seeds = scramble(np.arange(1, search.bands * search.hashes_per_band + 1, dtype=np.uint64))
     for batch in small_batches(batches):
@@ -200,20 +242,20 @@ def _join_intervals(
     return first[is_new], last[np.roll(is_new, -1)], signature[is_new]
 
 
-def _short_shingles(texts: pa.Array, search: PassageSearch) -> Iterator[tuple[np.ndarray, int]]:
-    """Each text's shingles in 32 bits, which is enough between two texts, and its word count."""
+def _shingles_of_each(texts: pa.Array, search: PassageSearch) -> Iterator[np.ndarray]:
     words, bounds = word_hashes(texts)
-    tokens = shingle_hashes(words, search.shingle_words).astype(np.uint32)
+    tokens = shingle_hashes(words, search.shingle_words)
     for start, end in pairwise(bounds.tolist()):
-        yield tokens[start : max(start, end - search.shingle_words + 1)], end - start
+        yield tokens[start : max(start, end - search.shingle_words + 1)]
 
 
 def _cut_blocks(batches: Batches, search: PassageSearch) -> Batches:
+    """The shingles travel in 32 bits, which is enough between two texts."""
     for batch in small_batches(batches):
         requests = batch["blocks"]
         shingles = [
-            tokens[block * _BLOCK_SHINGLES :][:_BLOCK_SHINGLES].tobytes()
-            for (tokens, _), blocks in zip(_short_shingles(batch["text"], search), requests)
+            tokens[block * _BLOCK_SHINGLES :][:_BLOCK_SHINGLES].astype(np.uint32).tobytes()
+            for tokens, blocks in zip(_shingles_of_each(batch["text"], search), requests)
             for block in blocks.as_py()
         ]
         yield pa.record_batch(
@@ -225,41 +267,60 @@ def _cut_blocks(batches: Batches, search: PassageSearch) -> Batches:
         )
 
 
-def _verify_and_cut(batches: Batches, search: PassageSearch) -> Batches:
+def _verify(batches: Batches, search: PassageSearch) -> Batches:
     for batch in small_batches(batches):
-        rows = []
-        shingled = _short_shingles(batch["text"], search)
-        for text, (tokens, n_words), clues in zip(batch["text"], shingled, batch["clues"]):
-            found = sorted(_verified(tokens, clues.as_py() or [], search))
-            rows.append((n_words, *_without(text.as_py(), found)))
-        n_words, texts, removed_words, passages = zip(*rows)
+        passages, starts, runs = [], [], []
+        for tokens, clues in zip(_shingles_of_each(batch["text"], search), _tuples(batch["clues"])):
+            passages.append(list(_passages_by_clues(tokens.astype(np.uint32), clues, search)))
+            is_open = np.zeros(max(len(tokens) - search.min_shingles + 1, 0), bool)
+            for _, _, first, last, _ in clues:
+                is_open[first : last + 1] = True
+            for passage in passages[-1]:
+                is_open[max(passage.start - search.min_words + 1, 0) : passage.end] = False
+            starts.append(np.flatnonzero(is_open))
+            runs.append(_run_hashes(tokens, starts[-1], search))
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"],
-                "text": pa.array(texts, pa.string()),
-                "n_words": pa.array(n_words, pa.int64()),
-                "removed_words": pa.array(removed_words, pa.int64()),
+                "key": batch["key"],
                 "passages": pa.array(passages, pa.list_(_PASSAGE)),
+                "starts": pa.array(starts, pa.list_(pa.int64())),
+                "runs": pa.array(runs, pa.list_(pa.int64())),
             }
         )
 
 
-def _verified(tokens: np.ndarray, clues: list[dict], search: PassageSearch) -> Iterator[tuple]:
-    """The passages that hold up, as (first word, end word, source id, similarity)."""
-    for source_id, same_source in groupby(clues, itemgetter("source_id")):
-        own = [clue for clue, _ in groupby(same_source)]
-        source = np.frombuffer(b"".join(clue["shingles"] for clue in own), np.uint32)
-        begin = max(min(clue["first"] for clue in own) - search.min_shingles, 0)
-        end = max(clue["last"] for clue in own) + 2 * search.min_shingles
+def _tuples(lists: pa.ListArray) -> Iterator[list[tuple]]:
+    """Each list of structs as tuples; a null list as none."""
+    rows = zip(*(field.to_numpy(False).tolist() for field in lists.flatten().flatten()))
+    return (list(islice(rows, count)) for count in lists.value_lengths().fill_null(0).to_numpy())
+
+
+def _run_hashes(tokens: np.ndarray, starts: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """A hash of the shortest passage at each start, from shingles that cover all its words."""
+    last = search.min_shingles - 1
+    steps = np.array([*range(0, last, search.shingle_words), last])
+    return scramble(tokens[starts[:, None] + steps] + steps.astype(np.uint64)).sum(1).view(np.int64)
+
+
+def _passages_by_clues(
+    tokens: np.ndarray, clues: list[tuple], search: PassageSearch
+) -> Iterator[Passage]:
+    fetched = dict.fromkeys(clue for clue in clues if clue[-1])
+    for source_id, own in groupby(fetched, itemgetter(0)):
+        _, _, firsts, lasts, blocks = zip(*own)
+        source = np.frombuffer(b"".join(blocks), np.uint32)
+        begin, end = max(min(firsts) - search.min_shingles, 0), max(lasts) + 2 * search.min_shingles
         for first, last, similarity in _similar_stretches(tokens[begin:end], source, search):
-            yield begin + first, begin + last + search.shingle_words, source_id, similarity
+            yield Passage(begin + first, begin + last + search.shingle_words, source_id, similarity)
 
 
 def _similar_stretches(
     tokens: np.ndarray, source: np.ndarray, search: PassageSearch
 ) -> Iterator[tuple[int, int, float]]:
     """Chain the shared shingles, and split a chain that is not similar enough until parts are."""
-    shared = np.flatnonzero(_is_in(tokens, source))
+    places = np.argsort(source, kind="stable")
+    low, high = (np.searchsorted(source[places], tokens, side) for side in ("left", "right"))
+    shared = np.flatnonzero(low < high)
     breaks = np.flatnonzero(np.diff(shared) > search.max_gap_words + search.shingle_words)
     chains = np.split(shared, breaks + 1) if len(shared) else []
     while chains:
@@ -268,7 +329,10 @@ def _similar_stretches(
         spare = last - first + 1 - search.min_shingles
         if spare < 0:
             continue
-        similarity = _best_similarity(tokens[first : last + 1], source)
+        passage = tokens[first : last + 1]
+        begin, end = places[low[chain]].min(), places[high[chain] - 1].max()
+        nearby = source[max(begin - len(passage), 0) : end + len(passage)]
+        similarity = _best_similarity(passage, nearby)
         if similarity >= search.min_similarity:
             yield first, last, similarity
         elif len(chain) <= last - first:
@@ -282,30 +346,55 @@ def _similar_stretches(
 
 def _best_similarity(passage: np.ndarray, source: np.ndarray) -> float:
     """The Jaccard similarity with the equally long stretch of the source that shares the most."""
+    if passage.tobytes() in source.tobytes():
+        return 1.0
     length = min(len(passage), len(source))
-    hits = np.concatenate([[0], np.cumsum(_is_in(source, passage))])
+    ordered = np.append(np.sort(passage), 2**32)
+    hits = np.append(0, np.cumsum(ordered[np.searchsorted(ordered, source)] == source))
     start = np.argmax(hits[length:] - hits[:-length])
     ours, theirs = set(passage.tolist()), set(source[start : start + length].tolist())
     common = len(ours & theirs)
     return common / (len(ours) + len(theirs) - common)
 
 
-def _is_in(values: np.ndarray, among: np.ndarray) -> np.ndarray:
-    ordered = np.append(np.sort(among), 2**32)
-    return ordered[np.searchsorted(ordered, values)] == values
+def _cut_passages(batches: Batches) -> Batches:
+    for batch in small_batches(batches):
+        cuts = map(_without, batch["text"].to_numpy(False), _tuples(batch["passages"]))
+        texts, n_words, removed_words, passages = zip(*cuts)
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "text": pa.array(texts, pa.string()),
+                "n_words": pa.array(n_words, pa.int64()),
+                "removed_words": pa.array(removed_words, pa.int64()),
+                "passages": pa.array(passages, pa.list_(_PASSAGE)),
+            }
+        )
 
 
-def _without(text: str | None, passages: list[tuple]) -> tuple[str | None, int, list[tuple]]:
-    """The rest of the text, the number of words cut, and the passages in code points."""
-    if not passages:
-        return text, 0, []
-    words = [word.span() for word in re.finditer(WORD, text)]
-    starts = [start for start, _ in words] + [len(text)]
+def _without(text: str | None, found: list[tuple]) -> tuple[str | None, int, int, list[Passage]]:
+    """The rest of the text, its words before the cut and cut, and the passages in code points."""
+    starts, ends = word_spans(text or "")
+    if not found:
+        return text, len(starts), 0, []
+    passages, starts = _outermost(map(Passage._make, found)), np.append(starts, len(text))
     kept, removed, done = [text[: starts[0]]], 0, 0
-    for first, end, *_ in passages:
-        if end > done:
-            first = max(first, done)
-            kept.append(text[starts[done] : starts[first]])
-            removed, done = removed + end - first, end
-    located = [(words[first][0], words[end - 1][1], *rest) for first, end, *rest in passages]
-    return "".join(kept) + text[starts[done] :], removed, located
+    for passage in passages:
+        first = max(passage.start, done)
+        kept.append(text[starts[done] : starts[first]])
+        removed, done = removed + passage.end - first, passage.end
+    located = [own._replace(start=starts[own.start], end=ends[own.end - 1]) for own in passages]
+    return "".join(kept) + text[starts[done] :], len(ends), removed, located
+
+
+def _outermost(passages: Iterable[Passage]) -> list[Passage]:
+    """Drop each passage that lies inside another, and join the runs of one exact repeat."""
+    kept: list[Passage] = []
+    for passage in sorted(passages, key=lambda own: (own.start, -own.end, own.source_id)):
+        if not kept or passage.start >= kept[-1].end:
+            kept.append(passage)
+        elif passage[2:] == kept[-1][2:] and passage.end == kept[-1].end + 1:
+            kept[-1] = kept[-1]._replace(end=passage.end)
+        elif passage.end > kept[-1].end:
+            kept.append(passage)
+    return kept

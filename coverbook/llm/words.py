@@ -28,6 +28,14 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, codes, offsets - np.searchsorted(blanks, offsets))
 
 
+def word_spans(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The code points at which the words of one text start, and those just after their ends."""
+    codes = np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32)
+    is_blank = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
+    edges = np.flatnonzero(is_blank[1:] != is_blank[:-1])
+    return edges[::2], edges[1::2]
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word with A to Z lower-cased, and the texts' bounds among them."""
     words = split_words(pc.ascii_lower(texts))

@@ -38,6 +38,11 @@ def planted():
         texts |= {n: embedded(passage, n), n + 1: embedded(edited(passage, 3, n), n + 1)}
     texts |= {n: embedded(prose(45, f"short{n // 2}"), n) for n in range(200, 240)}
     texts |= {n: embedded(COMMON.upper() if n % 2 else COMMON, n) for n in range(300, 399)}
+    # Document 500 has most signatures of the later pairs' passages, but too few of their words.
+    texts[500] = embedded(prose(46, "decoy"), 500)
+    for n in range(502, 560):
+        texts[n] = embedded(f"{prose(46, 'decoy')} {prose(6, n // 2, 'de')}", n)
+    texts |= {600: prose(200_000, "book"), 601: edited(prose(200_000, "book"), 6_000, 601)}
     return texts | {400: "ha " * 50_000, 401: "é🙂 " + "ha " * 70}
 
 
@@ -108,6 +113,23 @@ def test_a_common_passage_stays_only_in_the_first_document(found):
         assert row.removed_words == 80 * (doc_id > 300)
 
 
+def test_a_repeat_is_found_even_if_an_unrelated_document_has_its_signatures_first(found):
+    for doc_id, row in by_id(found, 500, 600).items():
+        assert row.removed_words == 52 * (doc_id % 2)
+        assert [passage.source_id for passage in row.passages] == [doc_id - 1] * (doc_id % 2)
+
+
+def test_a_very_long_and_heavily_edited_copy_keeps_no_exact_repeat(found):
+    books = by_id(found, 600, 602)
+    assert not books[600].passages and len(books[601].passages) > 500
+    original = books[600].text.split()
+    cut_points = [0, *(edge for own in books[601].passages for edge in own[:2]), None]
+    text = planted()[601]
+    parts = (text[start:end].split() for start, end in zip(cut_points[::2], cut_points[1::2]))
+    runs = set(map(hash, shingles(original, 50)))
+    assert all(runs.isdisjoint(map(hash, shingles(part, 50))) for part in parts)
+
+
 def test_a_text_of_one_word_over_and_over(found):
     assert [by_id(found, 400, 402)[n].text for n in (400, 401)] == ["ha " * 50_000, "é🙂 "]
 
