@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.distributed.cluster import shuffle_partitions
+from coverbook.llm.documents import ids_and_texts
 from coverbook.llm.tasks import Batches, map_batches, small_batches
 from coverbook.llm.tokens import TOKEN_TYPE, default_tokenizer_path, worker_encoder
 
@@ -106,7 +107,7 @@ def pack(
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_path or default_tokenizer_path()).read_text(encoding="utf-8")
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = ids_and_texts(docs)
     lanes = max(math.ceil(texts.count() / DOCUMENTS_PER_LANE), 1)
     dealt = (
         texts.withColumn("turn", F.xxhash64("doc_id", "text"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +19,8 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 # Together they bound the remembered words of a Python worker to about 120 MB.
 _REMEMBERED_WORDS = 690_000
 _LONGEST_REMEMBERED_WORD = 32
-_TEXTS_AT_ONCE = 1_024
+_WORDS_AT_ONCE = 128
+_MARK = "^"
 _PROBE = " It's 12 o'clock,\tnaïve  Οδός!\r\nThe (end) .\v\f"
 
 
@@ -47,7 +48,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers. A null text has none."""
         if not self._by_word:
-            return self._encoded(texts.fill_null("").to_pylist())
+            return [self._encoded([text or ""])[0] for text in texts.to_pylist()]
         words = split_words(texts)
         vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
         in_order = pa.array(self._looked_up(vocabulary), pa.large_binary()).take(words.codes)
@@ -58,23 +59,25 @@ class Encoder:
     def _looked_up(self, words: list[str]) -> list[bytes]:
         known = list(map(self._remembered.get, words))
         missing = [at for at, ids in enumerate(known) if ids is None]
-        for at, ids in zip(missing, self._encoded([words[at] for at in missing])):
-            known[at] = ids
+        for first in range(0, len(missing), _WORDS_AT_ONCE):
+            places = missing[first : first + _WORDS_AT_ONCE]
+            for at, ids in zip(places, self._encoded_together([words[at] for at in places])):
+                known[at] = ids
         room = max(_REMEMBERED_WORDS - len(self._remembered), 0)
         short = (at for at in missing[:room] if len(words[at]) <= _LONGEST_REMEMBERED_WORD)
         self._remembered.update((words[at], known[at]) for at in short)
         return known
 
+    def _encoded_together(self, words: list[str]) -> list[bytes]:
+        """One call for many words is cheaper, unless the mark that parts them occurs in one."""
+        joined, mark = self._encoded([f" {_MARK} ".join(words), _MARK])
+        parts = joined.split(mark) if mark else []
+        is_aligned = not any(len(part) % TOKEN_TYPE.itemsize for part in parts)
+        return parts if len(parts) == len(words) and is_aligned else self._encoded(words)
+
     def _encoded(self, texts: list[str]) -> list[bytes]:
-        result = []
-        for first in range(0, len(texts), _TEXTS_AT_ONCE):
-            some = texts[first : first + _TEXTS_AT_ONCE]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            ids = np.fromiter(chain.from_iterable(lists), TOKEN_TYPE).tobytes()
-            bounds = np.cumsum([0, *map(len, lists)]) * TOKEN_TYPE.itemsize
-            result += [ids[start:end] for start, end in pairwise(bounds.tolist())]
-        return result
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, TOKEN_TYPE).tobytes() for encoding in encodings]
 
 
 @lru_cache(maxsize=1)

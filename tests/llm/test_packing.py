@@ -38,7 +38,7 @@ def test_the_encoder_gives_the_ids_of_the_whole_text(vocabulary, monkeypatch):
     parts += ["<|endoftext|>", "</w>"]
     texts = [None, "", *("".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(2_000))]
     encoder, plain = Encoder(path.read_text(encoding="utf-8")), Tokenizer.from_file(str(path))
-    for batch in (texts[:2], texts, texts[::-1]):
+    for batch in (texts[:2], ["a^b ^ c", "^^ x^"], texts, texts[::-1]):
         assert encoder.encode(pa.array(batch)) == [plain_ids(plain, text) for text in batch]
 
 
