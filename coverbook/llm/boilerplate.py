@@ -46,8 +46,9 @@ def remove_boilerplate(
         return F.array_join(F.transform(kept, lambda place: lines[place]), "\n")
 
     text = F.col("row.text")
+    # The cuts grow with the corpus, and their packed size says little, so they are never broadcast.
     return unboxed_with_text(
-        boxed(docs, document_key()).join(cuts, "key", "left"),
+        boxed(docs, document_key()).join(cuts.hint("merge"), "key", "left"),
         F.when(F.col("cut").isNull(), text).otherwise(let(F.split(text, "\n"), rest)),
         removed_lines=or_zero(F.array_size("cut")).cast("long"),
     )
