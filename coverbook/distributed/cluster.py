@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -21,7 +23,9 @@ def with_shuffle_partitions(spark: SparkSession, partitions: int) -> SparkSessio
     """A new session with the same settings but for that number. The given one stays as it is."""
     session = spark.newSession()
     for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+        # Joining a running session leaves start-up settings in it, which have no effect there.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
     session.conf.set(SHUFFLE_PARTITIONS_SETTING, partitions)
     return session
 

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from coverbook.distributed import joins, ordering
+from coverbook.distributed.cluster import shuffle_partitions, with_shuffle_partitions
 from coverbook.distributed.components import component_roots
 from coverbook.distributed.concurrency import side_by_side
 from coverbook.distributed.joins import hot_keys, lookup_join, salted_join
@@ -23,6 +24,7 @@ from coverbook.distributed.ordering import (
     with_sequence,
 )
 from coverbook.distributed.scratch import temporary_table
+from coverbook.session import build_session
 from tests.helpers import frame, plan_of, rows_of
 
 
@@ -125,6 +127,13 @@ def test_each_hot_key_gets_salts_for_its_own_rows(shuffling):
     assert len(warm) == 40 and max(warm) <= 16
 
 
+def test_a_session_with_other_partitions_keeps_the_other_settings(spark):
+    joined = build_session(settings={"spark.executor.memory": "3g", "fs.test.setting": "kept"})
+    forked = with_shuffle_partitions(joined, 3)
+    assert (shuffle_partitions(forked), shuffle_partitions(spark)) == (3, 8)
+    assert forked.conf.get("fs.test.setting") == "kept"
+
+
 def test_a_temporary_table_is_removed_after_its_block(spark):
     with temporary_table(spark.range(5), "numbers") as numbers:
         files = [Path(urlparse(file).path) for file in numbers.inputFiles()]
