@@ -36,9 +36,11 @@ def word_count(text: ColumnOrName = "text") -> Column:
     return F.regexp_count(text_or_empty(text), F.lit(WORD)).cast("long")
 
 
-def document_key() -> Column:
+def document_key(*further: str) -> Column:
     """A join key that finds a document again even if its id is null or is shared by another."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    # Nullable like a stored key. Otherwise a join would cast it and shuffle the texts once more.
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_hash")
+    return F.struct("doc_id", text_hash, *further).alias("key")
 
 
 def boxed(docs: DataFrame, *beside: ColumnOrName) -> DataFrame:

@@ -27,7 +27,7 @@ from coverbook.distributed.ordering import RunningSum, with_ordered_values
 from coverbook.distributed.scratch import staged
 from coverbook.functions.numbers import or_zero, span, whole_quotient
 from coverbook.llm.arrays import let
-from coverbook.llm.documents import WORD, boxed, unboxed_with_text, word_count
+from coverbook.llm.documents import WORD, boxed, document_key, unboxed_with_text, word_count
 from coverbook.llm.tasks import Batches, gathered, map_batches
 from coverbook.llm.words import scramble
 
@@ -108,7 +108,7 @@ class Mix:
             F.when(F.exists("stretches", is_part), spaced_words),
             lambda words: F.transform("stretches", lambda stretch: cut(words, stretch)),
         )
-        rows = boxed(self.docs, _key()).dropDuplicates(["key"])
+        rows = boxed(self.docs, document_key("source")).dropDuplicates(["key"])
         return wanted.join(rows, "key").select("row", F.inline(excerpts))
 
 
@@ -129,10 +129,8 @@ def plan_mix(
     like any other, and a null text has no words. Every row is a document of its own, even if its id
     is null or the row is repeated. Other columns are only carried along.
     """
-    measured = docs.select(
-        _key(), word_count().alias("size"), F.monotonically_increasing_id().alias("row_id")
-    )
-    measured = staged(measured, "document-sizes")
+    counted = docs.select(document_key("source"), word_count().alias("size"))
+    measured = staged(counted.withColumn("row_id", F.monotonically_increasing_id()), "sizes")
     sizes = _source_sizes(measured)
     targets = source_targets(sizes, weights(list(sizes)) if callable(weights) else weights, recipe)
     sources = literal_table(
@@ -275,10 +273,6 @@ def _pieces(sized: DataFrame, schedule: _Schedule) -> DataFrame:
     )
 
 
-def _key() -> Column:
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"), "source").alias("key")
-
-
 def _source_sizes(measured: DataFrame) -> dict[Source, int]:
     """The words of each source. Sources are named in the recipe of a mix, so they must be few."""
     rows = measured.groupBy("key.source").sum("size").take(MAX_BROADCAST_ROWS + 1)

@@ -24,7 +24,7 @@ from coverbook.distributed.joins import salted_join
 from coverbook.distributed.scratch import staged, temporary_table
 from coverbook.functions.numbers import span
 from coverbook.llm import minhash
-from coverbook.llm.documents import document_key, one_row_of_each
+from coverbook.llm.documents import document_key, ids_and_texts, one_row_of_each
 from coverbook.llm.minhash import Likeness
 from coverbook.llm.tasks import map_batches
 
@@ -51,7 +51,7 @@ def mark_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     own text, so repeated rows get the same result. A row without an id is kept only if no row of
     its component has one. Other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text").select(document_key(), "text")
+    texts = ids_and_texts(docs).select(document_key(), "text")
     sketched = map_batches(texts, minhash.sketch, _SKETCHES, likeness=likeness)
     numbered = sketched.withColumn("row_id", F.monotonically_increasing_id())
     with temporary_table(numbered, "sketches") as sketches:
