@@ -267,7 +267,8 @@ def _pieces(sized: DataFrame, schedule: _Schedule) -> DataFrame:
     low, high = F.greatest(begin, block_begin), F.least(end, block_begin + F.col("words"))
     return (
         laid.withColumn("block", F.explode(blocks))
-        .join(slots, ["source_index", "block"])
+        # The optimizer would take the slots for as small as their range, and broadcast them.
+        .join(slots.hint("merge"), ["source_index", "block"])
         .where(high > low)
         .withColumns({"start": low - begin, "length": high - low, "offset": low - block_begin})
     )
