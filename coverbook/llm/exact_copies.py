@@ -73,7 +73,8 @@ def _runs(docs: DataFrame) -> DataFrame:
         (-F.length(text_or_empty())).alias("shortness"),
     ).withColumns({"opening": content.substr(1, _SPLITTER_CHARS), "hash": F.xxhash64(content)})
     preference = ["shortness", *nulls_last("key.doc_id"), "key.text_hash"]
-    ranged = with_range(normalised, ["opening", "hash", *preference], "range", ROWS_PER_RANGE)
+    splitter = ["opening", "hash", *preference]
+    ranged = with_range(normalised, splitter, "range", ROWS_PER_RANGE, sample_by="key")
 
     in_order = Window.partitionBy("range").orderBy("opening", "hash", content, *preference)
     is_head = ~content.eqNullSafe(F.lag(content).over(in_order))
