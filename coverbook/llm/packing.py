@@ -36,7 +36,7 @@ END_OF_DOCUMENT = 2
 # A lane ends with some hundred sequences not quite full, which at this size is about 1% padding.
 DOCUMENTS_PER_LANE = 8_192
 
-_TEXT_BYTES_AT_ONCE = 2**22
+_TEXT_BYTES_AT_ONCE = 2**21
 _SEQUENCES_AT_ONCE = 256
 _TOKEN_BYTES = TOKEN_TYPE.itemsize
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")

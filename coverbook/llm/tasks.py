@@ -7,7 +7,6 @@ import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
 from importlib import resources
 from itertools import pairwise
 
@@ -42,8 +41,14 @@ def map_batches(
     frame: DataFrame, task: Callable[..., Batches], schema: str, **settings: object
 ) -> DataFrame:
     """Pass each partition's batches through ``task(batches, **settings)``."""
+
+    def run(batches: Batches) -> Batches:
+        yield from task(batches, **settings)
+        # The worker lives on, and Arrow would keep the memory of the largest batch for it.
+        pa.default_memory_pool().release_unused()
+
     ship_library(frame.sparkSession)
-    return frame.mapInArrow(partial(task, **settings), schema)
+    return frame.mapInArrow(run, schema)
 
 
 def text_ranges(texts: pa.Array, size: int = TEXT_BYTES_AT_ONCE) -> Iterator[slice]:
