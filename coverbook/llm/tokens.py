@@ -16,8 +16,8 @@ from coverbook.llm.words import split_words
 TOKEN_TYPE = np.dtype("<u4")
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-# Together they bound the remembered words of a Python worker to about 50 MB.
-_REMEMBERED_WORDS = 340_000
+# Together they bound the remembered words of a Python worker to about 100 MB.
+_REMEMBERED_WORDS = 690_000
 _LONGEST_REMEMBERED_WORD = 32
 _WORDS_AT_ONCE = 128
 _MARK = "^"
