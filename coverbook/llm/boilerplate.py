@@ -26,7 +26,7 @@ _MARGIN = 5 * 1.04 / math.sqrt(2**SKETCH_BITS)
 
 
 def remove_boilerplate(
-    docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source"
+    docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source", spare_mirrors: bool = False
 ) -> DataFrame:
     """Drop from every text each line that occurs on ``min_sites`` or more distinct sites.
 
@@ -34,11 +34,18 @@ def remove_boilerplate(
     Every row stays with all its columns, even if no text is left; ``n_chars`` is brought up to
     date, and ``removed_lines`` is added or replaced.
 
+    An article that is mirrored on that many sites loses its lines in every copy. With
+    ``spare_mirrors``, a document of which such lines make up more than half adds to no line's
+    spread. The article then stays, and loses only what other pages show to be boilerplate.
+
     A null text stays null. A row without a site adds to no line's spread but loses its boilerplate
     like any other. Ids may be null or shared, and repeated rows are cleaned alike.
     """
     with temporary_table(_lines(docs, site), "lines") as lines:
         doomed = lookup_join(lines, _widespread(lines, min_sites), ["line"])
+        if spare_mirrors:
+            with temporary_table(_outside_mirrors(doomed), "unmirrored-lines") as unmirrored:
+                doomed = lookup_join(lines, _widespread(unmirrored, min_sites), ["line"])
         cuts = staged(doomed.groupBy("key").agg(F.collect_set("place").alias("cut")), "line-cuts")
 
     def rest(lines: Column) -> Column:
@@ -55,15 +62,26 @@ def remove_boilerplate(
 
 
 def _lines(docs: DataFrame, site: str) -> DataFrame:
-    """One row per line that isn't blank: its document, site, place and 128-bit digest."""
+    """One row per line that isn't blank: its document, site, place, size and 128-bit digest."""
     site_hash = F.when(F.col(site).isNotNull(), F.xxhash64(site)).alias("site")
     content = F.btrim("line", F.lit(WHITE_SPACE))
     return (
-        docs.select(document_key(), site_hash, "text")
-        .select("key", "site", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+        docs.select(document_key(), site_hash, F.octet_length("text").alias("text_bytes"), "text")
+        .select("*", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+        .drop("text")
         .where(content != "")
-        .withColumn("line", F.unhex(F.md5(content)))
+        .withColumns({"bytes": F.octet_length("line"), "line": F.unhex(F.md5(content))})
+    )
+
+
+def _outside_mirrors(widespread: DataFrame) -> DataFrame:
+    """The ``site`` and ``line`` of these lines, where they are at most half of their document."""
+    pages = widespread.groupBy("key", "site", "text_bytes").agg(
+        F.collect_set(F.struct("place", "line", "bytes")).alias("lines")
     )
+    shared_bytes = F.aggregate("lines", F.lit(0), lambda total, line: total + line.bytes)
+    original = pages.where(shared_bytes <= F.col("text_bytes") / 2)
+    return original.select("site", F.explode("lines.line").alias("line"))
 
 
 def _widespread(lines: DataFrame, min_sites: int) -> DataFrame:

@@ -17,6 +17,7 @@ SYLLABLES = {
 CLASHING_NAMES = (
     "row key text_hash line site cut new_text content hash range run place size row_id block lane"
     " turn label bucket set_id signature first last span number _slice _salt _position"
+    " bytes text_bytes lines"
 ).split()
 
 

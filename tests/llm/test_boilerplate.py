@@ -1,19 +1,20 @@
 """Boilerplate removal against exact counts."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
 from coverbook.distributed import joins
 from coverbook.llm import queries
 from coverbook.llm.boilerplate import remove_boilerplate
-from coverbook.llm.documents import read_documents
+from coverbook.llm.documents import WHITE_SPACE, read_documents
 from tests.helpers import assert_same_table, plan_of, rows_of
 from tests.llm.corpus import (
     document,
     documents,
     keeps_clashing_columns,
     odd_rows,
+    prose,
     run_sql,
     runs_python,
     with_clashing_columns,
@@ -58,5 +59,50 @@ def test_the_query_equals_its_sql_on_the_sample(spark, sample_dir):
     assert not runs_python(plan_of(result))
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    assert remove_boilerplate(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("broadcast_rows", [joins.MAX_BROADCAST_ROWS, 0])
+def test_a_spared_mirror_keeps_its_article_and_loses_its_footer(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    article = "\n".join(prose(20, paragraph) for paragraph in range(4))
+    cases = [
+        *((document(1, f"{article}\nfoot", source=site), article, 1) for site in "abc"),
+        (document(2, f"{article}\nan afterword", source="d"), f"{article}\nan afterword", 0),
+        # The footer is exactly half of these pages, however often their rows are repeated.
+        *((document(3, f"{site * 3}\nfoot", source=site), site * 3, 1) for site in "abcc"),
+        (document(4, "foot"), "", 1),
+        *((row, row[1], 0) for row in odd_rows()),
+    ]
+    docs = with_clashing_columns(documents(spark, [row for row, _, _ in cases]))
+    found = remove_boilerplate(docs, min_sites=3, spare_mirrors=True).collect()
+    expected = [(*document(row[0], text, row[2], row[3]), cut) for row, text, cut in cases]
+    assert Counter((*row[:5], row.removed_lines) for row in found) == Counter(expected)
+    assert keeps_clashing_columns(found)
+
+
+def test_sparing_mirrors_equals_exact_counts_on_the_sample(spark, sample_dir):
+    def widespread(pages):
+        sites = defaultdict(set)
+        for page in pages:
+            for line in page.text.split("\n"):
+                sites[line.strip(WHITE_SPACE)].add(page.source)
+        return {line for line, on in sites.items() if line and len(on - {None}) >= 10}
+
+    def rest(text, doomed):
+        return [line for line in text.split("\n") if line.strip(WHITE_SPACE) not in doomed]
+
+    def is_mirror(text):
+        lost = len("".join(rest(text, ())).encode()) - len("".join(rest(text, shared)).encode())
+        return 2 * lost > len(text.encode())
+
+    docs = read_documents(spark, sample_dir).dropna(subset="text")
+    pages = docs.collect()
+    shared = widespread(pages)
+    boilerplate = widespread(page for page in pages if not is_mirror(page.text))
+    cleaned = remove_boilerplate(docs, spare_mirrors=True)
+    expected = {page.doc_id: "\n".join(rest(page.text, boilerplate)) for page in pages}
+    assert boilerplate and dict(rows_of(cleaned, "doc_id", "text")) == expected
+    assert not runs_python(plan_of(cleaned))
+
+
+@pytest.mark.parametrize("spare_mirrors", [False, True])
+def test_an_empty_table_gives_no_rows(spark, spare_mirrors):
+    assert remove_boilerplate(documents(spark, []), spare_mirrors=spare_mirrors).collect() == []
