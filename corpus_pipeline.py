@@ -37,10 +37,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten or more sources share, and the documents that had no others.
 
-    Every other row stays, repeated or not, and a null text as null.
+    An article that many sources mirror is not boilerplate: it stays, for the next stage to keep one
+    copy of. So does every other row, repeated or not, and a null text as null.
     """
     was_emptied = (F.col("removed_lines") > 0) & ~F.col("text").rlike(WORD)
-    cleaned = remove_boilerplate(docs.select(DOCUMENT_COLUMNS))
+    cleaned = remove_boilerplate(docs.select(DOCUMENT_COLUMNS), spare_mirrors=True)
     return cleaned.where(~was_emptied).select(DOCUMENT_COLUMNS)
 
 
