@@ -88,5 +88,14 @@ def test_every_row_of_the_mix_is_packed(stages):
     assert all(len(row.ids) == 4 * row.length for row in stages["packing"])
 
 
+def test_one_whole_copy_of_a_widely_mirrored_article_stays(spark, input_dir):
+    article = "\n".join(prose(40, f"paragraph {n}") for n in range(6))
+    texts = {**CLEAN, **dict.fromkeys(range(200, 224), article), 224: edited(article, 2, 1)}
+    rows = [document(n, f"{text}\n{FOOTER}", source=f"site {n % 12}") for n, text in texts.items()]
+    cleaned = corpus_pipeline.dedup_lines(spark, documents(spark, rows), input_dir)
+    kept = corpus_pipeline.dedup_near_copies(spark, cleaned, input_dir).collect()
+    assert {row.doc_id: row.text for row in kept} == {**CLEAN, 200: article}
+
+
 def test_an_empty_corpus_gives_no_rows(spark, input_dir):
     assert corpus_pipeline.run(spark, stored(documents(spark, []), input_dir)).collect() == []
