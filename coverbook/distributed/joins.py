@@ -94,7 +94,8 @@ def salted_join(
 
     # The partition id separates exact copies. Unlike rand(), it doesn't depend on the order in
     # which a retried task meets its rows.
-    scattered = with_salt(left, F.pmod(F.hash("*", F.spark_partition_id()), salts))
+    draw = F.pmod(F.hash("*", F.spark_partition_id()), salts)
+    scattered = with_salt(left, F.when(salts > 1, draw).otherwise(0))
     repeated = with_salt(right, F.explode(F.sequence(F.lit(0), salts - 1)))
     return scattered.join(repeated, [*on, _SALT], how).drop(_SALT)
 
