@@ -11,25 +11,27 @@ passage of t tokens. So a few rows stand for all subsequences of the shortest le
    a million documents gives a million candidates, never their pairs.
 3. The shingles around each earliest interval travel to the later documents in small blocks. There
    the match is extended as far as it goes, and its Jaccard similarity is verified.
-4. The earliest interval may share only a few words with later ones that repeat each other. So the
-   subsequences that collided and matched nothing are compared exactly, by a hash of all their
-   words. Afterwards no subsequence stands uncut in two documents.
+4. The earliest interval may share only a few words with later ones that resemble each other. So
+   what is still uncut is verified against all earlier stretches of text that collided too. Only
+   the pairs that cannot hold a passage are skipped: those that lack all of a few rare *probe*
+   shingles. A common notice that is too short to count thus makes no pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import groupby, islice, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.distributed.joins import salted_join
+from coverbook.distributed.joins import lookup_join, salted_join
 from coverbook.distributed.scratch import staged, temporary_table
 from coverbook.functions.numbers import whole_quotient
 from coverbook.llm.documents import document_key, ids_and_texts
@@ -37,20 +39,31 @@ from coverbook.llm.tasks import Batches, map_batches, small_batches
 from coverbook.llm.words import scramble, shingle_hashes, word_hashes, word_spans
 
 _BLOCK_SHINGLES = 64
+_STRETCHES_AT_ONCE = 512
+# A probe meets its earliest holder, then the earliest of each of 64 lots, then all. It leaves once
+# its text is cut, so a crowd that shares a passage needn't be paired.
+_HOLDER_LOTS = (1, 64, None)
 # An odd multiplier that shuffles positions, and its inverse modulo 2**32.
 _SHUFFLE = 0x9E3779B1
 _UNSHUFFLE = pow(_SHUFFLE, -1, 2**32)
 
-_WINDOWS = "signature long, doc_id long, first int, last int"
+_WINDOWS = "signature long, doc_id long, first int, last int, copy int"
+_POSTINGS = "signature long, doc_id long, start int, place int, uncut boolean, copy int"
+_KEY = "key struct<doc_id: long, text_hash: long>"
+_PROBES = f"{_KEY}, start int, signature long, holders long, place long, first long, last long"
 _BLOCKS = "source_id long, block long, shingles binary"
 _PASSAGES = "passages array<struct<start: long, end: long, source_id: long, similarity: double>>"
-_VERIFIED = (
-    f"key struct<doc_id: long, text_hash: long>, {_PASSAGES}, starts array<long>, runs array<long>"
-)
+_STRETCHES = "stretches array<struct<start: int, shingles: array<long>, uncut: array<boolean>>>"
+_VERIFIED = f"{_KEY}, {_PASSAGES}, {_STRETCHES}"
 _RESULT = f"doc_id long, text string, n_words long, removed_words long, {_PASSAGES}"
 _PASSAGE = pa.struct(
     {"start": pa.int64(), "end": pa.int64(), "source_id": pa.int64(), "similarity": pa.float64()}
 )
+_STRETCH = pa.struct(
+    {"start": pa.int32(), "shingles": pa.list_(pa.int64()), "uncut": pa.list_(pa.bool_())}
+)
+# Probes and pairs are cheap to sample and costly to join, so even smallish crowds are salted.
+_crowd_join = partial(salted_join, hot_key_rows=500)
 
 
 @dataclass(frozen=True)
@@ -106,11 +119,12 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     texts = ids_and_texts(docs)
     verified = _verified_passages(texts.where(F.col("doc_id").isNotNull()), search)
     with temporary_table(verified, "verified-passages") as found:
+        stretches = found.select("key", "key.doc_id", F.inline("stretches"))
+        parts = [found.select("key", F.inline("passages")), *_further_passages(stretches, search)]
         passages = (
-            found.select("key", F.explode("passages").alias("passage"))
-            .union(_exact_repeats(found, search))
+            reduce(DataFrame.union, parts)
             .groupBy("key")
-            .agg(F.collect_set("passage").alias("passages"))
+            .agg(F.collect_set(F.struct(*Passage._fields)).alias("passages"))
         )
         passages = staged(passages, "passages")
     # The passages grow with the corpus, so they are never broadcast.
@@ -147,7 +161,7 @@ def _interleaved(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def _verified_passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Per colliding document: its passages, and the ``starts`` and hashes of unmatched ``runs``."""
+    """Per colliding document: its passages, and the ``stretches`` to compare further."""
     wanted = _wanted_blocks(texts, search)
     requests = (
         wanted.dropna(subset="block")
@@ -176,7 +190,7 @@ def _wanted_blocks(texts: DataFrame, search: PassageSearch) -> DataFrame:
     end = F.col("source_last") + 2 * search.min_shingles
     blocks = F.sequence(*(whole_quotient(edge, _BLOCK_SHINGLES) for edge in (begin, end)))
     is_later = F.col("source_id") < F.col("doc_id")
-    with temporary_table(found, "compact-windows") as intervals:
+    with temporary_table(_without_loners(found, _WINDOWS), "compact-windows") as intervals:
         earliest = intervals.groupBy("signature").agg(
             F.count("*").alias("holders"),
             F.min("doc_id").alias("source_id"),
@@ -194,16 +208,98 @@ def _wanted_blocks(texts: DataFrame, search: PassageSearch) -> DataFrame:
         return staged(wanted, "wanted-blocks")
 
 
-def _exact_repeats(verified: DataFrame, search: PassageSearch) -> DataFrame:
-    """A passage for each unmatched run that is also an unmatched run of an earlier document."""
-    doc_id, start = F.col("key.doc_id"), F.col("start")
-    runs = verified.select("key", F.inline(F.arrays_zip("starts", "runs")).alias("start", "run"))
-    owners = runs.groupBy("run").agg(F.min(doc_id).alias("source_id"), F.max(doc_id).alias("last"))
-    passage = F.struct(
-        start, (start + search.min_words).alias("end"), "source_id", F.lit(1.0).alias("similarity")
-    )
-    repeats = salted_join(runs, owners.where(F.col("source_id") < F.col("last")), ["run"])
-    return repeats.where(F.col("source_id") < doc_id).select("key", passage.alias("passage"))
+def _without_loners(rows: DataFrame, schema: str) -> DataFrame:
+    """All rows that share their ``signature``, and a few that don't, in one shuffle.
+
+    The first ``copy`` of a batch meets those of other batches. The rest are known to be shared and
+    go elsewhere, so a common signature burdens no task.
+    """
+    dealt = rows.repartition("signature", F.greatest("copy", F.lit(1)))
+    return map_batches(dealt.sortWithinPartitions("signature"), _drop_loners, schema).drop("copy")
+
+
+def _further_passages(stretches: DataFrame, search: PassageSearch) -> Iterator[DataFrame]:
+    """By ``key``, the passages that the uncut parts of the stretches share with earlier ones."""
+    probes, holders = _probes_and_holders(stretches, search)
+    for lots in _HOLDER_LOTS:
+        if probes.isEmpty():
+            break
+        sources = holders
+        if lots:
+            lot = F.pmod(F.xxhash64("source.doc_id"), F.lit(lots)).alias("lot")
+            sources = holders.groupBy("signature", lot).agg(F.min("source").alias("source"))
+        pairs = (
+            _crowd_join(probes, sources, ["signature"])
+            .where(F.col("source.doc_id") < F.col("key.doc_id"))
+            .select(_piece("key.doc_id").alias("piece"), "source")
+            .distinct()
+        )
+        passages = _paired_passages(pairs, stretches, search)
+        yield passages
+        cuts = passages.select("key", "start", "end").toDF("cut_key", "cut_start", "cut_end")
+        is_cut = (
+            (F.col("key") == F.col("cut_key"))
+            & (F.col("cut_start") < F.col("start") + F.col("first") + search.min_words)
+            & (F.col("cut_end") > F.col("start") + F.col("last"))
+        )
+        if lots:
+            # Of two holders, one is the probe itself and the other the earliest.
+            unmet = probes.where(F.col("holders") > 2)
+            probes = staged(unmet.join(cuts, is_cut, "left_anti"), "probes")
+
+
+def _piece(doc_id: str) -> Column:
+    """The block of its stretch in which a ``place`` lies."""
+    return F.struct(doc_id, "start", whole_quotient(F.col("place"), _BLOCK_SHINGLES).alias("block"))
+
+
+def _probes_and_holders(stretches: DataFrame, search: PassageSearch) -> tuple[DataFrame, DataFrame]:
+    """The probe shingles of each stretch, and every ``source`` piece that holds one of them."""
+    postings = map_batches(stretches.drop("key"), _postings, _POSTINGS)
+    with temporary_table(_without_loners(postings, _POSTINGS), "shared-shingles") as shared:
+        owners = shared.groupBy("signature").agg(
+            F.count("*").alias("holders"), F.min("doc_id").alias("source_id")
+        )
+        seen = (
+            salted_join(shared.where("uncut"), owners, ["signature"])
+            .where(F.col("source_id") < F.col("doc_id"))
+            .repartition("doc_id", "start")
+            .groupBy("doc_id", "start")
+            .agg(
+                F.collect_list(F.struct("place", "holders")).alias("seen"),
+                (F.max("place") - F.min("place") + 1).alias("reach"),
+            )
+            .where(F.col("reach") >= search.min_shingles)
+        )
+        examined = stretches.join(seen, ["doc_id", "start"])
+        probes = staged(map_batches(examined, _probes, _PROBES, search=search), "probes")
+        holders = lookup_join(shared, probes.select("signature").distinct(), ["signature"])
+        holders = holders.select("signature", _piece("doc_id").alias("source")).distinct()
+        return probes, staged(holders, "probe-holders")
+
+
+def _paired_passages(pairs: DataFrame, stretches: DataFrame, search: PassageSearch) -> DataFrame:
+    """Verify each ``piece`` against its ``source``, both with the shingles around them."""
+    margin, edge = 2 * search.min_shingles, F.col("piece.block") * _BLOCK_SHINGLES
+    begin = F.greatest(edge - margin, F.lit(0))
+    around = F.slice("shingles", begin + 1, edge + _BLOCK_SHINGLES + margin - begin)
+    with temporary_table(pairs, "piece-pairs") as fixed:
+        wanted = fixed.select(F.explode(F.array("piece", "source")).alias("piece")).distinct()
+        wanted = wanted.select("piece", "piece.doc_id", "piece.start")
+        cut = lookup_join(stretches, wanted, ["doc_id", "start"]).select(
+            "piece", "key", (F.col("start") + begin).alias("begin"), around.alias("shingles")
+        )
+        with temporary_table(cut.dropDuplicates(["piece", "key"]), "pieces") as pieces:
+            sources = pieces.select("piece", "shingles").toDF("source", "source_shingles")
+            met = _crowd_join(fixed, sources, ["source"])
+            met = _crowd_join(met, pieces, ["piece"], sample_from=fixed)
+            passages = (
+                map_batches(met, _verify_pairs, f"{_KEY}, {_PASSAGES}", search=search)
+                .select("key", F.inline("passages"))
+                .groupBy("key", "start", "end")
+                .agg(F.min(F.struct("source_id", "similarity")).alias("earliest"))
+            )
+            return staged(passages.select("key", "start", "end", "earliest.*"), "paired-passages")
 
 
 def _signed_intervals(batches: Batches, search: PassageSearch) -> Batches:
@@ -217,7 +313,7 @@ def _signed_intervals(batches: Batches, search: PassageSearch) -> Batches:
             trees = [compact_windows(rank, left, right, search.min_shingles) for rank in ranks]
             first, last, signature = _join_intervals(trees, tokens, band)
             row = np.searchsorted(bounds, first, "right") - 1
-            yield pa.record_batch(
+            yield _with_copies(
                 {
                     "signature": signature.view(np.int64),
                     "doc_id": batch["doc_id"].take(row),
@@ -227,6 +323,25 @@ def _signed_intervals(batches: Batches, search: PassageSearch) -> Batches:
             )
 
 
+def _with_copies(columns: dict) -> pa.RecordBatch:
+    """A batch in which ``copy`` counts the rows of each ``signature`` from 1; a lone row has 0."""
+    order = np.argsort(columns["signature"])
+    ordered, at = columns["signature"][order], np.arange(len(order))
+    is_new = np.ones(len(order), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    copy = np.empty(len(order), np.int32)
+    copy[order] = at - np.maximum.accumulate(at * is_new) + ~(is_new & np.roll(is_new, -1))
+    return pa.record_batch({**columns, "copy": copy})
+
+
+def _drop_loners(batches: Batches) -> Batches:
+    """The rows come sorted. Those at the ends of a batch stay, as their neighbours are unknown."""
+    for batch in filter(len, batches):
+        signature = batch["signature"].to_numpy()
+        is_tied = np.concatenate([[True], signature[1:] == signature[:-1], [True]])
+        yield batch.filter(is_tied[:-1] | is_tied[1:] | (batch["copy"].to_numpy() > 0))
+
+
 def _join_intervals(
     trees: list[CompactWindows], tokens: np.ndarray, band: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -269,22 +384,15 @@ def _cut_blocks(batches: Batches, search: PassageSearch) -> Batches:
 
 def _verify(batches: Batches, search: PassageSearch) -> Batches:
     for batch in small_batches(batches):
-        passages, starts, runs = [], [], []
+        passages, stretches = [], []
         for tokens, clues in zip(_shingles_of_each(batch["text"], search), _tuples(batch["clues"])):
             passages.append(list(_passages_by_clues(tokens.astype(np.uint32), clues, search)))
-            is_open = np.zeros(max(len(tokens) - search.min_shingles + 1, 0), bool)
-            for _, _, first, last, _ in clues:
-                is_open[first : last + 1] = True
-            for passage in passages[-1]:
-                is_open[max(passage.start - search.min_words + 1, 0) : passage.end] = False
-            starts.append(np.flatnonzero(is_open))
-            runs.append(_run_hashes(tokens, starts[-1], search))
+            stretches.append(list(_collided_stretches(tokens, clues, passages[-1], search)))
         yield pa.record_batch(
             {
                 "key": batch["key"],
                 "passages": pa.array(passages, pa.list_(_PASSAGE)),
-                "starts": pa.array(starts, pa.list_(pa.int64())),
-                "runs": pa.array(runs, pa.list_(pa.int64())),
+                "stretches": pa.array(stretches, pa.list_(_STRETCH)),
             }
         )
 
@@ -295,11 +403,99 @@ def _tuples(lists: pa.ListArray) -> Iterator[list[tuple]]:
     return (list(islice(rows, count)) for count in lists.value_lengths().fill_null(0).to_numpy())
 
 
-def _run_hashes(tokens: np.ndarray, starts: np.ndarray, search: PassageSearch) -> np.ndarray:
-    """A hash of the shortest passage at each start, from shingles that cover all its words."""
-    last = search.min_shingles - 1
-    steps = np.array([*range(0, last, search.shingle_words), last])
-    return scramble(tokens[starts[:, None] + steps] + steps.astype(np.uint64)).sum(1).view(np.int64)
+def _collided_stretches(
+    tokens: np.ndarray, clues: list[tuple], passages: list[Passage], search: PassageSearch
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The text around the collisions: each start, its shingles, and which of them are uncut.
+
+    What lies inside an exact repeat is left out, since the earlier document stands for it.
+    """
+    width = search.min_shingles
+    collided, uncut = np.zeros(max(len(tokens) - width + 1, 0), bool), np.ones(len(tokens), bool)
+    for _, _, first, last, _ in clues:
+        collided[first : last + 1] = True
+    for passage in passages:
+        uncut[max(passage.start - search.shingle_words + 1, 0) : passage.end] = False
+        if passage.similarity == 1:
+            collided[passage.start : passage.end - search.min_words + 1] = False
+    starts = np.flatnonzero(collided)
+    if len(starts):
+        for near in np.split(starts, np.flatnonzero(np.diff(starts) > 3 * width) + 1):
+            begin, end = max(int(near[0]) - width, 0), near[-1] + 2 * width
+            yield begin, tokens[begin:end].view(np.int64), uncut[begin:end]
+
+
+def _postings(batches: Batches) -> Batches:
+    for whole in batches:
+        for at in range(0, len(whole), _STRETCHES_AT_ONCE):
+            batch = whole.slice(at, _STRETCHES_AT_ONCE)
+            lengths = batch["shingles"].value_lengths().to_numpy()
+            places = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            yield _with_copies(
+                {
+                    "signature": batch["shingles"].flatten().to_numpy(),
+                    "doc_id": np.repeat(batch["doc_id"].to_numpy(), lengths),
+                    "start": np.repeat(batch["start"].to_numpy(), lengths),
+                    "place": places.astype(np.int32),
+                    "uncut": batch["uncut"].flatten(),
+                }
+            )
+
+
+def _probes(batches: Batches, search: PassageSearch) -> Batches:
+    for batch in batches:
+        probes = []
+        for row, (shingles, seen) in enumerate(zip(batch["shingles"], batch["seen"])):
+            tokens = shingles.values.to_numpy()
+            places, counts = (field.to_numpy() for field in seen.values.flatten())
+            # Places beyond the end are those of another text with the same id.
+            holders = np.zeros(max(len(tokens), places.max() + 1), np.int64)
+            np.maximum.at(holders, places, counts)
+            for place, first, last in _probe_places(tokens, holders[: len(tokens)], search):
+                probes.append((row, tokens[place], holders[place], place, first, last))
+        rows, *columns = np.array(probes, np.int64).reshape(-1, 6).T.copy()
+        named = dict(zip(("signature", "holders", "place", "first", "last"), columns))
+        yield pa.record_batch({name: batch[name].take(rows) for name in ("key", "start")} | named)
+
+
+def _probe_places(
+    tokens: np.ndarray, holders: np.ndarray, search: PassageSearch
+) -> Iterator[tuple[int, int, int]]:
+    """Rare places such that every passage shares one with its source, and the starts they serve.
+
+    ``holders`` is 0 where no earlier document has the shingle. A passage starts and ends on shared
+    shingles, has few new ones, and has a shared one in every span that is wider than a gap.
+    """
+    width, span = search.min_shingles, search.max_gap_words + search.shingle_words
+    is_seen, is_new = holders > 0, np.zeros(len(tokens), bool)
+    is_new[np.unique(tokens, return_index=True)[1]] = True
+    slack = np.append(0, np.cumsum(1 - search.min_similarity + 1e-6 - (is_new & ~is_seen)))
+    best_end = np.maximum.accumulate(np.where(is_seen, slack[1:], -np.inf)[::-1])[::-1][width - 1 :]
+    starts = np.flatnonzero(is_seen[: len(best_end)] & (best_end >= slack[: len(best_end)]))
+    costs = np.convolve(holders, np.ones(span, np.int64))[span - 1 :]
+    while len(starts):
+        first = int(starts[0])
+        cheapest = first + width - 1 - int(np.argmin(costs[first : first + width][::-1]))
+        served, starts = np.split(starts, [np.searchsorted(starts, cheapest, "right")])
+        if holders[served].sum() <= costs[cheapest]:
+            yield from ((start, start, start) for start in served.tolist())
+        else:
+            places = cheapest + np.flatnonzero(is_seen[cheapest : cheapest + span])
+            yield from ((place, first, int(served[-1])) for place in places.tolist())
+
+
+def _verify_pairs(batches: Batches, search: PassageSearch) -> Batches:
+    for batch in batches:
+        begins, source_ids = batch["begin"].to_pylist(), batch["source"].field("doc_id").to_pylist()
+        passages = []
+        for begin, source_id, *pair in zip(
+            begins, source_ids, batch["shingles"], batch["source_shingles"]
+        ):
+            tokens, source = (side.values.to_numpy().astype(np.uint32) for side in pair)
+            passages.append(list(_passages_of(tokens, begin, source, source_id, search)))
+        yield pa.record_batch(
+            {"key": batch["key"], "passages": pa.array(passages, pa.list_(_PASSAGE))}
+        )
 
 
 def _passages_by_clues(
@@ -310,8 +506,14 @@ def _passages_by_clues(
         _, _, firsts, lasts, blocks = zip(*own)
         source = np.frombuffer(b"".join(blocks), np.uint32)
         begin, end = max(min(firsts) - search.min_shingles, 0), max(lasts) + 2 * search.min_shingles
-        for first, last, similarity in _similar_stretches(tokens[begin:end], source, search):
-            yield Passage(begin + first, begin + last + search.shingle_words, source_id, similarity)
+        yield from _passages_of(tokens[begin:end], begin, source, source_id, search)
+
+
+def _passages_of(
+    tokens: np.ndarray, begin: int, source: np.ndarray, source_id: int, search: PassageSearch
+) -> Iterator[Passage]:
+    for first, last, similarity in _similar_stretches(tokens, source, search):
+        yield Passage(begin + first, begin + last + search.shingle_words, source_id, similarity)
 
 
 def _similar_stretches(

@@ -8,12 +8,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from coverbook.llm.documents import read_documents
-from coverbook.llm.passages import compact_windows, remove_repeated_passages
+from coverbook.llm.passages import PassageSearch, compact_windows, remove_repeated_passages
 from tests.helpers import rows_of
 from tests.llm.corpus import (
     document,
     documents,
     edited,
+    numbered,
     odd_rows,
     prose,
     shingles,
@@ -22,6 +23,8 @@ from tests.llm.corpus import (
 )
 
 COMMON = prose(80, "common")
+# With so many bands, a pair is missed only if it shares a signature and is still not compared.
+SURE_TO_COLLIDE = PassageSearch(bands=10)
 
 
 def embedded(passage, seed):
@@ -30,6 +33,11 @@ def embedded(passage, seed):
     return f"{before}\n{passage}  {after}"
 
 
+def with_word_changed(passage, place, word):
+    parts = passage.split(" ")
+    return " ".join([*parts[:place], word, *parts[place + 1 :]])
+
+
 def planted():
     """Texts by id. The hundreds digit tells what was planted."""
     texts = {n: embedded(prose(50 + n // 2, f"exact{n // 2}"), n) for n in range(60)}
@@ -119,6 +127,32 @@ def test_a_repeat_is_found_even_if_an_unrelated_document_has_its_signatures_firs
         assert [passage.source_id for passage in row.passages] == [doc_id - 1] * (doc_id % 2)
 
 
+def test_an_edited_repeat_is_found_behind_any_number_of_unrelated_holders(spark):
+    # Made up for the test: decoys hold all shingles of a passage first, but only 49 words each.
+    texts, expected = [], {}
+    for case in range(30):
+        passage = prose(52, f"hidden{case}")
+        for decoy in range(40 if case else 600):
+            texts.append(embedded(" ".join(passage.split()[decoy % 4 :][:49]), len(texts)))
+        texts += [passage, with_word_changed(passage, 25, "changed")]
+        expected[len(texts) - 1] = (52, [(len(texts) - 2, 43 / 53)])
+    cut = remove_repeated_passages(numbered(spark, texts), SURE_TO_COLLIDE)
+    rows = cut.where("removed_words > 0").collect()
+    cuts = {row.doc_id: (row.removed_words, [own[2:] for own in row.passages]) for row in rows}
+    assert cuts == expected
+
+
+def test_a_passage_is_found_if_it_resembles_only_a_copy_that_is_cut_itself(spark):
+    # Made up for the test: each version changes one more word, so the third is unlike the first.
+    texts = []
+    for case in range(30):
+        second = with_word_changed(first := prose(52, f"drift{case}"), 15, "once")
+        texts += [first, second, with_word_changed(second, 35, "twice")]
+    rows = remove_repeated_passages(numbered(spark, texts), SURE_TO_COLLIDE).collect()
+    sources = {row.doc_id: [own.source_id for own in row.passages] for row in rows}
+    assert sources == {n: [n - 1] if n % 3 else [] for n in range(len(texts))}
+
+
 def test_a_very_long_and_heavily_edited_copy_keeps_no_exact_repeat(found):
     books = by_id(found, 600, 602)
     assert not books[600].passages and len(books[601].passages) > 500
