@@ -79,7 +79,7 @@ class PassageSearch:
     shingle_words: int = 5
     min_similarity: float = 0.8
     max_gap_words: int = 8
-    bands: int = 2
+    bands: int = 6
     hashes_per_band: int = 2
 
     @property

@@ -111,6 +111,25 @@ def test_edited_passages_are_found_and_their_similarity_is_real(found):
             assert max(len(own & s) / len(own | s) for s in others) >= passage.similarity >= 0.8
 
 
+def test_short_edited_passages_are_found_as_by_comparing_all_pairs(spark):
+    # Made up for the test: passages of 50 to 80 words, each followed by a copy with a new middle.
+    texts = []
+    for case, length in enumerate([50] * 300 + [*range(51, 81)] * 10):
+        passage = prose(length, f"recall{case}")
+        texts += [passage, with_word_changed(passage, length // 2, "changed")]
+    sets = [shingles(split(text), 5) for text in texts]
+    expected = {
+        (later, earlier)
+        for later, ours in enumerate(sets)
+        for earlier, theirs in enumerate(sets[:later])
+        if not ours.isdisjoint(theirs) and len(ours & theirs) >= 0.8 * len(ours | theirs)
+    }
+    rows = remove_repeated_passages(numbered(spark, texts)).collect()
+    pairs = {(row.doc_id, own.source_id) for row in rows for own in row.passages}
+    assert len(expected) == 600 and pairs <= expected
+    assert len(pairs) >= 0.99 * len(expected)
+
+
 def test_shorter_repeats_are_left_alone(found):
     assert not any(row.passages for row in by_id(found, 200, 300).values())
 
