@@ -23,6 +23,8 @@ MIN_SITES = 10
 SKETCH_BITS = 10
 # An estimate decides alone if it is five standard errors, and one site, from the threshold.
 _MARGIN = 5 * 1.04 / math.sqrt(2**SKETCH_BITS)
+# Two pages with eight shared bytes to each of their own have 8 of 10 in common, as near copies do.
+_SHARED_PER_OWN_BYTE = 8
 
 
 def remove_boilerplate(
@@ -35,8 +37,9 @@ def remove_boilerplate(
     date, and ``removed_lines`` is added or replaced.
 
     An article that is mirrored on that many sites loses its lines in every copy. With
-    ``spare_mirrors``, a document of which such lines make up more than half adds to no line's
-    spread. The article then stays, and loses only what other pages show to be boilerplate.
+    ``spare_mirrors``, a document of which such lines make up eight ninths or more, blank lines
+    aside, adds to no line's spread. The article then stays, and loses only what other pages show
+    to be boilerplate. A page with more text of its own counts, however long its notices are.
 
     A null text stays null. A row without a site adds to no line's spread but loses its boilerplate
     like any other. Ids may be null or shared, and repeated rows are cleaned alike.
@@ -44,7 +47,7 @@ def remove_boilerplate(
     with temporary_table(_lines(docs, site), "lines") as lines:
         doomed = lookup_join(lines, _widespread(lines, min_sites), ["line"])
         if spare_mirrors:
-            with temporary_table(_outside_mirrors(doomed), "unmirrored-lines") as unmirrored:
+            with temporary_table(_outside_mirrors(lines, doomed), "unmirrored-lines") as unmirrored:
                 doomed = lookup_join(lines, _widespread(unmirrored, min_sites), ["line"])
         cuts = staged(doomed.groupBy("key").agg(F.collect_set("place").alias("cut")), "line-cuts")
 
@@ -74,14 +77,18 @@ def _lines(docs: DataFrame, site: str) -> DataFrame:
     )
 
 
-def _outside_mirrors(widespread: DataFrame) -> DataFrame:
-    """The ``site`` and ``line`` of these lines, where they are at most half of their document."""
-    pages = widespread.groupBy("key", "site", "text_bytes").agg(
-        F.collect_set(F.struct("place", "line", "bytes")).alias("lines")
+def _outside_mirrors(lines: DataFrame, widespread: DataFrame) -> DataFrame:
+    """The ``site`` and ``line`` of the widespread lines, on pages with enough text of their own."""
+    page = ["key", "site", "text_bytes"]
+    whole = lines.groupBy(*page).agg(F.sum("bytes").alias("whole"))
+    shared = widespread.groupBy(*page).agg(
+        F.sum("bytes").alias("shared"), F.collect_set("line").alias("lines")
     )
-    shared_bytes = F.aggregate("lines", F.lit(0), lambda total, line: total + line.bytes)
-    original = pages.where(shared_bytes <= F.col("text_bytes") / 2)
-    return original.select("site", F.explode("lines.line").alias("line"))
+    own = F.col("whole") - F.col("shared")
+    # Both sides grow with the corpus, so neither is broadcast.
+    pages = shared.join(whole.hint("merge"), page)
+    original = pages.where(F.col("shared") < _SHARED_PER_OWN_BYTE * own)
+    return original.select("site", F.explode("lines").alias("line"))
 
 
 def _widespread(lines: DataFrame, min_sites: int) -> DataFrame:

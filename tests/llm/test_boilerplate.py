@@ -78,6 +78,16 @@ def test_a_spared_mirror_keeps_its_article_and_loses_its_footer(spark, monkeypat
     assert keeps_clashing_columns(found)
 
 
+@pytest.mark.parametrize("own_words", [40, 15])
+def test_a_long_notice_on_short_distinct_pages_is_no_mirror(spark, own_words):
+    notice, poem = prose(60, "notice"), "\n\n \n".join(prose(30, "poem").split())
+    pages = {n: prose(own_words, n) for n in range(10)}
+    rows = [document(n, f"{text}\n{notice}", source=f"site {n}") for n, text in pages.items()]
+    rows += [document(n, poem, source=f"site {n}") for n in range(10, 20)]
+    cleaned = remove_boilerplate(documents(spark, rows), spare_mirrors=True)
+    assert dict(rows_of(cleaned, "doc_id", "text")) == pages | dict.fromkeys(range(10, 20), poem)
+
+
 def test_sparing_mirrors_equals_exact_counts_on_the_sample(spark, sample_dir):
     def widespread(pages):
         sites = defaultdict(set)
@@ -91,7 +101,7 @@ def test_sparing_mirrors_equals_exact_counts_on_the_sample(spark, sample_dir):
 
     def is_mirror(text):
         lost = len("".join(rest(text, ())).encode()) - len("".join(rest(text, shared)).encode())
-        return 2 * lost > len(text.encode())
+        return 9 * lost >= 8 * len("".join(rest(text, {""})).encode())
 
     docs = read_documents(spark, sample_dir).dropna(subset="text")
     pages = docs.collect()
