@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coverbook.distributed.ordering import latest_per_key
-from coverbook.sources.outputs import StoredTable
+from coverbook.sources.outputs import Notes, StoredTable
 
 ROWS_PER_KEY_RANGE = 1_000_000
 
-_RANGE_FOLDER = re.compile(r"keys_of_(\d+)=(\d+)")
+_BUCKET = "key_bucket"
 
 
 class KeyedTable(StoredTable):
@@ -62,33 +62,35 @@ class KeyedTable(StoredTable):
     def look_up(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows of the keys that occur in ``wanted``. Other key ranges are not read."""
         keys = wanted.select(*(F.col(key).cast(self.schema[key].dataType) for key in self.keys))
-        folders = {part.folder: self._key_ranges(part.folder) for part in self.current(before)}
-        finest = max((count for ranges in folders.values() for count, _ in ranges), default=0)
-        # At most one number for each folder of the largest part.
-        touched = keys.select(self._key_range(finest)).distinct().collect() if finest else []
-        needed = {(2**n, row[0] % 2**n) for row in touched for n in range(finest.bit_length())}
-        paths = [folder for folder, ranges in folders.items() if not ranges]
-        paths += [path for ranges in folders.values() for r, path in ranges.items() if r in needed]
-        return self.winners(self._scan(paths).join(keys.distinct(), self.keys, "left_semi"))
+        counts = {p.folder: self._notes_of(p).get("buckets", 1) for p in self.current(before)}
+        finest = max(counts.values(), default=1)
+        # At most one number for each bucket of the largest part.
+        touched = keys.select(self._bucket(finest)).distinct().collect() if finest > 1 else []
+        scans = [
+            self._scan_buckets(folder, {row[0] % buckets for row in touched})
+            for folder, buckets in counts.items()
+            if buckets > 1
+        ]
+        small = self._scan([folder for folder, buckets in counts.items() if buckets == 1])
+        rows = reduce(DataFrame.unionByName, scans, small)
+        return self.winners(rows.join(keys.distinct(), self.keys, "left_semi"))
+
+    def _scan_buckets(self, folder: str, buckets: set[int]) -> DataFrame:
+        part = self.spark.read.schema(self.schema).parquet(folder)
+        return part.where(F.col(_BUCKET).isin(buckets)).drop(_BUCKET)
 
     def _is_settled(self, size: int) -> bool:
         """Superseded rows must go some day, so even the largest part is merged once rivalled."""
         return False
 
-    def _fill(self, folder: str, rows: DataFrame) -> None:
-        # Powers of two let the ranges of a small part follow from those of a large one.
-        ranges = 2 ** (rows.count() // ROWS_PER_KEY_RANGE).bit_length()
-        if ranges == 1:
-            self.winners(rows).write.parquet(folder)
-            return
-        column = f"keys_of_{ranges}"
-        ranged = self.winners(rows).withColumn(column, self._key_range(ranges))
-        ranged.repartition(column).write.partitionBy(column).parquet(folder)
-
-    def _key_range(self, ranges: int) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(ranges))
-
-    def _key_ranges(self, folder: str) -> dict[tuple[int, int], str]:
-        """A part's folders by (number of ranges, range); none if it is not partitioned."""
-        matches = filter(None, map(_RANGE_FOLDER.fullmatch, self.files.names(folder)))
-        return {(int(match[1]), int(match[2])): f"{folder}/{match[0]}" for match in matches}
+    def _fill(self, folder: str, rows: DataFrame) -> Notes:
+        # Powers of two let the buckets of a small part follow from those of a large one.
+        buckets = 2 ** (rows.count() // ROWS_PER_KEY_RANGE).bit_length()
+        if buckets == 1:
+            return super()._fill(folder, self.winners(rows))
+        dealt = self.winners(rows).withColumn(_BUCKET, self._bucket(buckets))
+        dealt.repartition(_BUCKET).write.partitionBy(_BUCKET).parquet(folder)
+        return {"buckets": buckets}
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(buckets))

@@ -112,7 +112,7 @@ class Output:
     def notes(self, before: int | None = None) -> dict[str, Any]:
         """The notes published with the latest version, now or before some version number."""
         current = self.current(before)
-        return json.loads(self.files.read_text(f"{current[-1].folder}/{MARKER}")) if current else {}
+        return self._notes_of(current[-1]) if current else {}
 
     def superseded(self) -> list[str]:
         """Folders that neither a reader nor a replay of the latest write needs any longer."""
@@ -123,6 +123,9 @@ class Output:
         needed = {*current, *self.current(before=latest)}
         return [v.folder for v in self._attempts() if v.number <= latest and v not in needed]
 
+    def _notes_of(self, version: Version) -> dict[str, Any]:
+        return json.loads(self.files.read_text(f"{version.folder}/{MARKER}"))
+
     def _prune_own_versions(self) -> None:
         if len(self._own_folders) > KEPT_VERSIONS:
             stale = [folder for folder in self.superseded() if folder in self._own_folders]
@@ -204,11 +207,14 @@ class StoredTable(Output):
 
     def _write(self, rows: DataFrame, number: int | None, since: int, notes: Notes) -> None:
         if number is None or not self.holds(number):
+            notes = dict(notes or {})
             with self.publishing(number, since, notes) as folder:
-                self._fill(folder, rows)
+                notes.update(self._fill(folder, rows))
 
-    def _fill(self, folder: str, rows: DataFrame) -> None:
+    def _fill(self, folder: str, rows: DataFrame) -> Notes:
+        """Write a part, and return what its readers need to know about it."""
         rows.write.parquet(folder)
+        return {}
 
 
 def publish_table(rows: DataFrame, root: str) -> DataFrame:

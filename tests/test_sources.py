@@ -110,11 +110,28 @@ def test_a_look_up_reads_only_the_key_ranges_that_it_needs(spark, output_dir, mo
     table = KeyedTable(spark, output_dir, "id bigint, version int", ["id"], ["version"])
     for version, size in enumerate([3_000, 300, 30]):
         table.upsert(spark.range(size).withColumn("version", F.lit(version)))
-    found = table.look_up(frame(spark, "id int", [(7,), (70,), (700,), (7_000,), (None,)]))
-    assert rows_of(found) == [(7, 2), (70, 1), (700, 0)]
-    assert sum("keys_of_32=" in file for file in found.inputFiles()) <= 5
+    wanted = frame(spark, "id int", [(7,), (70,), (700,), (7_000,), (None,)])
+    assert rows_of(table.look_up(wanted)) == [(7, 2), (70, 1), (700, 0)]
+    assert rows_of(table.look_up(wanted.limit(0))) == []
     assert rows_of(table.read().groupBy("version").count()) == [(0, 2_700), (1, 270), (2, 30)]
 
+    needed = rows_of(wanted.selectExpr("concat('key_bucket=', pmod(xxhash64(bigint(id)), 32))"))
+    files = Path(table.current()[0].folder).glob("key_bucket=*/*.parquet")
+    others = [file for file in files if (file.parent.name,) not in needed]
+    assert len(others) >= 32 - 5
+    for file in others:
+        # Corruption made up for the test: reading any of these files would fail.
+        file.write_text("not Parquet")
+    assert rows_of(table.look_up(wanted)) == [(7, 2), (70, 1), (700, 0)]
+
+
+def test_a_part_without_a_bucket_count_is_looked_up_whole(spark, output_dir):
+    table = KeyedTable(spark, output_dir, "id bigint, version int", ["id"], ["version"])
+    with table.publishing() as folder:
+        rows = spark.range(10).selectExpr("id", "0 AS version", "id % 2 AS keys_of_2")
+        rows.write.partitionBy("keys_of_2").parquet(folder)
+    assert rows_of(table.look_up(spark.range(2))) == [(0, 0), (1, 0)]
+
 
 def test_publishing_leaves_other_files_alone(spark, table):
     bystander = Path(table.root) / "notes.txt"
