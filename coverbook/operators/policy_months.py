@@ -1,21 +1,21 @@
 """Each policy's experience month by month, under the terms that held on each day.
 
 Changes and claims are first reduced to one per policy and day, so the calendar bounds even the
-busiest policy. They are joined before a policy is spread over its months, and the result, which is
-many times larger than the book, is never shuffled.
+busiest policy. They are gathered in one row per policy before that is spread over its months. The
+result, which is many times larger than the book, is thus never shuffled, sorted or aggregated.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook.distributed.ordering import latest_per_key
 from coverbook.functions.cover import has_cover, tenure_days
 from coverbook.functions.dates import first_day_of, month_number
-from coverbook.functions.money import total_or_zero
 from coverbook.functions.numbers import or_zero, ratio, span
 from coverbook.operators.amendments import CHANGE_PRECEDENCE, as_booked
 from coverbook.operators.experience import (
@@ -35,30 +35,75 @@ def policy_months(
     A change holds from the start of its day and never restates earlier days. ``tenure_years`` is
     that of the month's last exposed day.
     """
-    first, end, month = F.col("first_day"), F.col("end_day"), F.col("month")
-    within_month = {
-        "first_day": F.greatest(first, first_day_of(month)),
-        "end_day": F.least(end, first_day_of(month + 1)),
-    }
-    days = F.datediff(end, first)
+    period = F.struct("first_day", "end_day", "tenure_years", "daily_premium")
+    book = (
+        _exposed_periods(policies, changes, as_of)
+        .groupBy(*POLICY_KEY)
+        .agg(F.sort_array(F.collect_list(period)).alias("periods"))
+    )
+    first, last = F.col("first_month"), F.col("end_month") - 1
+    days = F.dayofmonth(F.last_day("month_start"))
+
+    def monthly(total: str, per_day: str) -> Column:
+        return F.when(first == last, F.col(total)).otherwise(days * F.col(per_day)).alias(total)
+
     return (
-        with_claim_days(_exposed_periods(policies, changes, as_of), claims)
-        .withColumn(CLAIM_DAYS, claim_days_between(first, end))
-        .withColumn("month", F.explode(span(month_number(first), month_number(end - 1))))
-        .withColumns(within_month)
-        .withColumn(CLAIM_DAYS, claim_days_between(first, end))
-        .withColumns(claim_day_totals())
-        .groupBy(*POLICY_KEY, first_day_of(month).alias("month_start"))
-        .agg(
-            F.max_by("tenure_years", first).alias("tenure_years"),
-            F.sum(days).cast("int").alias("exposed_days"),
-            F.sum(days * F.col("daily_premium")).alias("earned_premium"),
-            F.sum("claim_count").alias("claim_count"),
-            total_or_zero("claim_cost").alias("claim_cost"),
+        _steady_runs(with_claim_days(book, claims))
+        .withColumn("month", F.explode(F.when(F.col("period_count") > 0, span(first, last))))
+        .withColumn("month_start", first_day_of("month"))
+        .select(
+            *POLICY_KEY,
+            "month_start",
+            "tenure_years",
+            monthly("exposed_days", "period_count"),
+            monthly("earned_premium", "daily_premium"),
+            "claim_count",
+            "claim_cost",
         )
     )
 
 
+def _steady_runs(book: DataFrame) -> DataFrame:
+    """Cut each policy into runs from ``first_month`` to just before ``end_month``, with totals.
+
+    A month in which a period starts or ends, or which has a claim, is a run by itself. So all days
+    of a longer run are alike, and its months need no search among the periods or claims.
+    """
+    first, end = F.col("first_day"), F.col("end_day")
+    claim_dates = F.coalesce(f"{CLAIM_DAYS}.claim_date", F.array())
+    eventful = F.concat("periods.first_day", "periods.end_day", claim_dates)
+    edges = F.array_union("months", F.transform("months", lambda month: month + 1))
+
+    def within_run(period: Column) -> tuple[Column, Column]:
+        return F.greatest(period.first_day, first), F.least(period.end_day, end)
+
+    def days(period: Column) -> Column:
+        return F.datediff(*reversed(within_run(period)))
+
+    def added(zero: float, measure: Callable[[Column], Column]) -> Column:
+        return F.aggregate("periods", F.lit(zero), lambda so_far, period: so_far + measure(period))
+
+    claim_days = F.flatten(F.transform("periods", lambda p: claim_days_between(*within_run(p))))
+    totals = {
+        "period_count": F.size("periods"),
+        "tenure_years": F.try_element_at("periods", F.lit(-1)).tenure_years,
+        "exposed_days": added(0, days),
+        "earned_premium": added(0.0, lambda p: days(p) * p.daily_premium),
+        "daily_premium": added(0.0, lambda p: p.daily_premium),
+    }
+    return (
+        book.withColumn("months", F.transform(eventful, lambda day: month_number(day)))
+        .withColumn("edges", F.sort_array(edges))
+        .select("*", F.posexplode(F.slice("edges", 2, F.size("edges"))).alias("run", "end_month"))
+        .withColumn("first_month", F.get("edges", "run"))
+        .withColumn("first_day", first_day_of("first_month"))
+        .withColumn("end_day", first_day_of("end_month"))
+        .withColumn("periods", F.filter("periods", lambda p: days(p) > 0))
+        .withColumn(CLAIM_DAYS, F.when(F.col(CLAIM_DAYS).isNotNull(), claim_days))
+        .withColumns(totals | claim_day_totals())
+    )
+
+
 def _exposed_periods(policies: DataFrame, changes: DataFrame, as_of: date) -> DataFrame:
     """The days from ``first_day`` to just before ``end_day`` on which one version gives cover."""
     dated = changes.withColumn("day", F.to_date("changed_at")).where(F.col("day") <= as_of)

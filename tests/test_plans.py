@@ -5,14 +5,16 @@ from unittest import mock
 
 import pytest
 
+from coverbook.assumptions import VALUATION_DATE
 from coverbook.distributed import joins
 from coverbook.distributed.concurrency import side_by_side
+from coverbook.operators.policy_months import policy_months
 from coverbook.operators.profitability import loss_ratio
 from coverbook.operators.quality import overlapping_cover
 from coverbook.plans import claims, liability, planning, premium, profitability
 from coverbook.plans.catalog import named_queries
 from coverbook.sources.schemas import POLICY_KEY
-from coverbook.sources.tables import read_book
+from coverbook.sources.tables import read_book, read_tables
 from tests.helpers import plan_of
 
 SLOW_OPERATORS = r"EvalPython|InPandas|CartesianProduct|BroadcastNestedLoopJoin"
@@ -84,6 +86,12 @@ def test_bucketed_policies_are_not_shuffled_at_all(large, sample_dir, output_dir
     assert not re.search(r"premium#.*\nArguments: hashpartitioning", plan)
 
 
+def test_policy_months_are_neither_sorted_nor_aggregated_once_spread(large, sample_dir):
+    tables = read_tables(large, sample_dir, "policies", "policy_changes", "claims")
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(policy_months(*tables, VALUATION_DATE)), re.M)
+    assert set(steps[steps.index("Generate") :]) == {"Generate", "Project", "AdaptiveSparkPlan"}
+
+
 def test_numbering_never_gathers_the_policies_in_one_task(large, sample_dir):
     plan = plan_of(planning.policy_sequence(large, sample_dir))
     assert not re.search(r"customer_id.*\nArguments: SinglePartition", plan)
