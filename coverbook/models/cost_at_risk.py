@@ -2,7 +2,11 @@
 
 Future claims repeat a tenure's past amounts at its past rate. So each distinct amount recurs a
 Poisson number of times, independently of the others, and one draw per amount gives a possible year.
-The work follows the distinct amounts and not the claims, and only years times tenures are shuffled.
+
+Where very many amounts of like size recur each year, they share one Poisson count. The cost of so
+many claims is all but normal, with the mean and variance of all those amounts. Rare and large
+claims, which shape the tail, keep their own draws. So the draws don't grow with the book, and only
+years times tenures are shuffled.
 """
 
 from __future__ import annotations
@@ -31,6 +35,8 @@ WHOLE_BOOK = "all"
 
 # Up to this mean a count is drawn from the Poisson table, and beyond it from its normal expansion.
 _TABLED_MEAN, _TABLED_COUNTS = 4, 16
+# The amounts between two powers of two are pooled if they and their yearly claims are this many.
+_POOL_SIZE = 1_000
 
 
 def claim_cost_at_risk(
@@ -51,7 +57,8 @@ def claim_cost_at_risk(
     amounts = materialize(_past_amounts(scoped, claims, as_of))
     outlook = materialize(_outlook(scoped, amounts, as_of))
     recurring = lookup_join(amounts, outlook.select("scope", "recurrence"), ["scope"])
-    simulated = _with_whole_book(_simulated_cents(recurring, years, seed), ["year"], "cents")
+    yearly = _simulated_cents(_claim_sizes(recurring, seed), years)
+    simulated = _with_whole_book(yearly, ["year"], "cents")
     means = ["expected_claims", "expected_cost"]
     costs = F.sort_array(F.collect_list(F.col("cents") / 100))
     ranks = {f"cost_p{percent}": math.ceil(years * percent / 100) for percent in percents}
@@ -97,7 +104,37 @@ def _outlook(scoped: DataFrame, amounts: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def _simulated_cents(recurring: DataFrame, years: int, seed: int) -> DataFrame:
+def _claim_sizes(recurring: DataFrame, seed: int) -> DataFrame:
+    """Per amount or pool: its ``mean`` yearly count, and a claim's ``cents`` and ``variance``."""
+    cents, claims, octave = F.col("cents"), F.col("claims"), F.col("octave")
+    sized = recurring.withColumn("cents", (F.col("claim_amount") * 100).cast("double"))
+    sized = sized.where(F.col("recurrence") > 0).withColumn("octave", F.floor(F.log2(cents)))
+    # Decimals add up alike in any order, and squares that are scaled to the octave can't overflow.
+    square = F.pow(cents / F.pow(2, octave), 2).cast("decimal(13,12)")
+    mean = (claims * F.col("recurrence")).alias("mean")
+    pools = materialize(
+        sized.groupBy("scope", "octave", "recurrence")
+        .agg(
+            F.count("*").alias("amounts"),
+            F.sum(claims).alias("claims"),
+            (ratio(F.sum("cost"), F.sum(claims)) * 100).alias("cents"),
+            (ratio(F.sum(claims * square), F.sum(claims)) * F.pow(4, octave)).alias("square"),
+        )
+        .where(F.least("amounts", mean) >= _POOL_SIZE)
+    )
+
+    def described(rows: DataFrame, variance: Column, *identity: str) -> DataFrame:
+        draw = F.xxhash64(F.lit(seed), *identity)
+        return rows.select("scope", mean, cents, variance.alias("variance"), draw.alias("draw"))
+
+    single = sized.join(F.broadcast(pools), ["scope", "octave"], "left_anti")
+    variance = F.greatest(F.col("square") - cents * cents, F.lit(0))
+    return described(single, F.lit(0.0), "scope", "claim_amount").union(
+        described(pools, variance, "octave", "scope")
+    )
+
+
+def _simulated_cents(sizes: DataFrame, years: int) -> DataFrame:
     """Each tenure's cost in each year. Whole cents add up exactly as doubles, in any order."""
     mean, chance, normal = F.col("mean"), F.col("chance"), F.col("normal")
     masses = (F.exp(-mean) * F.pow(mean, n) / math.factorial(n) for n in range(_TABLED_COUNTS))
@@ -105,27 +142,29 @@ def _simulated_cents(recurring: DataFrame, years: int, seed: int) -> DataFrame:
     tabled = F.coalesce(
         *(F.when(chance < F.col(name), n) for n, name in enumerate(table)), F.lit(_TABLED_COUNTS)
     )
-    # The Box-Muller transform, and the Cornish-Fisher expansion of a Poisson quantile.
-    gaussian = F.sqrt(-2 * F.log1p(-chance)) * F.cos(math.tau * uniform("year", "draw"))
+    gaussian = _gaussian(chance, uniform("year", "draw"))
+    # The Cornish-Fisher expansion of a Poisson quantile.
     expanded = F.floor(mean + F.sqrt(mean) * normal + (normal * normal + 2) / 6)
     count = F.when(mean <= _TABLED_MEAN, tabled).otherwise(F.greatest(expanded, F.lit(0)))
+    luck = _gaussian(*(uniform("draw", "year", F.lit(part)) for part in range(2)))
+    scatter = F.when(F.col("variance") > 0, F.sqrt(F.col("count") * F.col("variance")) * luck)
     return (
-        recurring.select(
-            "scope",
-            (F.col("claims") * F.col("recurrence")).alias("mean"),
-            (F.col("claim_amount") * 100).cast("double").alias("cents"),
-            F.xxhash64(F.lit(seed), "scope", "claim_amount").alias("draw"),
-        )
-        .withColumns(table)
-        .repartition(shuffle_partitions(recurring.sparkSession), "draw")
+        sizes.withColumns(table)
+        .repartition(shuffle_partitions(sizes.sparkSession), "draw")
         .withColumn("year", F.explode(span(1, years)))
         .withColumn("chance", uniform("draw", "year"))
         .withColumn("normal", F.when(mean > _TABLED_MEAN, gaussian))
+        .withColumn("count", count)
         .groupBy("scope", "year")
-        .agg(F.sum(count * F.col("cents")).alias("cents"))
+        .agg(F.sum(F.rint(F.col("count") * F.col("cents") + or_zero(scatter))).alias("cents"))
     )
 
 
+def _gaussian(chance: Column, turn: Column) -> Column:
+    """A standard normal draw from two uniform ones, by the Box-Muller transform."""
+    return F.sqrt(-2 * F.log1p(-chance)) * F.cos(math.tau * turn)
+
+
 def _with_whole_book(rows: DataFrame, by: list[str], *measures: str) -> DataFrame:
     sums = rows.groupingSets([[*by, "scope"], by], *by, "scope").agg(
         *(F.sum(name).alias(name) for name in measures)

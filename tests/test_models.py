@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 from operator import attrgetter
 from types import SimpleNamespace
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from pytest import approx
 
 from coverbook.assumptions import BACK_TEST_DATE, VALUATION_DATE
 from coverbook.distributed.concurrency import side_by_side
+from coverbook.models import cost_at_risk
 from coverbook.models.anomalies import score_anomalies
 from coverbook.models.bootstrap import bootstrap_loss_ratio
 from coverbook.models.cost_at_risk import claim_cost_at_risk
@@ -370,6 +372,28 @@ def test_cost_at_risk_matches_the_exact_distribution_from_rare_claims_to_many(sp
     assert sorted(again.collect()) == sorted(found)
 
 
+def test_cost_at_risk_of_many_distinct_amounts_takes_few_draws_and_keeps_its_tail(spark):
+    common, rare = range(10_486, 20_972), [3_000_000]
+    cover = VALUATION_DATE - timedelta(99), VALUATION_DATE + timedelta(26)
+    policies = frame(spark, "policies", [(n, n, n, None, *cover) for n in (1, 2)])
+    sizes = {"1": [*common], "2": [*common, *rare]}
+    claims = [(int(n), int(n), VALUATION_DATE, size) for n, own in sizes.items() for size in own]
+    simulate = cost_at_risk._simulated_cents
+    with mock.patch.object(cost_at_risk, "_simulated_cents", wraps=simulate) as drawn:
+        found = claim_cost_at_risk(policies, frame(spark, "claims", claims), VALUATION_DATE)
+    assert drawn.call_args.args[0].count() == 3
+    sizes["all"] = sizes["1"] + sizes["2"]
+    for row in found.collect():
+        past = np.array(sizes.pop(row.scope))
+        rates = np.bincount(np.rint(past / 25).astype(int), minlength=2**22) / 4
+        at_most = np.fft.irfft(np.exp(np.fft.rfft(rates) - rates.sum())).cumsum()
+        assert (row.expected_claims, row.expected_cost) == approx((len(past) / 4, past.sum() / 4))
+        for percent, error in {50: 0.04, 90: 0.02, 99: 0.006}.items():
+            share = at_most[round(row[f"cost_p{percent}"] / 25)]
+            assert share == approx(percent / 100, abs=error)
+    assert not sizes
+
+
 def test_cost_at_risk_of_the_sample_matches_the_exact_distribution(sample, sample_dir):
     means = f"""
         WITH days AS (
