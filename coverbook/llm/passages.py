@@ -15,13 +15,17 @@ passage of t tokens. So a few rows stand for all subsequences of the shortest le
    what is still uncut is verified against all earlier stretches of text that collided too. Only
    the pairs that cannot hold a passage are skipped: those that lack all of a few rare *probe*
    shingles. A common notice that is too short to count thus makes no pairs.
+5. Those pairs are never rows. The pieces of text that share probes meet in tiles of bounded size,
+   where a count of shared shingles rules out most pairs at once and the rest are verified.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from itertools import groupby, islice, pairwise
 from operator import itemgetter
 from typing import NamedTuple
@@ -31,11 +35,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coverbook.distributed.cluster import shuffle_partitions
 from coverbook.distributed.joins import lookup_join, salted_join
 from coverbook.distributed.scratch import staged, temporary_table
 from coverbook.functions.numbers import whole_quotient
 from coverbook.llm.documents import document_key, ids_and_texts
-from coverbook.llm.tasks import Batches, map_batches, small_batches
+from coverbook.llm.shared_rows import Columns, shared_rows
+from coverbook.llm.tasks import Batches, groups, map_batches, small_batches
 from coverbook.llm.words import scramble, shingle_hashes, word_hashes, word_spans
 
 _BLOCK_SHINGLES = 64
@@ -43,27 +49,46 @@ _STRETCHES_AT_ONCE = 512
 # A probe meets its earliest holder, then the earliest of each of 64 lots, then all. It leaves once
 # its text is cut, so a crowd that shares a passage needn't be paired.
 _HOLDER_LOTS = (1, 64, None)
+# Probes whose earliest holders lie in one run of so many blocks form a crowd with their holders.
+_CROWD_BLOCKS = 8
+# A tile has about this many probing pieces at most, and as many sources.
+_TILE_PIECES = 1024
+_WAVE_GROWTH = 4
+_PASSAGES_AT_ONCE = 10_000
+# Bounds on the similarity give way by this much, so that rounding never rules out a passage.
+_LEEWAY = 1e-4
 # An odd multiplier that shuffles positions, and its inverse modulo 2**32.
 _SHUFFLE = 0x9E3779B1
 _UNSHUFFLE = pow(_SHUFFLE, -1, 2**32)
+_RANK_BITS = np.uint64(2**64 - 2**32)
 
-_WINDOWS = "signature long, doc_id long, first int, last int, copy int"
-_POSTINGS = "signature long, doc_id long, start int, place int, uncut boolean, copy int"
+_WINDOWS = "signature long, doc_id long, first int, last int"
+_POSTINGS = "signature long, doc_id long, start int, place int, uncut boolean"
 _KEY = "key struct<doc_id: long, text_hash: long>"
 _PROBES = f"{_KEY}, start int, signature long, holders long, place long, first long, last long"
 _BLOCKS = "source_id long, block long, shingles binary"
 _PASSAGES = "passages array<struct<start: long, end: long, source_id: long, similarity: double>>"
-_STRETCHES = "stretches array<struct<start: int, shingles: array<long>, uncut: array<boolean>>>"
+_STRETCHES = (
+    "stretches array<"
+    "struct<start: int, shingles: array<long>, uncut: array<boolean>, packed: binary>>"
+)
+_PAIRED = f"{_KEY}, start long, end long, source_id long, similarity double"
 _VERIFIED = f"{_KEY}, {_PASSAGES}, {_STRETCHES}"
 _RESULT = f"doc_id long, text string, n_words long, removed_words long, {_PASSAGES}"
 _PASSAGE = pa.struct(
     {"start": pa.int64(), "end": pa.int64(), "source_id": pa.int64(), "similarity": pa.float64()}
 )
 _STRETCH = pa.struct(
-    {"start": pa.int32(), "shingles": pa.list_(pa.int64()), "uncut": pa.list_(pa.bool_())}
+    {
+        "start": pa.int32(),
+        "shingles": pa.list_(pa.int64()),
+        "uncut": pa.list_(pa.bool_()),
+        "packed": pa.binary(),
+    }
+)
+_KEYED_PASSAGE = pa.struct(
+    [pa.field("key", pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()})), *_PASSAGE]
 )
-# Probes and pairs are cheap to sample and costly to join, so even smallish crowds are salted.
-_crowd_join = partial(salted_join, hot_key_rows=500)
 
 
 @dataclass(frozen=True)
@@ -141,23 +166,31 @@ def compact_windows(
     that are too narrow are never visited. Ranks have 32 bits. Ties are broken in a shuffled order,
     which keeps the tree of a repetitive text shallow.
     """
-    shuffled = np.arange(len(ranks) + 1, dtype=np.uint32) * np.uint32(_SHUFFLE)
-    keys = shuffled.astype(np.uint64)
+    keys = _tie_breakers(len(ranks))
     keys[:-1] |= ranks.astype(np.uint64) << np.uint64(32)
-    levels = [np.empty((3, 0), np.int64)]
-    while (wide := right - left >= width).any():
-        left, right = left[wide], right[wide]
-        least = np.minimum.reduceat(keys[: right[-1] + 1], _interleaved(left, right))[::2]
-        centre = (least.astype(np.uint32) * np.uint32(_UNSHUFFLE)).astype(np.int64)
-        first, last = np.maximum(left, centre - width + 1), np.minimum(centre, right - width)
-        levels.append(np.stack([first, last, centre]))
-        left, right = _interleaved(left, centre + 1), _interleaved(centre, right)
-    nodes = np.concatenate(levels, axis=1)
-    return CompactWindows(*nodes[:, np.argsort(nodes[0])])
+    return _tree_nodes(keys, left, right, width)
+
 
+def _tie_breakers(count: int) -> np.ndarray:
+    return (np.arange(count + 1, dtype=np.uint32) * np.uint32(_SHUFFLE)).astype(np.uint64)
 
-def _interleaved(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    return np.column_stack([one, other]).ravel()
+
+def _tree_nodes(
+    keys: np.ndarray, left: np.ndarray, right: np.ndarray, width: int
+) -> CompactWindows:
+    """Each key is a rank above its tie breaker. A level is a row of left and right ends."""
+    ranges, levels = np.column_stack([left, right]), [np.empty((0, 4), np.int64)]
+    while len(ranges := ranges.compress(ranges[:, 1] - ranges[:, 0] >= width, axis=0)):
+        least = np.minimum.reduceat(keys[: ranges[-1, 1] + 1], ranges.ravel())[::2]
+        children = ranges.astype(np.int64, copy=False).repeat(2, axis=1)
+        children[:, 1] = least.astype(np.uint32) * np.uint32(_UNSHUFFLE)
+        children[:, 2] = children[:, 1] + 1
+        levels.append(children)
+        ranges = children.reshape(-1, 2)
+    nodes = np.concatenate(levels)
+    left, centre, _, right = nodes.take(np.argsort(nodes[:, 1]), axis=0).T
+    first, last = np.maximum(left, centre - width + 1), np.minimum(centre, right - width)
+    return CompactWindows(first, last, centre)
 
 
 def _verified_passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -185,12 +218,12 @@ def _wanted_blocks(texts: DataFrame, search: PassageSearch) -> DataFrame:
 
     The block is null where the earliest interval lies elsewhere in the same document.
     """
-    found = map_batches(texts, _signed_intervals, _WINDOWS, search=search)
+    found = shared_rows(texts, _signed_intervals, _WINDOWS, search=search)
     begin = F.greatest(F.col("source_first") - search.min_shingles, F.lit(0))
     end = F.col("source_last") + 2 * search.min_shingles
     blocks = F.sequence(*(whole_quotient(edge, _BLOCK_SHINGLES) for edge in (begin, end)))
     is_later = F.col("source_id") < F.col("doc_id")
-    with temporary_table(_without_loners(found, _WINDOWS), "compact-windows") as intervals:
+    with temporary_table(found, "compact-windows") as intervals:
         earliest = intervals.groupBy("signature").agg(
             F.count("*").alias("holders"),
             F.min("doc_id").alias("source_id"),
@@ -208,16 +241,6 @@ def _wanted_blocks(texts: DataFrame, search: PassageSearch) -> DataFrame:
         return staged(wanted, "wanted-blocks")
 
 
-def _without_loners(rows: DataFrame, schema: str) -> DataFrame:
-    """All rows that share their ``signature``, and a few that don't, in one shuffle.
-
-    The first ``copy`` of a batch meets those of other batches. The rest are known to be shared and
-    go elsewhere, so a common signature burdens no task.
-    """
-    dealt = rows.repartition("signature", F.greatest("copy", F.lit(1)))
-    return map_batches(dealt.sortWithinPartitions("signature"), _drop_loners, schema).drop("copy")
-
-
 def _further_passages(stretches: DataFrame, search: PassageSearch) -> Iterator[DataFrame]:
     """By ``key``, the passages that the uncut parts of the stretches share with earlier ones."""
     probes, holders = _probes_and_holders(stretches, search)
@@ -228,13 +251,7 @@ def _further_passages(stretches: DataFrame, search: PassageSearch) -> Iterator[D
         if lots:
             lot = F.pmod(F.xxhash64("source.doc_id"), F.lit(lots)).alias("lot")
             sources = holders.groupBy("signature", lot).agg(F.min("source").alias("source"))
-        pairs = (
-            _crowd_join(probes, sources, ["signature"])
-            .where(F.col("source.doc_id") < F.col("key.doc_id"))
-            .select(_piece("key.doc_id").alias("piece"), "source")
-            .distinct()
-        )
-        passages = _paired_passages(pairs, stretches, search)
+        passages = _paired_passages(_crowd_members(probes, sources), stretches, search)
         yield passages
         cuts = passages.select("key", "start", "end").toDF("cut_key", "cut_start", "cut_end")
         is_cut = (
@@ -254,9 +271,9 @@ def _piece(doc_id: str) -> Column:
 
 
 def _probes_and_holders(stretches: DataFrame, search: PassageSearch) -> tuple[DataFrame, DataFrame]:
-    """The probe shingles of each stretch, and every ``source`` piece that holds one of them."""
-    postings = map_batches(stretches.drop("key"), _postings, _POSTINGS)
-    with temporary_table(_without_loners(postings, _POSTINGS), "shared-shingles") as shared:
+    """The probe shingles with their ``crowd``, and every ``source`` piece that holds one."""
+    postings = shared_rows(stretches.drop("key", "packed"), _postings, _POSTINGS)
+    with temporary_table(postings, "shared-shingles") as shared:
         owners = shared.groupBy("signature").agg(
             F.count("*").alias("holders"), F.min("doc_id").alias("source_id")
         )
@@ -275,78 +292,104 @@ def _probes_and_holders(stretches: DataFrame, search: PassageSearch) -> tuple[Da
         probes = staged(map_batches(examined, _probes, _PROBES, search=search), "probes")
         holders = lookup_join(shared, probes.select("signature").distinct(), ["signature"])
         holders = holders.select("signature", _piece("doc_id").alias("source")).distinct()
-        return probes, staged(holders, "probe-holders")
-
-
-def _paired_passages(pairs: DataFrame, stretches: DataFrame, search: PassageSearch) -> DataFrame:
-    """Verify each ``piece`` against its ``source``, both with the shingles around them."""
-    margin, edge = 2 * search.min_shingles, F.col("piece.block") * _BLOCK_SHINGLES
-    begin = F.greatest(edge - margin, F.lit(0))
-    around = F.slice("shingles", begin + 1, edge + _BLOCK_SHINGLES + margin - begin)
-    with temporary_table(pairs, "piece-pairs") as fixed:
-        wanted = fixed.select(F.explode(F.array("piece", "source")).alias("piece")).distinct()
-        wanted = wanted.select("piece", "piece.doc_id", "piece.start")
-        cut = lookup_join(stretches, wanted, ["doc_id", "start"]).select(
-            "piece", "key", (F.col("start") + begin).alias("begin"), around.alias("shingles")
+        holders = staged(holders, "probe-holders")
+    run = whole_quotient(F.col("source.block"), _CROWD_BLOCKS)
+    crowds = (
+        holders.groupBy("signature")
+        .agg(F.min("source").alias("source"))
+        .select("signature", F.xxhash64("source.doc_id", "source.start", run).alias("crowd"))
+    )
+    return staged(salted_join(probes, crowds, ["signature"]), "probes"), holders
+
+
+def _crowd_members(probes: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per ``crowd``, each probing or source ``piece`` with the ``signatures`` that it meets on."""
+    wanted = probes.groupBy("signature", "crowd").agg(F.max("key.doc_id").alias("latest"))
+    holding = (
+        salted_join(sources, wanted, ["signature"])
+        .where(F.col("source.doc_id") < F.col("latest"))
+        .select("crowd", F.lit(False), "source", "signature")
+    )
+    return (
+        probes.select("crowd", F.lit(True), _piece("key.doc_id"), "signature")
+        .union(holding)
+        .toDF("crowd", "is_probing", "piece", "signature")
+        .groupBy("crowd", "is_probing", "piece")
+        .agg(F.collect_set("signature").alias("signatures"))
+    )
+
+
+def _paired_passages(members: DataFrame, stretches: DataFrame, search: PassageSearch) -> DataFrame:
+    """Verify each probing piece against its sources, all with the shingles around them."""
+    margin, edge = 2 * search.min_shingles, F.col("block") * _BLOCK_SHINGLES
+    begin, end = F.greatest(edge - margin, F.lit(0)), edge + _BLOCK_SHINGLES + margin
+    around = F.substring("packed", (4 * begin + 1).cast("int"), (4 * (end - begin)).cast("int"))
+    with temporary_table(members, "crowd-members") as fixed:
+        pieces = (
+            _tiled(fixed)
+            .join(stretches.select("doc_id", "start", "key", "packed"), ["doc_id", "start"])
+            .withColumns({"begin": F.col("start") + begin, "packed": around})
+            # Tiles are small but slow, so Spark mustn't merge their partitions by size.
+            .repartition(shuffle_partitions(members.sparkSession), "tile")
+            .dropDuplicates(["tile", "is_probing", "key", "start", "block"])
+            .sortWithinPartitions("tile")
         )
-        with temporary_table(cut.dropDuplicates(["piece", "key"]), "pieces") as pieces:
-            sources = pieces.select("piece", "shingles").toDF("source", "source_shingles")
-            met = _crowd_join(fixed, sources, ["source"])
-            met = _crowd_join(met, pieces, ["piece"], sample_from=fixed)
-            passages = (
-                map_batches(met, _verify_pairs, f"{_KEY}, {_PASSAGES}", search=search)
-                .select("key", F.inline("passages"))
-                .groupBy("key", "start", "end")
-                .agg(F.min(F.struct("source_id", "similarity")).alias("earliest"))
-            )
-            return staged(passages.select("key", "start", "end", "earliest.*"), "paired-passages")
+        passages = (
+            map_batches(pieces, _verify_tiles, _PAIRED, search=search)
+            .groupBy("key", "start", "end")
+            .agg(F.min(F.struct("source_id", "similarity")).alias("earliest"))
+        )
+        return staged(passages.select("key", "start", "end", "earliest.*"), "paired-passages")
 
 
-def _signed_intervals(batches: Batches, search: PassageSearch) -> Batches:
+def _tiled(members: DataFrame) -> DataFrame:
+    """Deal both sides of a large crowd into lots. Each two opposite lots make a ``tile``."""
+    is_probing = F.col("is_probing")
+    sides = {"rows": is_probing, "columns": ~is_probing}
+    large = (
+        members.groupBy("crowd")
+        .agg(*(F.ceil(F.count_if(side) / _TILE_PIECES).alias(name) for name, side in sides.items()))
+        .where(F.greatest(*sides) > 1)
+    )
+    dealt = lookup_join(members, large, ["crowd"], "left")
+    for name, side in sides.items():
+        lots = F.greatest(name, F.lit(1))
+        own, every = F.array(F.pmod(F.xxhash64("piece"), lots)), F.sequence(F.lit(0), lots - 1)
+        dealt = dealt.withColumn(name, F.explode(F.when(side, own).otherwise(every)))
+    tile = F.xxhash64("crowd", *sides).alias("tile")
+    return dealt.select(tile, is_probing, "piece.*", "signatures")
+
+
+def _signed_intervals(batches: Batches, search: PassageSearch) -> Iterator[Columns]:
     seeds = scramble(np.arange(1, search.bands * search.hashes_per_band + 1, dtype=np.uint64))
     for batch in small_batches(batches):
         words, bounds = word_hashes(batch["text"])
         tokens = shingle_hashes(words, search.shingle_words)
         left, right = bounds[:-1], bounds[1:] - search.shingle_words + 1
+        ties = _tie_breakers(len(tokens))
+        keys = ties.copy()
         for band, band_seeds in enumerate(seeds.reshape(search.bands, -1) | np.uint64(1)):
-            ranks = ((tokens * seed) >> np.uint64(32) for seed in band_seeds)
-            trees = [compact_windows(rank, left, right, search.min_shingles) for rank in ranks]
+            trees = []
+            for seed in band_seeds:
+                np.multiply(tokens, seed, out=keys[:-1])
+                keys &= _RANK_BITS
+                keys |= ties
+                trees.append(_tree_nodes(keys, left, right, search.min_shingles))
             first, last, signature = _join_intervals(trees, tokens, band)
             row = np.searchsorted(bounds, first, "right") - 1
-            yield _with_copies(
-                {
-                    "signature": signature.view(np.int64),
-                    "doc_id": batch["doc_id"].take(row),
-                    "first": (first - bounds[row]).astype(np.int32),
-                    "last": (last - bounds[row]).astype(np.int32),
-                }
-            )
-
-
-def _with_copies(columns: dict) -> pa.RecordBatch:
-    """A batch in which ``copy`` counts the rows of each ``signature`` from 1; a lone row has 0."""
-    order = np.argsort(columns["signature"])
-    ordered, at = columns["signature"][order], np.arange(len(order))
-    is_new = np.ones(len(order), bool)
-    is_new[1:] = ordered[1:] != ordered[:-1]
-    copy = np.empty(len(order), np.int32)
-    copy[order] = at - np.maximum.accumulate(at * is_new) + ~(is_new & np.roll(is_new, -1))
-    return pa.record_batch({**columns, "copy": copy})
-
-
-def _drop_loners(batches: Batches) -> Batches:
-    """The rows come sorted. Those at the ends of a batch stay, as their neighbours are unknown."""
-    for batch in filter(len, batches):
-        signature = batch["signature"].to_numpy()
-        is_tied = np.concatenate([[True], signature[1:] == signature[:-1], [True]])
-        yield batch.filter(is_tied[:-1] | is_tied[1:] | (batch["copy"].to_numpy() > 0))
+            yield {
+                "signature": signature.view(np.int64),
+                "doc_id": batch["doc_id"].to_numpy()[row],
+                "first": first - bounds[row],
+                "last": last - bounds[row],
+            }
 
 
 def _join_intervals(
     trees: list[CompactWindows], tokens: np.ndarray, band: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The intervals of starts over which none of the trees' min-hashes changes, and signatures."""
-    first = np.sort(np.concatenate([tree.first for tree in trees]))
+    first = np.sort(np.concatenate([tree.first for tree in trees]), kind="stable")
     last, signature = np.full(len(first), len(tokens)), np.full(len(first), band, np.uint64)
     for tree in trees:
         window = np.searchsorted(tree.first, first, "right") - 1
@@ -405,8 +448,8 @@ def _tuples(lists: pa.ListArray) -> Iterator[list[tuple]]:
 
 def _collided_stretches(
     tokens: np.ndarray, clues: list[tuple], passages: list[Passage], search: PassageSearch
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The text around the collisions: each start, its shingles, and which of them are uncut.
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, bytes]]:
+    """The text around the collisions: each start, its shingles, which are uncut, and their 32 bits.
 
     What lies inside an exact repeat is left out, since the earlier document stands for it.
     """
@@ -422,24 +465,23 @@ def _collided_stretches(
     if len(starts):
         for near in np.split(starts, np.flatnonzero(np.diff(starts) > 3 * width) + 1):
             begin, end = max(int(near[0]) - width, 0), near[-1] + 2 * width
-            yield begin, tokens[begin:end].view(np.int64), uncut[begin:end]
+            own = tokens[begin:end]
+            yield begin, own.view(np.int64), uncut[begin:end], own.astype(np.uint32).tobytes()
 
 
-def _postings(batches: Batches) -> Batches:
+def _postings(batches: Batches) -> Iterator[Columns]:
     for whole in batches:
         for at in range(0, len(whole), _STRETCHES_AT_ONCE):
             batch = whole.slice(at, _STRETCHES_AT_ONCE)
             lengths = batch["shingles"].value_lengths().to_numpy()
             places = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            yield _with_copies(
-                {
-                    "signature": batch["shingles"].flatten().to_numpy(),
-                    "doc_id": np.repeat(batch["doc_id"].to_numpy(), lengths),
-                    "start": np.repeat(batch["start"].to_numpy(), lengths),
-                    "place": places.astype(np.int32),
-                    "uncut": batch["uncut"].flatten(),
-                }
-            )
+            yield {
+                "signature": batch["shingles"].flatten().to_numpy(),
+                "doc_id": np.repeat(batch["doc_id"].to_numpy(), lengths),
+                "start": np.repeat(batch["start"].to_numpy(), lengths),
+                "place": places,
+                "uncut": batch["uncut"].flatten().to_numpy(False),
+            }
 
 
 def _probes(batches: Batches, search: PassageSearch) -> Batches:
@@ -467,8 +509,7 @@ def _probe_places(
     shingles, has few new ones, and has a shared one in every span that is wider than a gap.
     """
     width, span = search.min_shingles, search.max_gap_words + search.shingle_words
-    is_seen, is_new = holders > 0, np.zeros(len(tokens), bool)
-    is_new[np.unique(tokens, return_index=True)[1]] = True
+    is_seen, is_new = holders > 0, _is_first(tokens)
     slack = np.append(0, np.cumsum(1 - search.min_similarity + 1e-6 - (is_new & ~is_seen)))
     best_end = np.maximum.accumulate(np.where(is_seen, slack[1:], -np.inf)[::-1])[::-1][width - 1 :]
     starts = np.flatnonzero(is_seen[: len(best_end)] & (best_end >= slack[: len(best_end)]))
@@ -484,18 +525,116 @@ def _probe_places(
             yield from ((place, first, int(served[-1])) for place in places.tolist())
 
 
-def _verify_pairs(batches: Batches, search: PassageSearch) -> Batches:
-    for batch in batches:
-        begins, source_ids = batch["begin"].to_pylist(), batch["source"].field("doc_id").to_pylist()
-        passages = []
-        for begin, source_id, *pair in zip(
-            begins, source_ids, batch["shingles"], batch["source_shingles"]
-        ):
-            tokens, source = (side.values.to_numpy().astype(np.uint32) for side in pair)
-            passages.append(list(_passages_of(tokens, begin, source, source_id, search)))
-        yield pa.record_batch(
-            {"key": batch["key"], "passages": pa.array(passages, pa.list_(_PASSAGE))}
-        )
+def _verify_tiles(batches: Batches, search: PassageSearch) -> Batches:
+    found = (row for tile in groups(batches, "tile") for row in _tile_passages(tile, search))
+    while rows := list(islice(found, _PASSAGES_AT_ONCE)):
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, _KEYED_PASSAGE))
+
+
+def _tile_passages(tile: pa.RecordBatch, search: PassageSearch) -> Iterator[tuple]:
+    """The passages that each probing piece shares with the earlier holders of its probes."""
+    ids, is_probing = tile["doc_id"].to_numpy(), tile["is_probing"].to_numpy(False)
+    signatures, holders = tile["signatures"].to_numpy(False), defaultdict(list)
+    for row in np.flatnonzero(~is_probing).tolist():
+        for signature in signatures[row].tolist():
+            holders[signature].append(row)
+    tokens = [np.frombuffer(own, np.uint32) for own in tile["packed"].to_numpy(False)]
+    pieces = _Pieces(tokens, ids, search)
+    for row in np.flatnonzero(is_probing).tolist():
+        met = np.fromiter(set().union(*(holders[own] for own in signatures[row].tolist())), int)
+        if passages := pieces.passages(row, met[ids[met] < ids[row]]):
+            key, begin = tile["key"][row].as_py(), tile["begin"][row].as_py()
+            for first, last, *source in passages:
+                yield key, begin + first, begin + last + search.shingle_words, *source
+
+
+class _Pieces:
+    """The pieces of a tile, with their shingles numbered so that one meets many at a time."""
+
+    def __init__(self, tokens: list[np.ndarray], ids: np.ndarray, search: PassageSearch) -> None:
+        self.tokens, self.ids, self.search = tokens, ids, search
+        self.lengths = np.array([len(own) for own in tokens])
+        shingles, codes = np.unique(np.concatenate(tokens), return_inverse=True)
+        # Shorter pieces are filled up with the code 0.
+        self.codes = np.zeros((len(tokens), self.lengths.max()), np.int32)
+        self.codes[np.arange(self.lengths.max()) < self.lengths[:, None]] = codes + 1
+        self.distinct = np.count_nonzero(np.diff(np.sort(self.codes), prepend=0), axis=1)
+        self.slots = np.zeros(len(shingles) + 1, np.int32)
+
+    def passages(self, row: int, sources: np.ndarray) -> list[tuple[int, int, int, float]]:
+        """The first and last shingle, source id and similarity of the passages of one piece.
+
+        The sources take turns by id, in growing waves. A passage inside one of an earlier wave
+        would not be reported, so the more a piece has been cut, the fewer sources are verified.
+        """
+        latest = np.arange(self.lengths[row]) - self.search.min_shingles + 1
+        found, sources, size = [], sources[np.argsort(self.ids[sources])], _WAVE_GROWTH
+        while len(sources):
+            in_wave = self.ids[sources] <= self.ids[sources[:size][-1]]
+            wave = [
+                (first, last, int(self.ids[source]), similarity)
+                for source in self._possible_sources(row, sources[in_wave], latest)
+                for first, last, similarity in _similar_stretches(
+                    self.tokens[row], self.tokens[source], self.search, latest
+                )
+            ]
+            for first, last, _, _ in wave:
+                latest[: last + 1] = np.minimum(latest[: last + 1], first - 1)
+            found, sources, size = found + wave, sources[~in_wave], size * _WAVE_GROWTH
+        return found
+
+    def _possible_sources(self, row: int, sources: np.ndarray, latest: np.ndarray) -> np.ndarray:
+        """Leave out the sources with which, by ``_most_similarity``, no passage is similar.
+
+        That bound reaches the least similarity where a sum of ``gains`` over the passage's shingles
+        is not negative, given credit for the distinct shingles that the source may be ``lacking``.
+        """
+        length, span = self.lengths[row], self.search.max_gap_words + self.search.shingle_words
+        if not len(lasts := np.flatnonzero(latest >= 0)):
+            return sources[:0]
+        hits = self._hits(row, sources)
+        reach = length - hits.argmax(axis=0) - hits[::-1].argmax(axis=0)
+        lacking = np.maximum(reach, self.lengths[sources]) - self.distinct[sources]
+        least = self.search.min_similarity - _LEEWAY
+        is_first = _is_first(self.tokens[row])[:, None]
+        gains = np.where(hits, 1 - least, -least * (1 + is_first))
+        # No passage spans a gap, whatever it gains elsewhere.
+        counts = np.cumsum(hits, axis=0, dtype=np.int32)
+        gains[span:][counts[span:] == counts[:-span]] = -3.0 * self.codes.shape[1]
+        after = np.cumsum(gains, axis=0)
+        before = np.minimum.accumulate(np.where(hits, after - gains, np.inf), axis=0)
+        ends = np.where(hits[lasts], after[lasts], -np.inf)
+        may_end = ends - before[latest[lasts]] + least * lacking >= 0
+        if not is_first.all():
+            # Repetitive texts share many shingles but few distinct ones, which allow few new ones.
+            new = _first_within(self.tokens[row], latest[lasts], lasts) @ (~hits).astype(np.float32)
+            may_end &= least * new <= (1 - least) * (is_first & hits).sum(axis=0)
+        return sources[may_end.any(axis=0)]
+
+    def _hits(self, row: int, sources: np.ndarray) -> np.ndarray:
+        """For each shingle of the piece, which of the sources have it."""
+        own = self.codes[row, : self.lengths[row]]
+        self.slots[own] = np.arange(1, len(own) + 1)
+        held = np.zeros((len(own) + 1, len(sources)), bool)
+        held[self.slots.take(self.codes[sources]), np.arange(len(sources))[:, None]] = True
+        hits = held[self.slots[own]]
+        self.slots[own] = 0
+        return hits
+
+
+def _is_first(tokens: np.ndarray) -> np.ndarray:
+    """Whether each token is the first of its value."""
+    is_first = np.zeros(len(tokens), bool)
+    is_first[np.unique(tokens, return_index=True)[1]] = True
+    return is_first
+
+
+def _first_within(tokens: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    """For each range of places and each token, whether it is the first of its value in there."""
+    order, previous = tokens.argsort(kind="stable"), np.full(len(tokens), -1)
+    previous[order[1:]] = np.where(tokens[order[1:]] == tokens[order[:-1]], order[:-1], -1)
+    at, firsts, lasts = np.arange(len(tokens)), firsts[:, None], lasts[:, None]
+    return (previous < firsts) & (firsts <= at) & (at <= lasts)
 
 
 def _passages_by_clues(
@@ -517,33 +656,62 @@ def _passages_of(
 
 
 def _similar_stretches(
-    tokens: np.ndarray, source: np.ndarray, search: PassageSearch
+    tokens: np.ndarray, source: np.ndarray, search: PassageSearch, latest: np.ndarray | None = None
 ) -> Iterator[tuple[int, int, float]]:
-    """Chain the shared shingles, and split a chain that is not similar enough until parts are."""
-    places = np.argsort(source, kind="stable")
-    low, high = (np.searchsorted(source[places], tokens, side) for side in ("left", "right"))
-    shared = np.flatnonzero(low < high)
-    breaks = np.flatnonzero(np.diff(shared) > search.max_gap_words + search.shingle_words)
-    chains = np.split(shared, breaks + 1) if len(shared) else []
+    """Chain the shared shingles, and split a chain that is not similar enough until parts are.
+
+    ``latest`` may give, for each last shingle of a passage, the latest first one that is of use.
+    """
+    if len(tokens) >= search.min_shingles and np.array_equal(tokens, source):
+        yield 0, len(tokens) - 1, 1.0
+        return
+    places = source.argsort()
+    ordered = source[places]
+    low = ordered.searchsorted(tokens)
+    is_new = ordered.take(low, mode="clip") != tokens
+    (shared,) = (~is_new).nonzero()
+    if not len(shared) or shared[-1] - shared[0] + 1 < search.min_shingles:
+        return
+    gaps = shared[1:] - shared[:-1]
+    (breaks,) = (gaps > search.max_gap_words + search.shingle_words).nonzero()
+    chains, repeat_distances = list(pairwise([0, *(breaks + 1).tolist(), len(shared)])), []
+    if (is_repeat := ordered[1:] == ordered[:-1]).any():
+        places = source.argsort(kind="stable")
+        repeat_distances = sorted(np.diff(places)[is_repeat].tolist())
     while chains:
-        chain = chains.pop()
-        first, last = int(chain[0]), int(chain[-1])
+        left, right = chains.pop()
+        first, last = int(shared[left]), int(shared[right - 1])
         spare = last - first + 1 - search.min_shingles
-        if spare < 0:
+        if spare < 0 or (latest is not None and first > latest[last]):
             continue
-        passage = tokens[first : last + 1]
-        begin, end = places[low[chain]].min(), places[high[chain] - 1].max()
-        nearby = source[max(begin - len(passage), 0) : end + len(passage)]
-        similarity = _best_similarity(passage, nearby)
-        if similarity >= search.min_similarity:
-            yield first, last, similarity
-        elif len(chain) <= last - first:
-            gaps = np.diff(chain)
-            widest = np.flatnonzero(gaps == gaps.max())
-            chains += np.split(chain, [widest[len(widest) // 2] + 1])
+        passage, chain = tokens[first : last + 1], shared[left:right]
+        new = len(set(passage[is_new[first : last + 1]].tolist()))
+        theirs = min(len(passage), len(source)) - bisect_left(repeat_distances, len(passage))
+        if _most_similarity(len(chain), new, theirs) >= search.min_similarity - _LEEWAY:
+            high = ordered.searchsorted(tokens[chain], "right")
+            begin, end = places[low[chain]].min(), places[high - 1].max()
+            nearby = source[max(begin - len(passage), 0) : end + len(passage)]
+            if (similarity := _best_similarity(passage, nearby)) >= search.min_similarity:
+                yield first, last, similarity
+                continue
+        if len(chain) <= last - first:
+            within = gaps[left : right - 1]
+            (widest,) = (within == within[within.argmax()]).nonzero()
+            middle = left + int(widest[len(widest) // 2]) + 1
+            chains += [(left, middle), (middle, right)]
         elif spare:
             # The halves overlap, so that each shortest passage lies whole in one of them.
-            chains += [chain[: search.min_shingles + spare // 2], chain[spare // 2 + 1 :]]
+            middle = left + spare // 2
+            chains += [(left, middle + search.min_shingles), (middle + 1, right)]
+
+
+def _most_similarity(shared: int, new: int, theirs: int) -> float:
+    """A bound on the Jaccard similarity of a passage with a stretch of a source.
+
+    The source has ``shared`` of the passage's shingles, repeats included, and lacks ``new``
+    distinct ones. The stretch has at least ``theirs`` distinct shingles.
+    """
+    return shared / (new + max(shared, theirs))
 
 
 def _best_similarity(passage: np.ndarray, source: np.ndarray) -> float:
@@ -551,9 +719,9 @@ def _best_similarity(passage: np.ndarray, source: np.ndarray) -> float:
     if passage.tobytes() in source.tobytes():
         return 1.0
     length = min(len(passage), len(source))
-    ordered = np.append(np.sort(passage), 2**32)
-    hits = np.append(0, np.cumsum(ordered[np.searchsorted(ordered, source)] == source))
-    start = np.argmax(hits[length:] - hits[:-length])
+    ordered, hits = np.sort(passage), np.zeros(len(source) + 1, np.int64)
+    (ordered.take(ordered.searchsorted(source), mode="clip") == source).cumsum(out=hits[1:])
+    start = (hits[length:] - hits[:-length]).argmax()
     ours, theirs = set(passage.tolist()), set(source[start : start + length].tolist())
     common = len(ours & theirs)
     return common / (len(ours) + len(theirs) - common)

@@ -1,14 +1,19 @@
 """Repeated passages against an exhaustive search."""
 
 import random
+from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from coverbook.distributed import scratch
+from coverbook.llm import passages
 from coverbook.llm.documents import read_documents
 from coverbook.llm.passages import PassageSearch, compact_windows, remove_repeated_passages
+from coverbook.llm.shared_rows import shared_rows
 from tests.helpers import rows_of
 from tests.llm.corpus import (
     document,
@@ -172,6 +177,80 @@ def test_a_passage_is_found_if_it_resembles_only_a_copy_that_is_cut_itself(spark
     assert sources == {n: [n - 1] if n % 3 else [] for n in range(len(texts))}
 
 
+def test_a_crowd_of_near_misses_is_not_paired_row_by_row_and_hides_no_repeat(spark):
+    # Made up for the test: forms that differ in three words, too many to count, and edited copies.
+    rng, form, fillings = random.Random(0), prose(56, "form").split(" "), []
+    for one, other in np.ndindex(24, 24):
+        fillings.append({14: f"a{one}", 28: f"b{other}", 42: f"c{(one + other) % 24}"})
+    copied = rng.sample(range(len(fillings)), 20)
+    fillings += [fillings[source] | {28: f"new{source}"} for source in copied]
+    texts = [" ".join(own.get(at, word) for at, word in enumerate(form)) for own in fillings]
+    sizes, store = [], scratch._through_parquet
+
+    def counted(rows, folder):
+        stored = store(rows, folder)
+        if "piece" in stored.columns:
+            sizes.append(stored.count())
+        return stored
+
+    with (
+        mock.patch.object(scratch, "_through_parquet", counted),
+        mock.patch.object(passages, "_TILE_PIECES", 100, create=True),
+    ):
+        rows = remove_repeated_passages(numbered(spark, texts), SURE_TO_COLLIDE).collect()
+    pairs = {(row.doc_id, own.source_id) for row in rows for own in row.passages}
+    assert pairs == set(enumerate(copied, 24 * 24))
+    assert max(sizes) < 10 * len(texts)
+
+
+@pytest.mark.parametrize("vocabulary", [6, 60, 10**9])
+def test_ruling_out_sources_leaves_the_passages_of_verifying_them_all(vocabulary):
+    rng, search = np.random.default_rng(vocabulary), PassageSearch()
+    original, tokens = rng.integers(vocabulary, size=248), []
+    for _ in range(50):
+        is_edited = np.convolve(rng.random(248) < rng.uniform(0, 0.04), np.ones(5), "same") > 0
+        copy = np.where(is_edited, rng.integers(10**9, size=248), original).astype(np.uint32)
+        tokens.append(copy[rng.integers(100) :][: rng.integers(38, 248)])
+    ids = np.arange(len(tokens)) // 2
+    pieces = passages._Pieces(tokens, ids, search)
+
+    def reported(found):
+        return passages._outermost(map(passages.Passage._make, sorted(found)))
+
+    for row, own in enumerate(tokens):
+        expected = [
+            (first, last, ids[source], similarity)
+            for source in range(row)
+            for first, last, similarity in passages._similar_stretches(own, tokens[source], search)
+        ]
+        assert reported(pieces.passages(row, np.arange(row))) == reported(expected)
+
+
+def test_texts_that_repeat_different_versions_of_a_line_are_ruled_out_unverified():
+    lines = [[*range(20), *range(100 * n, 100 * n + 11)] for n in range(1, 40)]
+    tokens = [np.array(line * 8, np.uint32) for line in [*lines, lines[-1]]]
+    pieces = passages._Pieces(tokens, np.arange(40), PassageSearch())
+    verify = passages._similar_stretches
+    with mock.patch.object(passages, "_similar_stretches", wraps=verify) as run:
+        assert pieces.passages(39, np.arange(39)) == [(0, 247, 38, 1.0)]
+    assert run.call_count == 1
+
+
+def test_shared_rows_are_those_whose_signature_occurs_again(spark):
+    def signature(number):
+        return (number % 7 > 0) * (number % 3_001 - 1_500)
+
+    def task(batches):
+        for batch in batches:
+            ids = batch["id"].to_numpy()
+            yield {"signature": signature(ids), "id": ids, "odd": ids % 2 == 1}
+
+    found = shared_rows(spark.range(0, 5_000, 1, 4), task, "signature long, id int, odd boolean")
+    counts = Counter(map(signature, range(5_000)))
+    expected = [(signature(n), n, n % 2 == 1) for n in range(5_000) if counts[signature(n)] > 1]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def test_a_very_long_and_heavily_edited_copy_keeps_no_exact_repeat(found):
     books = by_id(found, 600, 602)
     assert not books[600].passages and len(books[601].passages) > 500
