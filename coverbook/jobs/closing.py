@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverbook.assumptions import PRODUCT, VALUATION_DATE, Product
+from coverbook.distributed.joins import hot_keys
 from coverbook.distributed.scratch import materialize, staged
 from coverbook.functions.cover import earned_cents
 from coverbook.functions.money import TOTAL, cents_total, to_cents, total_or_zero
@@ -23,8 +24,8 @@ from coverbook.operators.intake import (
     price_orders,
 )
 from coverbook.operators.liability import flat_liability
-from coverbook.sources.outputs import publish_tables
-from coverbook.sources.schemas import CLAIM_FEEDS, POLICY_COLUMNS, SCHEMAS
+from coverbook.sources.outputs import Tables, publish_tables
+from coverbook.sources.schemas import CLAIM_FEEDS, POLICY_COLUMNS, POLICY_KEY, SCHEMAS
 from coverbook.sources.tables import check_files, read_claim_feeds, read_tables
 
 _TABLES = ("policies", "policy_orders", "policy_changes", "claims")
@@ -54,22 +55,25 @@ def close_books(
     issued = price_orders(decided.where(accepted), product).select(*POLICY_COLUMNS)
     amended = merge_changes(as_booked(policies.unionByName(issued)), known(changes, "changed_at"))
     was_sold = F.coalesce(F.col("purchase_date") <= as_of, F.lit(True))
-    book = staged(live_policies(amended).where(was_sold), "closing-book")
-
-    fed = known(combine_feeds(read_claim_feeds(spark, input_dir)), "reported_at")
-    classified = classify_booked_claims(known(claims, "reported_at"), book).unionByName(
-        classify_feed_claims(fed, book), allowMissingColumns=True
-    )
-    classified = staged(classified, "closing-claims")
-    closing_claims = classified.where(accepted).select(*SCHEMAS["claims"].names, "feed")
-    tables = {
-        "policies": book,
-        "claims": closing_claims,
+    policy_tables = {
+        "policies": live_policies(amended).where(was_sold),
         "rejected_orders": decided.where(~accepted),
-        "rejected_claims": classified.where(~accepted),
-        "report": closing_report(book, closing_claims, as_of),
     }
-    return publish_tables(tables, f"{output_dir}/{as_of}")["report"]
+
+    fed = known(combine_feeds(read_claim_feeds(spark, input_dir)), "reported_at")
+
+    def claim_tables(stored: Tables) -> Tables:
+        book = stored["policies"]
+        classified = _classify_claims(known(claims, "reported_at"), fed, book)
+        classified = staged(classified, "closing-claims")
+        closing_claims = classified.where(accepted).select(*SCHEMAS["claims"].names, "feed")
+        return {
+            "claims": closing_claims,
+            "rejected_claims": classified.where(~accepted),
+            "report": closing_report(book, closing_claims, as_of),
+        }
+
+    return publish_tables(policy_tables, f"{output_dir}/{as_of}", derive=claim_tables)["report"]
 
 
 def closing_report(policies: DataFrame, claims: DataFrame, as_of: date) -> DataFrame:
@@ -93,3 +97,14 @@ def closing_report(policies: DataFrame, claims: DataFrame, as_of: date) -> DataF
         .withColumn("liability", flat_liability())
         .drop("unclaimed_policies")
     )
+
+
+def _classify_claims(booked: DataFrame, fed: DataFrame, book: DataFrame) -> DataFrame:
+    """The booked claims and the feed rows in one table, each with its ``status``.
+
+    Both lookups get the same salts, so that Spark scans and shuffles the book once for the two.
+    """
+    hot = hot_keys(booked.select(*POLICY_KEY).union(fed.select(*POLICY_KEY)), POLICY_KEY)
+    return classify_booked_claims(booked, book, hot).unionByName(
+        classify_feed_claims(fed, book, hot), allowMissingColumns=True
+    )

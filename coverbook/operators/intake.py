@@ -77,8 +77,13 @@ def combine_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, (_aligned(name, feed) for name, feed in feeds.items()))
 
 
-def classify_feed_claims(combined: DataFrame, policies: DataFrame) -> DataFrame:
-    """Every feed row with its ``status``: ``accepted``, or the first reason it can't be booked."""
+def classify_feed_claims(
+    combined: DataFrame, policies: DataFrame, hot: Mapping[int, int] | None = None
+) -> DataFrame:
+    """Every feed row with its ``status``: ``accepted``, or the first reason it can't be booked.
+
+    ``hot`` takes the ``hot_keys`` of the rows, if those are known already.
+    """
     status = (
         F.when(_lacks_key(), "missing_key")
         .when(F.col("claim_date").isNull(), "bad_date")
@@ -86,14 +91,19 @@ def classify_feed_claims(combined: DataFrame, policies: DataFrame) -> DataFrame:
         .when(F.col("booked").isNull(), "no_policy")
         .otherwise(ACCEPTED)
     )
-    joined = salted_join(combined, _booked_keys(policies), POLICY_KEY, "left")
+    joined = salted_join(combined, _booked_keys(policies), POLICY_KEY, "left", hot=hot)
     return joined.select(*combined.columns, status.alias("status"))
 
 
-def classify_booked_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:
-    """Every booked claim with its ``status``: ``accepted`` unless it has ``no_policy``."""
+def classify_booked_claims(
+    claims: DataFrame, policies: DataFrame, hot: Mapping[int, int] | None = None
+) -> DataFrame:
+    """Every booked claim with its ``status``: ``accepted`` unless it has ``no_policy``.
+
+    ``hot`` takes the ``hot_keys`` of the claims, if those are known already.
+    """
     status = F.when(F.col("booked"), ACCEPTED).otherwise("no_policy")
-    joined = salted_join(claims, _booked_keys(policies), POLICY_KEY, "left")
+    joined = salted_join(claims, _booked_keys(policies), POLICY_KEY, "left", hot=hot)
     return joined.select(*claims.columns, status.alias("status"))
 
 

@@ -12,7 +12,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
@@ -23,6 +23,7 @@ from coverbook.distributed.concurrency import side_by_side
 from coverbook.sources.files import Files
 
 Notes = Mapping[str, Any] | None
+Tables = Mapping[str, DataFrame]
 
 MARKER = "_PUBLISHED"
 # The newest appended parts are merged when this many have piled up.
@@ -224,14 +225,25 @@ def publish_table(rows: DataFrame, root: str) -> DataFrame:
 
 
 def publish_tables(
-    tables: Mapping[str, DataFrame], root: str, notes: Notes = None
+    tables: Tables, root: str, notes: Notes = None, derive: Callable[[Tables], Tables] | None = None
 ) -> dict[str, DataFrame]:
-    """Replace a set of tables all at once; each is a subfolder of the published version."""
+    """Replace a set of tables all at once; each is a subfolder of the published version.
+
+    ``derive`` is given those tables as stored, and returns more tables for the same version. A
+    table that others are made from thus needs no scratch copy.
+    """
     spark = next(iter(tables.values())).sparkSession
     with Output(spark, root).publishing(notes=notes) as folder:
-        stored = side_by_side(
-            spark, lambda name: _write_and_read(tables[name], f"{folder}/{name}"), tables
-        )
+        stored = _write_all(spark, tables, folder)
+        if derive:
+            stored |= _write_all(spark, derive(stored), folder)
+    return stored
+
+
+def _write_all(spark: SparkSession, tables: Tables, folder: str) -> dict[str, DataFrame]:
+    stored = side_by_side(
+        spark, lambda name: _write_and_read(tables[name], f"{folder}/{name}"), tables
+    )
     return dict(zip(tables, stored, strict=True))
 
 

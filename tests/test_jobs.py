@@ -7,7 +7,9 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from coverbook.distributed import joins
 from coverbook.jobs import closing, intake, planning, publishing, reports, upkeep
 from coverbook.plans.catalog import query_sql
 from coverbook.sources.outputs import Output, StoredTable
@@ -268,3 +270,72 @@ def test_a_close_uses_what_was_known_and_leaves_other_closes_alone(spark, input_
     assert rejected == [(2, "no_policy"), (50, "bad_date")]
     assert rows_of(stored(spark, f"{output_dir}/2024-01-01", "report")) == earlier
     assert earlier == [(1, 1, 0, 100, 0, 100, 0, None, 10_000)]
+
+
+def test_a_close_writes_its_book_once_and_scans_it_once_for_all_claims(
+    spark, input_dir, output_dir, monkeypatch
+):
+    """The booked claims and the feed each have a hot policy of their own."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    deliver(
+        input_dir,
+        policies=HAND_POLICIES[:3],
+        policy_orders=[],
+        policy_changes=[],
+        claims=[(1, 1, "2025-07-07", 5, 1, "2025-08-01")] * 100,
+        defect_claim_feed=[(2, 2, 7, "2025-07-07", 1, "2025-08-01")] * 60,
+        term_claim_feed=[],
+    )
+    written, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **options):
+        written.append(writer._df)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    report = closing.close_books(session, input_dir, output_dir)
+
+    assert sum(row.claim_cost for row in report.collect()) == 920
+    assert sum("premium" in rows.columns for rows in written) == 1
+    key_scan = "ReadSchema: struct<customer_id:bigint,vehicle_id:bigint>"
+    assert sum(plan_of(rows).count(key_scan) for rows in written) == 1
+
+
+def test_a_close_accounts_for_null_keys_and_repeated_rows(
+    spark, input_dir, output_dir, monkeypatch
+):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
+    day = "2025-07-07"
+    deliver(
+        input_dir,
+        policies=[(1, 1, 1), (1, 1, 1), (2, None, 2), (3, 3)],
+        policy_orders=[(1, None, 50, 1, day, day)] * 2,
+        policy_changes=[],
+        claims=[(1, 1, day, 5, 1, day), *[(2, None, day, 5, 1, day)] * 30],
+        defect_claim_feed=[(None, None, 7, day, 1, day)] * 25 + [(3, 3, 7, day, 1, day)] * 40,
+        term_claim_feed=[(3, 3, None, 9, 2, day), (3, 3, "", 9, 2, day), (3, 3, day, None, 2, day)],
+    )
+    report = closing.close_books(spark, input_dir, output_dir)
+
+    # A policy that is booked twice has its claim stored twice, and both copies count both.
+    totals = rows_of(report, "tenure_years", "policy_count", "claim_count", "claim_cost")
+    assert totals == [(None, 1, 40, 280), (1, 2, 4, 20), (2, 1, 0, 0)]
+    close = partial(stored, spark, f"{output_dir}/2026-02-28")
+    assert rows_of(close("rejected_orders"), "order_id", "status") == [(1, "missing_key")]
+    reasons = dict(rows_of(close("rejected_claims").groupBy("status").count()))
+    assert reasons == {"bad_amount": 1, "bad_date": 2, "missing_key": 25, "no_policy": 30}
+
+
+def test_a_close_that_stops_after_storing_its_book_publishes_nothing(
+    spark, input_dir, output_dir, monkeypatch
+):
+    def stopping(*_):
+        raise InterruptedError("stopped by the test")
+
+    monkeypatch.setattr(closing, "closing_report", stopping)
+    with pytest.raises(InterruptedError):
+        closing.close_books(spark, deliver(input_dir, **BOOK), output_dir)
+    assert Output(spark, f"{output_dir}/2026-02-28").current() == []
