renewal_quotes: shuffle only the rows that bear on a quote

Symptom: Quoting renewals shuffled about three times the size of its input.
Evidence: Policies that are neither exposed nor expiring went through both joins (99 MB for all policies), and all 1.27 million customers were totalled and shuffled again (69 MB), though only 0.33 million get a quote.
Fix: Drop such policies at the scan, and such customers before they are totalled. For that the claims join now runs last and keeps each customer's policies in one partition; fleets are spread and always kept. Only the bounded lists of rates and hot keys are broadcast, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 597 -> 655 s, shuffle 2.49 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.82 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 336 -> 470 MB; at 6 GB of input CPU 2107 -> 1716 s, shuffle 15.32 -> 10.24 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 4.86 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 403 -> 705 MB; with hot keys, at 1 GB of input CPU 589 -> 553 s, shuffle 2.46 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.81 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 336 -> 470 MB.

@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coverbook.distributed.placement import Placement
 from coverbook.functions.cover import exposed_days, is_exposed
 from coverbook.functions.money import TOTAL, total, total_or_zero
 from coverbook.functions.numbers import or_zero
@@ -75,33 +76,42 @@ def book_totals() -> list[Column]:
 
 
 def with_claims_between(
-    policies: DataFrame, claims: DataFrame, first_day: Column, end_day: Column
+    policies: DataFrame,
+    claims: DataFrame,
+    first_day: Column,
+    end_day: Column,
+    placement: Placement | None = None,
 ) -> DataFrame:
     """Add ``claim_count``, ``claim_cost`` and ``first_claim_date`` for a period of each policy.
 
-    The period includes ``first_day`` but not ``end_day``.
+    The period includes ``first_day`` but not ``end_day``. With a ``placement``, the policies come
+    back as it deals them.
     """
     return (
-        with_claim_days(policies, claims)
+        with_claim_days(policies, claims, placement)
         .withColumn(CLAIM_DAYS, claim_days_between(first_day, end_day))
         .withColumns(claim_day_totals())
         .drop(CLAIM_DAYS)
     )
 
 
-def with_claim_days(policies: DataFrame, claims: DataFrame) -> DataFrame:
+def with_claim_days(
+    policies: DataFrame, claims: DataFrame, placement: Placement | None = None
+) -> DataFrame:
     """Add ``CLAIM_DAYS``: the policy's claims, as one entry per day.
 
     The calendar bounds that list however many claims there are.
     """
-    claim_days = (
+    days = (
         claims.dropna(subset=[*POLICY_KEY, "claim_date"])
         .groupBy(*POLICY_KEY, "claim_date")
         .agg(F.count("*").alias("claims"), total_or_zero("claim_amount").alias("cost"))
-        .groupBy(*POLICY_KEY)
-        .agg(F.collect_list(F.struct("claim_date", "claims", "cost")).alias(CLAIM_DAYS))
     )
-    return policies.join(claim_days, POLICY_KEY, "left")
+    key = POLICY_KEY
+    if placement:
+        key, policies, days = placement.join_key, placement.deal(policies), placement.deal(days)
+    listed = F.collect_list(F.struct("claim_date", "claims", "cost")).alias(CLAIM_DAYS)
+    return policies.join(days.groupBy(*key).agg(listed), key, "left")
 
 
 def claim_days_between(first_day: Column, end_day: Column) -> Column:

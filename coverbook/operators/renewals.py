@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook.assumptions import DAYS_PER_YEAR
 from coverbook.distributed.joins import lookup_join, salted_join
+from coverbook.distributed.placement import PARTITION, Placement
 from coverbook.distributed.scratch import materialize
 from coverbook.functions.cover import exposed_days, is_exposed
 from coverbook.functions.numbers import or_zero, ratio
@@ -28,7 +29,18 @@ def renewal_quotes(
     The ``base_premium`` is a year at the claim cost of the vehicle's segment. It is scaled by the
     customer's actual over expected cost on all their policies, as far as ``credibility`` trusts it.
     """
-    experience = materialize(_segment_experience(policies, claims, register, as_of))
+    end = F.col("end_date")
+    is_expiring = (end > as_of) & (end <= F.add_months(F.lit(as_of), 12))
+    # Any other policy gets no quote, and adds neither days nor claims to a rate or a record.
+    relevant = policies.where(is_exposed(as_of) | is_expiring)
+    by_customer = Placement(relevant, claims, POLICY_KEY, ["customer_id"])
+    renews = F.bool_or(is_expiring).over(Window.partitionBy(*by_customer.group_key))
+    experience = materialize(
+        _segment_experience(relevant, claims, register, as_of, by_customer)
+        # A fleet's expiring policies may all lie in other partitions.
+        .withColumn("may_renew", renews | by_customer.is_spread)
+        .drop(PARTITION)
+    )
     days = F.col("exposed_days")
     rates = experience.groupBy("segment").agg(
         or_zero(ratio(F.sum("claim_count"), F.sum(days))).alias("daily_claims"),
@@ -39,13 +51,14 @@ def renewal_quotes(
     expected_claims = F.sum(days * F.col("daily_claims"))
     credibility = F.least(F.sqrt(expected_claims / FULL_CREDIBILITY_CLAIMS), F.lit(1.0))
     record = ratio(F.sum("claim_cost"), F.sum(days * F.col("daily_cost")))
-    customers = rated.groupBy("customer_id").agg(
+    renewing = rated.where("may_renew")
+    customers = renewing.groupBy("customer_id").agg(
         credibility.alias("credibility"),
         (1 + credibility * or_zero(record - 1)).alias("experience_factor"),
     )
-    end, base = F.col("end_date"), F.col("daily_cost") * DAYS_PER_YEAR
-    expiring = rated.where((end > as_of) & (end <= F.add_months(F.lit(as_of), 12)))
-    return salted_join(expiring, customers, ["customer_id"]).select(
+    base = F.col("daily_cost") * DAYS_PER_YEAR
+    expiring = rated.where(is_expiring)
+    return salted_join(expiring, customers, ["customer_id"], hot=by_customer.hot).select(
         *POLICY_KEY,
         end,
         "segment",
@@ -57,18 +70,19 @@ def renewal_quotes(
 
 
 def _segment_experience(
-    policies: DataFrame, claims: DataFrame, register: DataFrame, as_of: date
+    policies: DataFrame, claims: DataFrame, register: DataFrame, as_of: date, placement: Placement
 ) -> DataFrame:
     """Every policy with its segment, its exposed days and the claims paid for those."""
+    segments = register.select(*VEHICLE_KEY, "segment")
+    periods = policies.select(*POLICY_KEY, "start_date", "end_date")
+    described = salted_join(periods, segments, VEHICLE_KEY, "left").fillna({"segment": "unknown"})
     paid = claims.where((F.col("claim_amount") > 0) & (F.col("claim_date") <= as_of))
-    claimed = with_claims_between(policies, paid, F.col("start_date"), F.col("end_date"))
-    own = claimed.select(
-        *POLICY_KEY,
-        "end_date",
+    start, end = F.col("start_date"), F.col("end_date")
+    return with_claims_between(described, paid, start, end, placement).select(
+        *placement.join_key,
+        end,
+        "segment",
         "claim_count",
         "claim_cost",
         F.when(is_exposed(as_of), exposed_days(as_of)).otherwise(0).alias("exposed_days"),
     )
-    segments = register.select(*VEHICLE_KEY, "segment")
-    described = salted_join(own, segments, VEHICLE_KEY, "left", sample_from=policies)
-    return described.fillna({"segment": "unknown"})

@@ -1,6 +1,7 @@
 """The skew-safe building blocks against their plain counterparts."""
 
 import random
+import re
 from datetime import datetime, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
@@ -23,6 +24,7 @@ from coverbook.distributed.ordering import (
     with_range,
     with_sequence,
 )
+from coverbook.distributed.placement import PARTITION, Placement
 from coverbook.distributed.scratch import temporary_table
 from coverbook.session import build_session
 from tests.helpers import frame, plan_of, rows_of
@@ -59,6 +61,27 @@ def test_salted_join_refuses_joins_that_salting_would_change(spark):
         salted_join(spark.range(1), spark.range(1), ["id"], "full")
 
 
+@pytest.mark.parametrize("hot_side", ["left", "right"])
+@pytest.mark.parametrize("hot_owner", [7, None])
+def test_a_placed_join_keeps_all_but_hot_groups_together(shuffling, hot_side, hot_owner):
+    def rows(side):
+        is_hot = (F.col("id") % 3 == 0) & F.lit(side == hot_side)
+        owner = F.when(is_hot, F.lit(hot_owner)).otherwise(F.col("id") % 500)
+        return shuffling.range(9_000).select(owner.alias("owner"), "id", F.lit(1).alias(side))
+
+    left, right = rows("left"), rows("right").withColumn("owner", F.col("owner").cast("int"))
+    placement = Placement(left, right, ["owner", "id"], ["owner"])
+    joined = placement.deal(left).join(placement.deal(right), placement.join_key, "left")
+    assert rows_of(joined.drop(PARTITION)) == rows_of(left.join(right, ["owner", "id"], "left"))
+    plan = plan_of(joined.groupBy(*placement.group_key).count())
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 2
+
+    dealt = placement.deal(rows(hot_side))
+    assert largest_task_share(dealt) < 0.1
+    tasks = dealt.select("owner", F.spark_partition_id()).distinct().groupBy("owner").count()
+    assert rows_of(tasks.where("count > 1"), "owner") == [(hot_owner,)]
+
+
 @pytest.mark.parametrize(("rows", "broadcast"), [(10, True), (11, False)])
 def test_a_lookup_is_broadcast_only_up_to_its_limit(shuffling, monkeypatch, rows, broadcast):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
