@@ -2,38 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.distributed.components import component_roots
 from coverbook.distributed.joins import salted_join
 from coverbook.distributed.ordering import RunningSum, with_ordered_values
+from coverbook.distributed.placement import PARTITION, Placement
 from coverbook.distributed.scratch import materialize
 from coverbook.functions.money import TOTAL, total
-from coverbook.functions.numbers import ratio
+from coverbook.functions.numbers import or_zero, ratio
 from coverbook.operators.experience import book_totals, policy_experience
 from coverbook.sources.schemas import POLICY_KEY
 
 
-def customer_totals(policies: DataFrame, claims: DataFrame) -> DataFrame:
-    """Each customer's policies, claims, premium and claim cost."""
-    return policy_experience(policies, claims).groupBy("customer_id").agg(*book_totals())
+def customer_totals(
+    policies: DataFrame, claims: DataFrame, placement: Placement | None = None
+) -> DataFrame:
+    """Each customer's policies, claims, premium and claim cost.
+
+    A ``placement`` by customer saves the shuffle after the join, but leaves one row per partition
+    of each customer that it spreads.
+    """
+    by = placement.group_key if placement else ["customer_id"]
+    experience = policy_experience(policies, claims, placement)
+    return experience.groupBy(*by).agg(*book_totals()).drop(PARTITION)
 
 
 def claim_concentration(policies: DataFrame, claims: DataFrame) -> DataFrame:
     """All customers ranked by claim cost, with their profit and the running share of all cost."""
-    customers = materialize(customer_totals(policies, claims))
+    by_customer = Placement(policies, claims, POLICY_KEY, ["customer_id"])
+    parts = materialize(customer_totals(policies, claims, by_customer))
+    customers = _one_row_per_customer(parts, by_customer.is_spread)
     cost = F.col("total_claim_cost")
+    customer_count, book_cost = customers.agg(F.count("*"), total(cost)).first()
     ranked = with_ordered_values(
         customers,
         {"cost_rank": RunningSum(F.lit(1)), "cost_so_far": RunningSum(cost)},
         order_by=[-cost, "customer_id"],
+        row_count=customer_count,
     )
     return ranked.select(
         *customers.columns,
         (F.col("total_premium") - cost).cast(TOTAL).alias("profit"),
         "cost_rank",
-        ratio("cost_so_far", customers.agg(total(cost)).scalar()).alias("cumulative_share"),
+        ratio("cost_so_far", F.lit(book_cost)).alias("cumulative_share"),
     )
 
 
@@ -68,3 +81,16 @@ def linked_groups(policies: DataFrame, claims: DataFrame) -> DataFrame:
     )
     joined = salted_join(members.select("customer_id", "group_id"), groups, ["group_id"])
     return joined.select("customer_id", *groups.columns)
+
+
+def _one_row_per_customer(totals: DataFrame, is_spread: Column) -> DataFrame:
+    """Add up the rows of each spread customer, without shuffling those of the others."""
+    fleets = (
+        totals.where(is_spread)
+        .groupBy("customer_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("policy_count", "claim_count")),
+            *(or_zero(total(name)).alias(name) for name in ("total_premium", "total_claim_cost")),
+        )
+    )
+    return totals.where(~is_spread).unionByName(materialize(fleets))

@@ -36,9 +36,17 @@ def claimed_keys(claims: DataFrame) -> DataFrame:
     return claims.select(*POLICY_KEY).distinct()
 
 
-def policy_experience(policies: DataFrame, claims: DataFrame) -> DataFrame:
-    """Every policy once, with the measures in ``COUNTS`` and ``SUMS``."""
-    return with_measures(policies.join(claims_per_policy(claims), POLICY_KEY, "left"))
+def policy_experience(
+    policies: DataFrame, claims: DataFrame, placement: Placement | None = None
+) -> DataFrame:
+    """Every policy once, with the measures in ``COUNTS`` and ``SUMS``.
+
+    With a ``placement``, the policies come back as it deals them.
+    """
+    key, totals = POLICY_KEY, claims_per_policy(claims)
+    if placement:
+        key, policies, totals = placement.join_key, placement.deal(policies), placement.deal(totals)
+    return with_measures(policies.join(totals, key, "left"))
 
 
 def with_measures(policies: DataFrame) -> DataFrame:
